@@ -20,12 +20,13 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
 
 
 def plain_field(line: Column, position: int) -> Column:
-    """The comma-separated field at ``position``, from 1. Quotes are ordinary characters."""
-    return F.split_part(line, F.lit(","), F.lit(position))
+    """Comma-separated field 1 or 2; empty if it is missing. Quotes are ordinary characters."""
+    up_to_field = F.substring_index(F.concat(line, F.lit(",")), ",", position)
+    return F.substring_index(up_to_field, ",", -1)
 
 
 def plain_id(line: Column, position: int) -> Column:
-    """The vertex id in the comma-separated field at ``position``."""
+    """The vertex id in comma-separated field 1 or 2."""
     return parse_integer(plain_field(line, position))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pith.jobs.edge_store import EdgeStore
-from pith.operators.core_numbers import core_numbers, settle_bounds
+from pith.operators.core_numbers import core_numbers
 from pith.operators.degrees import degrees
 from pith.operators.edges import arcs
 from pith.plans.joins import join_end
@@ -41,7 +41,7 @@ class CoreNumberStore:
         stored = self._table.read(before=version).selectExpr("id", "new_core AS old_core")
         vertices = save(degrees(edges).join(stored, "id", "full").fillna(0))
         inserted = self._edge_store.flipped_in(version).where("present")
-        settled = settle_bounds(edges, _bounds_after(inserted, vertices))
+        settled = core_numbers(edges, _bounds_after(inserted, vertices))
         return (
             vertices.frame.join(settled.lookup("id", "core_number"), "id", "left")
             .selectExpr("id", "old_core", "coalesce(core_number, 0) AS new_core")

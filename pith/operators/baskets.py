@@ -29,10 +29,7 @@ def largest_basket_core(
     ``contents`` has an item ``id`` and the columns ``basket``; ``items`` has (id, name).
     """
     require_positive(k=k)
-    entries = save(contents.select(*basket, "id").dropna().distinct()).frame
-    summaries = entries.groupBy(*basket).agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    shared = save(entries.join(save(summaries.where("size > 1")).lookup(), list(basket))).frame
-
+    shared = _shared_baskets(contents.select(*basket, "id").dropna(), list(basket))
     large = shared.where(F.col("size") > k)
     stars = large.where("id != first").selectExpr("first AS src", "id AS dst")
     skeleton = save(_pairs(shared.where(F.col("size") <= k), basket).union(stars).distinct()).frame
@@ -44,6 +41,15 @@ def largest_basket_core(
     return Graph(with_names(members.frame, items), edges)
 
 
+def _shared_baskets(contents: DataFrame, basket: list[str]) -> DataFrame:
+    """The distinct entries of baskets with several items, with their ``size`` and ``first`` item."""
+    spans = contents.groupBy(*basket).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    several = save(spans.where("first < last").drop("last")).frame
+    entries = save(contents.join(several, basket).distinct()).frame
+    sizes = save(entries.groupBy(*basket).agg(F.count("*").alias("size"))).frame
+    return entries.join(sizes, basket)
+
+
 def _pairs(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
     """The (src < dst) pairs of each basket, a large one being spread over a grid of join keys."""
     n_tiles = f"ceil(size / {_ITEMS_PER_TILE})"

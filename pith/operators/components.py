@@ -33,24 +33,33 @@ def label_components(
     A component is named by its lowest id. An edge row adds ``weight`` to the degree of each end.
     """
     with short_lived_scratch() as keep:
-        steps = [save(_lowest_leaders(edges, scope, vertices, weight))]
-        links = _contract(edges, steps[-1], scope)
-        while not links.fits_tasks(scope):
-            steps.append(save(_hashed_leaders(links.frame, scope, seed=len(steps))))
-            links = _contract(links.frame, steps[-1], scope)
-
-        *earlier, last = steps
-        merged = sized(_merge_in_tasks(links, scope), min(2 * links.n_rows, last.n_rows))
-        labels = _inherit(last, merged, scope)
-        for leaders in reversed(earlier):
-            labels = _inherit(leaders, labels.lookup(), scope)
-        return keep(_name_by_lowest_id(labels, scope) if earlier else labels)
+        leaders = save(_lowest_leaders(edges, scope, vertices, weight), n_ends=F.sum("degree"))
+        links, n_edges = _contract(edges, leaders, scope), (leaders.measures["n_ends"] or 0) // 2
+        if n_edges <= task_rows(edges.sparkSession):
+            labels = _merge_in_tasks(links, n_edges, leaders.n_rows, scope)
+        else:
+            labels = _label_links(save(links), leaders.n_rows, scope)
+        return keep(_inherit(leaders, labels, scope))
+
+
+def _label_links(links: Saved, n_vertices: int, scope: Sequence[str]) -> DataFrame:
+    """The (scope, id, component) rows of a contracted graph of any size, ready for a join."""
+    steps = []
+    while not links.fits_tasks(scope):
+        steps.append(save(_hashed_leaders(links.frame, scope, seed=len(steps))))
+        links, n_vertices = save(_contract(links.frame, steps[-1], scope)), steps[-1].n_rows
+    labels = _merge_in_tasks(links.frame, links.n_rows, n_vertices, scope)
+    if not steps:
+        return labels
+    for leaders in reversed(steps[1:]):
+        labels = _inherit(leaders, labels, scope).lookup()
+    return _name_by_lowest_id(_inherit(steps[0], labels, scope), scope)
 
 
 def _lowest_leaders(
     edges: DataFrame, scope: Sequence[str], vertices: DataFrame | None, weight: int | Column
 ) -> DataFrame:
-    """The first step picks by lowest id: where it is the only one, no label needs renaming."""
+    """The first step picks by lowest id, so that each component's name survives among the leaders."""
     ends = arcs(edges.withColumn("weight", F.lit(weight)), *scope, "weight")
     if vertices is not None:
         ends = ends.union(vertices.selectExpr(*scope, "0", "id", "id"))
@@ -65,18 +74,21 @@ def _hashed_leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFr
     return arcs(links, *scope).groupBy(*scope, "id").agg(F.expr(leader))
 
 
-def _contract(edges: DataFrame, leaders: Saved, scope: Sequence[str]) -> Saved:
+def _contract(edges: DataFrame, leaders: Saved, scope: Sequence[str]) -> DataFrame:
     led = join_both_ends(edges, leaders.lookup(*scope, "id", "leader"), scope)
     pairs = led.where("src_leader != dst_leader").selectExpr(
         *scope, "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
     )
-    return save(pairs.distinct())
+    return pairs.distinct()
 
 
-def _merge_in_tasks(links: Saved, scope: Sequence[str]) -> DataFrame:
-    schema = links.frame.selectExpr(*scope, "src AS id", "src AS component").schema
-    tasks = into_tasks(links.frame, links.n_rows, scope)
-    return tasks.mapInArrow(partial(fixpoints.merge_labels, scope=scope), schema)
+def _merge_in_tasks(
+    links: DataFrame, n_links: int, n_vertices: int, scope: Sequence[str]
+) -> DataFrame:
+    schema = links.selectExpr(*scope, "src AS id", "src AS component").schema
+    tasks = into_tasks(links, n_links, scope)
+    labels = tasks.mapInArrow(partial(fixpoints.merge_labels, scope=scope), schema)
+    return sized(labels, min(2 * n_links, n_vertices))
 
 
 def _inherit(leaders: Saved, labels: DataFrame, scope: Sequence[str]) -> Saved:
@@ -86,11 +98,11 @@ def _inherit(leaders: Saved, labels: DataFrame, scope: Sequence[str]) -> Saved:
     return save(joined.selectExpr(*kept, "coalesce(leader_component, leader) AS component"))
 
 
-def _name_by_lowest_id(labels: Saved, scope: Sequence[str]) -> Saved:
+def _name_by_lowest_id(labels: Saved, scope: Sequence[str]) -> DataFrame:
     key = [*scope, "component"]
     names = save(labels.frame.groupBy(*key).agg(F.min("id").alias("lowest")))
     joined = labels.frame.join(names.lookup(), key)
-    return save(joined.selectExpr(*scope, "id", "degree", "lowest AS component"))
+    return sized(joined.selectExpr(*scope, "id", "lowest AS component"), labels.n_rows)
 
 
 def label_graph(graph: Graph) -> Saved:

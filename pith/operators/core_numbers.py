@@ -5,16 +5,18 @@ its edges lead to bounds of at least h. The bounds come to rest at the core numb
 once (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013).
 
 A bound that drops a little only disturbs neighbours with about the same bound. Each pass therefore
-shuffles the vertices into bands of similar bounds, and every task settles its band before the next
-shuffle. A band that is too large for a task is split by hash, and there only the vertices next to
-a change are looked at again.
+shuffles the vertices into *blocks* of similar bounds, and every task settles its block before the
+next shuffle. Only vertices that drop out of their block make more work. Where even one narrow
+*band* of bounds is too large for a task it is split by hash, and there only the vertices next to a
+change are looked at again.
 """
 
 import math
-from collections.abc import Callable
-from itertools import accumulate, count
+from collections import deque
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pith.operators import fixpoints
@@ -24,128 +26,160 @@ from pith.plans.joins import join_end
 from pith.plans.scratch import Saved, save, short_lived_scratch
 from pith.plans.sizing import sized, task_rows
 
-_BAND_RATIO = 1.5
+# Bands are 5% wide, so there are fewer than 900 of them, and each bound up to 20 has its own.
+_BAND = "int(log(1.05, {}))"
 
+_FEWEST_BLOCKS = 3
 
-def core_numbers(edges: DataFrame) -> Saved:
-    """One (id, degree, core_number) row per endpoint."""
-    return settle_bounds(edges, degrees(edges).withColumn("core_number", F.col("degree")))
 
+def core_numbers(edges: DataFrame, bounds: DataFrame | None = None) -> Saved:
+    """One (id, degree, core_number) row per endpoint.
 
-def settle_bounds(
-    edges: DataFrame, bounds: DataFrame, round_down: Callable[[Column], Column] = lambda b: b
-) -> Saved:
-    """Lower (id, degree, core_number) rows, one per endpoint, from upper bounds to exact values.
-
-    With a monotone ``round_down``, the result is each core number rounded down by it.
+    ``bounds`` may give such rows with upper bounds that are closer than the degrees.
     """
-    both_ways = arcs(edges)
-    bound, moved = F.col("core_number"), F.expr("core_number < previous")
-    rounded = round_down(bound)
-    measures = {
-        "n_arcs": F.sum("degree"),
-        "max_degree": F.max("degree"),
-        "n_moved": F.count_if(moved),
-        "moved_to": F.min(F.when(moved, bound)),
-        "moved_from": F.max(F.when(moved, F.col("previous"))),
-    }
-    state = save(bounds.withColumns({"core_number": rounded, "previous": rounded}), **measures)
-    for number in count():
-        if not (state.measures["n_moved"] if number else state.n_rows):
-            return state.select("id", "degree", "core_number")
-        with short_lived_scratch() as keep:
-            bands = _Bands(state, shifted=number % 2 == 1)
-            if number:
-                flagged, n_due = _flag_disturbed(both_ways, state, bands)
-            else:
-                flagged, n_due = state.frame.withColumn("due", F.lit(True)), state.n_rows
-            due = sized(flagged.where("due").select("id", "core_number"), n_due)
-            lowered = _lower(both_ways, due, state, bands).withColumn("core_number", rounded)
-            at_rest = flagged.where("NOT due").withColumn("previous", bound).drop("due")
-            state, previous = keep(save(lowered.unionByName(at_rest), **measures)), state
-        previous.discard()
+    last = deque(tightening_bounds(edges, bounds), maxlen=1).pop()
+    return last.select("id", "degree", "core_number")
 
 
-class _Bands:
-    """Numbers the blocks of one pass: a block is a band of bounds, or a hash share of a large one.
+def tightening_bounds(edges: DataFrame, bounds: DataFrame | None = None) -> Iterator[Saved]:
+    """Yield the upper bounds, in column ``core_number``, at the start and after each pass.
 
-    Every other pass shifts the bands by half a width, so that no boundary holds up a cascade twice.
+    The last ones are exact. The measure ``n_moved`` counts the bounds that a pass has lowered.
+    Asking for the next state discards the previous one.
     """
-
-    def __init__(self, state: Saved, shifted: bool):
-        spark = state.frame.sparkSession
-        self._band = f"int(log({_BAND_RATIO}, {{}}) + {0.5 if shifted else 0})"
-        self._shares = [1] * (int(math.log(state.measures["max_degree"], _BAND_RATIO)) + 2)
-        limit = task_rows(spark)
-        if state.measures["n_arcs"] > limit:
-            # Bands grow geometrically, so there are at most 110 of these rows.
-            volumes = state.frame.groupBy(F.expr(self._band.format("core_number"))).sum("degree")
-            for band, n_arcs in volumes.collect():
-                self._shares[band] = math.ceil(n_arcs / limit)
-        self.any_split = max(self._shares) > 1
-        needed = max(spark.sparkContext.defaultParallelism, 2 * state.measures["n_arcs"] // limit)
-        self.n_tasks = min(sum(self._shares), needed)
-
-    def _of_band(self, values: list[int], bound: str) -> str:
-        return f"array({', '.join(map(str, values))})[{self._band.format(bound)}]"
-
-    def is_whole(self, bound: str) -> Column:
-        """Whether the band of this bound is a single block."""
-        return F.expr(f"{self._of_band(self._shares, bound)} = 1")
-
-    def block(self, vertex: str, bound: str) -> Column:
-        """The number of the block that holds a vertex."""
-        first = self._of_band(list(accumulate(self._shares, initial=0)), bound)
-        return F.expr(f"{first} + pmod(hash({vertex}), {self._of_band(self._shares, bound)})")
-
-
-def _flag_disturbed(both_ways: DataFrame, state: Saved, bands: _Bands) -> tuple[DataFrame, int]:
-    """The state with a ``due`` flag on the vertices to revisit, and at most how many those are."""
-    in_range = F.col("core_number").between(
-        state.measures["moved_to"] + 1, state.measures["moved_from"]
+    if bounds is None:
+        bounds = degrees(edges).selectExpr("id", "degree", "degree AS core_number")
+    both_ways = arcs(edges.where("src != dst"))
+    state = save(bounds.selectExpr("id", "degree", "core_number", "core_number AS previous"))
+    yield state
+    blocks = None
+    while blocks := _plan_blocks(state, blocks):
+        with short_lived_scratch() as keep:
+            lowered = _run_pass(both_ways, state, blocks)
+            n_moved = F.expr("count_if(core_number < previous)")
+            state, previous = keep(save(lowered, n_moved=n_moved)), state
+        previous.discard()
+        yield state
+
+
+@dataclass
+class _Block:
+    """The bands ``first`` to ``last``, which a pass spreads over ``n_tasks`` tasks."""
+
+    first: int
+    last: int
+    n_tasks: int
+    has_hub: bool
+
+
+def _plan_blocks(state: Saved, last_blocks: list[_Block] | None) -> list[_Block]:
+    """Pack the bands that may not be at rest into blocks, from the top down."""
+    limit = task_rows(state.frame.sparkSession)
+    hub_degree = max(1, limit // 2)
+    bands = _summarise_bands(state.frame, hub_degree)
+    capacity = min(limit, sum(band.load for band in bands) / _FEWEST_BLOCKS)
+    disturbed = _disturbed_bands(bands, last_blocks)
+    blocks, room = [], 0
+    for band, below in zip(bands, [*(band.number for band in bands[1:]), -1]):
+        has_hub = band.max_degree > hub_degree
+        if band.number not in disturbed:
+            room = 0
+        elif band.load <= room:
+            room -= band.load
+            blocks[-1].first = below + 1
+            blocks[-1].has_hub |= has_hub
+        else:
+            room = capacity - band.load
+            blocks.append(_Block(below + 1, band.number, math.ceil(band.load / limit), has_hub))
+    return blocks
+
+
+def _summarise_bands(state: DataFrame, hub_degree: int) -> list[Row]:
+    """One row per band, highest first. A hub's load is capped because its arcs get folded."""
+    summary = state.groupBy(F.expr(f"{_BAND.format('core_number')} AS number")).agg(
+        F.expr(f"sum(least(degree, {hub_degree})) AS load"),
+        F.expr("max(degree) AS max_degree"),
+        F.expr(f"{_BAND.format('max(IF(core_number < previous, previous, NULL))')} AS came_from"),
     )
-    if not bands.any_split or 10 * state.measures["n_moved"] > state.n_rows:
-        return state.frame.withColumn("due", in_range), state.n_rows
-    moved = sized(state.frame.where("core_number < previous"), state.measures["n_moved"])
+    return sorted(summary.collect(), key=lambda band: -band.number)
+
+
+def _disturbed_bands(bands: list[Row], last_blocks: list[_Block] | None) -> set[int]:
+    """The bands that a vertex has dropped into or through unseen by their task."""
+    if last_blocks is None:
+        return {band.number for band in bands}
+    disturbed = set()
+    for band in bands:
+        if band.came_from is not None:
+            origin = next(block for block in last_blocks if block.first <= band.came_from)
+            unseen_below = origin.first if origin.n_tasks == 1 else origin.last + 1
+            disturbed.update(range(band.number, unseen_below))
+    return disturbed
+
+
+def _task_of(blocks: list[_Block], vertex: str, bound: str) -> Column:
+    """The task that settles a vertex in this pass, or null if its band is at rest."""
+    band, cases, offset = _BAND.format(bound), [], 0
+    for block in blocks:
+        task = f"{offset} + pmod(hash({vertex}), {block.n_tasks})"
+        cases.append(f"WHEN {band} BETWEEN {block.first} AND {block.last} THEN {task}")
+        offset += block.n_tasks
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _place(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> tuple[DataFrame, int]:
+    """The state with a ``task`` for each vertex to look at, and at most how many those are."""
+    placed = state.frame.withColumn("task", _task_of(blocks, "id", "core_number"))
+    split_bands = [block.last for block in blocks if block.n_tasks > 1]
+    n_moved = state.measures.get("n_moved", state.n_rows)
+    if not split_bands or 10 * n_moved > state.n_rows:
+        return placed, state.n_rows
     nearby = (
-        both_ways.join(moved, "id")
+        both_ways.join(sized(state.frame.where("core_number < previous"), n_moved), "id")
         .groupBy(F.col("neighbour").alias("id"))
         .agg(F.min("core_number").alias("moved_to"), F.max("previous").alias("moved_from"))
     )
-    disturbed = F.expr("(moved_to < core_number AND core_number <= moved_from) IS TRUE")
-    due = disturbed | (in_range & bands.is_whole("core_number"))
-    joined = state.frame.join(nearby, "id", "left")
-    flagged = save(joined.select(*state.frame.columns, due.alias("due")), n_due=F.count_if("due"))
-    return flagged.frame, flagged.measures["n_due"]
-
-
-def _lower(both_ways: DataFrame, due: DataFrame, state: Saved, bands: _Bands) -> DataFrame:
-    """New state rows for the ``due`` vertices."""
-    joined = join_end(both_ways.join(due, "id"), state.lookup("id", "core_number"), "neighbour")
-    rows = joined.selectExpr(
-        "id",
-        "core_number AS bound",
-        "neighbour",
-        "neighbour_core_number AS neighbour_bound",
-        "1L AS weight",
+    passed_by = F.expr("moved_to < core_number AND core_number <= moved_from")
+    due = passed_by | ~F.expr(_BAND.format("core_number")).isin(split_bands)
+    narrowed = placed.join(nearby, "id", "left").withColumn("task", F.when(due, F.col("task")))
+    saved = save(narrowed.select(*placed.columns), n_due=F.count("task"))
+    return saved.frame, saved.measures["n_due"]
+
+
+def _run_pass(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> DataFrame:
+    """The next state.
+
+    An edge goes only to the task of its higher end. A lower end in another task cannot lose it
+    during this pass, and counts it as part of its degree.
+    """
+    placed, n_due = _place(both_ways, state, blocks)
+    due = placed.where("task IS NOT NULL")
+    from_due = both_ways.join(sized(due.select("id", "core_number", "task"), n_due), "id")
+    downward = (
+        join_end(from_due, state.lookup("id", "core_number"), "neighbour")
+        .selectExpr("*", "neighbour_core_number AS bound", "1L AS weight")
+        .where("bound < core_number OR (bound = core_number AND neighbour < id)")
+        .select("task", "id", "neighbour", "bound", "weight")
     )
-    block = bands.block("id", "bound")
-    if 2 * state.measures["max_degree"] > task_rows(rows.sparkSession):
-        rows = _fold_hubs(rows, inside=block == bands.block("neighbour", "neighbour_bound"))
-    return rows.repartitionById(bands.n_tasks, block).mapInArrow(
-        fixpoints.lower_bounds, "id long, degree long, core_number long, previous long"
+    if any(block.has_hub for block in blocks):
+        downward = _fold_hubs(downward, blocks)
+    rows = downward.union(due.select("task", "id", "id", "core_number", "degree"))
+    n_tasks = sum(block.n_tasks for block in blocks)
+    lowered = (
+        rows.repartitionById(n_tasks, "task")
+        .drop("task")
+        .mapInArrow(fixpoints.lower_bounds, state.frame.schema)
     )
+    at_rest = placed.where("task IS NULL").select("id", "degree", "core_number", "core_number")
+    return lowered.union(at_rest)
 
 
-def _fold_hubs(rows: DataFrame, inside: Column) -> DataFrame:
+def _fold_hubs(downward: DataFrame, blocks: list[_Block]) -> DataFrame:
     """Sum the arcs that a task cannot tell apart, so that even a hub's arcs fit into one.
 
-    Of a neighbour in another block only the bound matters, and E edges allow fewer than
+    Of a neighbour in another task only the bound matters, and E edges allow fewer than
     2 * sqrt(E) different bounds.
     """
-    return rows.groupBy(
-        "id",
-        "bound",
-        F.when(inside, F.col("neighbour")).otherwise(F.col("id")).alias("neighbour"),
-        F.least("neighbour_bound", "bound").alias("neighbour_bound"),
-    ).agg(F.sum("weight").alias("weight"))
+    inside = F.col("task") == _task_of(blocks, "neighbour", "bound")
+    neighbour = F.when(inside, F.col("neighbour")).alias("neighbour")
+    return downward.groupBy("task", "id", neighbour, "bound").agg(F.sum("weight").alias("weight"))

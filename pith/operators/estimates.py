@@ -1,24 +1,22 @@
 """Cheaper answers with a stated error, for sizing a run or for graphs where exact takes too long."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pith.errors import require_positive
-from pith.operators.core_numbers import settle_bounds
+from pith.operators.core_numbers import tightening_bounds
 from pith.operators.degrees import degrees
 from pith.operators.edges import canonical_edges, induced_edges
 from pith.operators.peeling import Peeling, Quota
+from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, save
 from pith.plans.sizing import sized
 
 # 2**16 registers give a standard error of 0.4%, and exact counts for small sets.
 _SKETCH_BITS = 16
 
-_LARGEST_DEGREE = 2**53
-
 
 def approx_k_core(edges: DataFrame, k: int, tolerance: float = 0.01) -> DataFrame:
     """A superset of the k-core, as (id, degree) with exact degrees within the set.
@@ -34,27 +32,34 @@ def approx_k_core(edges: DataFrame, k: int, tolerance: float = 0.01) -> DataFram
     return close.frame.select("id", "degree")
 
 
-def approx_core_numbers(edges: DataFrame, factor: float = 1.5) -> DataFrame:
+def approx_core_numbers(edges: DataFrame, factor: float = 1.5, check_every: int = 5) -> DataFrame:
     """(id, degree, core_estimate) per endpoint, within ``factor`` of the core number either way.
 
-    Bounds move only between the rungs of a geometric ladder, so the slow cascades that separate
-    neighbouring core numbers never run. The estimate is the geometric middle of a rung's range.
+    The exact decomposition spends most of its passes separating neighbouring core numbers. This one
+    tests after every ``check_every`` passes whether its upper bounds, divided by ``factor`` squared,
+    are lower bounds, and stops if so.
     """
-    if not factor >= 1.1:
-        raise ValueError(f"factor must be at least 1.1, got {factor!r}")
-    rungs = [1]
-    while rungs[-1] < _LARGEST_DEGREE:
-        rungs.append(min(int(rungs[-1] * Fraction(factor) ** 2) + 1, _LARGEST_DEGREE))
-
-    def round_down(bound: Column) -> Column:
-        return F.coalesce(*(F.when(bound < above, rung) for rung, above in zip(rungs, rungs[1:])))
-
-    bounds = degrees(edges).withColumn("core_number", F.col("degree"))
-    lowest = F.col("core_number")
-    highest = F.least(F.floor(lowest * factor**2), F.col("degree"))
-    estimate = F.sqrt(lowest.cast("double") * highest)
-    settled = settle_bounds(edges, bounds, round_down).frame
-    return settled.select("id", "degree", estimate.alias("core_estimate"))
+    require_positive(check_every=check_every)
+    if not factor >= 1:
+        raise ValueError(f"factor must be at least 1, got {factor!r}")
+    upper = F.col("core_number")
+    lower = F.ceil(upper / factor**2).alias("claim")
+    estimate = upper.cast("double")
+    for n_passes, state in enumerate(tightening_bounds(edges)):
+        worth_checking = n_passes > 0 and n_passes % check_every == 0
+        if worth_checking and _are_lower_bounds(edges, state.lookup("id", lower)):
+            estimate = F.least(estimate, lower * factor)
+            break
+    return state.frame.select("id", "degree", estimate.alias("core_estimate"))
+
+
+def _are_lower_bounds(edges: DataFrame, claims: DataFrame) -> bool:
+    """Whether every vertex that claims c has c edges to vertices that claim at least c."""
+    ends = join_both_ends(edges, claims).selectExpr(
+        "stack(2, src, src_claim, dst_claim, dst, dst_claim, src_claim) AS (id, claim, other)"
+    )
+    backing = ends.groupBy("id", "claim").agg(F.expr("count_if(other >= claim) AS n_edges"))
+    return backing.where("n_edges < claim").count() == 0
 
 
 def approx_densest_subgraph(edges: DataFrame, epsilon: float = 0.1) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Shipped with each task, so that executors need no installed copy of the package.
@@ -43,15 +44,22 @@ class _Support:
             wave = np.unique(hit[(self.totals[hit] < minimum).any(axis=1)])
 
 
+def _ranks(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and each row's position among them."""
+    encoded = column.combine_chunks().dictionary_encode()
+    values, ranks = np.unique(np.asarray(encoded.dictionary), return_inverse=True)
+    return values, ranks[encoded.indices.to_numpy()]
+
+
 def _number_vertices(edges: pa.Table, scope: Sequence[str]):
     """The distinct (scope, id) rows in ascending order, and each edge's two positions in them."""
     sides = [edges.select([*scope, end]).rename_columns([*scope, "id"]) for end in ("src", "dst")]
     ends = pa.concat_tables(sides, promote_options="default")
     numbers = None
     for column in ends.flatten().columns:
-        values, codes = np.unique(column.to_numpy(), return_inverse=True)
+        values, codes = _ranks(column)
         if numbers is not None:
-            _, codes = np.unique(numbers * len(values) + codes, return_inverse=True)
+            _, codes = _ranks(pa.chunked_array([numbers * len(values) + codes]))
         numbers = codes
     rows = np.empty(numbers.max() + 1, dtype=np.int64)
     rows[numbers] = np.arange(len(numbers))
@@ -103,32 +111,34 @@ def follow_cascade(batches: Batches, scope: Sequence[str], quotas: Sequence[str]
 def lower_bounds(batches: Batches) -> Batches:
     """Lower the upper bounds on core numbers as far as the vertices of one partition can tell.
 
-    The input is (id, bound, neighbour, neighbour_bound, weight), with all the arcs of each vertex.
-    Neighbours from other partitions keep their bounds. The result is (id, degree, core_number,
-    previous), the last two being the new and the old bound.
+    The input is (id, neighbour, bound, weight). A row with ``neighbour = id`` brings a vertex's own
+    bound and degree. The others bring each edge once, from its end with the higher bound, along
+    with the neighbour's bound. Neighbours that are null or have no row here keep their bounds. The
+    result is (id, degree, core_number, previous), the last two being the new and the old bound.
     """
     if not (batches := list(batches)):
         return
-    owner, bound, neighbour, neighbour_bound, weight = (
-        column.to_numpy() for column in pa.Table.from_batches(batches).columns
+    rows = pa.Table.from_batches(batches)
+    is_vertex = pc.equal(rows["id"], rows["neighbour"]).fill_null(False)
+    vertices, edges = rows.filter(is_vertex), rows.filter(pc.invert(is_vertex))
+    ids = vertices["id"].combine_chunks()
+    takers, givers = (
+        pc.index_in(edges[end], ids).fill_null(-1).to_numpy().copy() for end in ("id", "neighbour")
     )
-    ids, takers = np.unique(owner, return_inverse=True)
-    givers = np.searchsorted(ids, neighbour).clip(max=len(ids) - 1)
 
     # All fixed neighbours with one bound act as a single extra vertex, which falls at that level.
-    fixed = (ids[givers] != neighbour) | (neighbour == owner)
-    levels, stand_ins = np.unique(neighbour_bound[fixed], return_inverse=True)
+    fixed = givers < 0
+    levels, stand_ins = _ranks(edges["bound"].filter(fixed))
     givers[fixed] = len(ids) + stand_ins
 
-    degree, previous = np.zeros((2, len(ids)), dtype=np.int64)
-    np.add.at(degree, takers, weight)
-    previous[takers] = bound
-    bounds = np.concatenate([previous, levels])
-    support = _Support(givers, takers, weight[:, None], np.concatenate([degree, levels])[:, None])
+    bounds, totals = (np.concatenate([vertices[c].to_numpy(), levels]) for c in ("bound", "weight"))
+    one_way = np.stack([givers, takers, edges["weight"].to_numpy()])
+    givers, takers, weights = np.hstack([one_way, one_way[:, ~fixed][[1, 0, 2]]])
+    support = _Support(givers, takers, weights[:, None], totals[:, None])
     while (left := np.flatnonzero(support.standing)).size:
-        reach = np.minimum(bounds[left], support.totals[left, 0])
+        reach = np.minimum(bounds[left], totals[left])
         level = reach.min()
         for wave in support.topple(left[reach == level], level + 1):
             bounds[wave] = level
-    columns = {"id": ids, "degree": degree, "core_number": bounds[: len(ids)], "previous": previous}
-    yield from pa.table(columns).to_batches()
+    columns = [ids, vertices["weight"], bounds[: len(ids)], vertices["bound"]]
+    yield from pa.table(columns, ["id", "degree", "core_number", "previous"]).to_batches()

@@ -23,7 +23,7 @@ from pith.operators.components import split_by_size
 from pith.operators.edges import induced_edges
 from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, save, short_lived_scratch
-from pith.plans.sizing import into_tasks, sized, task_rows
+from pith.plans.sizing import into_tasks, may_broadcast, sized, task_rows
 
 # A vertex is weak if it has fewer spare edges than this. The narrow margin serves large graphs,
 # where the edges between weak vertices have to fall apart into components that fit a task.
@@ -61,7 +61,9 @@ def peel(
 def cascade_in_tasks(edges: DataFrame, scope: Sequence[str], quotas: Sequence[str]) -> DataFrame:
     """Apply ``fixpoints.follow_cascade`` to each partition of ``edges``."""
     schema = edges.selectExpr(*scope, "src AS id", "0L AS delay", "0L AS slack").schema
-    return edges.mapInArrow(partial(fixpoints.follow_cascade, scope=scope, quotas=quotas), schema)
+    shares = [f"{end}_{quota}" for end in ("src", "dst") for quota in quotas]
+    needed = edges.selectExpr(*scope, "src", "dst", *shares, *(f"{s}_slack" for s in shares))
+    return needed.mapInArrow(partial(fixpoints.follow_cascade, scope=scope, quotas=quotas), schema)
 
 
 class Peeling:
@@ -87,7 +89,6 @@ class Peeling:
         self._measures = {
             "n_short": F.count_if(self._short),
             "n_weak": F.count_if(weak),
-            "short_ends": F.sum(F.when(self._short, ends)),
             "weak_ends": F.sum(F.when(weak, ends)),
             "n_ends": F.sum(ends),
         }
@@ -138,23 +139,27 @@ class Peeling:
     def _doomed(self, state: Saved) -> DataFrame:
         """The vertices that are short now, and those that the look-ahead finds to follow them."""
         short = state.frame.where(self._short).select(*self._key)
-        if 2 * state.measures["short_ends"] >= state.measures["weak_ends"]:
-            # Most of what the look-ahead would have to carry falls in this pass anyway.
-            return sized(short, state.measures["n_short"])
         followers = cascade_in_tasks(self._weak_edges(state), self._scope, self._names)
-        return sized(short.union(followers.select(*self._key)), state.measures["n_weak"])
+        doomed = short.union(followers.select(*self._key))
+        if may_broadcast(doomed.sparkSession, state.measures["n_weak"]):
+            return sized(doomed, state.measures["n_weak"])
+        return save(doomed).lookup()
 
     def _weak_edges(self, state: Saved) -> DataFrame:
         """Edges between weak vertices, in partitions of bounded size that keep chains together."""
-
-        def within(margin: int) -> DataFrame:
-            weak = state.frame.where(self._spare < margin).select(*self._key, *self._slacks)
-            return join_both_ends(self._edges, sized(weak, state.measures["n_weak"]), self._scope)
-
+        weak = state.frame.select(*self._key, *self._slacks, self._spare.alias("spare"))
+        weak = sized(weak.where(f"spare < {_WIDE_MARGIN}"), state.measures["n_weak"])
+        edges = join_both_ends(self._edges, weak, self._scope).where(
+            "src_spare >= 0 OR dst_spare >= 0"
+        )
         at_most = state.measures["weak_ends"] // 2
-        if at_most <= task_rows(self._edges.sparkSession):
-            return into_tasks(within(_WIDE_MARGIN), at_most, self._scope)
-        small, _ = split_by_size(save(within(_NARROW_MARGIN)), self._scope)
+        if at_most <= task_rows(edges.sparkSession):
+            return into_tasks(edges, at_most, self._scope)
+        wide = save(edges)
+        if wide.fits_tasks(self._scope):
+            return into_tasks(wide.frame, wide.n_rows, self._scope)
+        narrow = save(wide.frame.where(f"greatest(src_spare, dst_spare) < {_NARROW_MARGIN}"))
+        small, _ = split_by_size(narrow, self._scope)
         return small
 
     def _without(self, state: Saved, doomed: DataFrame) -> DataFrame:

@@ -1,25 +1,16 @@
-"""What happens to a core when vertices are banned or retained, and which ones matter most.
+"""What happens to a core when given vertices are banned or retained."""
 
-Choosing the best set is NP-hard in both directions. The two ``choose`` functions score every vertex
-in near-linear work by what its choice is *certain* to bring about, in shares that don't overlap,
-pick the best, and then measure the joint effect exactly.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pith.errors import require_positive
-from pith.operators.components import component_sizes, label_components
 from pith.operators.cores import core_members
-from pith.operators.edges import collapse_edges, induced_edges
-from pith.operators.layers import removal_order
+from pith.operators.edges import induced_edges
 from pith.operators.peeling import Quota, peel
-from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, save
 from pith.plans.sizing import sized
 
 
-def _core_without(edges: DataFrame, core: Saved, removed: DataFrame, k: int) -> Saved:
+def core_without(edges: DataFrame, core: Saved, removed: DataFrame, k: int) -> Saved:
     """The k-core after ``removed`` have left. It lies inside the old one, so only that is peeled."""
     rest = sized(core.frame.join(removed, "id", "left_anti"), core.n_rows)
     return core_members(save(induced_edges(edges.select("src", "dst"), rest)).frame, k)
@@ -33,7 +24,7 @@ def core_after_removal(edges: DataFrame, blocked: DataFrame, k: int) -> DataFram
     """
     before = core_members(edges, k)
     banned = blocked.select("id").distinct().withColumn("is_blocked", F.lit(True))
-    after = _core_without(edges, before, banned, k).frame.toDF("id", "degree_after")
+    after = core_without(edges, before, banned, k).frame.toDF("id", "degree_after")
     fate = """CASE WHEN is_blocked THEN 'blocked'
                    WHEN degree_after IS NULL THEN 'cascaded' ELSE 'stays' END AS fate"""
     return (
@@ -53,104 +44,3 @@ def anchored_core(edges: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
     return anchored.join(plain, "id", "left").selectExpr(
         "id", "coalesce(reason, IF(pinned, 'anchor', 'follower')) AS reason", "degree"
     )
-
-
-def _best(candidates: DataFrame, budget: int, *order: Column) -> Saved:
-    """The first ``budget`` candidates in ``order``, numbered by ``pick_rank``."""
-    rank = F.row_number().over(Window.orderBy(*order, "id")).cast("long")
-    return save(candidates.orderBy(*order, "id").limit(budget).withColumn("pick_rank", rank))
-
-
-def choose_anchors(edges: DataFrame, k: int, budget: int) -> DataFrame:
-    """Pick up to ``budget`` vertices outside the k-core whose retention keeps most others in it.
-
-    The columns are (id, pick_rank, sure_followers, total_followers): how many vertices this anchor
-    keeps for certain, and exactly how many all the anchors keep together.
-
-    Each removed vertex that a single neighbour's fall tipped over is blamed on that neighbour, which
-    arranges the periphery in disjoint trees. One peeling then tries all the roots as anchors, each
-    with only its own tree and the core to lean on.
-    """
-    require_positive(k=k, budget=budget)
-    order = save(removal_order(edges, k), n_core=F.expr("count_if(removed_in IS NULL)"))
-    fallen = order.frame.where("removed_in IS NOT NULL")
-    blame = save(_blame(edges, sized(fallen, order.n_rows), k))
-    trees = label_components(blame.frame.toDF("src", "dst"), vertices=fallen)
-    roots = trees.frame.join(blame.lookup(), "id", "left_anti").select("id", "component")
-
-    tree_of = trees.lookup("id", "component")
-    trial = join_both_ends(edges.select("src", "dst"), tree_of, how="left").where(
-        "src_component = dst_component OR (src_component IS NULL) != (dst_component IS NULL)"
-    )
-    firm = order.frame.join(blame.lookup(), "id", "left_anti")
-    kept = peel(save(trial).frame, Quota("degree", k), pinned=firm).frame.where("NOT pinned")
-    gains = component_sizes(kept.join(tree_of, "id")).toDF("component", "sure_followers")
-    candidates = (
-        roots.join(component_sizes(trees.frame), "component")
-        .join(gains, "component", "left")
-        .fillna(0, ["sure_followers"])
-    )
-    picks = _best(candidates, budget, F.desc("sure_followers"), F.desc("n_vertices"))
-
-    n_anchored = peel(edges, Quota("degree", k), pinned=picks.frame).n_rows
-    total = n_anchored - order.measures["n_core"] - picks.n_rows
-    return picks.frame.selectExpr(
-        "id", "pick_rank", "sure_followers", f"{total}L AS total_followers"
-    )
-
-
-def _blame(edges: DataFrame, fallen: DataFrame, k: int) -> DataFrame:
-    """(id, culprit) rows: a neighbour removed just before, whose edges would have been enough."""
-    steps = join_both_ends(edges, fallen).where("abs(src_removed_in - dst_removed_in) = 1")
-    src_later = "src_removed_in > dst_removed_in"
-    return (
-        steps.selectExpr(
-            f"IF({src_later}, src, dst) AS id",
-            f"IF({src_later}, src_last_degree, dst_last_degree) AS last_degree",
-            f"IF({src_later}, dst, src) AS culprit",
-        )
-        .groupBy("id", "last_degree", "culprit")
-        .count()
-        .where(F.col("last_degree") + F.col("count") >= k)
-        .groupBy("id")
-        .agg(F.min("culprit").alias("culprit"))
-    )
-
-
-def choose_collapsers(edges: DataFrame, k: int, budget: int) -> DataFrame:
-    """Pick up to ``budget`` members of the k-core whose joint loss shrinks it most.
-
-    The columns are (id, pick_rank, sure_loss, total_loss): how many members, itself included, this
-    pick is credited with and certain to remove, and exactly how many all the picks remove together.
-
-    Members that cannot spare the edges between them fall as one cluster, and take along every
-    cluster that cannot spare its edges to them. Each cluster is credited to the farthest-reaching
-    cluster that topples it, so picks don't compete for the same victims.
-    """
-    require_positive(k=k, budget=budget)
-    core = core_members(edges, k)
-    spare = core.lookup("id", (F.col("degree") - k).alias("spare"))
-    needed = join_both_ends(collapse_edges(edges.where("src != dst")), spare).selectExpr(
-        "src", "dst", "multiplicity > src_spare AS by_src", "multiplicity > dst_spare AS by_dst"
-    )
-    critical = save(needed.where("by_src OR by_dst")).frame
-    clusters = label_components(critical.where("by_src AND by_dst"), vertices=core.frame)
-    sizes = save(component_sizes(clusters.frame).toDF("id", "size"))
-
-    one_way = join_both_ends(critical, clusters.lookup("id", "component")).selectExpr(
-        "IF(by_dst, src_component, dst_component) AS id",
-        "IF(by_dst, dst_component, src_component) AS victim",
-    )
-    pairs = one_way.union(sizes.frame.select("id", "id")).distinct()
-    topples = save(join_end(pairs, sizes.lookup(), "victim")).frame
-    reach = save(topples.groupBy("id").agg(F.sum("victim_size").alias("reach")))
-    credited = (
-        topples.join(reach.lookup(), "id")
-        .groupBy("victim", "victim_size")
-        .agg(F.expr("min_by(id, struct(-reach, id)) AS id"))
-    )
-    candidates = credited.groupBy("id").agg(F.sum("victim_size").alias("sure_loss"))
-    picks = _best(candidates, budget, F.desc("sure_loss"))
-
-    total = core.n_rows - _core_without(edges, core, picks.lookup(), k).n_rows
-    return picks.frame.selectExpr("id", "pick_rank", "sure_loss", f"{total}L AS total_loss")

@@ -21,6 +21,12 @@ from pith.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Ids rarely repeat within a file, and nobody else looks for these tables.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 _workspaces: dict[tuple[str, str], TemporaryFolder] = {}
 _short_lived: ContextVar[list["Saved"] | None] = ContextVar("short_lived", default=None)
 
@@ -62,7 +68,8 @@ def save(frame: DataFrame, **measures: Column) -> Saved:
     path = f"{workspace.uri}/{name}"
     observation = Observation()
     aggregates = [measure.alias(label) for label, measure in measures.items()]
-    frame.observe(observation, F.expr("count(*) AS n_rows"), *aggregates).write.parquet(path)
+    watched = frame.observe(observation, F.expr("count(*) AS n_rows"), *aggregates)
+    watched.write.options(**_WRITE_OPTIONS).parquet(path)
     observed = dict(observation.get)
     n_rows = observed.pop("n_rows")
     saved = Saved(spark.read.schema(frame.schema).parquet(path), n_rows, observed, workspace, name)

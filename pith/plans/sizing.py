@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_ROWS = "spark.pith.broadcastRows"
 TASK_ROWS = "spark.pith.taskRows"
 
-_DEFAULTS = {BROADCAST_ROWS: 1_000_000, TASK_ROWS: 1_000_000}
+_DEFAULTS = {BROADCAST_ROWS: 1_000_000, TASK_ROWS: 2_000_000}
 
 # Hashing fills tasks unevenly, so aim well below the limit.
-_TASK_FILL = 0.125
+_TASK_FILL = 0.1
 
 
 def _limit(spark: SparkSession, setting: str) -> int:
@@ -27,15 +27,18 @@ def task_rows(spark: SparkSession) -> int:
     return _limit(spark, TASK_ROWS)
 
 
+def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether this many fixed-width rows may be sent to every executor."""
+    return n_rows <= _limit(spark, BROADCAST_ROWS)
+
+
 def sized(frame: DataFrame, n_rows: int) -> DataFrame:
     """Prepare fixed-width rows, ``n_rows`` at most, as the lookup side of a join.
 
     Within the limit they are broadcast. Beyond it the join shuffles, and adaptive execution splits
     the partitions that hold a hot key.
     """
-    if n_rows <= _limit(frame.sparkSession, BROADCAST_ROWS):
-        return frame.hint("broadcast")
-    return frame
+    return frame.hint("broadcast") if may_broadcast(frame.sparkSession, n_rows) else frame
 
 
 def into_tasks(frame: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:

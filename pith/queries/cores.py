@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pith.operators import baskets, cores, groups, layers, resilience, variants
+from pith.operators import baskets, cores, groups, layers, resilience, selection, variants
 from pith.sources.tables import load_edges, load_graph, load_list, load_table
 
 
@@ -73,12 +73,12 @@ def anchored_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty vertices to retain so that as many others as possible stay in the 3-core."""
-    return resilience.choose_anchors(load_edges(spark, data_dir), k=3, budget=20)
+    return selection.choose_anchors(load_edges(spark, data_dir), k=3, budget=20)
 
 
 def choose_collapsers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vertices whose joint loss would shrink the 3-core most."""
-    return resilience.choose_collapsers(load_edges(spark, data_dir), k=3, budget=10)
+    return selection.choose_collapsers(load_edges(spark, data_dir), k=3, budget=10)
 
 
 def multilayer_core(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pith.functions.parsing import plain_field, plain_id
 from pith.graph import Graph
 from pith.operators.edges import canonical_edges
 
-# RFC 4180 quoting. A fixed line end keeps carriage returns inside names as they are.
+# RFC 4180 quoting, with none of the defaults that would alter white space or NULs in a name.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
