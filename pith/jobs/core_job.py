@@ -22,8 +22,8 @@ def run_core_job(
 ) -> CsvExport:
     """Read a graph from CSV, find its largest connected k-core and write it under ``output_dir``.
 
-    The outputs are named after ``stamp``, by default the start time. Nothing is written if a line is
-    malformed (``MalformedInputError``) or a pair is repeated anywhere (``MultigraphError``).
+    The outputs are named after ``stamp``, by default the start time. Nothing is written if a line
+    is malformed (``MalformedInputError``) or a pair is repeated anywhere (``MultigraphError``).
     """
     require_positive(k=k)
     export = CsvExport(output_dir, stamp or start_stamp(), quoted=False)

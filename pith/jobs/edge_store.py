@@ -42,9 +42,14 @@ class EdgeStore:
         self._pairs.upsert(rows, version=0)
 
     def apply(self, events: DataFrame, version: int | None = None) -> int:
-        """Merge a batch of events as ``version``, by default the next one, and return that."""
-        if version is None:
-            version = max(1, self._pairs.next_version())
+        """Merge a batch of events as ``version``, by default the next one, and return that.
+
+        A version that is finished already stays as it is.
+        """
+        unused = max(1, self._pairs.next_version())
+        version = unused if version is None else version
+        if version < unused:
+            return version
         rejected = events.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
         self._rejected.replace(rejected, version)
         with short_lived_scratch():

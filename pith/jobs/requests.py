@@ -11,11 +11,10 @@ from pith.functions.parsing import parse_integer
 from pith.graph import Graph
 from pith.jobs.uploads import assess_uploads, file_headers, parse_strictly
 from pith.operators.components import in_largest_component
-from pith.operators.cores import labelled_core
+from pith.operators.cores import members_of_many_cores
+from pith.operators.edges import induced_edges
 from pith.operators.vertices import with_names
-from pith.plans.joins import join_end
-from pith.plans.scratch import save, short_lived_scratch
-from pith.plans.sizing import sized
+from pith.plans.scratch import as_lookup, save, short_lived_scratch
 from pith.sources.versioned import Ledger
 
 _PROBLEM = ["graph_id", "k"]
@@ -39,27 +38,29 @@ class RequestRunner:
     def run(self, requests: DataFrame, upload_lines: DataFrame) -> DataFrame:
         """Run (request_id, graph_id, k_text) rows, replacing their earlier output.
 
-        Returns (request_id, status, component, n_vertices, n_edges). ``status`` is ``bad_k`` or what
-        ``validate_uploads`` says; the other columns describe the result and are null on a refusal.
+        Returns (request_id, status, component, n_vertices, n_edges). ``status`` is ``bad_k`` or
+        what ``validate_uploads`` says; the last three describe the result or are null.
         """
         with short_lived_scratch():
-            lines = upload_lines.join(requests.select("graph_id"), "graph_id", "left_semi")
+            wanted = save(requests.select("graph_id").distinct())
+            lines = upload_lines.join(wanted.lookup(), "graph_id", "left_semi")
             headers = save(file_headers(lines)).frame
             parsed = save(parse_strictly(lines, headers)).frame
             checked = save(_check(requests, assess_uploads(parsed, headers)))
 
             # A k-core without repeated pairs needs k(k-1)/2 edges, so a huge k costs nothing.
             feasible = checked.frame.where("status = 'ok' AND k * (k - 1) <= 2 * n_edge_lines")
-            problems = sized(feasible.select(*_PROBLEM).distinct(), checked.n_rows)
-            edges = parsed.where("src IS NOT NULL").select("graph_id", "src", "dst")
-            core = labelled_core(save(edges.join(problems, "graph_id")).frame, F.col("k"), _PROBLEM)
-            members = save(in_largest_component(core.members, _PROBLEM))
+            problems = as_lookup(feasible.select(*_PROBLEM).distinct(), checked.n_rows)
+            uploaded = parsed.where("src IS NOT NULL").select("graph_id", "src", "dst")
+            edges = save(uploaded.join(problems, "graph_id"))
+            cores = members_of_many_cores(edges, F.col("k"), _PROBLEM)
+            members = save(in_largest_component(cores, _PROBLEM))
 
             names = parsed.where("id IS NOT NULL")
             return self._ledger.publish(
                 _outcomes(checked.frame, members.frame),
                 vertices=with_names(members.frame.select(*_PROBLEM, "id"), names, ["graph_id"]),
-                edges=join_end(core.edges, members.lookup(), "src", _PROBLEM, "left_semi"),
+                edges=induced_edges(edges.frame, members.lookup(), _PROBLEM),
             ).select(*_OUTCOME)
 
     def outcomes(self) -> DataFrame:

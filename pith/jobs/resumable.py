@@ -19,8 +19,8 @@ def run_resumable_core_job(
     """Export the largest connected k-core, going on from any progress in ``progress_dir``.
 
     The standing vertices are stored after every peeling pass, and the chosen component before the
-    export starts. Progress is filed under ``k`` and a fingerprint of the edges, so a run never picks
-    up that of another input. Names are not part of it: they are read afresh for the export.
+    export starts. Progress is filed under ``k`` and a fingerprint of the edges, so a run never
+    picks up that of another input. Names are not part of it: they are read afresh for the export.
 
     With ``max_passes`` this call only peels, that many passes at most, for instance to fit into a
     maintenance window. Returns whether the export was written.

@@ -13,6 +13,12 @@ from pith.sources.versioned import Ledger
 
 _FILE = ["graph_id", "file_kind"]
 
+_IMPORTED = {
+    "vertices": "graph_id long, line_no long, id long, name string",
+    "edges": "graph_id long, line_no long, src long, dst long",
+    "quarantine": "graph_id long, file_kind string, line_no long, line string, reason string",
+}
+
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One (graph_id, file_kind, line) row per uploaded file, with its first line."""
@@ -100,12 +106,7 @@ class UploadStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        tables = {
-            "vertices": "graph_id long, line_no long, id long, name string",
-            "edges": "graph_id long, line_no long, src long, dst long",
-            "quarantine": "graph_id long, file_kind string, line_no long, line string, reason string",
-        }
-        self._ledger = Ledger(spark, path, "graph_id long", ["graph_id"], tables)
+        self._ledger = Ledger(spark, path, "graph_id long", ["graph_id"], _IMPORTED)
 
     def import_lines(self, lines: DataFrame) -> None:
         """Import every upload in ``lines``, replacing all of its earlier rows."""

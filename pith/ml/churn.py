@@ -24,12 +24,12 @@ class ChurnScores:
 def train_churn_model(graph: Graph, labels: DataFrame, model_path: str) -> ChurnScores:
     """Learn from (id, churned, holdout) rows, save the model and score every vertex.
 
-    Holdout rows serve only for the reported ROC area.
+    Holdout rows serve only for the reported ROC area. ``model_path`` must not exist yet.
     """
     features = structure_features(graph)
     labelled = features.join(labels.where("churned IN (0, 1)"), "id")
     model = fit_classifier(labelled.where("NOT holdout"), STRUCTURE, "churned")
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     area = roc_area(with_probability(labelled.where("holdout"), STRUCTURE, model), "churned")
     _log.info("churn model saved to %s; holdout ROC area %s", model_path, area)
     return ChurnScores(with_probability(features, STRUCTURE, model), area)

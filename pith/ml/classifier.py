@@ -19,7 +19,9 @@ _PRIOR_WEIGHT = 0.001
 _REGULARISATION = 0.001
 
 
-def fit_classifier(examples: DataFrame, counts: Sequence[str], label: str) -> LogisticRegressionModel:
+def fit_classifier(
+    examples: DataFrame, counts: Sequence[str], label: str
+) -> LogisticRegressionModel:
     """Fit the 0/1 or boolean column ``label`` to ln(1 + x) of the columns ``counts``."""
     folded = examples.groupBy(*counts, F.col(label).cast("double").alias("label")).count()
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(

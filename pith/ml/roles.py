@@ -60,9 +60,9 @@ def _cluster(points: Saved, n_roles: int) -> Saved:
     if wanted <= 1:
         return points.select("*", F.expr("0L AS role_id"))
     vectors = points.frame.withColumn("features", array_to_vector(F.array(*_AXES)))
+    solver = KMeans(k=wanted, weightCol="weight", maxIter=300, tol=1e-9)
     for seed in range(_ATTEMPTS):
-        start = "random" if seed else "k-means||"
-        solver = KMeans(k=wanted, weightCol="weight", initMode=start, seed=seed, maxIter=300, tol=1e-9)
+        solver.setSeed(seed).setInitMode("random" if seed else "k-means||")
         assigned = solver.fit(vectors).transform(vectors)
         clustered = save(
             assigned.selectExpr(*points.frame.columns, "bigint(prediction) AS role_id"),

@@ -16,6 +16,7 @@ from pith.operators.components import in_largest_component, label_components
 from pith.operators.edges import induced_edges
 from pith.operators.peeling import Quota, peel
 from pith.operators.vertices import restrict_vertices, with_names
+from pith.plans.joins import distinct_after_join
 from pith.plans.scratch import save
 
 _ITEMS_PER_TILE = 512
@@ -42,10 +43,10 @@ def largest_basket_core(
 
 
 def _shared_baskets(contents: DataFrame, basket: list[str]) -> DataFrame:
-    """The distinct entries of baskets with several items, with their ``size`` and ``first`` item."""
+    """The distinct entries of baskets with several items, with ``size`` and ``first`` item."""
     spans = contents.groupBy(*basket).agg(F.min("id").alias("first"), F.max("id").alias("last"))
     several = save(spans.where("first < last").drop("last")).frame
-    entries = save(contents.join(several, basket).distinct()).frame
+    entries = save(distinct_after_join(contents.join(several, basket))).frame
     sizes = save(entries.groupBy(*basket).agg(F.count("*").alias("size"))).frame
     return entries.join(sizes, basket)
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pith.graph import Graph
 from pith.operators import fixpoints
 from pith.operators.edges import arcs, canonical_edges
-from pith.operators.vertices import restrict_vertices, with_names
+from pith.operators.vertices import distinct_ids, restrict_vertices, with_names
 from pith.plans.joins import join_both_ends, join_end
-from pith.plans.scratch import Saved, save, short_lived_scratch
+from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
 from pith.plans.sizing import into_tasks, sized, task_rows
 
 
@@ -59,7 +59,7 @@ def _label_links(links: Saved, n_vertices: int, scope: Sequence[str]) -> DataFra
 def _lowest_leaders(
     edges: DataFrame, scope: Sequence[str], vertices: DataFrame | None, weight: int | Column
 ) -> DataFrame:
-    """The first step picks by lowest id, so that each component's name survives among the leaders."""
+    """The first step picks by lowest id, so that each component's name is among the leaders."""
     ends = arcs(edges.withColumn("weight", F.lit(weight)), *scope, "weight")
     if vertices is not None:
         ends = ends.union(vertices.selectExpr(*scope, "0", "id", "id"))
@@ -134,7 +134,7 @@ def largest_labels(membership: Saved, scope: Sequence[str] = ()) -> DataFrame:
     """Each scope's ``component`` with most vertices, ties to the lowest, ready for a join."""
     winner = F.expr("min_by(component, struct(-n_vertices, component)) AS component")
     winners = component_sizes(membership.frame, scope).groupBy(*scope).agg(winner)
-    return sized(winners, membership.n_rows if scope else 1)
+    return as_lookup(winners, membership.n_rows if scope else 1)
 
 
 def in_largest_component(membership: Saved, scope: Sequence[str] = ()) -> DataFrame:
@@ -149,7 +149,7 @@ def _extract(graph: Graph, members: DataFrame, n_members: int) -> Graph:
     Vertices and edges gain a ``component`` column. One endpoint is enough to place an edge.
     """
     members = members.select("id", "component")
-    edges = join_end(canonical_edges(graph.edges), sized(members, n_members), "src")
+    edges = join_end(canonical_edges(graph.edges), as_lookup(members, n_members), "src")
     vertices = with_names(members, graph.vertices).select("id", "name", "component")
     return Graph(vertices, edges.withColumnRenamed("src_component", "component"))
 
@@ -168,7 +168,8 @@ def largest_component(graph: Graph) -> Graph:
 def components_containing(graph: Graph, ids: DataFrame) -> Graph:
     """The components that hold any of ``ids``, with a ``component`` column on both tables."""
     membership = label_graph(graph)
-    chosen = save(restrict_vertices(membership.frame, ids).select("component").distinct())
+    found = restrict_vertices(membership.frame, distinct_ids(ids))
+    chosen = save(found.select("component").distinct())
     members = membership.frame.join(chosen.lookup(), "component", "left_semi")
     return _extract(graph, members, membership.n_rows)
 

@@ -41,23 +41,39 @@ def core_numbers(edges: DataFrame, bounds: DataFrame | None = None) -> Saved:
     return last.select("id", "degree", "core_number")
 
 
-def tightening_bounds(edges: DataFrame, bounds: DataFrame | None = None) -> Iterator[Saved]:
+def innermost_members(edges: DataFrame) -> tuple[int, Saved]:
+    """The highest core number, 0 without edges, and the ``id`` of each vertex that has it.
+
+    Bounds come to rest from the top down, so this needs fewer passes than all core numbers do.
+    """
+    last = deque(tightening_bounds(edges, top_only=True), maxlen=1).pop()
+    k = last.measures["highest"] or 0
+    return k, save(last.frame.where(F.col("core_number") == k).select("id"))
+
+
+def tightening_bounds(
+    edges: DataFrame, bounds: DataFrame | None = None, top_only: bool = False
+) -> Iterator[Saved]:
     """Yield the upper bounds, in column ``core_number``, at the start and after each pass.
 
-    The last ones are exact. The measure ``n_moved`` counts the bounds that a pass has lowered.
-    Asking for the next state discards the previous one.
+    In the end all of them are exact, or with ``top_only`` the highest. Asking for the next state
+    discards the previous one.
     """
     if bounds is None:
         bounds = degrees(edges).selectExpr("id", "degree", "degree AS core_number")
     both_ways = arcs(edges.where("src != dst"))
-    state = save(bounds.selectExpr("id", "degree", "core_number", "core_number AS previous"))
+    measures = {
+        "n_moved": F.expr("count_if(core_number < previous)"),
+        "highest": F.max("core_number"),
+    }
+    # Before the first pass every bound counts as having just moved.
+    start = bounds.selectExpr("id", "degree", "core_number", "core_number + 1 AS previous")
+    state = save(start, **measures)
     yield state
     blocks = None
-    while blocks := _plan_blocks(state, blocks):
+    while blocks := _plan_blocks(state, blocks, top_only):
         with short_lived_scratch() as keep:
-            lowered = _run_pass(both_ways, state, blocks)
-            n_moved = F.expr("count_if(core_number < previous)")
-            state, previous = keep(save(lowered, n_moved=n_moved)), state
+            state, previous = keep(save(_run_pass(both_ways, state, blocks), **measures)), state
         previous.discard()
         yield state
 
@@ -72,13 +88,15 @@ class _Block:
     has_hub: bool
 
 
-def _plan_blocks(state: Saved, last_blocks: list[_Block] | None) -> list[_Block]:
+def _plan_blocks(state: Saved, last_blocks: list[_Block] | None, top_only: bool) -> list[_Block]:
     """Pack the bands that may not be at rest into blocks, from the top down."""
     limit = task_rows(state.frame.sparkSession)
     hub_degree = max(1, limit // 2)
     bands = _summarise_bands(state.frame, hub_degree)
     capacity = min(limit, sum(band.load for band in bands) / _FEWEST_BLOCKS)
     disturbed = _disturbed_bands(bands, last_blocks)
+    if top_only and bands and bands[0].number not in disturbed:
+        return []
     blocks, room = [], 0
     for band, below in zip(bands, [*(band.number for band in bands[1:]), -1]):
         has_hub = band.max_degree > hub_degree
@@ -118,22 +136,26 @@ def _disturbed_bands(bands: list[Row], last_blocks: list[_Block] | None) -> set[
 
 
 def _task_of(blocks: list[_Block], vertex: str, bound: str) -> Column:
-    """The task that settles a vertex in this pass, or null if its band is at rest."""
+    """The task that settles a vertex, or null if its band is at rest. Whole blocks come first."""
     band, cases, offset = _BAND.format(bound), [], 0
-    for block in blocks:
+    for block in sorted(blocks, key=lambda block: block.n_tasks):
         task = f"{offset} + pmod(hash({vertex}), {block.n_tasks})"
         cases.append(f"WHEN {band} BETWEEN {block.first} AND {block.last} THEN {task}")
         offset += block.n_tasks
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _place(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> tuple[DataFrame, int]:
-    """The state with a ``task`` for each vertex to look at, and at most how many those are."""
+def _place(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> tuple[DataFrame, int, int]:
+    """Add a ``task`` to the vertices that this pass must look at.
+
+    Also returns at most how many they are, and how many tasks they need.
+    """
+    n_tasks = sum(block.n_tasks for block in blocks)
     placed = state.frame.withColumn("task", _task_of(blocks, "id", "core_number"))
     split_bands = [block.last for block in blocks if block.n_tasks > 1]
-    n_moved = state.measures.get("n_moved", state.n_rows)
+    n_moved = state.measures["n_moved"]
     if not split_bands or 10 * n_moved > state.n_rows:
-        return placed, state.n_rows
+        return placed, state.n_rows, n_tasks
     nearby = (
         both_ways.join(sized(state.frame.where("core_number < previous"), n_moved), "id")
         .groupBy(F.col("neighbour").alias("id"))
@@ -142,8 +164,11 @@ def _place(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> tuple[Da
     passed_by = F.expr("moved_to < core_number AND core_number <= moved_from")
     due = passed_by | ~F.expr(_BAND.format("core_number")).isin(split_bands)
     narrowed = placed.join(nearby, "id", "left").withColumn("task", F.when(due, F.col("task")))
-    saved = save(narrowed.select(*placed.columns), n_due=F.count("task"))
-    return saved.frame, saved.measures["n_due"]
+    load = F.expr("sum(IF(task IS NULL, 0, degree))")
+    saved = save(narrowed.select(*placed.columns), n_due=F.count("task"), load=load)
+    # With fewer partitions than task numbers, the nearly empty shares of split bands double up.
+    enough = len(blocks) + saved.measures["load"] // task_rows(placed.sparkSession)
+    return saved.frame, saved.measures["n_due"], min(n_tasks, enough)
 
 
 def _run_pass(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> DataFrame:
@@ -152,7 +177,7 @@ def _run_pass(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> DataF
     An edge goes only to the task of its higher end. A lower end in another task cannot lose it
     during this pass, and counts it as part of its degree.
     """
-    placed, n_due = _place(both_ways, state, blocks)
+    placed, n_due, n_tasks = _place(both_ways, state, blocks)
     due = placed.where("task IS NOT NULL")
     from_due = both_ways.join(sized(due.select("id", "core_number", "task"), n_due), "id")
     downward = (
@@ -164,7 +189,6 @@ def _run_pass(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> DataF
     if any(block.has_hub for block in blocks):
         downward = _fold_hubs(downward, blocks)
     rows = downward.union(due.select("task", "id", "id", "core_number", "degree"))
-    n_tasks = sum(block.n_tasks for block in blocks)
     lowered = (
         rows.repartitionById(n_tasks, "task")
         .drop("task")

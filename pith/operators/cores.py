@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pith.errors import require_positive
 from pith.graph import Graph
+from pith.operators import fixpoints
 from pith.operators.components import keep_largest, label_components, with_component_size
 from pith.operators.edges import canonical_edges, induced_edges
 from pith.operators.peeling import Quota, peel
 from pith.operators.vertices import with_names
 from pith.plans.ranking import with_position
-from pith.plans.scratch import Saved, save
-from pith.plans.sizing import sized
+from pith.plans.scratch import Saved, as_lookup, save
+from pith.plans.sizing import into_tasks, small_group_rows
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,29 @@ def labelled_core(
     return LabelledCore(label_components(inner, scope, weight=weight), inner)
 
 
+def members_of_many_cores(
+    edges: Saved, k: int | Column, scope: Sequence[str], weight: int | Column = 1
+) -> Saved:
+    """The ``members`` of ``labelled_core`` where the scopes are many and mostly small.
+
+    Scopes that are counted to be a small part of what a task may hold need a single shuffle. Only
+    the others go through the passes.
+    """
+    counts = edges.frame.groupBy(*scope).count()
+    large = save(counts.where(F.col("count") > small_group_rows(edges.frame.sparkSession)))
+    numbers = {"weight": F.lit(weight).cast("long"), "minimum": F.lit(k).cast("long")}
+    small = edges.frame.join(large.lookup(), list(scope), "left_anti").withColumns(numbers)
+    tasks = into_tasks(small.select(*scope, "src", "dst", *numbers), edges.n_rows, scope)
+    members = tasks.mapInArrow(
+        partial(fixpoints.label_cores, scope=scope),
+        small.selectExpr(*scope, "src AS id", "0L AS degree", "src AS component").schema,
+    )
+    if large.n_rows:
+        rest = save(edges.frame.join(large.lookup(), list(scope), "left_semi")).frame
+        members = members.unionByName(labelled_core(rest, k, scope, weight).members.frame)
+    return save(members)
+
+
 def k_core(graph: Graph, k: int) -> Graph:
     """The whole k-core, which may be disconnected or empty."""
     edges = canonical_edges(graph.edges)
@@ -94,7 +119,8 @@ def core_corona(edges: DataFrame, k: int) -> DataFrame:
     """
     core = core_members(edges, k)
     corona = core.frame.where(F.col("degree") == k)
-    clusters = label_components(induced_edges(edges, sized(corona, core.n_rows)), vertices=corona)
+    inner = induced_edges(edges, as_lookup(corona, core.n_rows))
+    clusters = label_components(inner, vertices=corona)
     return with_component_size(clusters.frame).selectExpr(
         "id", "component AS cluster_id", "component_size AS cluster_size"
     )

@@ -1,4 +1,4 @@
-"""Cheaper answers with a stated error, for sizing a run or for graphs where exact takes too long."""
+"""Cheaper answers with a stated error, for sizing a run or where exact ones take too long."""
 
 from collections.abc import Sequence
 
@@ -36,8 +36,8 @@ def approx_core_numbers(edges: DataFrame, factor: float = 1.5, check_every: int
     """(id, degree, core_estimate) per endpoint, within ``factor`` of the core number either way.
 
     The exact decomposition spends most of its passes separating neighbouring core numbers. This one
-    tests after every ``check_every`` passes whether its upper bounds, divided by ``factor`` squared,
-    are lower bounds, and stops if so.
+    tests after every ``check_every`` passes whether its upper bounds, divided by ``factor``
+    squared, are lower bounds, and stops if so.
     """
     require_positive(check_every=check_every)
     if not factor >= 1:

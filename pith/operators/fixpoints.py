@@ -6,7 +6,7 @@ crosses partitions is left to the caller's joins and aggregates.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,12 @@ class _Support:
         self.totals = totals
         self.standing = np.ones(len(totals), dtype=bool)
 
-    def topple(self, wave: np.ndarray, minimum: int) -> Iterator[np.ndarray]:
-        """Yield ``wave``, then each further wave of vertices left with a total below ``minimum``."""
+    def topple(self, wave: np.ndarray, minimum: int) -> list[np.ndarray]:
+        """Fell ``wave``, then all who are left with a total below ``minimum``; return the waves."""
+        waves = []
         while wave.size:
             self.standing[wave] = False
-            yield wave
+            waves.append(wave)
             ends = self._starts[wave + 1]
             counts = ends - self._starts[wave]
             arcs = np.repeat(ends - counts.cumsum(), counts) + np.arange(counts.sum())
@@ -42,6 +43,7 @@ class _Support:
             for totals, weights in zip(self.totals.T, self._weights.T):
                 np.subtract.at(totals, hit, weights[arcs])
             wave = np.unique(hit[(self.totals[hit] < minimum).any(axis=1)])
+        return waves
 
 
 def _ranks(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,19 +68,46 @@ def _number_vertices(edges: pa.Table, scope: Sequence[str]):
     return ends.take(rows), *np.split(numbers, 2)
 
 
+def _lowest_reachable(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    root = np.arange(n_vertices)
+    while src.size:
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(further := root[root], root):
+            root = further
+        apart = root[src] != root[dst]
+        src, dst = root[src[apart]], root[dst[apart]]
+    return root
+
+
 def merge_labels(batches: Batches, scope: Sequence[str]) -> Batches:
     """Turn (scope, src, dst) rows into (scope, id, component) rows, by lowest reachable id."""
     if not (batches := list(batches)):
         return
     vertices, src, dst = _number_vertices(pa.Table.from_batches(batches), scope)
-    root = np.arange(len(vertices))
-    while src.size:
-        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        apart = root[src] != root[dst]
-        src, dst = root[src[apart]], root[dst[apart]]
-    yield from vertices.append_column("component", vertices["id"].take(root)).to_batches()
+    labels = vertices["id"].take(_lowest_reachable(len(vertices), src, dst))
+    yield from vertices.append_column("component", labels).to_batches()
+
+
+def label_cores(batches: Batches, scope: Sequence[str]) -> Batches:
+    """Turn the (scope, src, dst, weight, minimum) rows of whole scopes into their cores' members.
+
+    The result is (scope, id, degree, component).
+    """
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    vertices, src, dst = _number_vertices(edges, scope)
+    takers, weights = np.concatenate([src, dst]), np.tile(edges["weight"].to_numpy(), 2)
+    minimum = np.empty(len(vertices), dtype=np.int64)
+    minimum[src] = minimum[dst] = edges["minimum"].to_numpy()
+    slack = -minimum
+    np.add.at(slack, takers, weights)
+    support = _Support(np.concatenate([dst, src]), takers, weights[:, None], slack[:, None])
+    support.topple(np.flatnonzero(slack < 0), 0)
+    inner = support.standing[src] & support.standing[dst]
+    labels = vertices["id"].take(_lowest_reachable(len(vertices), src[inner], dst[inner]))
+    members = vertices.append_column("degree", [slack + minimum]).append_column("component", labels)
+    yield from members.filter(support.standing).to_batches()
 
 
 def follow_cascade(batches: Batches, scope: Sequence[str], quotas: Sequence[str]) -> Batches:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pith.errors import require_positive
 from pith.operators.components import component_sizes, in_largest_component, label_components
-from pith.operators.cores import labelled_core
+from pith.operators.cores import members_of_many_cores
 from pith.operators.edges import arcs
-from pith.operators.vertices import restrict_vertices
-from pith.plans.joins import join_both_ends, join_end
+from pith.operators.vertices import distinct_ids, restrict_vertices
+from pith.plans.joins import distinct_after_join, join_both_ends, join_end
 from pith.plans.scratch import Saved, save
 
 _GROUP = ["group_id"]
@@ -19,7 +19,7 @@ def distinct_memberships(members: DataFrame) -> Saved:
     return save(members.select("group_id", "id").where("id IS NOT NULL").distinct())
 
 
-def edges_within_groups(edges: DataFrame, memberships: Saved) -> DataFrame:
+def edges_within_groups(edges: DataFrame, memberships: Saved) -> Saved:
     """One (group_id, src, dst, multiplicity) row per group and adjacent pair of its members.
 
     Members are never paired up. A pair is tried in the groups of whichever endpoint has fewer, and
@@ -34,13 +34,13 @@ def edges_within_groups(edges: DataFrame, memberships: Saved) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.count("*").alias("multiplicity"))
     )
-    tried = join_end(pairs, memberships.lookup(), "src").withColumnRenamed("src_group_id", "group_id")
-    return save(join_end(tried, memberships.lookup(), "dst", _GROUP, "left_semi")).frame
+    tried = pairs.join(memberships.lookup().withColumnRenamed("id", "src"), "src")
+    return save(join_end(tried, memberships.lookup(), "dst", _GROUP, "left_semi"))
 
 
 def _members_of_cores(edges: DataFrame, memberships: Saved, k: int) -> Saved:
     inner = edges_within_groups(edges, memberships)
-    return labelled_core(inner, k, _GROUP, weight=F.col("multiplicity")).members
+    return members_of_many_cores(inner, k, _GROUP, weight=F.col("multiplicity"))
 
 
 def group_cores(edges: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -59,7 +59,7 @@ def group_core_audit(edges: DataFrame, members: DataFrame, k: int) -> DataFrame:
     memberships = distinct_memberships(members)
     inner = edges_within_groups(edges, memberships)
     labels = label_components(
-        inner, _GROUP, vertices=memberships.frame, weight=F.col("multiplicity")
+        inner.frame, _GROUP, vertices=memberships.frame, weight=F.col("multiplicity")
     )
     audit = labels.frame.groupBy("group_id").agg(
         F.count("*").alias("n_members"),
@@ -76,9 +76,9 @@ def ego_cores(edges: DataFrame, ids: DataFrame, k: int) -> DataFrame:
     The columns are (id, n_neighbours, n_core_vertices, n_circles, largest_circle).
     """
     require_positive(k=k)
-    egos = save(ids.select("id").dropna().distinct())
+    egos = save(distinct_ids(ids))
     around = restrict_vertices(arcs(edges), egos.lookup()).where("id != neighbour")
-    neighbourhoods = distinct_memberships(around.toDF("group_id", "id"))
+    neighbourhoods = save(distinct_after_join(around.toDF("group_id", "id")))
     sizes = neighbourhoods.frame.groupBy("group_id").agg(F.count("*").alias("n_neighbours"))
     circles = (
         component_sizes(_members_of_cores(edges, neighbourhoods, k).frame, _GROUP)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pith.operators.components import label_components
 from pith.operators.core_numbers import core_numbers
+from pith.operators.vertices import distinct_ids
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, save
 
@@ -97,9 +98,9 @@ class NestedCores:
 
         The columns are (id, k, component, n_vertices, n_edges); an id in no edge has k = 0.
         """
-        wanted = ids.select("id").dropna().distinct()
         return (
-            wanted.join(self._basins.frame.withColumnRenamed("top", "level"), "id", "left")
+            distinct_ids(ids)
+            .join(self._basins.frame.withColumnRenamed("top", "level"), "id", "left")
             .join(self._labels.lookup(), ["level", "basin"], "left")
             .join(self._components.lookup(), ["level", "label"], "left")
             .selectExpr("id", "level AS k", "component", *_COUNTS)
@@ -160,6 +161,7 @@ def _for_each_k(frame: DataFrame) -> DataFrame:
     stretches = frame.withColumn(
         "first_k", F.expr(f"explode(sequence(below + 1, level, {_K_VALUES_PER_ROW}))")
     )
-    return stretches.repartition(*stretches.columns).withColumn(
+    n_tasks = frame.sparkSession.sparkContext.defaultParallelism
+    return stretches.repartition(n_tasks, *stretches.columns).withColumn(
         "k", F.expr(f"explode(sequence(first_k, least(level, first_k + {_K_VALUES_PER_ROW - 1})))")
     )

@@ -20,8 +20,7 @@ from pith.operators.edges import arcs, canonical_edges
 from pith.operators.peeling import cascade_in_tasks
 from pith.operators.vertices import with_isolated
 from pith.plans.joins import join_both_ends, join_end
-from pith.plans.scratch import Saved, save
-from pith.plans.sizing import sized
+from pith.plans.scratch import Saved, as_lookup, save
 
 _WAVES_BETWEEN_SPLITS = 4
 
@@ -37,7 +36,7 @@ def fall_times(
     """
     key = [*scope, "id"]
     timed = [vertices.where("slack < 0").selectExpr(*key, "1L AS wave", "slack")]
-    slacks = sized(vertices.selectExpr(*key, "slack AS share_slack"), n_vertices)
+    slacks = as_lookup(vertices.selectExpr(*key, "slack AS share_slack"), n_vertices)
     shares = edges.selectExpr(*scope, "src", "dst", "1L AS src_share", "1L AS dst_share")
     pending, wave = save(join_both_ends(shares, slacks, scope)), 1
     while pending.n_rows:
@@ -128,7 +127,7 @@ def onion_layers(edges: DataFrame) -> DataFrame:
     # One row per shell, and E edges allow fewer than 2 * sqrt(E) shells.
     depths = timed.frame.groupBy("core_number").agg(F.max("wave").alias("depth"))
     outer_layers = F.sum("depth").over(Window.orderBy("core_number")) - F.col("depth")
-    offsets = sized(depths.select("core_number", outer_layers.alias("offset")), timed.n_rows)
+    offsets = as_lookup(depths.select("core_number", outer_layers.alias("offset")), timed.n_rows)
     return timed.frame.join(offsets, "core_number").selectExpr(
         "id", "core_number", "wave AS shell_layer", "offset + wave AS layer"
     )
@@ -137,9 +136,9 @@ def onion_layers(edges: DataFrame) -> DataFrame:
 def core_periphery(graph: Graph, k: int) -> DataFrame:
     """Place every vertex relative to the k-core, as (id, placement, hops).
 
-    ``placement`` is ``main_core`` or ``other_core`` inside the core; outside it is ``attached`` with
-    a path to the core, ``isolated`` without edges, and else ``detached``. ``hops`` is the distance
-    to the nearest core member.
+    ``placement`` is ``main_core`` or ``other_core`` inside the core; outside it is ``attached``
+    with a path to the core, ``isolated`` without edges, and else ``detached``. ``hops`` is the
+    distance to the nearest core member.
     """
     edges = canonical_edges(graph.edges.select("src", "dst"))
     members = labelled_core(edges, k).members

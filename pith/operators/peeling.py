@@ -22,12 +22,12 @@ from pith.operators import fixpoints
 from pith.operators.components import split_by_size
 from pith.operators.edges import induced_edges
 from pith.plans.joins import join_both_ends
-from pith.plans.scratch import Saved, save, short_lived_scratch
-from pith.plans.sizing import into_tasks, may_broadcast, sized, task_rows
+from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
+from pith.plans.sizing import into_tasks, sized, task_rows
 
 # A vertex is weak if it has fewer spare edges than this. The narrow margin serves large graphs,
 # where the edges between weak vertices have to fall apart into components that fit a task.
-_WIDE_MARGIN = 4
+_WIDE_MARGIN = 6
 _NARROW_MARGIN = 2
 
 
@@ -140,10 +140,7 @@ class Peeling:
         """The vertices that are short now, and those that the look-ahead finds to follow them."""
         short = state.frame.where(self._short).select(*self._key)
         followers = cascade_in_tasks(self._weak_edges(state), self._scope, self._names)
-        doomed = short.union(followers.select(*self._key))
-        if may_broadcast(doomed.sparkSession, state.measures["n_weak"]):
-            return sized(doomed, state.measures["n_weak"])
-        return save(doomed).lookup()
+        return as_lookup(short.union(followers.select(*self._key)), state.measures["n_weak"])
 
     def _weak_edges(self, state: Saved) -> DataFrame:
         """Edges between weak vertices, in partitions of bounded size that keep chains together."""

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from pith.operators.cores import core_members
 from pith.operators.edges import induced_edges
 from pith.operators.peeling import Quota, peel
+from pith.operators.vertices import distinct_ids
 from pith.plans.scratch import Saved, save
 from pith.plans.sizing import sized
 
 
 def core_without(edges: DataFrame, core: Saved, removed: DataFrame, k: int) -> Saved:
-    """The k-core after ``removed`` have left. It lies inside the old one, so only that is peeled."""
+    """The k-core after ``removed`` have left ``core``. Only what remains of that is peeled."""
     rest = sized(core.frame.join(removed, "id", "left_anti"), core.n_rows)
     return core_members(save(induced_edges(edges.select("src", "dst"), rest)).frame, k)
 
@@ -23,7 +24,7 @@ def core_after_removal(edges: DataFrame, blocked: DataFrame, k: int) -> DataFram
     ``cascaded`` for a member that drops out for want of neighbours.
     """
     before = core_members(edges, k)
-    banned = blocked.select("id").distinct().withColumn("is_blocked", F.lit(True))
+    banned = distinct_ids(blocked).withColumn("is_blocked", F.lit(True))
     after = core_without(edges, before, banned, k).frame.toDF("id", "degree_after")
     fate = """CASE WHEN is_blocked THEN 'blocked'
                    WHEN degree_after IS NULL THEN 'cascaded' ELSE 'stays' END AS fate"""

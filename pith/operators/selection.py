@@ -21,7 +21,7 @@ from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, save
 from pith.plans.sizing import sized
 
-# What it is worth, next to a certain loss, to use up a share s of a neighbour's reserve: this * s**2.
+# Using up a share s of a neighbour's reserve counts as this * s**2 of a lost member.
 _STRAIN_WEIGHT = 0.5
 
 
@@ -37,9 +37,9 @@ def choose_anchors(edges: DataFrame, k: int, budget: int) -> DataFrame:
     The columns are (id, pick_rank, sure_followers, total_followers): how many vertices this anchor
     keeps for certain, and exactly how many all the anchors keep together.
 
-    Each removed vertex that a single neighbour's fall tipped over is blamed on that neighbour, which
-    arranges the periphery in disjoint trees. One peeling then tries all the roots as anchors, each
-    with only its own tree and the core to lean on.
+    Each removed vertex that a single neighbour's fall tipped over is blamed on that neighbour,
+    which arranges the periphery in disjoint trees. One peeling then tries all the roots as anchors,
+    each with only its own tree and the core to lean on.
     """
     require_positive(k=k, budget=budget)
     order = save(removal_order(edges, k), n_core=F.expr("count_if(removed_in IS NULL)"))

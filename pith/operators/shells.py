@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pith.graph import Graph
 from pith.operators.components import label_components
-from pith.operators.core_numbers import core_numbers
+from pith.operators.core_numbers import core_numbers, innermost_members
 from pith.operators.edges import canonical_edges, induced_edges
 from pith.operators.vertices import restrict_vertices, with_isolated, with_names
 from pith.plans.joins import join_both_ends
@@ -30,9 +30,7 @@ def shell_mixing(edges: DataFrame) -> DataFrame:
 def innermost_core(graph: Graph) -> DataFrame:
     """The members of the highest non-empty core, as (id, name, k, component, degree)."""
     edges = canonical_edges(graph.edges.select("src", "dst"))
-    numbers = core_numbers(edges).frame
-    k = numbers.agg(F.max("core_number")).first()[0] or 0
-    members = save(numbers.where(F.col("core_number") == k))
+    k, members = innermost_members(edges)
     labels = label_components(save(induced_edges(edges, members.lookup())).frame)
     named = with_names(labels.frame, restrict_vertices(graph.vertices, members.lookup()))
     return named.selectExpr("id", "name", f"{k}L AS k", "component", "degree")

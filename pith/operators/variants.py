@@ -1,11 +1,13 @@
-"""Cores under other notions of degree: by relation, by direction and by side."""
+"""Cores under other notions of degree: by relation, by weight, by direction and by side."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pith.errors import require_positive
+from pith.operators.components import in_largest_component
+from pith.operators.cores import labelled_core
 from pith.operators.groups import distinct_memberships
 from pith.operators.peeling import Quota, peel
 from pith.plans.sizing import sized
@@ -23,6 +25,24 @@ def multilayer_core(edges: DataFrame, layers: Sequence[str], k: int) -> DataFram
     return core.drop("pinned").toDF("id", *(f"{layer}_degree" for layer in layers))
 
 
+def weighted_core(edges: DataFrame, weights: Mapping[str, int], min_strength: int) -> DataFrame:
+    """The largest set whose members all reach ``min_strength`` within it, as (id, strength).
+
+    An edge adds the weight of its ``rel`` to each end. Relations without a weight don't count.
+    """
+    require_positive(min_strength=min_strength, n_weights=len(weights))
+    require_positive(**{f"the weight of {rel}": weight for rel, weight in weights.items()})
+    weight = F.coalesce(*(F.when(F.col("rel") == rel, value) for rel, value in weights.items()))
+    quota = Quota("strength", min_strength, weight, weight)
+    return peel(edges.where(F.col("rel").isin(*weights)), quota).frame.drop("pinned")
+
+
+def relation_cores(edges: DataFrame, k: int) -> DataFrame:
+    """The largest connected k-core of each non-null ``rel`` by itself, as (rel, id, degree)."""
+    cores = labelled_core(edges.where("rel IS NOT NULL"), k, scope=["rel"])
+    return in_largest_component(cores.members, ["rel"]).select("rel", "id", "degree")
+
+
 def directed_core(edges: DataFrame, min_in: int, min_out: int) -> DataFrame:
     """The largest set whose members all receive and send enough: (id, in_degree, out_degree)."""
     require_positive(min_in=min_in, min_out=min_out)

@@ -37,6 +37,11 @@ def with_isolated(frame: DataFrame, vertices: DataFrame) -> DataFrame:
     return frame.join(vertices.select("id").distinct(), "id", "full")
 
 
+def distinct_ids(ids: DataFrame) -> DataFrame:
+    """The different non-null values of column ``id``."""
+    return ids.select("id").dropna().distinct()
+
+
 def restrict_vertices(vertices: DataFrame, ids: DataFrame) -> DataFrame:
     """The vertex rows whose id is among ``ids``, unchanged."""
     return vertices.join(ids.select("id"), "id", "left_semi")

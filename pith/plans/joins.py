@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 def join_end(
     edges: DataFrame, vertices: DataFrame, end: str, scope: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Join ``vertices`` by ``id`` to column ``end``; its other columns arrive as ``<end>_<name>``."""
+    """Join ``vertices`` by ``id`` to column ``end``; other columns arrive as ``<end>_<name>``."""
     values = [f"`{c}` AS `{end}_{c}`" for c in vertices.columns if c not in (*scope, "id")]
     return edges.join(vertices.selectExpr(*scope, f"id AS {end}", *values), [*scope, end], how)
 
@@ -23,3 +23,11 @@ def join_both_ends(
 ) -> DataFrame:
     """Join ``vertices`` to ``dst`` and to ``src``, as ``join_end`` does."""
     return join_end(join_end(edges, vertices, "dst", scope, how), vertices, "src", scope, how)
+
+
+def distinct_after_join(frame: DataFrame) -> DataFrame:
+    """``distinct()`` for rows that contain the key they were just joined on.
+
+    A plain one would reuse the join's partitioning, and so leave a hot key in a single task.
+    """
+    return frame.selectExpr("struct(*) AS whole").distinct().select("whole.*")

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pith.plans.sizing import sized, task_rows
+from pith.plans.sizing import may_broadcast, sized, task_rows
 from pith.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -78,6 +78,17 @@ def save(frame: DataFrame, **measures: Column) -> Saved:
     return saved
 
 
+def as_lookup(frame: DataFrame, at_most: int) -> DataFrame:
+    """Prepare rows for a join when there may be far fewer than ``at_most``.
+
+    If that bound is too high for a broadcast, the rows are stored and counted first: that costs
+    less than shuffling the other side for nothing.
+    """
+    if may_broadcast(frame.sparkSession, at_most):
+        return sized(frame, at_most)
+    return save(frame).lookup()
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[Callable[[Saved], Saved]]:
     """Discard, on leaving the block, every table that was saved inside it.

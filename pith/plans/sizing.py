@@ -14,9 +14,6 @@ TASK_ROWS = "spark.pith.taskRows"
 
 _DEFAULTS = {BROADCAST_ROWS: 1_000_000, TASK_ROWS: 2_000_000}
 
-# Hashing fills tasks unevenly, so aim well below the limit.
-_TASK_FILL = 0.1
-
 
 def _limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
@@ -27,6 +24,11 @@ def task_rows(spark: SparkSession) -> int:
     return _limit(spark, TASK_ROWS)
 
 
+def small_group_rows(spark: SparkSession) -> int:
+    """The size up to which groups can share tasks without unbalancing them."""
+    return math.ceil(task_rows(spark) / 10)
+
+
 def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
     """Whether this many fixed-width rows may be sent to every executor."""
     return n_rows <= _limit(spark, BROADCAST_ROWS)
@@ -36,9 +38,16 @@ def sized(frame: DataFrame, n_rows: int) -> DataFrame:
     """Prepare fixed-width rows, ``n_rows`` at most, as the lookup side of a join.
 
     Within the limit they are broadcast. Beyond it the join shuffles, and adaptive execution splits
-    the partitions that hold a hot key.
+    the partitions that hold a hot key. While each partition's share is within the limit it is
+    hashed, which spares the other side a sort.
     """
-    return frame.hint("broadcast") if may_broadcast(frame.sparkSession, n_rows) else frame
+    spark = frame.sparkSession
+    limit = _limit(spark, BROADCAST_ROWS)
+    if n_rows <= limit:
+        return frame.hint("broadcast")
+    if n_rows <= limit * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return frame.hint("shuffle_hash")
+    return frame
 
 
 def into_tasks(frame: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
@@ -46,8 +55,13 @@ def into_tasks(frame: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
 
     The caller has checked that no such group exceeds ``task_rows``.
     """
-    limit = task_rows(frame.sparkSession)
-    if not keys and n_rows > limit:
-        raise ValueError(f"{n_rows} rows exceed the {limit} that {TASK_ROWS} allows in a task")
-    rows_per_task = limit * _TASK_FILL if keys else limit
-    return frame.repartition(max(1, math.ceil(n_rows / rows_per_task)), *keys)
+    spark = frame.sparkSession
+    limit = task_rows(spark)
+    if not keys:
+        if n_rows > limit:
+            raise ValueError(f"{n_rows} rows exceed the {limit} that {TASK_ROWS} allows in a task")
+        return frame.repartition(1)
+    # Hashing fills tasks unevenly, so aim at half the limit, or lower while cores would be idle.
+    needed = math.ceil(2 * n_rows / limit)
+    useful = min(spark.sparkContext.defaultParallelism, n_rows // small_group_rows(spark) + 1)
+    return frame.repartition(max(needed, useful), *keys)

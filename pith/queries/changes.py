@@ -6,7 +6,7 @@ from pith.jobs.core_number_store import CoreNumberStore
 from pith.jobs.edge_store import EdgeStore
 from pith.operators import changes, weekly
 from pith.plans.scratch import scratch_folder
-from pith.sources.archives import replay_as_stream, restore_files, restored_file_name
+from pith.sources import archives
 from pith.sources.tables import load_edges, load_events, load_table
 from pith.streaming import monitors, structure
 from pith.streaming.files import EdgeFileLoader, watch_folder
@@ -14,8 +14,8 @@ from pith.streaming.files import EdgeFileLoader, watch_folder
 _BATCHES = 3
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_as_stream(load_events(spark, data_dir), _BATCHES)
+def _feed(spark: SparkSession, data_dir: str, n_batches: int = _BATCHES) -> DataFrame:
+    return archives.replay_as_stream(load_events(spark, data_dir), n_batches)
 
 
 def _stored_network(spark: SparkSession, data_dir: str) -> EdgeStore:
@@ -63,9 +63,10 @@ def core_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge table that a stream builds from the export's edge files."""
-    inbox = restore_files(load_table(spark, data_dir, "edge_lines"))
-    job = EdgeFileLoader(spark, scratch_folder(spark, "loader"), name_of=restored_file_name)
-    return job.catch_up(watch_folder(spark, inbox))
+    inbox = archives.restore_files(load_table(spark, data_dir, "edge_lines"))
+    job = EdgeFileLoader(spark, scratch_folder(spark, "loader"), archives.restored_file_name)
+    batch_size = archives.files_per_batch(spark, inbox, _BATCHES)
+    return job.catch_up(watch_folder(spark, inbox, batch_size))
 
 
 def stream_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,10 @@ def stream_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_largest_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest connected 3-core after the log has streamed into the stored network."""
+    """The largest connected 3-core after the log has streamed into the stored network.
+
+    Each batch costs a run over the whole graph, so the log is replayed in just two.
+    """
     edges = load_edges(spark, data_dir)
     job = structure.LargestCoreTracker(spark, scratch_folder(spark, "largest-core"), edges, k=3)
-    return job.catch_up(_feed(spark, data_dir))
+    return job.catch_up(_feed(spark, data_dir, n_batches=2))

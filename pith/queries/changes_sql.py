@@ -18,7 +18,8 @@ _VERSIONS = f"""{_EVENTS},
         SELECT src, dst, event_id AS last_event_id FROM stored FULL JOIN latest USING (src, dst)
         WHERE op IS DISTINCT FROM 'remove'),
     versions AS MATERIALIZED (
-        SELECT 'old' AS version, src, dst FROM stored UNION ALL SELECT 'new', src, dst FROM changed)"""
+        SELECT 'old' AS version, src, dst FROM stored
+        UNION ALL SELECT 'new', src, dst FROM changed)"""
 
 _WEEKS = f"""{_EVENTS},
     weeks AS (SELECT DISTINCT date_trunc('week', event_time)::DATE AS monday, src, dst FROM added),
@@ -72,7 +73,8 @@ CORE_TENURE = statement(
     """runs AS (
         SELECT id, g, 1::BIGINT AS length FROM members
         UNION ALL
-        SELECT m.id, m.g, length + 1 FROM runs r JOIN members m ON m.id = r.id AND m.g = r.g + 7)""",
+        SELECT m.id, m.g, length + 1
+        FROM runs r JOIN members m ON m.id = r.id AND m.g = r.g + 7)""",
     """SELECT id, count(DISTINCT g) AS n_weeks, max(length) AS longest_run,
               min(g) AS first_week, max(g) AS last_week FROM runs GROUP BY id""",
 )
@@ -91,7 +93,8 @@ STREAM_DEGREES = statement(
 
 STREAM_PARALLEL_EDGES = statement(
     _EVENTS,
-    """SELECT src, dst, len(ids) AS multiplicity, ids[1] AS first_event_id, ids[2] AS second_event_id
+    """SELECT src, dst, len(ids) AS multiplicity,
+              ids[1] AS first_event_id, ids[2] AS second_event_id
        FROM (SELECT src, dst, list(event_id ORDER BY event_time, event_id) AS ids
              FROM added GROUP BY ALL)
        WHERE len(ids) > 1""",

@@ -28,7 +28,7 @@ def core_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_corona(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members of the 3-core with no edge to spare, in the clusters that would leave together."""
+    """The members of the 3-core with no edge to spare, in clusters that would leave together."""
     return cores.core_corona(load_edges(spark, data_dir), k=3)
 
 
@@ -87,6 +87,18 @@ def multilayer_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.multilayer_core(edges, layers=["friend", "message"], k=2)
 
 
+def weighted_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vertices that keep a strength of 6 among themselves when closer ties count for more."""
+    weights = {"payment": 3, "friend": 2, "message": 1, "follow": 1}
+    edges = load_table(spark, data_dir, "graph_edges")
+    return variants.weighted_core(edges, weights, min_strength=6)
+
+
+def relation_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest connected 3-core of each kind of relation."""
+    return variants.relation_cores(load_table(spark, data_dir, "graph_edges"), k=3)
+
+
 def directed_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices that keep two incoming and two outgoing edges among themselves."""
     return variants.directed_core(load_edges(spark, data_dir), min_in=2, min_out=2)

@@ -82,7 +82,8 @@ CORE_PERIPHERY = statement(
        FROM vertices LEFT JOIN reached USING (id)""",
 )
 
-_GROUPS = "belongs AS MATERIALIZED (SELECT DISTINCT group_id, id FROM group_members WHERE id NOTNULL)"
+_GROUPS = """belongs AS MATERIALIZED (
+    SELECT DISTINCT group_id, id FROM group_members WHERE id NOTNULL)"""
 
 _INSIDE_GROUPS = """from_member AS MATERIALIZED (
         SELECT group_id, src, dst FROM graph_edges JOIN belongs ON id = src),
@@ -112,7 +113,8 @@ GROUP_CORE_AUDIT = statement(
 EGO_CORES = statement(
     arcs("around", "graph_edges"),
     f"""belongs AS MATERIALIZED (
-        SELECT DISTINCT u AS group_id, v AS id FROM around WHERE u != v AND u IN {listed("watch")})""",
+        SELECT DISTINCT u AS group_id, v AS id FROM around
+        WHERE u != v AND u IN {listed("watch")})""",
     _INSIDE_GROUPS,
     largest_core("inside", 2, g="group_id"),
     f"""SELECT w.id, (SELECT count(*) FROM belongs WHERE group_id = w.id) AS n_neighbours,
@@ -139,7 +141,8 @@ ANCHORED_CORE = statement(
     NETWORK_ARCS,
     core("core", "arcs", 3),
     f"anchors AS {listed('anchor')}",
-    "marked AS (SELECT u, v, u IN (FROM anchors) AS u_held, v IN (FROM anchors) AS v_held FROM arcs)",
+    """marked AS (
+        SELECT u, v, u IN (FROM anchors) AS u_held, v IN (FROM anchors) AS v_held FROM arcs)""",
     peeled(
         "held",
         "marked",
@@ -168,6 +171,22 @@ MULTILAYER_CORE = statement(
               count(*) FILTER (g = 'message') AS message_degree FROM core GROUP BY u""",
 )
 
+WEIGHTED_CORE = statement(
+    """weighted AS (
+        SELECT * FROM graph_edges JOIN (
+            VALUES ('payment', 3), ('friend', 2), ('message', 1), ('follow', 1)) w(rel, weight)
+        USING (rel))""",
+    arcs("arcs", "weighted", g="weight"),
+    peeled("core", "arcs", "least(sum(g) OVER (PARTITION BY u), sum(g) OVER (PARTITION BY v)) > 5"),
+    "SELECT u AS id, sum(g)::BIGINT AS strength FROM core GROUP BY u",
+)
+
+RELATION_CORES = statement(
+    "typed AS (SELECT * FROM graph_edges WHERE rel NOTNULL)",
+    largest_core("typed", 3, g="rel"),
+    "SELECT g AS rel, id, degree FROM kept",
+)
+
 DIRECTED_CORE = statement(
     """arcs AS (SELECT src AS u, dst AS v, true AS forward FROM graph_edges
                 UNION ALL SELECT dst, src, false FROM graph_edges)""",

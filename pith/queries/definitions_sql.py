@@ -46,7 +46,8 @@ def removals(name: str, of_core: str, k: int | str) -> str:
                CASE WHEN settled THEN NULL WHEN degree < {k} THEN step ELSE step + 1 END
                    AS removed_in,
                CASE WHEN settled OR degree < {k} THEN degree ELSE 0 END AS last_degree
-        FROM (SELECT g, u AS id, step, settled, count(*) AS degree FROM {of_core}_steps GROUP BY ALL)
+        FROM (SELECT g, u AS id, step, settled, count(*) AS degree
+              FROM {of_core}_steps GROUP BY ALL)
         QUALIFY step = max(step) OVER (PARTITION BY g, id))"""
 
 
@@ -74,7 +75,7 @@ def sizes(name: str, members: str) -> str:
 
 
 def largest_core(edges: str, k: int | str, g: str = "0") -> str:
-    """Defines ``core``, its ``members`` and ``sizes``, and the largest component's rows ``kept``."""
+    """Defines ``core``, its ``members`` and ``sizes``, and its largest component ``kept``."""
     parts = arcs("arcs", edges, g), core("core", "arcs", k), components("members", "core"), LARGEST
     return ",\n".join(parts)
 

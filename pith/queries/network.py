@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pith.operators import components, edges, quality, vertices
 from pith.operators import degrees as degree_ops
+from pith.plans.scratch import save
 from pith.sources.tables import load_edges, load_graph, load_list, load_table
 
 
+def _active(spark: SparkSession, data_dir: str) -> DataFrame:
+    return save(vertices.distinct_ids(load_list(spark, data_dir, "active"))).lookup()
+
+
 def canonical_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge row with its lower endpoint first."""
     return edges.canonical_edges(load_table(spark, data_dir, "graph_edges"))
@@ -19,13 +24,13 @@ def parallel_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def induced_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge rows between ``active`` vertices."""
-    active = load_list(spark, data_dir, "active")
+    active = _active(spark, data_dir)
     return edges.induced_edges(load_table(spark, data_dir, "graph_edges"), active)
 
 
 def restrict_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertex rows of ``active`` vertices."""
-    active = load_list(spark, data_dir, "active")
+    active = _active(spark, data_dir)
     return vertices.restrict_vertices(load_table(spark, data_dir, "graph_vertices"), active)
 
 

@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pith.errors import require_positive
-from pith.plans.scratch import scratch_folder
+from pith.plans.scratch import save, scratch_folder
 
 _LINES_PER_PIECE = 2_000_000
 
@@ -17,20 +17,22 @@ def restore_files(lines: DataFrame, lines_per_piece: int = _LINES_PER_PIECE) ->
     A file is written by one task, so a very long one comes back in pieces that each start with its
     header. Readers that drop every file's header get the same lines either way.
     """
-    pieces = lines.withColumn("piece", F.expr(f"line_no div {lines_per_piece}"))
-    openings = pieces.groupBy("file_name").agg(
-        F.expr("min(struct(line_no, line, piece)) AS header"), F.collect_set("piece").alias("pieces")
+    described = lines.groupBy("file_name").agg(
+        F.expr("concat('-', url_encode(file_name)) AS name"),
+        F.expr("min_by(line, line_no) AS header"),
+        F.expr("min(line_no) AS first_no"),
+        F.expr("double(max(line_no)) - min(line_no) + 1 AS span"),
+        F.expr(f"ceil(count(*) / {lines_per_piece}) AS n_pieces"),
     )
-    repeated_headers = openings.selectExpr(
-        "file_name",
-        "header.line_no",
-        "header.line",
-        "explode(array_remove(pieces, header.piece)) AS piece",
+    files = save(described).frame
+    piece = "least(floor((double(line_no) - first_no) / span * n_pieces), n_pieces - 1) AS piece"
+    pieces = lines.join(files, "file_name").selectExpr("name", piece, "line_no", "line")
+    further_headers = files.where("n_pieces > 1").selectExpr(
+        "name", "explode(sequence(1L, n_pieces - 1))", "first_no", "header"
     )
     folder = scratch_folder(lines.sparkSession, "files")
     (
-        pieces.unionByName(repeated_headers)
-        .withColumn("name", F.expr("concat('-', url_encode(file_name))"))
+        pieces.union(further_headers)
         .repartition("name", "piece")
         .sortWithinPartitions("name", "piece", "line_no")
         .select("name", "piece", "line")
@@ -57,6 +59,12 @@ def arrival_slice(events: DataFrame, n_slices: int) -> Column:
     return F.expr(" + ".join(["0", *(f"int({arrival} > {end})" for end in ends[:-1])]))
 
 
+def files_per_batch(spark: SparkSession, folder: str, n_batches: int) -> int:
+    """The batch size that delivers the files below ``folder`` in up to ``n_batches`` batches."""
+    n_files = len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+    return max(1, math.ceil(n_files / n_batches))
+
+
 def replay_as_stream(events: DataFrame, n_batches: int) -> DataFrame:
     """A stream that delivers an archived log in up to ``n_batches`` batches.
 
@@ -66,9 +74,8 @@ def replay_as_stream(events: DataFrame, n_batches: int) -> DataFrame:
     folder = scratch_folder(spark, "feed")
     sliced = events.withColumn("slice", arrival_slice(events, n_batches))
     sliced.write.partitionBy("slice").parquet(folder)
-    n_files = len(spark.read.schema(events.schema).parquet(folder).inputFiles())
     return (
         spark.readStream.schema(events.schema)
-        .option("maxFilesPerTrigger", max(1, math.ceil(n_files / n_batches)))
+        .option("maxFilesPerTrigger", files_per_batch(spark, folder, n_batches))
         .parquet(folder, recursiveFileLookup=True)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pith.plans.scratch import Saved, save
+from pith.plans.sizing import sized
 from pith.sources.filesystem import Location
 
 
@@ -102,7 +103,8 @@ class KeyedTable:
         if snapshot:
             rows = rows.union(self._snapshots.scan(snapshot))
         if keys is not None:
-            rows = rows.join(keys.lookup(*self._key), self._key, "left_semi")
+            wanted = sized(keys.frame.select(*self._key).distinct(), keys.n_rows)
+            rows = rows.join(wanted, self._key, "left_semi")
         if len(snapshot) + len(changes) <= 1:
             return rows.drop("version")
         values = [column for column in rows.columns if column not in (*self._key, "version")]

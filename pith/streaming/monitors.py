@@ -107,9 +107,9 @@ class MinDegreeAlerts(StreamJob):
         )
         self._firsts.upsert(earliest_events(first_per_pair, ["id"], self._k, "neighbour"), version)
         # One event id per edge end, so a loop gives two; the k-th of them raises the alert.
-        ends = "flatten(transform(earliest, e -> array_repeat(e.event_id, 1 + int(e.neighbour = id))))"
+        ends = "transform(earliest, e -> array_repeat(e.event_id, IF(e.neighbour = id, 2, 1)))"
         alerts = self._firsts.changed_in(version).selectExpr(
-            "id", f"get({ends}, {self._k - 1}) AS event_id"
+            "id", f"get(flatten({ends}), {self._k - 1}) AS event_id"
         )
         self._alerts.upsert(alerts.dropna(), version)
 
@@ -152,7 +152,7 @@ class DailyActivity(StreamJob):
         self._days.add(counts, version)
 
     def result(self) -> DataFrame:
-        """One (event_day, n_adds, n_removes, n_vertices, n_late) row per day with a usable event."""
+        """(event_day, n_adds, n_removes, n_vertices, n_late) per day with a usable event."""
         return self._days.read()
 
     def late_events(self) -> DataFrame:

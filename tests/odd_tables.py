@@ -16,17 +16,19 @@ WEEK = 7 * 24 * 60
 ODD_NAMES = [
     *(None, "", " ", " padded\t", "007", "default", "null", "NULL", "#hash", "\0"),
     *("a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "cr\r", "\r\n", "\n"),
-    *("é", "é", "ｚ", "🌱", "﻿mark", "next\u0085", "long " * 2000),
+    *("é", "e\N{COMBINING ACUTE ACCENT}", "ｚ", "🌱", "\N{BOM}mark", "next\x85", "long " * 2000),
 ]
 
 UNTIDY_LINES = [
     *("", " ", ",", "7", "7,", "7,,", "7,,x", "+07,8,x", "-0,0", "1;2", "x,1", "1.5,2", "1e3,2"),
-    *(" 1, 2", "1,2 ", "1\t,2", "+,1", "--1,2", "٣,1", "1 ,2", "1,2\u0085"),
-    *('"1","2"', '" 1 ",2', '1,"a,b"', '1,"a""b",c', '1,""', '1,"open', '1,"a"b', '1,a"b', ' "1",2'),
-    *('1,2,"open', '"1', '1,"""', f"{HIGHEST_ID},{LOWEST_ID}", f"{HIGHEST_ID + 1},1", "0" * 30 + "5,6"),
-    '1,"' + 'x""' * 5000 + '"',
+    *(" 1, 2", "1,2 ", "1\t,2", "+,1", "--1,2", "３,1", "1\xa0,2", "1,2\x85", "0" * 30 + "5,6"),
+    *('"1","2"', '" 1 ",2', '1,"a,b"', '1,"a""b",c', '1,""', '1,"open', '1,"a"b', '1,a"b'),
+    *(' "1",2', '1,2,"open', '"1', '1,"""', '1,"' + 'x""' * 5000 + '"'),
+    *(f"{HIGHEST_ID},{LOWEST_ID}", f"{HIGHEST_ID + 1},1"),
 ]
 
+K_TEXTS = [None, "", "0", "-2", " 3", "3.0", "1", "+2", "03", "3", "4", "2147483647", "2147483648"]
+
 
 def _numbered(key, lines):
     """Line numbers that are neither dense nor positive."""
@@ -57,8 +59,7 @@ def _uploads():
         5: (["id,name"], ["src,dst"]),
         6: (["1,a", "2,b"], ["1,2", "1,2", "2,1", "2,2"]),
     }
-    k_texts = [None, "", "0", "-2", " 3", "3.0", "1", "+2", "03", "3", "4", "2147483647", "2147483648"]
-    asked = [(graph_id, k) for graph_id in [*files, None, 99] for k in k_texts]
+    asked = [(graph_id, k) for graph_id in [*files, None, 99] for k in K_TEXTS]
     return {
         "upload_lines": [
             row
@@ -71,12 +72,13 @@ def _uploads():
 
 
 def _events(draw, edges, ids):
-    events = []
+    events, busy = [], [*ids[:8], 900, None]
     for number in range(260):
-        src, dst = draw.choice(edges) if number % 3 == 0 else draw.choices([*ids[:8], 900, None], k=2)
+        src, dst = draw.choice(edges) if number % 3 == 0 else draw.choices(busy, k=2)
         op = draw.choice(["add"] * 9 + ["remove"] * 3 + ["ADD", None])
-        minute = draw.choice([0, 1, 2, 4, 5]) * WEEK + draw.choice([0, 0, 500, WEEK - 1330, WEEK - 1])
-        events.append(event(draw.getrandbits(40), op, src, dst, minute, draw.choice([0, 60, 61, 4000])))
+        week, minute = draw.choice([0, 1, 2, 4, 5]), draw.choice([0, 0, 500, WEEK - 1330, WEEK - 1])
+        event_id, delay = draw.getrandbits(40), draw.choice([0, 60, 61, 4000])
+        events.append(event(event_id, op, src, dst, week * WEEK + minute, delay))
     return events + events[:30]
 
 
@@ -87,11 +89,13 @@ def odd_tables():
     ids = list(brute_force.degrees(edges))
     some = [*ids, None, 901, 999]
     relations = ["friend"] * 4 + ["message"] * 4 + ["Friend", "", None]
+    brands = ["A"] * 3 + ["a", None]
+    named = [*zip(ids, ODD_NAMES), *zip(ids[-9:] * 2, ODD_NAMES)]
     return {
         **_export(edges),
         **_uploads(),
         "graph_edges": [(*edge, draw.choice(relations)) for edge in edges],
-        "graph_vertices": [*zip(ids, ODD_NAMES), *zip(ids[-9:] * 2, ODD_NAMES), (901, None), (901, None)],
+        "graph_vertices": [*named, (901, None), (901, None)],
         "edge_events": _events(draw, edges, ids),
         "vertex_lists": [
             (name, vertex)
@@ -103,7 +107,7 @@ def odd_tables():
         + [(1000, vertex) for vertex in range(300, 305)]
         + [(1001, None)],
         "vertex_labels": [(v, draw.choice([0, 0, 1, None]), v % 4 == 0) for v in [*ids, 999]],
-        "part": [(p, draw.choice(ODD_NAMES[:4]), draw.choice(["A"] * 3 + ["a", None])) for p in range(40)],
+        "part": [(p, draw.choice(ODD_NAMES[:4]), draw.choice(brands)) for p in range(40)],
         "lineitem": [(draw.randrange(25), draw.choice([*range(42), None])) for _ in range(110)],
     }
 

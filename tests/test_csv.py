@@ -78,7 +78,7 @@ def test_a_failed_write_reaches_the_caller(spark, tmp_path):
 
 
 def test_a_long_archived_file_is_restored_in_pieces_with_its_header(spark):
-    lines = ["src,dst", *(f"{number},0" for number in range(9))]
+    lines = ["src,dst", *(f"{number},0" for number in range(11))]
     table = [("edges.csv", number, line) for number, line in reversed(list(enumerate(lines)))]
     folder = restore_files(frame(spark, table, "file_name string, line_no long, line string"), 4)
     pieces = [part.read_text().splitlines() for part in sorted(Path(folder).rglob("part-*"))]

@@ -79,7 +79,9 @@ def test_sketched_sizes_are_close(spark, data_dir, records):
 
 
 def test_sketches_stay_close_on_large_sets(spark):
-    edges = spark.range(600_000).selectExpr("id % 300000 AS src", "id % 1000 - 1000 AS dst", "'x' AS rel")
+    edges = spark.range(600_000).selectExpr(
+        "id % 300000 AS src", "id % 1000 - 1000 AS dst", "'x' AS rel"
+    )
     row = estimates.approx_graph_size(edges).first()
     assert (row.approx_vertices, row.approx_pairs) == pytest.approx((301_000, 300_000), rel=0.02)
 

@@ -1,5 +1,7 @@
 """The in-task loops against the definitions, on many small graphs and without Spark."""
 
+from collections import Counter
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +32,22 @@ def test_labels_are_the_lowest_reachable_ids_within_each_scope(first, second):
         assert labels == brute_force.components(edges)
 
 
+@thorough
+@given(GRAPHS)
+def test_each_scope_gets_its_own_labelled_core(edges):
+    records = [
+        {"k": k, "src": src, "dst": dst, "weight": weight, "minimum": k}
+        for k in (2, 4)
+        for (src, dst), weight in Counter(edges).items()
+    ]
+    members = run(fixpoints.label_cores, records, ["k"])
+    for k in (2, 4):
+        core = brute_force.core(edges, k)
+        labels = brute_force.components(brute_force.inside(edges, core))
+        found = {row["id"]: (row["degree"], row["component"]) for row in members if row["k"] == k}
+        assert found == {vertex: (core[vertex], labels[vertex]) for vertex in core}
+
+
 def cascade_records(edges, degree, k):
     return [
         {"src": src, "dst": dst, "src_d": 1, "dst_d": 1}

@@ -3,11 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pith.operators import estimates, layers, variants
 from pith.operators.components import label_components, split_by_size
 from pith.operators.core_numbers import core_numbers
-from pith.operators.cores import core_members
+from pith.operators.cores import core_members, members_of_many_cores
 from pith.operators.peeling import Quota, peel
 from pith.plans.scratch import save
 from tests import brute_force
@@ -39,7 +40,7 @@ def test_components_of_one_large_scope_among_small_ones(spark):
     scoped = [(g, *edge) for g, edges in graphs.items() for edge in edges]
     labels = label_components(frame(spark, scoped, "g long, src long, dst long"), ["g"]).frame
     assert rows(labels.drop("degree")) == Counter(
-        (g, *label) for g, edges in graphs.items() for label in brute_force.components(edges).items()
+        (g, *label) for g in graphs for label in brute_force.components(graphs[g]).items()
     )
 
 
@@ -52,7 +53,17 @@ def test_peeling_with_pinned_vertices(spark):
 def test_peeling_goes_on_after_most_edges_are_gone(spark):
     leaves = [(centre, 100 * centre + leaf) for centre in (10, 11) for leaf in range(20)]
     edges = clique(range(4)) + leaves + [(0, 10), (10, 11)]
-    assert by_id(core_members(edge_frame(spark, edges), 3).frame, "degree") == dict.fromkeys(range(4), 3)
+    core = core_members(edge_frame(spark, edges), 3)
+    assert by_id(core.frame, "degree") == dict.fromkeys(range(4), 3)
+
+
+def test_small_scopes_in_tasks_and_a_large_one_in_passes_agree_with_the_definition(spark):
+    graphs = {1: [(7, 8)], 2: [(1, 2), (2, 1)], 3: clique(range(4)) + path([3, 4, 5]), 4: [(1, 1)]}
+    scoped = [(k, *edge) for k, edges in graphs.items() for edge in edges]
+    edges = save(frame(spark, scoped, "k long, src long, dst long"))
+    assert rows(members_of_many_cores(edges, F.col("k"), ["k"]).frame) == bag(
+        (1, 7, 1, 7), (1, 8, 1, 7), (2, 1, 2, 1), (2, 2, 2, 1), *((3, v, 3, 0) for v in range(4))
+    )
 
 
 def test_two_sided_peeling(spark):
@@ -73,7 +84,7 @@ def test_no_task_gets_part_of_a_component_or_an_oversized_one(spark):
 
 def test_waves_through_a_component_too_large_for_a_task(spark):
     edges = path(range(20)) + path(range(30, 34)) + [(9, 9), (1, 2)]
-    slacks = [(vertex, degree - 3 + (vertex > 2)) for vertex, degree in brute_force.degrees(edges).items()]
+    slacks = [(v, degree - 3 + (v > 2)) for v, degree in brute_force.degrees(edges).items()]
     vertices = frame(spark, slacks, "id long, slack long")
     timed = layers.fall_times(vertices, len(slacks), edge_frame(spark, edges))
     backed = edges + [(vertex, -1) for vertex, _ in slacks if vertex > 2]

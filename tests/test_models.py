@@ -57,8 +57,9 @@ def test_the_forecast_beats_persistence_without_seeing_the_target_week(spark, da
     events = load_events(spark, data_dir)
     forecast = forecast_core_membership(events, 3)
     scores = forecast.scores.toPandas()
-    assert forecast.roc_area == pytest.approx(brute_force.roc_area(scores.probability, scores.in_core))
-    assert forecast.roc_area > brute_force.roc_area(scores.was_in_core, scores.in_core)
+    area = brute_force.roc_area(scores.probability, scores.in_core)
+    assert forecast.roc_area == pytest.approx(area)
+    assert area > brute_force.roc_area(scores.was_in_core, scores.in_core)
 
     weeks = {}
     for row in events.where("op = 'add'").dropna().collect():

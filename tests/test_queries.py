@@ -1,6 +1,7 @@
 """Every exact query against its SQL statement, on sample, odd and empty tables."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -38,34 +39,41 @@ def name_of(query):
     return query.__name__
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def data_dir(request, tmp_path_factory):
-    if request.param == "sample":
-        return request.getfixturevalue("data_root") / "sf0.001"
-    tables = odd_tables() if request.param == "odd" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), tables)
-
-
 def comparable(records):
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in records)
 
 
-def assert_matches_sql(spark, query, folder):
-    with duckdb.connect() as database:
+def both_answers(spark, query, folder):
+    """The (typed columns, rows) that the query gives, and those that its SQL gives."""
+    result = query(spark, str(folder))
+    with duckdb.connect(config={"threads": 1}) as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        expected = database.sql(STATEMENTS[query])
-        result = query(spark, str(folder))
-        types = [str(sql_type).lower().replace("varchar", "string") for sql_type in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        found = result.collect()
-        assert comparable(found) == comparable(expected.fetchall())
-    return found
+        stated = database.sql(STATEMENTS[query])
+        types = [str(sql_type).lower().replace("varchar", "string") for sql_type in stated.types]
+        expected = list(zip(stated.columns, types)), comparable(stated.fetchall())
+    return (result.dtypes, comparable(result.collect())), expected
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def answers(request, spark, tmp_path_factory):
+    """Starts the selected queries side by side: on small tables each keeps only one core busy."""
+    if request.param == "sample":
+        folder = request.getfixturevalue("data_root") / "sf0.001"
+    else:
+        tables = odd_tables() if request.param == "odd" else {}
+        folder = write_tables(tmp_path_factory.mktemp(request.param), tables)
+    cases = [t.callspec.params for t in request.session.items if "answers" in t.fixturenames]
+    selected = [case["query"] for case in cases if case["answers"] == request.param]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(both_answers, spark, query, folder) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_query_matches_its_sql(spark, query, data_dir):
-    assert_matches_sql(spark, query, data_dir)
+def test_query_matches_its_sql(query, answers):
+    found, expected = answers[query].result()
+    assert found == expected
 
 
 @pytest.mark.parametrize(
@@ -76,4 +84,6 @@ def test_query_matches_its_sql(spark, query, data_dir):
 def test_refused_files_give_a_single_row(spark, query, tmp_path):
     lines = [("a.csv", 1, "a,b"), ("a.csv", 2, "1,2"), ("a.csv", 3, "7,")]
     write_tables(tmp_path, {"vertex_lines": lines, "edge_lines": lines})
-    assert len(assert_matches_sql(spark, query, tmp_path)) == 1
+    found, expected = both_answers(spark, query, tmp_path)
+    assert found == expected
+    assert found[1].total() == 1

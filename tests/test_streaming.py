@@ -84,7 +84,7 @@ def test_daily_activity_and_its_late_events(spark, tmp_path):
 
 def test_merging_relabels_vertices_that_the_batch_does_not_touch(spark, tmp_path):
     feed = Feed(spark, tmp_path, ComponentTracker)
-    first = event(1, "add", 5, 6), event(2, "add", 6, 7), event(3, "add", 2, 3), event(4, "add", 9, 9)
+    first = [event(n, "add", *edge) for n, edge in enumerate([(5, 6), (6, 7), (2, 3), (9, 9)])]
     assert (7, 5, 3) in feed.deliver(*first)
     merged = feed.deliver(event(5, "add", 6, 3), event(6, "remove", 6, 7), stop=True)
     assert merged == bag(*((vertex, 2, 5) for vertex in (2, 3, 5, 6, 7)), (9, 9, 1))
