@@ -42,9 +42,9 @@ class RequestRunner:
         what ``validate_uploads`` says; the last three describe the result or are null.
         """
         with short_lived_scratch():
-            wanted = save(requests.select("graph_id").distinct())
-            lines = upload_lines.join(wanted.lookup(), "graph_id", "left_semi")
-            headers = save(file_headers(lines)).frame
+            wanted = save(requests.select("graph_id").distinct()).lookup()
+            lines = upload_lines.join(wanted, "graph_id", "left_semi")
+            headers = save(file_headers(upload_lines).join(wanted, "graph_id", "left_semi")).frame
             parsed = save(parse_strictly(lines, headers)).frame
             checked = save(_check(requests, assess_uploads(parsed, headers)))
 
