@@ -32,6 +32,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--output", help="folder for the two outputs (default: home on the default file system)"
     )
+    parser.add_argument(
+        "--no-header", action="store_true", help="read first lines as data, as in earlier output"
+    )
     parser.add_argument(
         "--show", type=int, default=0, metavar="N", help="also print up to N vertices and N edges"
     )
@@ -45,7 +48,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("pith").getOrCreate()
     output = options.output or Location(spark, "/").home()
     try:
-        export = run_core_job(spark, options.vertices, options.edges, options.k, output, stamp)
+        export = run_core_job(
+            spark, options.vertices, options.edges, options.k, output, stamp, not options.no_header
+        )
     except (GraphInputError, AnalysisException) as error:
         print(f"pith: {error}", file=sys.stderr)
         return 1

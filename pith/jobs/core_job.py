@@ -19,17 +19,19 @@ def run_core_job(
     k: int,
     output_dir: str,
     stamp: str | None = None,
+    header: bool = True,
 ) -> CsvExport:
     """Read a graph from CSV, find its largest connected k-core and write it under ``output_dir``.
 
     The outputs are named after ``stamp``, by default the start time. Nothing is written if a line
     is malformed (``MalformedInputError``) or a pair is repeated anywhere (``MultigraphError``).
+    With ``header`` off, every input line is data, as it is in this job's own output.
     """
     require_positive(k=k)
     export = CsvExport(output_dir, stamp or start_stamp(), quoted=False)
     with short_lived_scratch():
-        vertices = read_vertices(spark, vertices_path)
-        edges = undirected_edges(read_edges(spark, edges_path))
+        vertices = read_vertices(spark, vertices_path, header)
+        edges = undirected_edges(read_edges(spark, edges_path, header))
         export.write(largest_k_core(Graph(vertices, edges), k))
     return export
 

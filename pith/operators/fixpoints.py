@@ -164,7 +164,8 @@ def lower_bounds(batches: Batches) -> Batches:
     one_way = np.stack([givers, takers, edges["weight"].to_numpy()])
     givers, takers, weights = np.hstack([one_way, one_way[:, ~fixed][[1, 0, 2]]])
     support = _Support(givers, takers, weights[:, None], totals[:, None])
-    while (left := np.flatnonzero(support.standing)).size:
+    while support.standing[: len(ids)].any():
+        left = np.flatnonzero(support.standing)
         reach = np.minimum(bounds[left], totals[left])
         level = reach.min()
         for wave in support.topple(left[reach == level], level + 1):

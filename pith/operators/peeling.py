@@ -1,8 +1,8 @@
 """Peeling: remove the vertices that miss a degree quota until every remaining one meets it.
 
-The edge table is only scanned. What a pass writes is one row per standing vertex, and what it
-shuffles are the losses caused by the vertices that fall, summed before the shuffle so that a hub
-costs one row per task.
+The state is one row per standing vertex. A pass neither rewrites the edges nor counts them again:
+it subtracts those of the vertices that fall, summed before the shuffle so that a hub costs one row
+per task.
 
 Taken literally, peeling needs a pass for every link in the longest chain of removals. Such chains
 run through weak vertices, those with few edges to spare, so each pass first follows them inside
@@ -13,7 +13,7 @@ must fall; the passes go on until no vertex is short, and so decide the result.
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
 from pith.plans.sizing import into_tasks, sized, task_rows
 
-# A vertex is weak if it has fewer spare edges than this. The narrow margin serves large graphs,
-# where the edges between weak vertices have to fall apart into components that fit a task.
+# A vertex is weak if it has fewer edges to spare than the wide margin or than it needs. The narrow
+# margin serves large graphs, whose weak edges must fall apart into components that fit a task.
 _WIDE_MARGIN = 6
 _NARROW_MARGIN = 2
 
@@ -81,15 +81,15 @@ class Peeling:
         self._edges = edges.select(*scope, "src", "dst", *shares)
         slacks = [F.col(quota.name) - quota.minimum for quota in quotas]
         self._slacks = [slack.alias(f"{name}_slack") for name, slack in zip(self._names, slacks)]
-        self._spare = F.when(F.col("pinned"), _WIDE_MARGIN).otherwise(
-            F.least(*slacks) if len(slacks) > 1 else slacks[0]
-        )
-        self._short, weak = self._spare < 0, self._spare < _WIDE_MARGIN
+        self._spare = reduce(F.least, slacks)
+        margin = F.greatest(F.lit(_WIDE_MARGIN), *(F.lit(quota.minimum) for quota in quotas))
+        self._short = ~F.col("pinned") & (self._spare < 0)
+        self._weak = ~F.col("pinned") & (self._spare < margin)
         ends = F.expr(" + ".join(self._names))
         self._measures = {
             "n_short": F.count_if(self._short),
-            "n_weak": F.count_if(weak),
-            "weak_ends": F.sum(F.when(weak, ends)),
+            "n_weak": F.count_if(self._weak),
+            "weak_ends": F.sum(F.when(self._weak, ends)),
             "n_ends": F.sum(ends),
         }
 
@@ -144,8 +144,8 @@ class Peeling:
 
     def _weak_edges(self, state: Saved) -> DataFrame:
         """Edges between weak vertices, in partitions of bounded size that keep chains together."""
-        weak = state.frame.select(*self._key, *self._slacks, self._spare.alias("spare"))
-        weak = sized(weak.where(f"spare < {_WIDE_MARGIN}"), state.measures["n_weak"])
+        columns = [*self._key, *self._slacks, self._spare.alias("spare")]
+        weak = sized(state.frame.where(self._weak).select(*columns), state.measures["n_weak"])
         edges = join_both_ends(self._edges, weak, self._scope).where(
             "src_spare >= 0 OR dst_spare >= 0"
         )

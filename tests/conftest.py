@@ -41,10 +41,3 @@ def tiny_limits(spark):
     limits = {TASK_ROWS: 12, BROADCAST_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, limits):
         yield
-
-
-@pytest.fixture(params=["default_limits", "tiny_limits"])
-def any_limits(request):
-    """Run a test under the default size limits and again under ``tiny_limits``."""
-    if request.param == "tiny_limits":
-        request.getfixturevalue("tiny_limits")

@@ -15,6 +15,7 @@ from pith.sources.tables import EVENT_SCHEMA
 
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 MONDAY = datetime(2025, 3, 3)
+WEEK = 7 * 24 * 60
 
 
 @contextmanager

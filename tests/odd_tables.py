@@ -9,9 +9,7 @@ import pyarrow.parquet as pq
 
 from pith.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.helpers import HIGHEST_ID, LOWEST_ID, arrow_table, clique, event, tangle
-
-WEEK = 7 * 24 * 60
+from tests.helpers import HIGHEST_ID, LOWEST_ID, WEEK, arrow_table, clique, event, tangle
 
 ODD_NAMES = [
     *(None, "", " ", " padded\t", "007", "default", "null", "NULL", "#hash", "\0"),

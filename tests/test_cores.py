@@ -1,12 +1,15 @@
 """Peeling, components and the largest connected core."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from pith import Graph, MultigraphError, k_core, largest_component, largest_k_core, undirected_edges
 from pith.operators import degrees, groups, layers, resilience, weekly
-from pith.operators.components import label_components
-from pith.operators.cores import core_components, core_members
+from pith.operators.components import in_largest_component, label_components
+from pith.operators.cores import core_components, labelled_core
 from pith.operators.peeling import Peeling, Quota
 from tests import brute_force
 from tests.helpers import (
@@ -24,7 +27,7 @@ from tests.helpers import (
     ids_of,
     path,
     rows,
-    strip,
+    tangle,
 )
 
 TRIANGLE_AND_STAR = clique([1, 2, 3]) + [(10, leaf) for leaf in range(11, 16)]
@@ -66,11 +69,24 @@ def test_a_vertex_without_edges_can_be_the_largest_component(spark):
     assert rows(result.rows()) == bag(("vertex", 2, "a", None, None))
 
 
-def test_a_long_chain_of_removals_takes_few_passes(spark):
-    edges = clique(range(9)) + strip(range(7, 5000))
-    peeling = Peeling(edge_frame(spark, edges), [Quota("degree", 3)])
+@pytest.mark.parametrize("k", [3, 12])
+def test_a_long_chain_of_removals_takes_one_pass(spark, k):
+    chain = [(vertex, vertex - back) for vertex in range(30, 3000) for back in range(1, k)]
+    peeling = Peeling(edge_frame(spark, clique(range(30)) + chain), [Quota("degree", k)])
     sizes = [state.n_rows for state in peeling.passes(peeling.all_standing())]
-    assert sizes == [5000, 9]
+    assert sizes == [3000, 30]
+
+
+def test_many_random_multigraphs_side_by_side(spark):
+    graphs = {(seed, 2 + seed % 5): tangle(seed, n_edges=20 + seed) for seed in range(100)}
+    scoped = [(*scope, *edge) for scope, edges in graphs.items() for edge in edges]
+    edges, scope = frame(spark, scoped, "seed long, k long, src long, dst long"), ["seed", "k"]
+    kept = in_largest_component(labelled_core(edges, F.col("k"), scope).members, scope)
+    assert rows(kept.select(*scope, "id", "degree")) == Counter(
+        (seed, k, *member)
+        for seed, k in graphs
+        for member in brute_force.largest_core(graphs[seed, k], k).items()
+    )
 
 
 def test_a_long_path_is_one_component(spark):
@@ -79,12 +95,6 @@ def test_a_long_path_is_one_component(spark):
     assert by_id(labels, "component") == dict.fromkeys(ids, 0)
 
 
-def test_scopes_that_share_ids_are_peeled_apart(spark):
-    edges = [("dense", *edge) for edge in clique([1, 2, 3])] + [("thin", 1, 2), ("thin", 2, 3)]
-    core = core_members(frame(spark, edges, "g string, src long, dst long"), 2, scope=["g"])
-    assert rows(core.frame) == bag(("dense", 1, 2), ("dense", 2, 2), ("dense", 3, 2))
-
-
 def test_a_single_vertex_has_no_density(spark):
     described = core_components(edge_frame(spark, [(1, 1), (2, 3), (3, 2)]), 2)
     assert rows(described) == bag((2, 1, 2, 2, 2, 2, 1.0), (1, 2, 1, 1, 2, 2, None))

@@ -13,7 +13,19 @@ from pith.ml.forecast import forecast_core_membership
 from pith.ml.roles import structural_roles
 from pith.sources.tables import load_events, load_graph, load_table
 from tests import brute_force
-from tests.helpers import by_id, clique, frame, graph_of, path, tangle
+from tests.helpers import (
+    WEEK,
+    bag,
+    by_id,
+    clique,
+    event,
+    event_frame,
+    frame,
+    graph_of,
+    path,
+    rows,
+    tangle,
+)
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +89,21 @@ def test_the_forecast_beats_persistence_without_seeing_the_target_week(spark, da
     )
 
 
+def test_the_forecast_learns_that_a_lasting_clique_stays(spark):
+    events = []
+    for week in range(5):
+        passing = range(100 * (week + 1), 100 * (week + 1) + 3)
+        changes = [("add", *edge) for edge in clique(range(4)) + path(passing) + [(1, 0)]]
+        changes += [("add", None, 1), ("ADD", 7, 8), ("remove", 0, 1)]
+        events += [event(100 * week + n, *c, minute=week * WEEK) for n, c in enumerate(changes)]
+    forecast = forecast_core_membership(event_frame(spark, events * 2), 3)
+    assert rows(forecast.scores.withColumn("probability", F.round("probability"))) == bag(
+        *((vertex, True, True, 1) for vertex in range(4)),
+        *((vertex, False, False, 0) for vertex in range(400, 403)),
+    )
+    assert forecast.roc_area == 1
+
+
 def test_roles_are_a_settled_clustering_of_all_vertices(spark, data_dir):
     roles = structural_roles(load_graph(spark, data_dir), 5)
     vertices = roles.assignments.toPandas()

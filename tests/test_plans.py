@@ -16,6 +16,7 @@ from pith.plans.ranking import with_position
 from pith.plans.scratch import CHECKPOINT_DIR, save, scratch_folder, short_lived_scratch
 from pith.plans.sizing import BROADCAST_ROWS, into_tasks
 from pith.queries import network
+from pith.sources.tables import load_list
 from pith.streaming.base import earliest_events
 from tests.helpers import bag, clique, edge_frame, event, event_frame, frame, rows, settings, tangle
 
@@ -40,7 +41,7 @@ def test_scans_read_only_what_a_query_needs(spark, data_root, plan_of):
     degrees = plan_of(network.degrees(spark, data_dir))
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in degrees
     assert "partial_count" in degrees
-    assert "EqualTo(list_name,active)" in plan_of(network.induced_edges(spark, data_dir))
+    assert "EqualTo(list_name,active)" in plan_of(load_list(spark, data_dir, "active"))
 
 
 @pytest.mark.parametrize("n_rows, broadcast", [(10, True), (11, False)])
@@ -82,7 +83,7 @@ def test_a_vertex_in_every_group_does_not_multiply_its_edges(spark):
     leaves = spark.range(1, 100_001)
     members = leaves.selectExpr("id AS group_id", "explode(array(0L, id)) AS id")
     edges = leaves.selectExpr("0L AS src", "id AS dst")
-    assert edges_within_groups(edges, distinct_memberships(members)).count() == 100_000
+    assert edges_within_groups(edges, distinct_memberships(members)).n_rows == 100_000
 
 
 def test_a_large_basket_outside_the_result_is_never_paired_up(spark):
