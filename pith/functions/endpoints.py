@@ -1,4 +1,4 @@
-"""Column expressions over the ``src`` and ``dst`` columns of an edge table."""
+"""Column expressions over vertex ids: an edge's ``src`` and ``dst``, and a vertex's ``id``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def higher_endpoint() -> Column:
 def each_endpoint() -> Column:
     """A generator of two ``id`` rows per edge, so that a loop names its vertex twice."""
     return F.expr("explode(array(src, dst)) AS id")
+
+
+def required_id() -> Column:
+    """The ``id`` of a vertex row. A null id fails the job."""
+    return F.expr("coalesce(id, raise_error('a vertex has a null id')) AS id")

@@ -14,16 +14,19 @@ from pith.sources.versioned import AppendTable
 
 
 def run_resumable_core_job(
-    graph: Graph, k: int, progress_dir: str, export: CsvExport, max_passes: int | None = None
-) -> bool:
+    graph: Graph, k: int, progress_dir: str, output_dir: str, max_passes: int | None = None
+) -> CsvExport | None:
     """Export the largest connected k-core, going on from any progress in ``progress_dir``.
 
     The standing vertices are stored after every peeling pass, and the chosen component before the
     export starts. Progress is filed under ``k`` and a fingerprint of the edges, so a run never
     picks up that of another input. Names are not part of it: they are read afresh for the export.
 
-    With ``max_passes`` this call only peels, that many passes at most, for instance to fit into a
-    maintenance window. Returns whether the export was written.
+    The outputs are ``core-nodes.csv`` and ``core-edges.csv``. They carry no start time, so that a
+    restart replaces whatever the stopped run had begun to write.
+
+    With ``max_passes`` this call only peels, that many passes at most, and returns ``None``. That
+    lets a long run be spread over several maintenance windows.
     """
     require_positive(k=k)
     if max_passes is not None:
@@ -33,16 +36,17 @@ def run_resumable_core_job(
     folder = f"{progress_dir}/k{k}-{_fingerprint(edges)}"
     passes = AppendTable(spark, f"{folder}/passes", "id long, degree long, pinned boolean")
     chosen = AppendTable(spark, f"{folder}/members", "id long")
+    export = CsvExport(output_dir, stamp="core")
     with short_lived_scratch():
         if not chosen.versions():
             standing = _peel_further(edges, k, passes, max_passes)
             if max_passes is not None:
-                return False
+                return None
             membership = label_components(save(induced_edges(edges, standing.lookup())).frame)
             chosen.append(in_largest_component(membership).select("id"), version=0)
         members = chosen.read()
         export.write(Graph(with_names(members, graph.vertices), induced_edges(edges, members)))
-    return True
+    return export
 
 
 def _fingerprint(edges: DataFrame) -> str:

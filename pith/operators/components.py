@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pith.functions.endpoints import required_id
 from pith.graph import Graph
 from pith.operators import fixpoints
 from pith.operators.edges import arcs, canonical_edges
@@ -107,7 +108,8 @@ def _name_by_lowest_id(labels: Saved, scope: Sequence[str]) -> DataFrame:
 
 def label_graph(graph: Graph) -> Saved:
     """One (id, degree, component) row per vertex of a graph, listed or not."""
-    return label_components(canonical_edges(graph.edges), vertices=graph.vertices)
+    listed = graph.vertices.select(required_id())
+    return label_components(canonical_edges(graph.edges), vertices=listed)
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -143,21 +145,16 @@ def in_largest_component(membership: Saved, scope: Sequence[str] = ()) -> DataFr
     return membership.frame.join(winners, [*scope, "component"], "left_semi")
 
 
-def _extract(graph: Graph, members: DataFrame, n_members: int) -> Graph:
-    """The subgraph on whole components, given as at most ``n_members`` (id, component) rows.
-
-    Vertices and edges gain a ``component`` column. One endpoint is enough to place an edge.
-    """
-    members = members.select("id", "component")
-    edges = join_end(canonical_edges(graph.edges), as_lookup(members, n_members), "src")
-    vertices = with_names(members, graph.vertices).select("id", "name", "component")
-    return Graph(vertices, edges.withColumnRenamed("src_component", "component"))
-
-
 def keep_largest(graph: Graph, membership: Saved) -> Graph:
     """The largest component of a graph whose (id, component) table is at hand."""
-    largest = _extract(graph, in_largest_component(membership), membership.n_rows)
-    return Graph(largest.vertices.drop("component"), largest.edges.drop("component"))
+    members = in_largest_component(membership).select("id")
+    edges = edges_of_components(canonical_edges(graph.edges), as_lookup(members, membership.n_rows))
+    return Graph(with_names(members, graph.vertices), edges)
+
+
+def edges_of_components(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The edges among ``members``, which are whole components, so that one endpoint decides."""
+    return join_end(edges, members.select("id"), "src", how="left_semi")
 
 
 def largest_component(graph: Graph) -> Graph:
@@ -170,8 +167,10 @@ def components_containing(graph: Graph, ids: DataFrame) -> Graph:
     membership = label_graph(graph)
     found = restrict_vertices(membership.frame, distinct_ids(ids))
     chosen = save(found.select("component").distinct())
-    members = membership.frame.join(chosen.lookup(), "component", "left_semi")
-    return _extract(graph, members, membership.n_rows)
+    members = membership.frame.drop("degree").join(chosen.lookup(), "component", "left_semi")
+    edges = join_end(canonical_edges(graph.edges), as_lookup(members, membership.n_rows), "src")
+    vertices = with_names(members, graph.vertices).select("id", "name", "component")
+    return Graph(vertices, edges.withColumnRenamed("src_component", "component"))
 
 
 def split_by_size(edges: Saved, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame | None]:

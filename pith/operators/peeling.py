@@ -55,7 +55,7 @@ def peel(
     count towards some quota at each of its ends.
     """
     peeling = Peeling(edges, quotas, scope)
-    return deque(peeling.passes(peeling.all_standing(pinned)), maxlen=1).pop()
+    return peeling.finish(peeling.all_standing(pinned))
 
 
 def cascade_in_tasks(edges: DataFrame, scope: Sequence[str], quotas: Sequence[str]) -> DataFrame:
@@ -67,7 +67,7 @@ def cascade_in_tasks(edges: DataFrame, scope: Sequence[str], quotas: Sequence[st
 
 
 class Peeling:
-    """The passes behind ``peel``, for jobs that stop early or go on from stored progress."""
+    """The passes behind ``peel``, for jobs that stop early or go on from an earlier state."""
 
     def __init__(self, edges: DataFrame, quotas: Sequence[Quota], scope: Sequence[str] = ()):
         self._scope = list(scope)
@@ -116,11 +116,42 @@ class Peeling:
                 self._edges = save(induced_edges(self._edges, state.lookup(), self._scope)).frame
                 stored_ends = state.measures["n_ends"]
             with short_lived_scratch() as keep:
-                survivors = self._without(state, self._doomed(state))
+                survivors = self.without(state.frame, self._doomed(state))
                 state, previous = keep(save(survivors, **self._measures)), state
             previous.discard()
             yield state
 
+    def finish(self, standing: DataFrame) -> Saved:
+        """The last state of ``passes``."""
+        return deque(self.passes(standing), maxlen=1).pop()
+
+    def without(self, standing: DataFrame, doomed: DataFrame) -> DataFrame:
+        """What stands after ``doomed``, standing ids that include all short ones, have left.
+
+        Each arc of a doomed vertex sends a loss to the neighbour and a mark to the vertex itself.
+        Vertices that fell earlier have no row that says they stand, so their losses lapse.
+        """
+        names = ", ".join(self._names)
+        mark = ", ".join(["id", "false", *("0L" for _ in self._names)])
+        loss = ", ".join(["neighbour", "boolean(NULL)", *(f"-far_{n}" for n in self._names)])
+        changes = (
+            self._arcs()
+            .join(doomed, self._key, "left_semi")
+            .selectExpr(*self._scope, f"stack(2, {mark}, {loss}) AS (id, stands, {names})")
+        )
+        kept = standing.where(~self._short).withColumn("stands", F.lit(True))
+        return (
+            kept.unionByName(changes, allowMissingColumns=True)
+            .groupBy(*self._key)
+            .agg(
+                *(F.expr(f"sum({name}) AS {name}") for name in self._names),
+                F.expr("bool_or(pinned) AS pinned"),
+                F.expr("bool_and(stands) AS stands"),
+            )
+            .where("stands")
+            .drop("stands")
+        )
+
     def _worth_compacting(self, stored_ends: int, state: Saved) -> bool:
         """Whether a large edge table has come to hold mostly edges of fallen vertices."""
         dead_ends = stored_ends - state.measures["n_ends"]
@@ -158,30 +189,3 @@ class Peeling:
         narrow = save(wide.frame.where(f"greatest(src_spare, dst_spare) < {_NARROW_MARGIN}"))
         small, _ = split_by_size(narrow, self._scope)
         return small
-
-    def _without(self, state: Saved, doomed: DataFrame) -> DataFrame:
-        """The state after the doomed vertices have left and taken their edges with them.
-
-        Each arc of a doomed vertex sends a loss to the neighbour and a mark to the vertex itself.
-        Vertices that fell earlier have no row that says they stand, so their losses lapse.
-        """
-        names = ", ".join(self._names)
-        mark = ", ".join(["id", "false", *("0L" for _ in self._names)])
-        loss = ", ".join(["neighbour", "boolean(NULL)", *(f"-far_{n}" for n in self._names)])
-        changes = (
-            self._arcs()
-            .join(doomed, self._key, "left_semi")
-            .selectExpr(*self._scope, f"stack(2, {mark}, {loss}) AS (id, stands, {names})")
-        )
-        kept = state.frame.where(~self._short).withColumn("stands", F.lit(True))
-        return (
-            kept.unionByName(changes, allowMissingColumns=True)
-            .groupBy(*self._key)
-            .agg(
-                *(F.expr(f"sum({name}) AS {name}") for name in self._names),
-                F.expr("bool_or(pinned) AS pinned"),
-                F.expr("bool_and(stands) AS stands"),
-            )
-            .where("stands")
-            .drop("stands")
-        )

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pith.errors import require_positive
 from pith.operators.cores import core_members
-from pith.operators.edges import induced_edges
-from pith.operators.peeling import Quota, peel
-from pith.operators.vertices import distinct_ids
-from pith.plans.scratch import Saved, save
-from pith.plans.sizing import sized
+from pith.operators.peeling import Peeling, Quota
+from pith.operators.vertices import distinct_ids, restrict_vertices
+from pith.plans.scratch import Saved, as_lookup
 
 
 def core_without(edges: DataFrame, core: Saved, removed: DataFrame, k: int) -> Saved:
-    """The k-core after ``removed`` have left ``core``. Only what remains of that is peeled."""
-    rest = sized(core.frame.join(removed, "id", "left_anti"), core.n_rows)
-    return core_members(save(induced_edges(edges.select("src", "dst"), rest)).frame, k)
+    """The k-core after the ids ``removed`` have left. Peeling goes on from the k-core ``core``."""
+    peeling = Peeling(edges, [Quota("degree", k)])
+    leaving = as_lookup(restrict_vertices(core.frame.select("id"), removed), core.n_rows)
+    rest = peeling.without(core.frame.withColumn("pinned", F.lit(False)), leaving)
+    return peeling.finish(rest).select("id", "degree")
 
 
 def core_after_removal(edges: DataFrame, blocked: DataFrame, k: int) -> DataFrame:
@@ -40,8 +41,11 @@ def anchored_core(edges: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
 
     ``reason`` is ``core`` for members of the plain k-core, else ``anchor`` or ``follower``.
     """
-    plain = core_members(edges, k).lookup("id", F.lit("core").alias("reason"))
-    anchored = peel(edges, Quota("degree", k), pinned=anchors).frame
+    require_positive(k=k)
+    peeling = Peeling(edges, [Quota("degree", k)])
+    anchored = peeling.finish(peeling.all_standing(pinned=anchors)).frame
+    released = peeling.finish(anchored.withColumn("pinned", F.lit(False)))
+    plain = released.lookup("id", F.lit("core").alias("reason"))
     return anchored.join(plain, "id", "left").selectExpr(
         "id", "coalesce(reason, IF(pinned, 'anchor', 'follower')) AS reason", "degree"
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pith.functions.endpoints import each_endpoint
+from pith.functions.endpoints import each_endpoint, required_id
 
 DEFAULT_NAME = "default"
 
@@ -23,7 +23,8 @@ def all_vertices(
     """
     listed = _lowest_names(vertices).withColumn("listed", F.lit(True))
     endpoints = edges.select(each_endpoint()).distinct()
-    return listed.join(endpoints, "id", "full").fillna({"name": default_name, "listed": False})
+    joined = listed.join(endpoints, "id", "full").withColumn("id", required_id())
+    return joined.fillna({"name": default_name, "listed": False})
 
 
 def with_names(frame: DataFrame, vertices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +35,7 @@ def with_names(frame: DataFrame, vertices: DataFrame, scope: Sequence[str] = ())
 
 def with_isolated(frame: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add to a table with one row per endpoint a row of nulls for every other listed vertex."""
-    return frame.join(vertices.select("id").distinct(), "id", "full")
+    return frame.join(vertices.select(required_id()).distinct(), "id", "full")
 
 
 def distinct_ids(ids: DataFrame) -> DataFrame:

@@ -100,11 +100,10 @@ def run_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's largest connected 4-core, by a run that stops after one pass and is resumed."""
-    graph, export = load_graph(spark, data_dir), _export(spark)
-    progress_dir = scratch_folder(spark, "progress")
-    run_resumable_core_job(graph, 4, progress_dir, export, max_passes=1)
-    run_resumable_core_job(graph, 4, progress_dir, export)
-    return export.read(spark).rows()
+    graph = load_graph(spark, data_dir)
+    progress_dir, output_dir = scratch_folder(spark, "progress"), scratch_folder(spark, "export")
+    run_resumable_core_job(graph, 4, progress_dir, output_dir, max_passes=1)
+    return run_resumable_core_job(graph, 4, progress_dir, output_dir).read(spark).rows()
 
 
 def repaired_core_job(spark: SparkSession, data_dir: str) -> DataFrame:

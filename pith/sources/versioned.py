@@ -16,6 +16,11 @@ from pith.plans.sizing import sized
 from pith.sources.filesystem import Location
 
 
+def _finished(spark: SparkSession, path: str) -> list[int]:
+    names = Location(spark, path).subfolders_holding("_SUCCESS")
+    return sorted(int(name.removeprefix("version=")) for name in names)
+
+
 class AppendTable:
     """A table whose rows are those of all its finished versions."""
 
@@ -24,8 +29,7 @@ class AppendTable:
 
     def versions(self) -> list[int]:
         """The finished versions, ascending."""
-        finished = Location(self._spark, self._path).subfolders_holding("_SUCCESS")
-        return sorted(int(name.removeprefix("version=")) for name in finished)
+        return _finished(self._spark, self._path)
 
     def path_of(self, version: int) -> str:
         """The folder of one version."""
@@ -110,15 +114,6 @@ class KeyedTable:
         values = [column for column in rows.columns if column not in (*self._key, "version")]
         return rows.groupBy(*self._key).agg(*(F.max_by(v, "version").alias(v) for v in values))
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that no read and no repeated update needs, for a retention job to remove."""
-        snapshot, _ = self._needed(before=self.next_version() - 1)
-        start = max(snapshot, default=-1)
-        return [
-            *(self._changes.path_of(v) for v in self._changes.versions() if v <= start),
-            *(self._snapshots.path_of(v) for v in self._snapshots.versions() if v < start),
-        ]
-
     def _needed(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot before a version, if any, and the changes between the two."""
         end = float("inf") if before is None else before
@@ -127,6 +122,16 @@ class KeyedTable:
         return snapshot, [version for version in self._changes.versions() if start < version < end]
 
 
+def superseded_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the ``KeyedTable`` at ``path`` that no read and no repeated update needs."""
+    changes, snapshots = (_finished(spark, f"{path}/{part}") for part in ("changes", "snapshots"))
+    start = max((version for version in snapshots if version < changes[-1]), default=-1)
+    return [
+        *(f"{path}/changes/version={version}" for version in changes if version <= start),
+        *(f"{path}/snapshots/version={version}" for version in snapshots if version < start),
+    ]
+
+
 class Ledger:
     """Detail tables whose rows belong to the entries of an index and are replaced along with them.
 

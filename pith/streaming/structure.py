@@ -6,7 +6,12 @@ from pith.errors import require_positive
 from pith.functions.endpoints import each_endpoint
 from pith.functions.events import is_addition
 from pith.jobs.edge_store import EdgeStore
-from pith.operators.components import in_largest_component, label_components, with_component_size
+from pith.operators.components import (
+    edges_of_components,
+    in_largest_component,
+    label_components,
+    with_component_size,
+)
 from pith.operators.cores import labelled_core
 from pith.plans.joins import join_end
 from pith.plans.scratch import save, short_lived_scratch
@@ -85,6 +90,6 @@ class LargestCoreTracker(StreamJob):
         with short_lived_scratch():
             core = labelled_core(save(self._store.edges().select("src", "dst")).frame, self._k)
             members = save(in_largest_component(core.members).select("id", "degree"))
-            edges = join_end(core.edges, members.lookup(), "src", how="left_semi")
+            edges = edges_of_components(core.edges, members.lookup())
             edges.write.parquet(self._edges_path, mode="overwrite")
             members.frame.write.parquet(self._vertices_path, mode="overwrite")

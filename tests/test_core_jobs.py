@@ -86,9 +86,8 @@ def fail(*_):
 
 
 def test_a_stopped_run_goes_on_from_its_stored_progress(spark, tmp_path, monkeypatch):
-    graph, export = graph_of(spark, CLIQUE_AND_STAR), CsvExport(str(tmp_path / "out"))
-    job = graph, 3, str(tmp_path / "progress"), export
-    assert not run_resumable_core_job(*job, max_passes=1)
+    job = graph_of(spark, CLIQUE_AND_STAR), 3, str(tmp_path / "progress"), str(tmp_path / "out")
+    assert run_resumable_core_job(*job, max_passes=1) is None
     assert not (tmp_path / "out").exists()
     (first_pass,) = (tmp_path / "progress").glob("*/passes/*")
     half_written = first_pass.with_name("version=2")
@@ -99,18 +98,19 @@ def test_a_stopped_run_goes_on_from_its_stored_progress(spark, tmp_path, monkeyp
     with monkeypatch.context() as stop, pytest.raises(InterruptedError):
         stop.setattr(CsvExport, "write_edges", fail)
         run_resumable_core_job(*job)
-    assert Path(export.vertices_path).exists()
+    assert (tmp_path / "out" / "core-nodes.csv").exists()
 
     monkeypatch.setattr(Peeling, "passes", fail)
-    assert run_resumable_core_job(*job)
+    export = run_resumable_core_job(*job)
+    assert len(list((tmp_path / "out").iterdir())) == 2
     assert ids_of(export.read_vertices(spark)) == [1, 2, 3, 4]
     assert rows(export.read_edges(spark)) == bag(*clique([1, 2, 3, 4]))
 
 
 def test_progress_belongs_to_one_input_and_one_k(spark, tmp_path):
     def progress_after(edges, k):
-        export = CsvExport(str(tmp_path / "out"))
-        run_resumable_core_job(graph_of(spark, edges), k, str(tmp_path), export, max_passes=1)
+        folders = str(tmp_path), str(tmp_path / "out")
+        run_resumable_core_job(graph_of(spark, edges), k, *folders, max_passes=1)
         return len(list(tmp_path.iterdir()))
 
     assert progress_after(CLIQUE_AND_STAR, 3) == 1

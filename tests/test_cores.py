@@ -58,7 +58,8 @@ def test_largest_k_core(spark, edges, k, expected):
 def test_a_core_keeps_names_and_edge_columns_and_is_its_own_core(spark):
     vertices = frame(spark, [(1, "b"), (1, "a"), (1, None), (2, "")], "id long, name string")
     edges = [(2, 1, "x"), (2, 3, None), (3, 1, "z"), (3, 4, "tail")]
-    once = largest_k_core(Graph(vertices, frame(spark, edges, "src long, dst long, rel string")), 2)
+    graph = Graph(vertices, frame(spark, edges, "src long, dst long, component string"))
+    once = largest_k_core(graph, 2)
     assert rows(once.vertices) == bag((1, "a"), (2, ""), (3, "default"))
     assert rows(once.edges) == bag((1, 2, "x"), (2, 3, None), (1, 3, "z"))
     assert rows(largest_k_core(once.saved(), 2).rows()) == rows(once.rows())
@@ -111,6 +112,13 @@ def test_a_null_endpoint_is_an_error_rather_than_a_loop(spark):
         k_core(graph_of(spark, [(None, 5)]), 2)
 
 
+def test_a_null_vertex_id_is_an_error(spark):
+    graph = graph_of(spark, [(1, 2)], [(None, "nobody")])
+    for use in (lambda: graph.assembled().vertices.collect(), lambda: largest_component(graph)):
+        with pytest.raises(SparkRuntimeException, match="null id"):
+            use()
+
+
 @pytest.mark.parametrize("k", [0, -1, 2.5, "3", None, True])
 def test_k_is_checked_before_any_work(spark, k):
     graph, ids, events = graph_of(spark, []), id_frame(spark, []), event_frame(spark, [])

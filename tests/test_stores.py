@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pith.jobs.core_number_store import CoreNumberStore
 from pith.jobs.edge_store import EdgeStore
-from pith.sources.versioned import KeyedTable
+from pith.sources.versioned import KeyedTable, superseded_paths
 from tests import brute_force
 from tests.helpers import bag, by_id, clique, edge_frame, event, event_frame, frame, path, rows
 
@@ -18,9 +18,10 @@ def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path)
         table.upsert(frame(spark, changes, SCHEMA), version)
     assert rows(table.read()) == bag((1, 11), (2, None), (3, 30))
     assert rows(table.read(before=2)) == bag((1, 11), (2, 20))
-    assert table.superseded_paths() == [f"{tmp_path}/changes/version={v}" for v in (0, 1)]
+    superseded = superseded_paths(spark, str(tmp_path))
+    assert superseded == [f"{tmp_path}/changes/version={v}" for v in (0, 1)]
     needed = table.read().inputFiles() + table.read(before=2).inputFiles()
-    assert not any(folder in file for folder in table.superseded_paths() for file in needed)
+    assert not any(folder in file for folder in superseded for file in needed)
 
 
 def test_only_the_first_finished_write_of_a_version_counts(spark, tmp_path):
