@@ -5,31 +5,28 @@ its edges lead to bounds of at least h. The bounds come to rest at the core numb
 once (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013).
 
 A bound that drops a little only disturbs neighbours with about the same bound. Each pass therefore
-shuffles the vertices into *blocks* of similar bounds, and every task settles its block before the
-next shuffle. Only vertices that drop out of their block make more work. Where even one narrow
-*band* of bounds is too large for a task it is split by hash, and there only the vertices next to a
-change are looked at again.
+shuffles the vertices into blocks of similar bounds (see ``bands``), and every task settles its
+block before the next shuffle. Only vertices that drop out of their block make more work.
+
+Where a band is split over tasks, they cannot follow a chain of drops. Once few bounds still move,
+a pass there looks only at the vertices next to a change, and then leaves the chains to peeling.
 """
 
-import math
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pith.operators import fixpoints
+from pith.operators.bands import Blocks
 from pith.operators.degrees import degrees
 from pith.operators.edges import arcs
-from pith.plans.joins import join_end
+from pith.operators.peeling import Peeling, Quota
 from pith.plans.scratch import Saved, save, short_lived_scratch
 from pith.plans.sizing import sized, task_rows
 
-# Bands are 5% wide, so there are fewer than 900 of them, and each bound up to 20 has its own.
-_BAND = "int(log(1.05, {}))"
-
-_FEWEST_BLOCKS = 3
+_FEW_MOVED = 0.1
 
 
 def core_numbers(edges: DataFrame, bounds: DataFrame | None = None) -> Saved:
@@ -61,149 +58,121 @@ def tightening_bounds(
     """
     if bounds is None:
         bounds = degrees(edges).selectExpr("id", "degree", "degree AS core_number")
-    both_ways = arcs(edges.where("src != dst"))
-    measures = {
-        "n_moved": F.expr("count_if(core_number < previous)"),
-        "highest": F.max("core_number"),
-    }
     # Before the first pass every bound counts as having just moved.
-    start = bounds.selectExpr("id", "degree", "core_number", "core_number + 1 AS previous")
-    state = save(start, **measures)
+    state = _save_state(bounds.withColumn("previous", F.col("core_number") + 1))
     yield state
-    blocks = None
-    while blocks := _plan_blocks(state, blocks, top_only):
+    blocks = Blocks(state.frame, before=None)
+    while blocks and not (top_only and blocks.top_at_rest):
         with short_lived_scratch() as keep:
-            state, previous = keep(save(_run_pass(both_ways, state, blocks), **measures)), state
+            state, previous = keep(_run_pass(edges, state, blocks)), state
         previous.discard()
         yield state
+        blocks = Blocks(state.frame, before=blocks)
 
 
-@dataclass
-class _Block:
-    """The bands ``first`` to ``last``, which a pass spreads over ``n_tasks`` tasks."""
-
-    first: int
-    last: int
-    n_tasks: int
-    has_hub: bool
-
-
-def _plan_blocks(state: Saved, last_blocks: list[_Block] | None, top_only: bool) -> list[_Block]:
-    """Pack the bands that may not be at rest into blocks, from the top down."""
-    limit = task_rows(state.frame.sparkSession)
-    hub_degree = max(1, limit // 2)
-    bands = _summarise_bands(state.frame, hub_degree)
-    capacity = min(limit, sum(band.load for band in bands) / _FEWEST_BLOCKS)
-    disturbed = _disturbed_bands(bands, last_blocks)
-    if top_only and bands and bands[0].number not in disturbed:
-        return []
-    blocks, room = [], 0
-    for band, below in zip(bands, [*(band.number for band in bands[1:]), -1]):
-        has_hub = band.max_degree > hub_degree
-        if band.number not in disturbed:
-            room = 0
-        elif band.load <= room:
-            room -= band.load
-            blocks[-1].first = below + 1
-            blocks[-1].has_hub |= has_hub
-        else:
-            room = capacity - band.load
-            blocks.append(_Block(below + 1, band.number, math.ceil(band.load / limit), has_hub))
-    return blocks
-
-
-def _summarise_bands(state: DataFrame, hub_degree: int) -> list[Row]:
-    """One row per band, highest first. A hub's load is capped because its arcs get folded."""
-    summary = state.groupBy(F.expr(f"{_BAND.format('core_number')} AS number")).agg(
-        F.expr(f"sum(least(degree, {hub_degree})) AS load"),
-        F.expr("max(degree) AS max_degree"),
-        F.expr(f"{_BAND.format('max(IF(core_number < previous, previous, NULL))')} AS came_from"),
+def _save_state(state: DataFrame) -> Saved:
+    return save(
+        state.select("id", "degree", "core_number", "previous"),
+        n_moved=F.expr("count_if(core_number < previous)"),
+        highest=F.max("core_number"),
     )
-    return sorted(summary.collect(), key=lambda band: -band.number)
-
 
-def _disturbed_bands(bands: list[Row], last_blocks: list[_Block] | None) -> set[int]:
-    """The bands that a vertex has dropped into or through unseen by their task."""
-    if last_blocks is None:
-        return {band.number for band in bands}
-    disturbed = set()
-    for band in bands:
-        if band.came_from is not None:
-            origin = next(block for block in last_blocks if block.first <= band.came_from)
-            unseen_below = origin.first if origin.n_tasks == 1 else origin.last + 1
-            disturbed.update(range(band.number, unseen_below))
-    return disturbed
 
+def _run_pass(edges: DataFrame, state: Saved, blocks: Blocks) -> Saved:
+    placed = state.frame.withColumn("task", blocks.task_of("id", "core_number"))
+    if not blocks.n_in_split_bands or state.measures["n_moved"] > _FEW_MOVED * state.n_rows:
+        return _settle_in_tasks(edges, state, blocks, placed, state.n_rows, blocks.n_tasks)
 
-def _task_of(blocks: list[_Block], vertex: str, bound: str) -> Column:
-    """The task that settles a vertex, or null if its band is at rest. Whole blocks come first."""
-    band, cases, offset = _BAND.format(bound), [], 0
-    for block in sorted(blocks, key=lambda block: block.n_tasks):
-        task = f"{offset} + pmod(hash({vertex}), {block.n_tasks})"
-        cases.append(f"WHEN {band} BETWEEN {block.first} AND {block.last} THEN {task}")
-        offset += block.n_tasks
-    return F.expr(f"CASE {' '.join(cases)} END")
-
+    narrowed = _near_changes_only(edges, placed, state.measures["n_moved"], blocks)
+    # With fewer partitions than task numbers, the nearly empty shares of split bands double up.
+    n_tasks = len(blocks) + narrowed.measures["load"] // task_rows(edges.sparkSession)
+    n_due = narrowed.measures["n_due"]
+    lowered = _settle_in_tasks(edges, state, blocks, narrowed.frame, n_due, n_tasks)
+    return _peel_split_bands(edges, lowered, blocks) if lowered.measures["n_moved"] else lowered
 
-def _place(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> tuple[DataFrame, int, int]:
-    """Add a ``task`` to the vertices that this pass must look at.
 
-    Also returns at most how many they are, and how many tasks they need.
-    """
-    n_tasks = sum(block.n_tasks for block in blocks)
-    placed = state.frame.withColumn("task", _task_of(blocks, "id", "core_number"))
-    split_bands = [block.last for block in blocks if block.n_tasks > 1]
-    n_moved = state.measures["n_moved"]
-    if not split_bands or 10 * n_moved > state.n_rows:
-        return placed, state.n_rows, n_tasks
+def _near_changes_only(edges: DataFrame, placed: DataFrame, n_moved: int, blocks: Blocks) -> Saved:
+    """In split bands, leave a ``task`` only to those that moved or that a neighbour has passed."""
+    moved = F.expr("core_number < previous")
     nearby = (
-        both_ways.join(sized(state.frame.where("core_number < previous"), n_moved), "id")
+        arcs(edges)
+        .join(sized(placed.where(moved), n_moved), "id")
         .groupBy(F.col("neighbour").alias("id"))
         .agg(F.min("core_number").alias("moved_to"), F.max("previous").alias("moved_from"))
     )
-    passed_by = F.expr("moved_to < core_number AND core_number <= moved_from")
-    due = passed_by | ~F.expr(_BAND.format("core_number")).isin(split_bands)
-    narrowed = placed.join(nearby, "id", "left").withColumn("task", F.when(due, F.col("task")))
-    load = F.expr("sum(IF(task IS NULL, 0, degree))")
-    saved = save(narrowed.select(*placed.columns), n_due=F.count("task"), load=load)
-    # With fewer partitions than task numbers, the nearly empty shares of split bands double up.
-    enough = len(blocks) + saved.measures["load"] // task_rows(placed.sparkSession)
-    return saved.frame, saved.measures["n_due"], min(n_tasks, enough)
+    passed = F.expr("moved_to < core_number AND core_number <= moved_from")
+    task = F.when(moved | passed | ~blocks.in_split_band("core_number"), F.col("task"))
+    return save(
+        placed.join(nearby, "id", "left").withColumn("task", task).select(*placed.columns),
+        n_due=F.count("task"),
+        load=F.expr("sum(IF(task IS NULL, 0, degree))"),
+    )
+
 
+def _arcs_of(vertices: DataFrame, edges: DataFrame, state: Saved) -> DataFrame:
+    """The arcs that leave ``vertices``, with their columns and the neighbour's ``bound``."""
+    bounds = state.lookup("id", "core_number").toDF("neighbour", "bound")
+    return arcs(edges).join(vertices, "id").join(bounds, "neighbour")
 
-def _run_pass(both_ways: DataFrame, state: Saved, blocks: list[_Block]) -> DataFrame:
-    """The next state.
+
+def _settle_in_tasks(
+    edges: DataFrame, state: Saved, blocks: Blocks, placed: DataFrame, n_due: int, n_tasks: int
+) -> Saved:
+    """The state after the vertices with a ``task``, at most ``n_due``, have lowered their bounds.
 
     An edge goes only to the task of its higher end. A lower end in another task cannot lose it
     during this pass, and counts it as part of its degree.
     """
-    placed, n_due, n_tasks = _place(both_ways, state, blocks)
+
+    def downward(vertices: DataFrame, at_most: int) -> DataFrame:
+        return (
+            _arcs_of(sized(vertices, at_most), edges, state)
+            .where("bound < core_number OR (bound = core_number AND neighbour < id)")
+            .selectExpr("task", "id", "neighbour", "bound", "1L AS weight")
+        )
+
     due = placed.where("task IS NOT NULL")
-    from_due = both_ways.join(sized(due.select("id", "core_number", "task"), n_due), "id")
-    downward = (
-        join_end(from_due, state.lookup("id", "core_number"), "neighbour")
-        .selectExpr("*", "neighbour_core_number AS bound", "1L AS weight")
-        .where("bound < core_number OR (bound = core_number AND neighbour < id)")
-        .select("task", "id", "neighbour", "bound", "weight")
-    )
-    if any(block.has_hub for block in blocks):
-        downward = _fold_hubs(downward, blocks)
-    rows = downward.union(due.select("task", "id", "id", "core_number", "degree"))
+    rows = downward(due.where(~blocks.is_hub), n_due)
+    if blocks.n_hubs:
+        rows = rows.union(_folded(downward(due.where(blocks.is_hub), blocks.n_hubs), blocks))
     lowered = (
-        rows.repartitionById(n_tasks, "task")
+        rows.union(due.select("task", "id", "id", "core_number", "degree"))
+        .repartitionById(n_tasks, "task")
         .drop("task")
         .mapInArrow(fixpoints.lower_bounds, state.frame.schema)
     )
     at_rest = placed.where("task IS NULL").select("id", "degree", "core_number", "core_number")
-    return lowered.union(at_rest)
+    return _save_state(lowered.union(at_rest))
 
 
-def _fold_hubs(downward: DataFrame, blocks: list[_Block]) -> DataFrame:
+def _folded(hub_arcs: DataFrame, blocks: Blocks) -> DataFrame:
     """Sum the arcs that a task cannot tell apart, so that even a hub's arcs fit into one.
 
     Of a neighbour in another task only the bound matters, and E edges allow fewer than
     2 * sqrt(E) different bounds.
     """
-    inside = F.col("task") == _task_of(blocks, "neighbour", "bound")
+    inside = F.col("task") == blocks.task_of("neighbour", "bound")
     neighbour = F.when(inside, F.col("neighbour")).alias("neighbour")
-    return downward.groupBy("task", "id", neighbour, "bound").agg(F.sum("weight").alias("weight"))
+    return hub_arcs.groupBy("task", "id", neighbour, "bound").agg(F.sum("weight").alias("weight"))
+
+
+def _peel_split_bands(edges: DataFrame, state: Saved, blocks: Blocks) -> Saved:
+    """Lower by one every bound in a split band that cannot hold even if all higher ones do.
+
+    The vertices with bound b are a graph of their own, peeled at b, in which edges to higher bounds
+    count from the start and are never lost.
+    """
+    in_split_band = blocks.in_split_band("core_number")
+    vertices = sized(state.frame.where(in_split_band), blocks.n_in_split_bands)
+    backing = _arcs_of(vertices, edges, state).where("bound >= core_number")
+    level_edge = "IF(bound = core_number AND neighbour < id, neighbour, NULL) AS dst"
+    ends = save(backing.selectExpr("core_number", "id", level_edge)).frame
+    peeling = Peeling(
+        ends.dropna().withColumnRenamed("id", "src"),
+        [Quota("count", F.col("core_number"))],
+        scope=["core_number"],
+    )
+    standing = ends.groupBy("core_number", "id").count().withColumn("pinned", F.lit(False))
+    held = state.frame.join(peeling.finish(standing).lookup("id", "count"), "id", "left")
+    falls = (in_split_band & F.col("count").isNull()).cast("long")
+    return _save_state(held.withColumn("core_number", F.col("core_number") - falls))
