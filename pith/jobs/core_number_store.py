@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pith.jobs.edge_store import EdgeStore
 from pith.operators.core_numbers import core_numbers
 from pith.operators.degrees import degrees
-from pith.operators.edges import arcs
-from pith.plans.joins import join_end
+from pith.operators.edges import seen_from_both_ends
+from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, save, short_lived_scratch
 from pith.sources.versioned import KeyedTable
 
@@ -59,7 +59,7 @@ def _bounds_after(inserted: DataFrame, vertices: Saved) -> DataFrame:
     """
     old = vertices.lookup("id", "old_core")
     gains = (
-        join_end(arcs(inserted).join(old, "id"), old, "neighbour")
+        seen_from_both_ends(join_both_ends(inserted, old), ["old_core"])
         .where("neighbour_old_core >= old_core")
         .groupBy("id", "old_core")
         .agg(F.count("*").alias("gain"))

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from pith.plans.sizing import task_rows
 
 # Bands are 5% wide, so there are fewer than 900 of them, and each bound up to 20 has its own.
-_BAND = "int(log(1.05, {}))"
+_BAND = "int(20.5 * ln(core_number))"
 
 _FEWEST_BLOCKS = 3
 
 
 @dataclass
 class _Block:
-    first_band: int
-    last_band: int
+    lowest: int
+    highest: int
     n_tasks: int
 
+    def holds(self, bound: str) -> str:
+        return f"{bound} >= {self.lowest} AND {bound} <= {self.highest}"
+
 
 class Blocks:
     """The blocks for the bands of a (degree, core_number, previous) table that may not be at rest.
@@ -35,65 +38,73 @@ class Blocks:
         limit = task_rows(state.sparkSession)
         hub_degree = max(1, limit // 2)
         bands = _summarise(state, hub_degree)
-        disturbed = before._disturbed(bands) if before else {band.number for band in bands}
-        self._blocks = _pack(bands, disturbed, limit)
-        self._split_bands = [block.last_band for block in self._blocks if block.n_tasks > 1]
+        disturbed = bands if before is None else before._disturbed(bands)
+        self._blocks = _pack(bands, set(disturbed), limit)
 
         self.is_hub = F.col("degree") > hub_degree
-        self.n_hubs = sum(band.n_hubs for band in bands if band.number in disturbed)
         self.n_tasks = sum(block.n_tasks for block in self._blocks)
-        self.n_in_split_bands = sum(b.n_vertices for b in bands if b.number in self._split_bands)
-        self.top_at_rest = not bands or bands[0].number not in disturbed
+        self.n_vertices = sum(band.n_vertices for band in disturbed)
+        self.n_hubs = sum(band.n_hubs for band in disturbed)
+        self.n_in_split_bands = sum(band.n_vertices for band in disturbed if band.load > limit)
+        self.top_at_rest = bands[:1] != disturbed[:1]
 
     def __len__(self) -> int:
         return len(self._blocks)
 
     def in_split_band(self, bound: str) -> Column:
         """Whether a bound lies in one of the split bands."""
-        return F.expr(_BAND.format(bound)).isin(self._split_bands)
+        split = [block.holds(bound) for block in self._blocks if block.n_tasks > 1]
+        return F.expr(" OR ".join(split) or "false")
 
     def task_of(self, vertex: str, bound: str) -> Column:
         """A vertex's task, or null if its band is at rest. Unsplit blocks are numbered first."""
-        band, cases, offset = _BAND.format(bound), [], 0
+        cases, offset = [], 0
         for block in sorted(self._blocks, key=lambda block: block.n_tasks):
-            inside = f"{band} BETWEEN {block.first_band} AND {block.last_band}"
-            cases.append(f"WHEN {inside} THEN {offset} + pmod(xxhash64({vertex}), {block.n_tasks})")
+            task = f"{offset} + pmod(xxhash64({vertex}), {block.n_tasks})"
+            cases.append(f"WHEN {block.holds(bound)} THEN {task}")
             offset += block.n_tasks
-        return F.expr(f"int(CASE {' '.join(cases)} END)")
+        return F.expr(f"int(CASE {' '.join(reversed(cases))} END)")
 
-    def _disturbed(self, bands_after: list[Row]) -> set[int]:
+    def _disturbed(self, bands_after: list[Row]) -> list[Row]:
         """The bands that a vertex has dropped into or through, unseen by the task in charge."""
-        disturbed = set()
+        unseen = []
         for band in bands_after:
-            if band.came_from is not None:
-                origin = next(block for block in self._blocks if block.first_band <= band.came_from)
-                seen_from = origin.first_band if origin.n_tasks == 1 else origin.last_band + 1
-                disturbed.update(range(band.number, seen_from))
-        return disturbed
+            if band.moved_from is not None:
+                origin = next(block for block in self._blocks if block.lowest <= band.moved_from)
+                up_to = origin.lowest - 1 if origin.n_tasks == 1 else origin.highest
+                unseen.append((band.moved_to, up_to))
+        return [
+            band
+            for band in bands_after
+            if any(max(low, band.lowest) <= min(high, band.highest) for low, high in unseen)
+        ]
 
 
 def _summarise(state: DataFrame, hub_degree: int) -> list[Row]:
     """One row per band, highest first. A hub's load is capped because its arcs get folded."""
-    summary = state.groupBy(F.expr(f"{_BAND.format('core_number')} AS number")).agg(
+    summary = state.groupBy(F.expr(_BAND)).agg(
+        F.expr("min(core_number) AS lowest"),
+        F.expr("max(core_number) AS highest"),
         F.expr("count(*) AS n_vertices"),
         F.expr(f"count_if(degree > {hub_degree}) AS n_hubs"),
         F.expr(f"sum(least(degree, {hub_degree})) AS load"),
-        F.expr(f"{_BAND.format('max(IF(core_number < previous, previous, NULL))')} AS came_from"),
+        F.expr("min(core_number) FILTER (WHERE core_number < previous) AS moved_to"),
+        F.expr("max(previous) FILTER (WHERE core_number < previous) AS moved_from"),
     )
-    return sorted(summary.collect(), key=lambda band: -band.number)
+    return sorted(summary.collect(), key=lambda band: -band.lowest)
 
 
-def _pack(bands: list[Row], disturbed: set[int], limit: int) -> list[_Block]:
+def _pack(bands: list[Row], disturbed: set[Row], limit: int) -> list[_Block]:
     """Fill blocks with neighbouring disturbed bands, from the top down."""
     capacity = min(limit, sum(band.load for band in bands) / _FEWEST_BLOCKS)
     blocks, room = [], 0
-    for band, below in zip(bands, [*(band.number for band in bands[1:]), -1]):
-        if band.number not in disturbed:
+    for band, below in zip(bands, [*(band.highest for band in bands[1:]), 0]):
+        if band not in disturbed:
             room = 0
         elif band.load <= room:
             room -= band.load
-            blocks[-1].first_band = below + 1
+            blocks[-1].lowest = below + 1
         else:
             room = capacity - band.load
-            blocks.append(_Block(below + 1, band.number, math.ceil(band.load / limit)))
+            blocks.append(_Block(below + 1, band.highest, math.ceil(band.load / limit)))
     return blocks

@@ -15,14 +15,15 @@ a pass there looks only at the vertices next to a change, and then leaves the ch
 from collections import deque
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pith.operators import fixpoints
 from pith.operators.bands import Blocks
 from pith.operators.degrees import degrees
-from pith.operators.edges import arcs
+from pith.operators.edges import arcs, seen_from_both_ends
 from pith.operators.peeling import Peeling, Quota
+from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, save, short_lived_scratch
 from pith.plans.sizing import sized, task_rows
 
@@ -79,69 +80,79 @@ def _save_state(state: DataFrame) -> Saved:
 
 
 def _run_pass(edges: DataFrame, state: Saved, blocks: Blocks) -> Saved:
-    placed = state.frame.withColumn("task", blocks.task_of("id", "core_number"))
+    placed = state.select("*", blocks.task_of("id", "core_number").alias("task"))
     if not blocks.n_in_split_bands or state.measures["n_moved"] > _FEW_MOVED * state.n_rows:
-        return _settle_in_tasks(edges, state, blocks, placed, state.n_rows, blocks.n_tasks)
+        return _settle_in_tasks(edges, placed, blocks, blocks.n_vertices, blocks.n_tasks)
 
-    narrowed = _near_changes_only(edges, placed, state.measures["n_moved"], blocks)
+    narrowed = _near_changes_only(edges, placed, blocks)
     # With fewer partitions than task numbers, the nearly empty shares of split bands double up.
     n_tasks = len(blocks) + narrowed.measures["load"] // task_rows(edges.sparkSession)
-    n_due = narrowed.measures["n_due"]
-    lowered = _settle_in_tasks(edges, state, blocks, narrowed.frame, n_due, n_tasks)
+    lowered = _settle_in_tasks(edges, narrowed, blocks, narrowed.measures["n_due"], n_tasks)
     return _peel_split_bands(edges, lowered, blocks) if lowered.measures["n_moved"] else lowered
 
 
-def _near_changes_only(edges: DataFrame, placed: DataFrame, n_moved: int, blocks: Blocks) -> Saved:
+def _near_changes_only(edges: DataFrame, placed: Saved, blocks: Blocks) -> Saved:
     """In split bands, leave a ``task`` only to those that moved or that a neighbour has passed."""
     moved = F.expr("core_number < previous")
     nearby = (
         arcs(edges)
-        .join(sized(placed.where(moved), n_moved), "id")
+        .join(sized(placed.frame.where(moved), placed.measures["n_moved"]), "id")
         .groupBy(F.col("neighbour").alias("id"))
         .agg(F.min("core_number").alias("moved_to"), F.max("previous").alias("moved_from"))
     )
     passed = F.expr("moved_to < core_number AND core_number <= moved_from")
     task = F.when(moved | passed | ~blocks.in_split_band("core_number"), F.col("task"))
     return save(
-        placed.join(nearby, "id", "left").withColumn("task", task).select(*placed.columns),
+        placed.frame.join(nearby, "id", "left").withColumn("task", task).drop(*nearby.columns[1:]),
         n_due=F.count("task"),
         load=F.expr("sum(IF(task IS NULL, 0, degree))"),
     )
 
 
-def _arcs_of(vertices: DataFrame, edges: DataFrame, state: Saved) -> DataFrame:
-    """The arcs that leave ``vertices``, with their columns and the neighbour's ``bound``."""
-    bounds = state.lookup("id", "core_number").toDF("neighbour", "bound")
-    return arcs(edges).join(vertices, "id").join(bounds, "neighbour")
+def _arcs_of(chosen: Column, at_most: int, edges: DataFrame, state: Saved) -> DataFrame:
+    """The arcs from the ``chosen`` vertices, with their state and the neighbour's ``bound``.
+
+    For few vertices the first join does the filtering. For many, it is cheaper to join each edge
+    once and only then to look at it from both ends.
+    """
+    if 3 * at_most < state.n_rows:
+        bounds = state.lookup("id", "core_number").toDF("neighbour", "bound")
+        leaving = arcs(edges).join(sized(state.frame.where(chosen), at_most), "id")
+        return leaving.join(bounds, "neighbour")
+    ends = state.lookup("*", chosen.alias("chosen")).drop("degree", "previous")
+    both_ways = seen_from_both_ends(join_both_ends(edges, ends), ends.columns[1:])
+    return both_ways.where("chosen").withColumnRenamed("neighbour_core_number", "bound")
 
 
 def _settle_in_tasks(
-    edges: DataFrame, state: Saved, blocks: Blocks, placed: DataFrame, n_due: int, n_tasks: int
+    edges: DataFrame, placed: Saved, blocks: Blocks, n_due: int, n_tasks: int
 ) -> Saved:
-    """The state after the vertices with a ``task``, at most ``n_due``, have lowered their bounds.
+    """The state after the ``n_due`` vertices that have a ``task`` have lowered their bounds.
 
     An edge goes only to the task of its higher end. A lower end in another task cannot lose it
     during this pass, and counts it as part of its degree.
     """
+    due = F.col("task").isNotNull()
 
-    def downward(vertices: DataFrame, at_most: int) -> DataFrame:
+    def downward(chosen: Column, at_most: int) -> DataFrame:
         return (
-            _arcs_of(sized(vertices, at_most), edges, state)
+            _arcs_of(due & chosen, at_most, edges, placed)
             .where("bound < core_number OR (bound = core_number AND neighbour < id)")
             .selectExpr("task", "id", "neighbour", "bound", "1L AS weight")
         )
 
-    due = placed.where("task IS NOT NULL")
-    rows = downward(due.where(~blocks.is_hub), n_due)
+    rows = downward(~blocks.is_hub, n_due)
     if blocks.n_hubs:
-        rows = rows.union(_folded(downward(due.where(blocks.is_hub), blocks.n_hubs), blocks))
+        rows = rows.union(_folded(downward(blocks.is_hub, blocks.n_hubs), blocks))
+    at_rest = placed.frame.where(~due).selectExpr(
+        "id", "degree", "core_number", "core_number AS previous"
+    )
     lowered = (
-        rows.union(due.select("task", "id", "id", "core_number", "degree"))
+        rows.union(placed.frame.where(due).select("task", "id", "id", "core_number", "degree"))
         .repartitionById(n_tasks, "task")
         .drop("task")
-        .mapInArrow(fixpoints.lower_bounds, state.frame.schema)
+        .mapInArrow(fixpoints.lower_bounds, at_rest.schema)
     )
-    at_rest = placed.where("task IS NULL").select("id", "degree", "core_number", "core_number")
     return _save_state(lowered.union(at_rest))
 
 
@@ -163,8 +174,8 @@ def _peel_split_bands(edges: DataFrame, state: Saved, blocks: Blocks) -> Saved:
     count from the start and are never lost.
     """
     in_split_band = blocks.in_split_band("core_number")
-    vertices = sized(state.frame.where(in_split_band), blocks.n_in_split_bands)
-    backing = _arcs_of(vertices, edges, state).where("bound >= core_number")
+    at_most = blocks.n_in_split_bands + state.measures["n_moved"]
+    backing = _arcs_of(in_split_band, at_most, edges, state).where("bound >= core_number")
     level_edge = "IF(bound = core_number AND neighbour < id, neighbour, NULL) AS dst"
     ends = save(backing.selectExpr("core_number", "id", level_edge)).frame
     peeling = Peeling(

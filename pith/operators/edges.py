@@ -44,3 +44,17 @@ def induced_edges(edges: DataFrame, ids: DataFrame, scope: Sequence[str] = ()) -
 def arcs(edges: DataFrame, *carried: str) -> DataFrame:
     """Each edge as seen from both of its ends: (id, neighbour) and the ``carried`` columns."""
     return edges.selectExpr(*carried, "stack(2, src, dst, dst, src) AS (id, neighbour)")
+
+
+def seen_from_both_ends(edges: DataFrame, values: Sequence[str], *carried: str) -> DataFrame:
+    """``arcs`` for edges with ``src_<value>`` and ``dst_<value>`` columns.
+
+    Each arc has ``<value>`` for its own end and ``neighbour_<value>`` for the other.
+    """
+
+    def view(near: str, far: str) -> str:
+        return ", ".join([near, far, *(f"{near}_{value}, {far}_{value}" for value in values)])
+
+    names = ", ".join(["id", "neighbour", *(f"{value}, neighbour_{value}" for value in values)])
+    both = f"stack(2, {view('src', 'dst')}, {view('dst', 'src')}) AS ({names})"
+    return edges.selectExpr(*carried, both)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pith.errors import require_positive
 from pith.operators.core_numbers import tightening_bounds
 from pith.operators.degrees import degrees
-from pith.operators.edges import canonical_edges, induced_edges
+from pith.operators.edges import canonical_edges, induced_edges, seen_from_both_ends
 from pith.operators.peeling import Peeling, Quota
 from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, save
@@ -55,11 +55,9 @@ def approx_core_numbers(edges: DataFrame, factor: float = 1.5, check_every: int
 
 def _are_lower_bounds(edges: DataFrame, claims: DataFrame) -> bool:
     """Whether every vertex that claims c has c edges to vertices that claim at least c."""
-    ends = join_both_ends(edges, claims).selectExpr(
-        "stack(2, src, src_claim, dst_claim, dst, dst_claim, src_claim) AS (id, claim, other)"
-    )
-    backing = ends.groupBy("id", "claim").agg(F.expr("count_if(other >= claim) AS n_edges"))
-    return backing.where("n_edges < claim").count() == 0
+    ends = seen_from_both_ends(join_both_ends(edges, claims), ["claim"])
+    backing = F.expr("count_if(neighbour_claim >= claim) AS backing")
+    return ends.groupBy("id", "claim").agg(backing).where("backing < claim").isEmpty()
 
 
 def approx_densest_subgraph(edges: DataFrame, epsilon: float = 0.1) -> DataFrame:

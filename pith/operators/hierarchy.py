@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pith.operators.components import label_components
 from pith.operators.core_numbers import core_numbers
+from pith.operators.edges import seen_from_both_ends
 from pith.operators.vertices import distinct_ids
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, save
@@ -122,16 +123,9 @@ def _climb(edges: DataFrame, numbers: Saved) -> Saved:
     Among equal core numbers a vertex prefers the higher degree, which leaves few summits.
     """
     heights = numbers.lookup("id", F.expr("core_number - 0.5D / degree AS height"))
-    ends = join_both_ends(edges, heights).selectExpr(
-        "stack(2, src, src_height, dst, dst_height) AS (id, own_height)",
-        "IF(src_height >= dst_height, src, dst) AS upper",
-        "greatest(src_height, dst_height) AS height",
-    )
-    basins = save(
-        ends.groupBy("id").agg(
-            F.expr("ceil(max(own_height)) AS top"), F.expr("max_by(upper, height) AS basin")
-        )
-    )
+    ends = seen_from_both_ends(join_both_ends(edges, heights), ["height"])
+    uphill = "max_by(IF(neighbour_height >= height, neighbour, id), neighbour_height) AS basin"
+    basins = save(ends.groupBy("id").agg(F.expr("ceil(max(height)) AS top"), F.expr(uphill)))
     for _ in range(_DOUBLINGS):
         onward = join_end(basins.frame, basins.lookup("id", "basin"), "basin")
         basins = save(onward.selectExpr("id", "top", "basin_basin AS basin"))

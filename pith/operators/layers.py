@@ -16,7 +16,7 @@ from pith.operators.components import largest_labels, split_by_size
 from pith.operators.core_numbers import core_numbers
 from pith.operators.cores import core_members, labelled_core
 from pith.operators.degrees import degrees
-from pith.operators.edges import arcs, canonical_edges
+from pith.operators.edges import arcs, canonical_edges, seen_from_both_ends
 from pith.operators.peeling import cascade_in_tasks
 from pith.operators.vertices import with_isolated
 from pith.plans.joins import join_both_ends, join_end
@@ -57,12 +57,9 @@ def fall_times(
 
 def _hit_by_wave(edges: DataFrame, scope: Sequence[str]) -> Saved:
     """The new slack of each standing vertex that has an edge to a falling one."""
-    losses = edges.where("(src_share_slack < 0) != (dst_share_slack < 0)").selectExpr(
-        *scope,
-        "IF(src_share_slack < 0, dst, src) AS id",
-        "greatest(src_share_slack, dst_share_slack) AS slack",
-    )
-    hit = losses.groupBy(*scope, "id").agg(F.expr("min(slack) - count(*) AS slack"))
+    ends = seen_from_both_ends(edges, ["share_slack"], *scope)
+    losses = ends.where("share_slack >= 0 AND neighbour_share_slack < 0")
+    hit = losses.groupBy(*scope, "id").agg(F.expr("min(share_slack) - count(*) AS slack"))
     return save(hit, n_falling=F.expr("count_if(slack < 0)"))
 
 
@@ -111,6 +108,7 @@ def onion_layers(edges: DataFrame) -> DataFrame:
     and ``layer`` numbers the (core_number, shell_layer) pairs. All shells are peeled side by side.
     """
     numbers = core_numbers(edges).lookup("id", F.col("core_number").alias("core"))
+    # An edge counts in the shell of its lower end, and has no other end there if it leads upwards.
     upward = join_both_ends(edges, numbers).selectExpr(
         "least(src_core, dst_core) AS core_number",
         "IF(src_core <= dst_core, src, dst) AS src",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pith.operators import fixpoints
 from pith.operators.components import split_by_size
-from pith.operators.edges import induced_edges
+from pith.operators.edges import induced_edges, seen_from_both_ends
 from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
 from pith.plans.sizing import into_tasks, sized, task_rows
@@ -95,7 +95,7 @@ class Peeling:
 
     def all_standing(self, pinned: DataFrame | None = None) -> DataFrame:
         """Every endpoint with its degrees in the whole graph: the state before the first pass."""
-        sums = [F.sum(f"own_{name}").alias(name) for name in self._names]
+        sums = [F.sum(name).alias(name) for name in self._names]
         degrees = self._arcs().groupBy(*self._key).agg(*sums)
         if pinned is None:
             return degrees.withColumn("pinned", F.lit(False))
@@ -133,7 +133,7 @@ class Peeling:
         """
         names = ", ".join(self._names)
         mark = ", ".join(["id", "false", *("0L" for _ in self._names)])
-        loss = ", ".join(["neighbour", "boolean(NULL)", *(f"-far_{n}" for n in self._names)])
+        loss = ", ".join(["neighbour", "boolean(NULL)", *(f"-neighbour_{n}" for n in self._names)])
         changes = (
             self._arcs()
             .join(doomed, self._key, "left_semi")
@@ -158,14 +158,7 @@ class Peeling:
         return dead_ends > max(stored_ends / 2, 2 * task_rows(self._edges.sparkSession))
 
     def _arcs(self) -> DataFrame:
-        """Each edge from both ends, with what it adds at the near (own) and at the far end."""
-
-        def seen_from(near: str, far: str) -> str:
-            return ", ".join([near, far, *(f"{near}_{n}, {far}_{n}" for n in self._names)])
-
-        rows = f"stack(2, {seen_from('src', 'dst')}, {seen_from('dst', 'src')})"
-        shares = ", ".join(f"own_{name}, far_{name}" for name in self._names)
-        return self._edges.selectExpr(*self._scope, f"{rows} AS (id, neighbour, {shares})")
+        return seen_from_both_ends(self._edges, self._names, *self._scope)
 
     def _doomed(self, state: Saved) -> DataFrame:
         """The vertices that are short now, and those that the look-ahead finds to follow them."""

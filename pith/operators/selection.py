@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pith.errors import require_positive
 from pith.operators.components import component_sizes, label_components
 from pith.operators.cores import core_members
-from pith.operators.edges import collapse_edges
+from pith.operators.edges import collapse_edges, seen_from_both_ends
 from pith.operators.layers import removal_order
 from pith.operators.peeling import Quota, peel
 from pith.operators.resilience import core_without
@@ -71,19 +71,14 @@ def choose_anchors(edges: DataFrame, k: int, budget: int) -> DataFrame:
 
 def _blame(edges: DataFrame, fallen: DataFrame, k: int) -> DataFrame:
     """(id, culprit) rows: a neighbour removed just before, whose edges would have been enough."""
-    steps = join_both_ends(edges, fallen).where("abs(src_removed_in - dst_removed_in) = 1")
-    src_later = "src_removed_in > dst_removed_in"
     return (
-        steps.selectExpr(
-            f"IF({src_later}, src, dst) AS id",
-            f"IF({src_later}, src_last_degree, dst_last_degree) AS last_degree",
-            f"IF({src_later}, dst, src) AS culprit",
-        )
-        .groupBy("id", "last_degree", "culprit")
+        seen_from_both_ends(join_both_ends(edges, fallen), ["removed_in", "last_degree"])
+        .where("neighbour_removed_in = removed_in - 1")
+        .groupBy("id", "last_degree", "neighbour")
         .count()
         .where(F.col("last_degree") + F.col("count") >= k)
         .groupBy("id")
-        .agg(F.min("culprit").alias("culprit"))
+        .agg(F.min("neighbour").alias("culprit"))
     )
 
 
@@ -119,14 +114,14 @@ def _collapse_scores(edges: DataFrame, core: Saved, k: int) -> DataFrame:
     the strain that its fall puts on the neighbours who stay.
     """
     reserves = core.lookup("id", (F.col("degree") - k + 1).alias("reserve"))
-    blows = join_both_ends(collapse_edges(edges.where("src != dst")), reserves).selectExpr(
-        "src", "dst", "multiplicity / src_reserve AS to_src", "multiplicity / dst_reserve AS to_dst"
-    )
-    pairs = save(blows).frame
-    clusters = label_components(pairs.where("least(to_src, to_dst) >= 1"), vertices=core.frame)
-    dealt = join_both_ends(pairs, clusters.lookup("id", "component")).selectExpr(
-        "stack(2, src_component, dst_component, to_dst, dst_component, src_component, to_src)"
-        " AS (id, victim, blow)"
+    adjacent = join_both_ends(collapse_edges(edges.where("src != dst")), reserves)
+    # The blow of losing a neighbour is the share of one's reserve that goes with it.
+    blows = [f"multiplicity / {end}_reserve AS {end}_blow" for end in ("src", "dst")]
+    pairs = save(adjacent.selectExpr("src", "dst", *blows)).frame
+    clusters = label_components(pairs.where("least(src_blow, dst_blow) >= 1"), vertices=core.frame)
+    between = join_both_ends(pairs, clusters.lookup("id", "component"))
+    dealt = seen_from_both_ends(between, ["component", "blow"]).selectExpr(
+        "component AS id", "neighbour_component AS victim", "neighbour_blow AS blow"
     )
     members = clusters.frame.selectExpr("component AS id", "1 AS size", "1 AS worth")
     # Decimals sum to the same value in any order, so ties break the same way in every run.

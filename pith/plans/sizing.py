@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_ROWS = "spark.pith.broadcastRows"
 TASK_ROWS = "spark.pith.taskRows"
 
-_DEFAULTS = {BROADCAST_ROWS: 1_000_000, TASK_ROWS: 2_000_000}
+_DEFAULTS = {BROADCAST_ROWS: 2_000_000, TASK_ROWS: 2_000_000}
 
 
 def _limit(spark: SparkSession, setting: str) -> int:

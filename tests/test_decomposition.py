@@ -3,9 +3,21 @@
 import pytest
 
 from pith import NestedCores
-from pith.operators.core_numbers import core_numbers
+from pith.operators.core_numbers import core_numbers, tightening_bounds
+from pith.plans.sizing import TASK_ROWS
 from tests import brute_force
-from tests.helpers import bag, by_id, clique, edge_frame, id_frame, path, rows, tangle
+from tests.helpers import (
+    bag,
+    by_id,
+    clique,
+    edge_frame,
+    id_frame,
+    path,
+    rows,
+    settings,
+    strip,
+    tangle,
+)
 
 
 @pytest.mark.parametrize("seed, n_vertices, n_edges", [(3, 30, 200), (4, 190, 500)])
@@ -15,6 +27,16 @@ def test_core_numbers_of_random_multigraphs(spark, seed, n_vertices, n_edges):
     assert by_id(numbers, "core_number") == brute_force.core_numbers(edges)
 
 
+def test_long_chains_in_a_band_too_large_for_a_task_take_few_passes(spark):
+    edges = clique(range(7))
+    for start in range(100, 2100, 100):
+        edges += strip([0, 1, *range(start, start + 60)])
+    with settings(spark, {TASK_ROWS: 500}):
+        states = list(tightening_bounds(edge_frame(spark, edges)))
+    assert len(states) <= 8
+    assert by_id(states[-1].frame, "core_number") == brute_force.core_numbers(edges)
+
+
 def test_nested_cores_split_and_span_gaps_between_levels(spark):
     edges = clique([5, 6, 7, 8]) + path([8, 2, 3, 10]) + [(10, 11)] * 6 + [(1, 2)]
     nested = NestedCores.of(edge_frame(spark, edges))
