@@ -45,6 +45,11 @@ class Saved:
         """The same stored rows, seen through a projection."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def read_by(self, spark: SparkSession) -> "Saved":
+        """The same stored columns, for plans that should run under another session's settings."""
+        path = f"{self._workspace.uri}/{self._name}"
+        return replace(self, frame=spark.read.schema(self.frame.schema).parquet(path))
+
     def lookup(self, *columns: str | Column) -> DataFrame:
         """These columns, or all, as the lookup side of a join: broadcast only if few rows."""
         return sized(self.frame.select(*columns) if columns else self.frame, self.n_rows)

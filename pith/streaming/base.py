@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pith.plans.scratch import short_lived_scratch
+from pith.plans.scratch import Saved, save, short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -52,6 +52,13 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def _save(self, batch: DataFrame) -> Saved:
+        """Store a batch for repeated use, outside the stream's own session.
+
+        Spark turns adaptive execution off there if the stream has state.
+        """
+        return save(batch).read_by(self.spark)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch():
             self.update(batch, batch_id + 1)

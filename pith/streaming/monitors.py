@@ -8,7 +8,6 @@ from pith.functions.endpoints import each_endpoint
 from pith.functions.events import event_day, is_addition, is_late, is_usable
 from pith.jobs.edge_store import EdgeStore
 from pith.operators.edges import arcs, canonical_edges
-from pith.plans.scratch import save
 from pith.sources.tables import EVENT_SCHEMA
 from pith.sources.versioned import AppendTable, KeyedTable
 from pith.streaming.base import StreamJob, earliest_events, first_deliveries
@@ -52,7 +51,7 @@ class ParallelEdgeDetector(StreamJob):
         return first_deliveries(added.select(*_PAIR, "event_time", "event_id"))
 
     def update(self, batch: DataFrame, version: int) -> None:
-        added = save(batch)
+        added = self._save(batch)
         stored = self._pairs.read(before=version, keys=added)
         counts = (
             added.frame.selectExpr(*_PAIR, "1L AS multiplicity")
@@ -97,7 +96,7 @@ class MinDegreeAlerts(StreamJob):
         return arcs(stream.where(is_addition()), "event_time", "event_id")
 
     def update(self, batch: DataFrame, version: int) -> None:
-        added = save(batch)
+        added = self._save(batch)
         stored = self._firsts.read(before=version, keys=added).selectExpr("id", "inline(earliest)")
         first_per_pair = (
             added.frame.unionByName(stored)
@@ -140,7 +139,7 @@ class DailyActivity(StreamJob):
         return first_deliveries(facts.where("vertex IS NULL OR NOT late"))
 
     def update(self, batch: DataFrame, version: int) -> None:
-        facts = save(batch).frame
+        facts = self._save(batch).frame
         self._late.append(facts.where("late").select("change.*"), version)
         counts = facts.selectExpr(
             "event_day",

@@ -1,4 +1,4 @@
-"""Learned scores and clusters, judged on held-out data and by their defining properties."""
+"""Learned scores and clusters, checked on held-out data and by their defining properties."""
 
 from datetime import timedelta
 
