@@ -20,6 +20,7 @@ from pith.plans.sizing import may_broadcast, sized, task_rows
 from pith.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+OUTPUT_DIR = "spark.pith.outputDir"
 
 # Ids rarely repeat within a file, and nobody else looks for these tables.
 _WRITE_OPTIONS = {
@@ -66,7 +67,7 @@ class Saved:
         self._workspace.remove(self._name)
 
 
-def save(frame: DataFrame, **measures: Column) -> Saved:
+def save(frame: DataFrame, compression: str | None = None, **measures: Column) -> Saved:
     """Write ``frame`` as a scratch table and evaluate the aggregates ``measures`` on the way."""
     spark = frame.sparkSession
     workspace, name = _workspace(spark), _unique("table")
@@ -74,7 +75,7 @@ def save(frame: DataFrame, **measures: Column) -> Saved:
     observation = Observation()
     aggregates = [measure.alias(label) for label, measure in measures.items()]
     watched = frame.observe(observation, F.expr("count(*) AS n_rows"), *aggregates)
-    watched.write.options(**_WRITE_OPTIONS).parquet(path)
+    watched.write.options(**_WRITE_OPTIONS).parquet(path, compression=compression)
     observed = dict(observation.get)
     n_rows = observed.pop("n_rows")
     saved = Saved(spark.read.schema(frame.schema).parquet(path), n_rows, observed, workspace, name)
@@ -124,6 +125,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_workspace(spark).uri}/{_unique(purpose)}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """The URI of a fresh shared folder under ``spark.pith.outputDir`` that is never removed."""
+    root = spark.conf.get(OUTPUT_DIR, None) or f"{_shared_root(spark).rstrip('/')}/pith-outputs"
+    return f"{root.rstrip('/')}/{_unique(purpose)}"
+
+
 def _unique(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 

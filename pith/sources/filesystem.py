@@ -26,6 +26,10 @@ class Location:
         matches = self._system.globStatus(self._path.suffix(f"/*/{file_name}")) or []
         return [match.getPath().getParent().getName() for match in matches]
 
+    def qualified(self) -> str:
+        """The full URI, which means the same to a client without the session's configuration."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def home(self) -> str:
         """The user's home folder on this file system."""
         return self._system.getHomeDirectory().toString()
