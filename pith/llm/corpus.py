@@ -17,3 +17,13 @@ def whole_text(column: str = "text") -> Column:
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only (doc_id, text), so that no other column can clash with an operator's own."""
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the fifth of the documents whose labels are kept for evaluation."""
+    return F.expr("crc32(string(doc_id)) % 5 <=> 0")
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return load_corpus_table(spark, folder, "labels").where(~is_held_out())
