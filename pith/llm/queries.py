@@ -1,12 +1,53 @@
 """Each operator with its production settings, as a function of a session and a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pith.llm.corpus import load_corpus_table
+from pith.llm.corpus import is_held_out, load_corpus_table, training_labels
+from pith.llm.decontamination import find_leaks
+from pith.llm.html_text import extract_text
+from pith.llm.length_buckets import bucket_batches, token_counts
 from pith.llm.line_dedup import deduplicate_lines
 from pith.llm.minhash import MinHash
 from pith.llm.near_duplicates import near_duplicate_classes
+from pith.llm.neighbours import VectorIndex
+from pith.llm.pii import find_pii, fit_pii_model
+from pith.llm.pii_candidates import BASE_GENERATORS
+from pith.llm.pii_examples import template_examples
+from pith.llm.token_shards import pack_sequences, read_shards, write_shards
+from pith.llm.tokens import Tokenizer
+from pith.llm.toxicity import TOXIC_FROM, fit_toxicity_model, score_toxicity
+from pith.llm.warc import read_warc, write_warc
+from pith.plans.scratch import output_folder
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    documents = load_corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(documents, training_labels(spark, data_dir))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all embeddings, for every twentieth id as a query."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as shuffled token shards, and list each slot with a digest of its bytes."""
+    sequences = pack_sequences(load_corpus_table(spark, data_dir, "documents"), Tokenizer())
+    path = output_folder(spark, "token-shards")
+    shards = write_shards(sequences, path, key="epoch-0")
+    stored = read_shards(spark, shards).select("slot", F.sha2("tokens", 256).alias("tokens_sha256"))
+    byte_offset = F.col("slot") % shards.shard_sequences * shards.stride
+    index = spark.read.parquet(f"{path}/index").withColumn("byte_offset", byte_offset)
+    return index.join(stored.hint("merge"), "slot")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +56,62 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(documents, MinHash(shingle_words=2))
 
 
+def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length bucket and batch of every sequence of every document."""
+    documents = load_corpus_table(spark, data_dir, "documents")
+    return bucket_batches(token_counts(documents, Tokenizer()))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of the text that stays."""
     cleaned = deduplicate_lines(load_corpus_table(spark, data_dir, "documents"))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the standard forms, and all spans."""
+    model = fit_pii_model(template_examples(spark))
+    found = find_pii(load_corpus_table(spark, data_dir, "documents"), model)
+    counts = [
+        F.expr(f"bigint(size(filter(spans, s -> s.base AND s.kind = '{kind}'))) AS n_{kind}")
+        for kind, _, _ in BASE_GENERATORS
+    ]
+    digest = F.sha2(_listed("filter(spans, s -> s.base)"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    pages = load_corpus_table(spark, data_dir, "pages")
+    return extract_text(pages.select("page_id", "url", "html"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the highest similarity."""
+    documents, benchmark = (load_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return find_leaks(documents, benchmark).selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "matches.item_id AS item_ids",
+        "coalesce(array_max(matches.similarity), 0) AS similarity",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the web pages, and describe each one from what the archives hold."""
+    path = output_folder(spark, "web-archives")
+    write_warc(load_corpus_table(spark, data_dir, "pages"), path)
+    stated_bytes = r"bigint(regexp_extract(http_header, r'Content-Length: (\d+)'))"
+    stated_digest = "substring_index(fields['warc-payload-digest'], ':', -1)"
+    return read_warc(spark, path).selectExpr(
+        "bigint(fields['page-id']) AS page_id",
+        f"IF(record_type = 'revisit', {stated_bytes}, length(payload)) AS payload_bytes",
+        f"IF(record_type = 'revisit', {stated_digest}, sha2(payload, 256)) AS payload_digest",
+        "record_type",
+        "bigint(fields['refers-to-page-id']) AS refers_to",
+    )
+
+
+def _listed(spans: str) -> Column:
+    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
