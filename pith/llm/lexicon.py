@@ -1,8 +1,9 @@
 """Learning which word stems mark toxic documents, in whatever language the labels cover.
 
-A stem is the start of a word, or with a trailing space the whole word. Spark counts the stems of
-the labelled sample and keeps the most telling ones. A greedy cover then takes a stem only for toxic
-documents that no better stem explains, which keeps out the words that merely accompany them.
+A stem is a whole word, or with a trailing ``*`` the start of a longer one. A sign is the use of a
+stem in a text, or with a trailing ``+`` its repeated use, since many words are harmless only once.
+Spark counts the signs of the labelled sample and keeps the most telling. A greedy cover then favours
+those that explain toxic documents anew, which keeps out the words that merely accompany abuse.
 """
 
 import string
@@ -22,6 +23,8 @@ MAX_CANDIDATES = 5000
 
 _STEM_LENGTHS = range(3, 11)
 _MIN_TOXIC_DOCUMENTS = 2
+# How much of a toxic document is still to be explained after one more sign has been found in it.
+_RESIDUE = 0.3
 _PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…–—"
 # Digits and symbols that stand in for letters.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
@@ -42,7 +45,8 @@ def undisguised(bare: pa.Array) -> pa.Array:
 
 
 def _stems(spellings: pa.Array, length: int) -> pa.Array:
-    return pc.utf8_slice_codeunits(pc.binary_join_element_wise(spellings, " ", ""), 0, length)
+    starts = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "*", "")
+    return pc.if_else(pc.greater(pc.utf8_length(spellings), length), starts, spellings)
 
 
 @dataclass(frozen=True)
@@ -56,18 +60,18 @@ class Lexicon:
         known = pa.array(list(self.evidence), pa.string())
         values = np.array([*self.evidence.values(), 0.0])
         strengths = np.zeros(len(spellings))
-        for length in {max(len(stem), _STEM_LENGTHS[0]) for stem in self.evidence}:
+        for length in {max(len(stem.rstrip("*")), _STEM_LENGTHS[0]) for stem in self.evidence}:
             found = pc.index_in(_stems(spellings, length), known).fill_null(-1).to_numpy()
             strengths = np.maximum(strengths, values[found])
         return strengths
 
 
-class StemCandidates:
-    """The best ``MAX_CANDIDATES`` stems of a bounded (text, toxic, fold) table, and who holds them."""
+class SignCandidates:
+    """The best ``MAX_CANDIDATES`` signs of a bounded (text, toxic, fold) table, and who has them."""
 
     def __init__(self, sample: DataFrame):
-        self._stems = _telling_stems(sample)
-        holdings = partial(_held_stems, pa.array(self._stems, pa.string()))
+        self._signs = _telling_signs(sample)
+        holdings = partial(_held_signs, pa.array(self._signs, pa.string()))
         held = map_texts(F.col("text"), holdings, "array<int>").alias("held")
         table = sample.select("toxic", "fold", held).toArrow()
         self._toxic, self._folds = table["toxic"].to_numpy(), table["fold"].to_numpy()
@@ -75,66 +79,80 @@ class StemCandidates:
         self._held = pc.list_flatten(table["held"]).to_numpy()
 
     def lexicon(self, without_fold: int | None = None) -> Lexicon:
-        """Cover the toxic documents of all folds, or of all but one, with few stems."""
+        """Cover the toxic documents of all folds, or of all but one, with unrelated stems."""
         usable = self._folds != without_fold
-        unexplained = self._toxic & usable
+        unexplained = 1.0 * (self._toxic & usable)
         base_rate = (unexplained.sum() + 1) / (usable.sum() + 2)
-        n_clean, chosen = self._count(usable & ~self._toxic), {}
-        while (gains := _evidence(self._count(unexplained), n_clean, base_rate)).any():
+        n_clean = self._count(usable & ~self._toxic)
+        letters = np.array([sign.rstrip("*+") for sign in self._signs], str)
+        is_open, chosen = np.ones(len(letters), bool), {}
+        while (gains := is_open * _evidence(self._count(unexplained), n_clean, base_rate)).any():
             best = gains.argmax()
-            chosen[self._stems[best]] = float(gains[best])
-            unexplained[self._holders[self._held == best]] = False
+            chosen[self._signs[best].rstrip("+")] = float(gains[best])
+            unexplained[self._holders[self._held == best]] *= _RESIDUE
+            is_open &= ~np.strings.startswith(letters, letters[best])
+            is_open &= ~np.strings.startswith(letters[best], letters)
         return Lexicon(chosen)
 
-    def _count(self, documents: np.ndarray) -> np.ndarray:
-        return np.bincount(self._held[documents[self._holders]], minlength=len(self._stems))
+    def _count(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._held, weights[self._holders], len(self._signs))
 
 
 def _evidence(n_toxic: np.ndarray, n_clean: np.ndarray, base_rate: float) -> np.ndarray:
-    """How much better a stem's own toxic share explains its documents than the base rate does."""
+    """How much better a sign's own toxic share explains its documents than the base rate does."""
     share = (n_toxic + 0.1 * base_rate) / (n_toxic + n_clean + 0.1)
     ratio = n_toxic * np.log(share / base_rate) + n_clean * np.log((1 - share) / (1 - base_rate))
     return np.where((n_toxic >= _MIN_TOXIC_DOCUMENTS) & (share > (1 + base_rate) / 2), ratio, 0)
 
 
-def _telling_stems(sample: DataFrame) -> list[str]:
-    """Stems found mostly in toxic documents. Among equals the denser, then the longer, leads."""
-    schema = "stem string, n_toxic long, n_clean long, density long"
+def _telling_signs(sample: DataFrame) -> list[str]:
+    """Signs found mostly in toxic documents. Among equals the denser, then the narrower, leads."""
+    schema = "sign string, n_toxic long, n_clean long, density long"
     sums = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean", "density")]
-    counts = sample.select("text", "toxic").mapInArrow(_count_stems, schema)
+    counts = sample.select("text", "toxic").mapInArrow(_count_signs, schema)
     best = (
-        counts.groupBy("stem")
+        counts.groupBy("sign")
         .agg(*sums)
-        .where(f"n_toxic >= {_MIN_TOXIC_DOCUMENTS} AND n_toxic > n_clean")
-        .orderBy(F.expr("n_clean - n_toxic"), F.desc("density"), -F.length("stem"), "stem")
+        .where(f"n_toxic >= {_MIN_TOXIC_DOCUMENTS} AND n_toxic > n_clean AND sign NOT IN ('', '+')")
+        .orderBy(F.expr("n_clean - n_toxic"), F.desc("density"), F.desc("sign"))
     )
-    return [row.stem for row in best.select("stem").take(MAX_CANDIDATES)]
+    return [row.sign for row in best.select("sign").take(MAX_CANDIDATES)]
 
 
-def _stem_occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct stems, and for each stem in each text: text, stem and share of its words."""
+def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct signs, and for each sign in each text: text, sign and share of its words."""
     words = Words.of(texts)
     spellings = undisguised(bare_spellings(words.vocabulary))
     stems = pa.concat_arrays([_stems(spellings, n) for n in _STEM_LENGTHS]).dictionary_encode()
     by_length = stems.indices.to_numpy().reshape(len(_STEM_LENGTHS), -1)[:, words.codes]
     is_new = np.diff(by_length, axis=0, prepend=-1) != 0
     pairs, counts = np.unique((words.owners() << 32 | by_length)[is_new], return_counts=True)
-    holders = pairs >> 32
-    return stems.dictionary, holders, pairs & 0xFFFFFFFF, counts / words.counts[holders]
+    holders, held, twice = pairs >> 32, pairs & 0xFFFFFFFF, counts > 1
+    shares = counts / words.counts[holders]
+    repeated, held_twice = np.unique(held[twice], return_inverse=True)
+    repeats = pc.binary_join_element_wise(stems.dictionary.take(repeated), "+", "")
+    return (
+        pa.concat_arrays([stems.dictionary, repeats]),
+        np.concatenate([holders, holders[twice]]),
+        np.concatenate([held, len(stems.dictionary) + held_twice]),
+        np.concatenate([shares, shares[twice]]),
+    )
 
 
-def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_signs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"]):
-            stems, holders, held, shares = _stem_occurrences(batch["text"][rows])
+            signs, holders, held, shares = _occurrences(batch["text"][rows])
             toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[holders]
             weights = toxic, ~toxic, toxic * np.round(1e6 * shares)
-            sums = [np.bincount(held, weight, len(stems)).astype(np.int64) for weight in weights]
-            yield pa.record_batch([stems, *sums], ["stem", "n_toxic", "n_clean", "density"])
+            sums = [np.bincount(held, weight, len(signs)).astype(np.int64) for weight in weights]
+            yield pa.record_batch([signs, *sums], ["sign", "n_toxic", "n_clean", "density"])
 
 
-def _held_stems(candidates: pa.Array, texts: pa.Array) -> pa.ListArray:
-    stems, holders, held, _ = _stem_occurrences(texts)
-    numbers = pc.index_in(stems, candidates).fill_null(-1).to_numpy()[held]
-    offsets = np.searchsorted(holders[numbers >= 0], np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets, numbers[numbers >= 0])
+def _held_signs(candidates: pa.Array, texts: pa.Array) -> pa.ListArray:
+    signs, holders, held, _ = _occurrences(texts)
+    numbers = pc.index_in(signs, candidates).fill_null(-1).to_numpy()[held]
+    found = np.flatnonzero(numbers >= 0)
+    found = found[np.argsort(holders[found])]
+    offsets = np.searchsorted(holders[found], np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(offsets, numbers[found])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pith.llm.boosting import BoostedTrees, Calibration, sigmoid
 from pith.llm.corpus import ids_and_texts, whole_text
-from pith.llm.lexicon import Lexicon, StemCandidates
+from pith.llm.lexicon import Lexicon, SignCandidates
 from pith.llm.toxicity_features import TextFeatures
 from pith.llm.words import map_texts
 from pith.plans.scratch import save, short_lived_scratch
@@ -54,7 +54,7 @@ def fit_toxicity_model(
     """
     with short_lived_scratch():
         sample = save(_labelled_sample(documents, labels, max_labelled_rows)).frame
-        candidates = StemCandidates(sample)
+        candidates = SignCandidates(sample)
         lexicons = [candidates.lexicon(without_fold=fold) for fold in range(_N_FOLDS)]
         views = map_texts(F.col("text"), partial(_features_under, lexicons), "array<array<double>>")
         rows = sorted(sample.select("toxic", "fold", views[F.col("fold")]).collect())
