@@ -8,7 +8,6 @@ into one of the next. After n batches a hash has been rewritten at most log n ti
 import re
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +92,13 @@ class LineIndex:
         return newest if len(newest) >= self._fan_in else []
 
     def _merged(self, runs: list[Run]) -> DataFrame:
+        # One plain scan: Spark 4.1 wrongly takes a union of bucketed scans to be grouped by key.
+        rows = self._spark.read.schema(_COLUMNS).parquet(*map(self._folder, runs))
         totals = F.sum("n_documents").alias("n_documents"), F.max("owner").alias("owner")
-        return reduce(DataFrame.union, map(self._read, runs)).groupBy(LINE_KEY).agg(*totals)
+        return rows.repartition(self._n_buckets, *LINE_KEY).groupBy(LINE_KEY).agg(*totals)
+
+    def _folder(self, run: Run) -> str:
+        return f"{self._path}/{run.name}"
 
     # Spark knows of buckets only through the catalog, so a run is an external table for a moment
     # whenever it is written or opened.
@@ -103,13 +107,13 @@ class LineIndex:
         table = f"line_run_{uuid.uuid4().hex}"
         writer = entries.repartition(run.n_buckets, *LINE_KEY).write.format("parquet")
         writer = writer.bucketBy(run.n_buckets, *LINE_KEY).sortBy(*LINE_KEY)
-        writer.saveAsTable(table, mode="overwrite", path=f"{self._path}/{run.name}")
+        writer.saveAsTable(table, mode="overwrite", path=self._folder(run))
         self._spark.sql(f"DROP TABLE {table}")
         self.runs = [*(old for old in self.runs if not run.replaces(old)), run]
 
     def _read(self, run: Run) -> DataFrame:
         table, key = f"line_run_{uuid.uuid4().hex}", ", ".join(LINE_KEY)
-        location = f"{self._path}/{run.name}".replace("\\", "\\\\").replace("'", "\\'")
+        location = self._folder(run).replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
             f"CREATE TABLE {table} ({_COLUMNS}) USING parquet CLUSTERED BY ({key}) "
             f"SORTED BY ({key}) INTO {run.n_buckets} BUCKETS LOCATION '{location}'"
