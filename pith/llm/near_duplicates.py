@@ -23,6 +23,8 @@ BLOCK_DOCUMENTS = 1000
 
 # In a block, a document takes one place, and another for every so many shingles.
 _SHINGLES_PER_PLACE = 1000
+# The first sweep only has to find each document some relative, so its blocks can be smaller.
+_FIRST_SWEEP_SHARE = 1 / 8
 _SET = ["set_high", "set_low"]
 
 
@@ -115,8 +117,9 @@ class _Candidates:
         together. A document whose buckets are all pairs needs only the first.
         """
         seated = self._homes.frame
+        n_blocks = F.ceil(F.sum("load") / _FIRST_SWEEP_SHARE).alias("n_blocks")
         for side, end in enumerate(("lowest", "highest")):
-            loads = self._homes.frame.groupBy(end).agg(F.ceil(F.sum("load")).alias("n_blocks"))
+            loads = self._homes.frame.groupBy(end).agg(n_blocks)
             crowded = as_lookup(loads.where("n_blocks > 1"), self._homes.n_rows)
             block = f"pmod(xxhash64({side}, doc_id), coalesce(n_blocks, 1))"
             seat = F.expr(f"xxhash64({side}, {end}, {block})")
