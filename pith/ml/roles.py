@@ -1,6 +1,5 @@
 """Structural roles: clusters of vertices with similar degree, core number and component size."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -13,8 +12,6 @@ from pith.graph import Graph
 from pith.ml.features import STRUCTURE, structure_features
 from pith.plans.scratch import Saved, save
 
-_log = logging.getLogger(__name__)
-
 _AXES = [f"{feature}_z" for feature in STRUCTURE]
 _ATTEMPTS = 20
 
@@ -38,7 +35,6 @@ def structural_roles(graph: Graph, n_roles: int) -> Roles:
     points = _cluster(_standardised_points(features), n_roles)
     means = [F.expr(f"sum({axis} * weight) / sum(weight) AS mean_{axis}") for axis in _AXES]
     summary = points.frame.groupBy("role_id").agg(F.sum("weight").alias("n_vertices"), *means)
-    _log.info("structural roles: %s", summary.orderBy("role_id").take(n_roles))
     assigned = features.join(points.lookup(*STRUCTURE, "role_id"), STRUCTURE)
     return Roles(assigned.select(*features.columns, "role_id"), summary)
 

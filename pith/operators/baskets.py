@@ -15,7 +15,7 @@ from pith.graph import Graph
 from pith.operators.components import in_largest_component, label_components
 from pith.operators.edges import induced_edges
 from pith.operators.peeling import Quota, peel
-from pith.operators.vertices import restrict_vertices, with_names
+from pith.operators.vertices import named_members, restrict_vertices
 from pith.plans.joins import distinct_after_join
 from pith.plans.scratch import save
 
@@ -39,16 +39,14 @@ def largest_basket_core(
     members = save(in_largest_component(membership).select("id"))
 
     edges = _pairs(restrict_vertices(shared, members.lookup()), basket).distinct()
-    return Graph(with_names(members.frame, items), edges)
+    return Graph(named_members(members.frame, members.n_rows, items), edges)
 
 
 def _shared_baskets(contents: DataFrame, basket: list[str]) -> DataFrame:
     """The distinct entries of baskets with several items, with ``size`` and ``first`` item."""
-    spans = contents.groupBy(*basket).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    several = save(spans.where("first < last").drop("last")).frame
-    entries = save(distinct_after_join(contents.join(several, basket))).frame
-    sizes = save(entries.groupBy(*basket).agg(F.count("*").alias("size"))).frame
-    return entries.join(sizes, basket)
+    entries = save(distinct_after_join(contents)).frame
+    sizes = entries.groupBy(*basket).agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    return save(entries.join(save(sizes.where("size > 1")).frame, basket)).frame
 
 
 def _pairs(entries: DataFrame, basket: Sequence[str]) -> DataFrame:

@@ -16,10 +16,10 @@ from pith.functions.endpoints import required_id
 from pith.graph import Graph
 from pith.operators import fixpoints
 from pith.operators.edges import arcs, canonical_edges
-from pith.operators.vertices import distinct_ids, restrict_vertices, with_names
+from pith.operators.vertices import distinct_ids, named_members, restrict_vertices, with_names
 from pith.plans.joins import join_both_ends, join_end
-from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
-from pith.plans.sizing import into_tasks, sized, task_rows
+from pith.plans.scratch import Saved, as_lookup, replacing, save, short_lived_scratch
+from pith.plans.sizing import into_tasks, may_broadcast, sized, task_rows
 
 
 def label_components(
@@ -35,26 +35,27 @@ def label_components(
     """
     with short_lived_scratch() as keep:
         leaders = save(_lowest_leaders(edges, scope, vertices, weight), n_ends=F.sum("degree"))
-        links, n_edges = _contract(edges, leaders, scope), (leaders.measures["n_ends"] or 0) // 2
+        links, n_edges = contract(edges, leaders, scope), (leaders.measures["n_ends"] or 0) // 2
         if n_edges <= task_rows(edges.sparkSession):
             labels = _merge_in_tasks(links, n_edges, leaders.n_rows, scope)
         else:
             labels = _label_links(save(links), leaders.n_rows, scope)
-        return keep(_inherit(leaders, labels, scope))
+        return keep(inherit_labels(leaders, labels, scope))
 
 
 def _label_links(links: Saved, n_vertices: int, scope: Sequence[str]) -> DataFrame:
     """The (scope, id, component) rows of a contracted graph of any size, ready for a join."""
     steps = []
     while not links.fits_tasks(scope):
-        steps.append(save(_hashed_leaders(links.frame, scope, seed=len(steps))))
-        links, n_vertices = save(_contract(links.frame, steps[-1], scope)), steps[-1].n_rows
+        steps.append(save(hashed_leaders(links.frame, scope, seed=len(steps))))
+        links = replacing(links, save(contract(links.frame, steps[-1], scope)))
+        n_vertices = steps[-1].n_rows
     labels = _merge_in_tasks(links.frame, links.n_rows, n_vertices, scope)
     if not steps:
         return labels
     for leaders in reversed(steps[1:]):
-        labels = _inherit(leaders, labels, scope).lookup()
-    return _name_by_lowest_id(_inherit(steps[0], labels, scope), scope)
+        labels = inherit_labels(leaders, labels, scope).lookup()
+    return _name_by_lowest_id(inherit_labels(steps[0], labels, scope), scope)
 
 
 def _lowest_leaders(
@@ -69,13 +70,15 @@ def _lowest_leaders(
     )
 
 
-def _hashed_leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+def hashed_leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    """(scope, id, leader): the one with the lowest hash among each endpoint and its neighbours."""
     best = f"min_by(neighbour, xxhash64({seed}, neighbour))"
     leader = f"IF(xxhash64({seed}, id) < xxhash64({seed}, {best}), id, {best}) AS leader"
     return arcs(links, *scope).groupBy(*scope, "id").agg(F.expr(leader))
 
 
-def _contract(edges: DataFrame, leaders: Saved, scope: Sequence[str]) -> DataFrame:
+def contract(edges: DataFrame, leaders: Saved, scope: Sequence[str]) -> DataFrame:
+    """The distinct edges between different leaders."""
     led = join_both_ends(edges, leaders.lookup(*scope, "id", "leader"), scope)
     pairs = led.where("src_leader != dst_leader").selectExpr(
         *scope, "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
@@ -92,7 +95,7 @@ def _merge_in_tasks(
     return sized(labels, min(2 * n_links, n_vertices))
 
 
-def _inherit(leaders: Saved, labels: DataFrame, scope: Sequence[str]) -> Saved:
+def inherit_labels(leaders: Saved, labels: DataFrame, scope: Sequence[str]) -> Saved:
     """Give each vertex its leader's label. A leader without links stands for a whole component."""
     kept = [column for column in leaders.frame.columns if column != "leader"]
     joined = join_end(leaders.frame, labels, "leader", scope, "left")
@@ -147,9 +150,12 @@ def in_largest_component(membership: Saved, scope: Sequence[str] = ()) -> DataFr
 
 def keep_largest(graph: Graph, membership: Saved) -> Graph:
     """The largest component of a graph whose (id, component) table is at hand."""
-    members = in_largest_component(membership).select("id")
-    edges = edges_of_components(canonical_edges(graph.edges), as_lookup(members, membership.n_rows))
-    return Graph(with_names(members, graph.vertices), edges)
+    members, n_members = in_largest_component(membership).select("id"), membership.n_rows
+    if not may_broadcast(members.sparkSession, n_members):
+        counted = save(members)
+        members, n_members = counted.frame, counted.n_rows
+    edges = edges_of_components(canonical_edges(graph.edges), sized(members, n_members))
+    return Graph(named_members(members, n_members, graph.vertices), edges)
 
 
 def edges_of_components(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -171,21 +177,3 @@ def components_containing(graph: Graph, ids: DataFrame) -> Graph:
     edges = join_end(canonical_edges(graph.edges), as_lookup(members, membership.n_rows), "src")
     vertices = with_names(members, graph.vertices).select("id", "name", "component")
     return Graph(vertices, edges.withColumnRenamed("src_component", "component"))
-
-
-def split_by_size(edges: Saved, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the components that fit into a task from those that don't.
-
-    Returns the edges of the former, partitioned so that no component is divided, and the edges of
-    the latter, or ``None`` if there are none.
-    """
-    if edges.fits_tasks(scope):
-        return into_tasks(edges.frame, edges.n_rows, scope), None
-    labels = label_components(edges.frame, scope).lookup(*scope, "id", "component")
-    labelled = save(join_end(edges.frame, labels, "src", scope)).frame
-    key = [*scope, "src_component"]
-    limit = task_rows(labelled.sparkSession)
-    oversized = save(labelled.groupBy(*key).count().where(f"count > {limit}"))
-    small = labelled.join(oversized.lookup(), key, "left_anti")
-    large = labelled.join(oversized.lookup(), key, "left_semi").drop("src_component")
-    return into_tasks(small, edges.n_rows, key), large if oversized.n_rows else None

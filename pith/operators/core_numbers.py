@@ -8,12 +8,14 @@ A bound that drops a little only disturbs neighbours with about the same bound.
 shuffles the vertices into blocks of similar bounds (see ``bands``), and every task settles its
 block before the next shuffle. Only vertices that drop out of their block make more work.
 
-Where a band is split over tasks, they cannot follow a chain of drops. Once few bounds still move,
-a pass there looks only at the vertices next to a change, and then leaves the chains to peeling.
+Where a band is split over tasks, they cannot follow a chain of drops. From the second pass on, only
+the vertices next to a change are looked at there, and once few bounds still move, the chains are
+left to peeling.
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,10 @@ from pith.operators.degrees import degrees
 from pith.operators.edges import arcs, seen_from_both_ends
 from pith.operators.peeling import Peeling, Quota
 from pith.plans.joins import join_both_ends
-from pith.plans.scratch import Saved, save, short_lived_scratch
+from pith.plans.scratch import Saved, replacing, save, short_lived_scratch
 from pith.plans.sizing import sized, task_rows
 
-_FEW_MOVED = 0.1
+_FEW_MOVED = 0.05
 
 
 def core_numbers(edges: DataFrame, bounds: DataFrame | None = None) -> Saved:
@@ -50,27 +52,36 @@ def innermost_members(edges: DataFrame) -> tuple[int, Saved]:
 
 
 def tightening_bounds(
-    edges: DataFrame, bounds: DataFrame | None = None, top_only: bool = False
+    edges: DataFrame,
+    bounds: DataFrame | None = None,
+    top_only: bool = False,
+    levels: Sequence[int] | None = None,
 ) -> Iterator[Saved]:
     """Yield the upper bounds, in column ``core_number``, at the start and after each pass.
 
-    In the end all of them are exact, or with ``top_only`` the highest. Asking for the next state
-    discards the previous one.
+    In the end all of them are exact, or with ``top_only`` the highest. Given ascending ``levels``
+    from 1 to beyond every degree, bounds take only those values, and end as the core numbers rounded
+    down to them. Asking for the next state discards the previous one.
     """
     if bounds is None:
-        bounds = degrees(edges).selectExpr("id", "degree", "degree AS core_number")
+        bounds = degrees(edges).withColumn("core_number", _round_down(F.col("degree"), levels))
     # Before the first pass every bound counts as having just moved.
     state = _save_state(bounds.withColumn("previous", F.col("core_number") + 1))
     yield state
     blocks = Blocks(state.frame, before=None)
     while blocks and not (top_only and blocks.top_at_rest):
         with short_lived_scratch() as keep:
-            state, previous = keep(_run_pass(edges, state, blocks)), state
-        previous.discard()
+            state = replacing(state, keep(_run_pass(edges, state, blocks, levels)))
         yield state
         blocks = Blocks(state.frame, before=blocks)
 
 
+def _round_down(bound: Column, levels: Sequence[int] | None) -> Column:
+    if not levels:
+        return bound
+    return F.array_max(F.filter(F.lit(list(levels)), lambda level: level <= bound)).cast("long")
+
+
 def _save_state(state: DataFrame) -> Saved:
     return save(
         state.select("id", "degree", "core_number", "previous"),
@@ -79,16 +90,20 @@ def _save_state(state: DataFrame) -> Saved:
     )
 
 
-def _run_pass(edges: DataFrame, state: Saved, blocks: Blocks) -> Saved:
+def _run_pass(
+    edges: DataFrame, state: Saved, blocks: Blocks, levels: Sequence[int] | None
+) -> Saved:
     placed = state.select("*", blocks.task_of("id", "core_number").alias("task"))
-    if not blocks.n_in_split_bands or state.measures["n_moved"] > _FEW_MOVED * state.n_rows:
-        return _settle_in_tasks(edges, placed, blocks, blocks.n_vertices, blocks.n_tasks)
+    if not blocks.n_in_split_bands or state.measures["n_moved"] == state.n_rows:
+        return _settle_in_tasks(edges, placed, blocks, blocks.n_vertices, blocks.n_tasks, levels)
 
     narrowed = _near_changes_only(edges, placed, blocks)
     # With fewer partitions than task numbers, the nearly empty shares of split bands double up.
     n_tasks = len(blocks) + narrowed.measures["load"] // task_rows(edges.sparkSession)
-    lowered = _settle_in_tasks(edges, narrowed, blocks, narrowed.measures["n_due"], n_tasks)
-    return _peel_split_bands(edges, lowered, blocks) if lowered.measures["n_moved"] else lowered
+    lowered = _settle_in_tasks(edges, narrowed, blocks, narrowed.measures["n_due"], n_tasks, levels)
+    if 0 < lowered.measures["n_moved"] <= _FEW_MOVED * state.n_rows:
+        return _peel_split_bands(edges, lowered, blocks, levels)
+    return lowered
 
 
 def _near_changes_only(edges: DataFrame, placed: Saved, blocks: Blocks) -> Saved:
@@ -125,7 +140,12 @@ def _arcs_of(chosen: Column, at_most: int, edges: DataFrame, state: Saved) -> Da
 
 
 def _settle_in_tasks(
-    edges: DataFrame, placed: Saved, blocks: Blocks, n_due: int, n_tasks: int
+    edges: DataFrame,
+    placed: Saved,
+    blocks: Blocks,
+    n_due: int,
+    n_tasks: int,
+    levels: Sequence[int] | None,
 ) -> Saved:
     """The state after the ``n_due`` vertices that have a ``task`` have lowered their bounds.
 
@@ -151,7 +171,7 @@ def _settle_in_tasks(
         rows.union(placed.frame.where(due).select("task", "id", "id", "core_number", "degree"))
         .repartitionById(n_tasks, "task")
         .drop("task")
-        .mapInArrow(fixpoints.lower_bounds, at_rest.schema)
+        .mapInArrow(partial(fixpoints.lower_bounds, levels=levels), at_rest.schema)
     )
     return _save_state(lowered.union(at_rest))
 
@@ -167,8 +187,10 @@ def _folded(hub_arcs: DataFrame, blocks: Blocks) -> DataFrame:
     return hub_arcs.groupBy("task", "id", neighbour, "bound").agg(F.sum("weight").alias("weight"))
 
 
-def _peel_split_bands(edges: DataFrame, state: Saved, blocks: Blocks) -> Saved:
-    """Lower by one every bound in a split band that cannot hold even if all higher ones do.
+def _peel_split_bands(
+    edges: DataFrame, state: Saved, blocks: Blocks, levels: Sequence[int] | None
+) -> Saved:
+    """Lower by a step every bound in a split band that cannot hold even if all higher ones do.
 
     The vertices with bound b are a graph of their own, peeled at b, in which edges to higher bounds
     count from the start and are never lost.
@@ -186,4 +208,5 @@ def _peel_split_bands(edges: DataFrame, state: Saved, blocks: Blocks) -> Saved:
     standing = ends.groupBy("core_number", "id").count().withColumn("pinned", F.lit(False))
     held = state.frame.join(peeling.finish(standing).lookup("id", "count"), "id", "left")
     falls = (in_split_band & F.col("count").isNull()).cast("long")
-    return _save_state(held.withColumn("core_number", F.col("core_number") - falls))
+    lowered = _round_down(F.col("core_number") - falls, levels)
+    return _save_state(held.withColumn("core_number", lowered))

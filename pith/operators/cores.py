@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from pith.errors import require_positive
 from pith.graph import Graph
 from pith.operators import fixpoints
-from pith.operators.components import keep_largest, label_components, with_component_size
+from pith.operators.components import (
+    edges_of_components,
+    in_largest_component,
+    keep_largest,
+    label_components,
+    with_component_size,
+)
 from pith.operators.edges import canonical_edges, induced_edges
 from pith.operators.peeling import Quota, peel
-from pith.operators.vertices import with_names
+from pith.operators.vertices import named_members
 from pith.plans.ranking import with_position
 from pith.plans.scratch import Saved, as_lookup, save
 from pith.plans.sizing import into_tasks, small_group_rows
@@ -75,7 +81,7 @@ def k_core(graph: Graph, k: int) -> Graph:
     """The whole k-core, which may be disconnected or empty."""
     edges = canonical_edges(graph.edges)
     core = core_members(edges, k)
-    vertices = with_names(core.frame.select("id"), graph.vertices)
+    vertices = named_members(core.frame, core.n_rows, graph.vertices)
     return Graph(vertices, induced_edges(edges, core.lookup()))
 
 
@@ -88,6 +94,13 @@ def largest_k_core(graph: Graph, k: int) -> Graph:
     return keep_largest(Graph(graph.vertices, core.edges), core.members)
 
 
+def largest_core_edges(edges: DataFrame, k: int) -> tuple[Saved, DataFrame]:
+    """The (id, degree) rows of ``largest_k_core``, and its edges in the direction recorded."""
+    core = labelled_core(edges.select("src", "dst"), k)
+    members = save(in_largest_component(core.members).select("id", "degree"))
+    return members, edges_of_components(core.edges, members.lookup())
+
+
 def core_components(edges: DataFrame, k: int) -> DataFrame:
     """One row per component of the k-core, ranked by size, with its counts and degree range.
 

@@ -1,5 +1,7 @@
 """Cheaper answers with a stated error, for sizing a run or where exact ones take too long."""
 
+import math
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,58 +10,55 @@ from pyspark.sql import functions as F
 from pith.errors import require_positive
 from pith.operators.core_numbers import tightening_bounds
 from pith.operators.degrees import degrees
-from pith.operators.edges import canonical_edges, induced_edges, seen_from_both_ends
+from pith.operators.edges import canonical_edges, induced_edges
 from pith.operators.peeling import Peeling, Quota
-from pith.plans.joins import join_both_ends
-from pith.plans.scratch import Saved, save
+from pith.plans.scratch import Saved, replacing, save, short_lived_scratch
 from pith.plans.sizing import sized
 
 # 2**16 registers give a standard error of 0.4%, and exact counts for small sets.
 _SKETCH_BITS = 16
 
+_FINEST_FACTOR = 1.05
+_BEYOND_ANY_DEGREE = 2**48
+
 
 def approx_k_core(edges: DataFrame, k: int, tolerance: float = 0.01) -> DataFrame:
     """A superset of the k-core, as (id, degree) with exact degrees within the set.
 
-    Peeling stops as soon as at most the share ``tolerance`` of the set has degree below ``k``.
+    Each pass removes just the vertices of degree below ``k``, until they are at most the share
+    ``tolerance`` of the set. The result depends on nothing but the graph and these parameters.
     """
     require_positive(k=k)
     if not 0 <= tolerance < 1:
         raise ValueError(f"tolerance must be at least 0 and below 1, got {tolerance!r}")
     peeling = Peeling(edges, [Quota("degree", k)])
-    states = peeling.passes(peeling.all_standing())
+    states = peeling.passes(peeling.all_standing(), look_ahead=not tolerance)
     close = next(state for state in states if state.measures["n_short"] <= tolerance * state.n_rows)
     return close.frame.select("id", "degree")
 
 
-def approx_core_numbers(edges: DataFrame, factor: float = 1.5, check_every: int = 5) -> DataFrame:
+def core_levels(factor: float) -> list[int]:
+    """Levels from 1 such that no number before the next is above ``factor`` squared times one."""
+    if not factor >= _FINEST_FACTOR:
+        raise ValueError(f"factor must be at least {_FINEST_FACTOR}, got {factor!r}")
+    levels = [1]
+    while levels[-1] < _BEYOND_ANY_DEGREE:
+        levels.append(min(math.floor(levels[-1] * factor**2) + 1, _BEYOND_ANY_DEGREE))
+    return levels
+
+
+def approx_core_numbers(edges: DataFrame, factor: float = 1.5) -> DataFrame:
     """(id, degree, core_estimate) per endpoint, within ``factor`` of the core number either way.
 
     The exact decomposition spends most of its passes separating neighbouring core numbers. This one
-    tests after every ``check_every`` passes whether its upper bounds, divided by ``factor``
-    squared, are lower bounds, and stops if so.
+    finds only the cores of ``core_levels``, exactly, and estimates from the innermost that holds a
+    vertex. The result depends on nothing but the graph and the factor.
     """
-    require_positive(check_every=check_every)
-    if not factor >= 1:
-        raise ValueError(f"factor must be at least 1, got {factor!r}")
-    upper = F.col("core_number")
-    lower = F.ceil(upper / factor**2).alias("claim")
-    estimate = upper.cast("double")
-    for n_passes, state in enumerate(tightening_bounds(edges)):
-        worth_checking = n_passes > 0 and n_passes % check_every == 0
-        if worth_checking and _are_lower_bounds(edges, state.lookup("id", lower)):
-            estimate = F.least(estimate, lower * factor)
-            break
+    state = deque(tightening_bounds(edges, levels=core_levels(factor)), maxlen=1).pop()
+    estimate = F.least(F.col("core_number") * float(factor), F.col("degree"))
     return state.frame.select("id", "degree", estimate.alias("core_estimate"))
 
 
-def _are_lower_bounds(edges: DataFrame, claims: DataFrame) -> bool:
-    """Whether every vertex that claims c has c edges to vertices that claim at least c."""
-    ends = seen_from_both_ends(join_both_ends(edges, claims), ["claim"])
-    backing = F.expr("count_if(neighbour_claim >= claim) AS backing")
-    return ends.groupBy("id", "claim").agg(backing).where("backing < claim").isEmpty()
-
-
 def approx_densest_subgraph(edges: DataFrame, epsilon: float = 0.1) -> DataFrame:
     """A vertex set with nearly the most edges per vertex, as (id, degree, density).
 
@@ -74,16 +73,18 @@ def approx_densest_subgraph(edges: DataFrame, epsilon: float = 0.1) -> DataFrame
     def measured(inner: DataFrame) -> Saved:
         return save(degrees(inner), density=F.avg("degree") / 2, max_degree=F.max("degree"))
 
-    edges = edges.select("src", "dst")
-    best = current = measured(edges)
-    while current.n_rows:
-        best = max(best, current, key=lambda candidate: candidate.measures["density"])
-        threshold = 2 * (1 + epsilon) * best.measures["density"]
-        if current.measures["max_degree"] < threshold:
-            break
-        kept = sized(current.frame.where(F.col("degree") >= threshold), current.n_rows)
-        edges = save(induced_edges(edges, kept)).frame
-        current = measured(edges)
+    edges, inner = edges.select("src", "dst"), None
+    with short_lived_scratch() as keep:
+        best = current = measured(edges)
+        while current.n_rows:
+            best = max(best, current, key=lambda candidate: candidate.measures["density"])
+            threshold = 2 * (1 + epsilon) * best.measures["density"]
+            if current.measures["max_degree"] < threshold:
+                break
+            kept = sized(current.frame.where(F.col("degree") >= threshold), current.n_rows)
+            inner = replacing(inner, save(induced_edges(edges, kept)))
+            edges, current = inner.frame, measured(inner.frame)
+        keep(best)
     return best.frame.withColumn("density", F.lit(best.measures["density"]).cast("double"))
 
 

@@ -6,7 +6,9 @@ crosses partitions is left to the caller's joins and aggregates.
 """
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +31,24 @@ class _Support:
         self.totals = totals
         self.standing = np.ones(len(totals), dtype=bool)
 
+    def strike(self, wave: np.ndarray, minimum: int) -> np.ndarray:
+        """Fell ``wave``, and return those whom that leaves with a total below ``minimum``."""
+        self.standing[wave] = False
+        ends = self._starts[wave + 1]
+        counts = ends - self._starts[wave]
+        arcs = np.repeat(ends - counts.cumsum(), counts) + np.arange(counts.sum())
+        arcs = arcs[self.standing[self._takers[arcs]]]
+        hit = self._takers[arcs]
+        for totals, weights in zip(self.totals.T, self._weights.T):
+            np.subtract.at(totals, hit, weights[arcs])
+        return np.unique(hit[(self.totals[hit] < minimum).any(axis=1)])
+
     def topple(self, wave: np.ndarray, minimum: int) -> list[np.ndarray]:
         """Fell ``wave``, then all who are left with a total below ``minimum``; return the waves."""
         waves = []
         while wave.size:
-            self.standing[wave] = False
             waves.append(wave)
-            ends = self._starts[wave + 1]
-            counts = ends - self._starts[wave]
-            arcs = np.repeat(ends - counts.cumsum(), counts) + np.arange(counts.sum())
-            arcs = arcs[self.standing[self._takers[arcs]]]
-            hit = self._takers[arcs]
-            for totals, weights in zip(self.totals.T, self._weights.T):
-                np.subtract.at(totals, hit, weights[arcs])
-            wave = np.unique(hit[(self.totals[hit] < minimum).any(axis=1)])
+            wave = self.strike(wave, minimum)
         return waves
 
 
@@ -114,8 +120,7 @@ def follow_cascade(batches: Batches, scope: Sequence[str], quotas: Sequence[str]
     """Find the vertices that fall because those with a negative slack do.
 
     For each quota and end, an edge row gives the end ``<end>_<quota>`` and knows the end's
-    ``<end>_<quota>_slack``. The result is (scope, id, delay, slack): how many waves later the
-    vertex falls, and its first quota's slack at that time.
+    ``<end>_<quota>_slack``. The result is (scope, id).
     """
     if not (batches := list(batches)):
         return
@@ -130,20 +135,46 @@ def follow_cascade(batches: Batches, scope: Sequence[str], quotas: Sequence[str]
     slack = np.empty((len(vertices), len(quotas)), dtype=np.int64)
     slack[takers] = by_end("_slack")
     support = _Support(np.concatenate([dst, src]), takers, by_end(""), slack)
-    delays = np.zeros(len(vertices), dtype=np.int64)
-    for delay, wave in enumerate(support.topple(np.flatnonzero((slack < 0).any(axis=1)), 0)):
-        delays[wave] = delay
-    timed = vertices.append_column("delay", [delays]).append_column("slack", [slack[:, 0]])
-    yield from timed.filter(delays > 0).to_batches()
+    is_short = (slack < 0).any(axis=1)
+    support.topple(np.flatnonzero(is_short), 0)
+    yield from vertices.filter(~support.standing & ~is_short).to_batches()
+
 
+def time_falls(batches: Batches, scope: Sequence[str]) -> Batches:
+    """Time a cascade from the (scope, src, dst, weight, slack, wave) arcs into some vertices.
 
-def lower_bounds(batches: Batches) -> Batches:
+    ``dst`` has that ``slack``, and loses ``weight`` of it when ``src`` falls. An arc that comes from
+    outside the partition has the ``wave`` in which that happens instead. The result is (scope, id,
+    wave, slack) for the vertices that fall, with the slack they have left.
+    """
+    if not (batches := list(batches)):
+        return
+    arcs = pa.Table.from_batches(batches)
+    vertices, src, dst = _number_vertices(arcs, scope)
+    # All outside neighbours of one wave act as a single extra vertex.
+    times, stand_ins = _ranks(arcs["wave"].drop_null())
+    src[arcs["wave"].is_valid().to_numpy()] = len(vertices) + stand_ins
+    slack = np.zeros(len(vertices) + len(times), dtype=np.int64)
+    slack[dst] = arcs["slack"].to_numpy()
+    support = _Support(src, dst, arcs["weight"].to_numpy()[:, None], slack[:, None])
+    waves, falling = np.zeros(len(vertices), dtype=np.int64), np.zeros(0, dtype=np.int64)
+    for stand_in, (now, next_time) in enumerate(pairwise([*times, np.inf]), len(vertices)):
+        falling = np.append(falling, stand_in)
+        while falling.size and now < next_time:
+            falling, now = support.strike(falling, 0), now + 1
+            waves[falling] = now
+    timed = vertices.append_column("wave", [waves]).append_column("slack", [slack[: len(waves)]])
+    yield from timed.filter(waves > 0).to_batches()
+
+
+def lower_bounds(batches: Batches, levels: Sequence[int] | None = None) -> Batches:
     """Lower the upper bounds on core numbers as far as the vertices of one partition can tell.
 
     The input is (id, neighbour, bound, weight). A row with ``neighbour = id`` brings a vertex's own
     bound and degree. The others bring each edge once, from its end with the higher bound, along
     with the neighbour's bound. Neighbours that are null or have no row here keep their bounds. The
     result is (id, degree, core_number, previous), the last two being the new and the old bound.
+    With ascending ``levels``, bounds are rounded down to one of those.
     """
     if not (batches := list(batches)):
         return
@@ -157,18 +188,21 @@ def lower_bounds(batches: Batches) -> Batches:
 
     # All fixed neighbours with one bound act as a single extra vertex, which falls at that level.
     fixed = givers < 0
-    levels, stand_ins = _ranks(edges["bound"].filter(fixed))
+    held, stand_ins = _ranks(edges["bound"].filter(fixed))
     givers[fixed] = len(ids) + stand_ins
 
-    bounds, totals = (np.concatenate([vertices[c].to_numpy(), levels]) for c in ("bound", "weight"))
+    bounds, totals = (np.concatenate([vertices[c].to_numpy(), held]) for c in ("bound", "weight"))
     one_way = np.stack([givers, takers, edges["weight"].to_numpy()])
     givers, takers, weights = np.hstack([one_way, one_way[:, ~fixed][[1, 0, 2]]])
     support = _Support(givers, takers, weights[:, None], totals[:, None])
     while support.standing[: len(ids)].any():
         left = np.flatnonzero(support.standing)
         reach = np.minimum(bounds[left], totals[left])
-        level = reach.min()
-        for wave in support.topple(left[reach == level], level + 1):
+        level, next_level = reach.min(), reach.min() + 1
+        if levels:
+            above = bisect_right(levels, level)
+            level, next_level = levels[above - 1], levels[above]
+        for wave in support.topple(left[reach < next_level], next_level):
             bounds[wave] = level
     columns = [ids, vertices["weight"], bounds[: len(ids)], vertices["bound"]]
     yield from pa.table(columns, ["id", "degree", "core_number", "previous"]).to_batches()

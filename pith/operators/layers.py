@@ -1,28 +1,28 @@
 """When each vertex falls: peeling rounds, onion layers and distances from the core.
 
 All three time a cascade in which whole waves of vertices fall at once. Knowing beforehand who falls
-at all confines the cascade to the edges between those vertices, and that remainder breaks into
-independent pieces. Pieces that fit a task are timed there, the others one Spark pass per wave.
+at all confines the cascade to the edges between those vertices. That remainder is cut into blocks,
+and each pass times every block from what is known of its neighbours, until no time moves.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pith.graph import Graph
-from pith.operators.components import largest_labels, split_by_size
+from pith.operators import fixpoints
+from pith.operators.blocks import cut_into_blocks
+from pith.operators.components import largest_labels
 from pith.operators.core_numbers import core_numbers
 from pith.operators.cores import core_members, labelled_core
 from pith.operators.degrees import degrees
 from pith.operators.edges import arcs, canonical_edges, seen_from_both_ends
-from pith.operators.peeling import cascade_in_tasks
 from pith.operators.vertices import with_isolated
 from pith.plans.joins import join_both_ends, join_end
-from pith.plans.scratch import Saved, as_lookup, save
-
-_WAVES_BETWEEN_SPLITS = 4
+from pith.plans.scratch import Saved, as_lookup, replacing, save, short_lived_scratch
+from pith.plans.sizing import into_tasks
 
 
 def fall_times(
@@ -35,42 +35,50 @@ def fall_times(
     slack) row for every vertex that falls, with the slack it had left.
     """
     key = [*scope, "id"]
-    timed = [vertices.where("slack < 0").selectExpr(*key, "1L AS wave", "slack")]
-    slacks = as_lookup(vertices.selectExpr(*key, "slack AS share_slack"), n_vertices)
-    shares = edges.selectExpr(*scope, "src", "dst", "1L AS src_share", "1L AS dst_share")
-    pending, wave = save(join_both_ends(shares, slacks, scope)), 1
-    while pending.n_rows:
-        small, large = split_by_size(pending, scope)
-        followers = cascade_in_tasks(small, scope, ["share"])
-        timed.append(followers.selectExpr(*key, f"{wave} + delay AS wave", "slack"))
-        if large is None:
-            break
-        for _ in range(_WAVES_BETWEEN_SPLITS):
-            hit, wave = _hit_by_wave(large, scope), wave + 1
-            if not hit.measures["n_falling"]:
-                return reduce(DataFrame.union, timed)
-            timed.append(hit.frame.where("slack < 0").selectExpr(*key, f"{wave}L", "slack"))
-            pending = save(_after_wave(large, hit, scope))
-            large = pending.frame
-    return reduce(DataFrame.union, timed)
-
-
-def _hit_by_wave(edges: DataFrame, scope: Sequence[str]) -> Saved:
-    """The new slack of each standing vertex that has an edge to a falling one."""
-    ends = seen_from_both_ends(edges, ["share_slack"], *scope)
-    losses = ends.where("share_slack >= 0 AND neighbour_share_slack < 0")
-    hit = losses.groupBy(*scope, "id").agg(F.expr("min(share_slack) - count(*) AS slack"))
-    return save(hit, n_falling=F.expr("count_if(slack < 0)"))
-
-
-def _after_wave(edges: DataFrame, hit: Saved, scope: Sequence[str]) -> DataFrame:
-    standing = edges.where("src_share_slack >= 0 AND dst_share_slack >= 0")
-    updated = {
-        f"{end}_share_slack": F.coalesce(f"{end}_slack", f"{end}_share_slack")
-        for end in ("src", "dst")
-    }
-    joined = join_both_ends(standing, hit.lookup(), scope, "left")
-    return joined.withColumns(updated).select(*edges.columns)
+    first_wave = vertices.where("slack < 0").selectExpr(*key, "1L AS wave", "slack")
+    with short_lived_scratch() as keep:
+        slacks = as_lookup(vertices.select(*key, "slack"), n_vertices)
+        proper = edges.select(*scope, "src", "dst").where("src != dst")
+        links = save(join_both_ends(proper, slacks, scope).where("src_slack >= 0 OR dst_slack >= 0"))
+        return first_wave.union(keep(_later_waves(links, scope)).frame)
+
+
+def _later_waves(links: Saved, scope: Sequence[str]) -> Saved:
+    """``fall_times`` from wave 2 on, for edges that know the slack of both ends.
+
+    A block that misses some blows from outside can only time its vertices too late. The times
+    therefore move forward from pass to pass, and are exact once they rest.
+    """
+    if is_whole := links.fits_tasks(scope):
+        placed = links.frame.selectExpr("*", "0L AS src_block", "0L AS dst_block")
+    else:
+        blocks = cut_into_blocks(links.frame, scope).lookup(*scope, "id", "block")
+        placed = save(join_both_ends(links.frame, blocks, scope)).frame
+    inward = seen_from_both_ends(placed, ["slack", "block"], *scope).where("slack >= 0")
+    is_inner = F.expr("block = neighbour_block AND neighbour_slack >= 0")
+    receiver = [*scope, "block", F.col("id").alias("dst"), "slack"]
+    inner = inward.where(is_inner).select(*receiver, F.col("neighbour").alias("src"))
+    schema = inward.selectExpr(*scope, "id", "0L AS wave", "slack").schema
+
+    def timed_by(blows: DataFrame) -> Saved:
+        # Blows from outside are summed by wave, so that even those on a hub fit a task.
+        outer = blows.dropna().groupBy(*receiver, "wave").agg(F.count("*").alias("weight"))
+        rows = outer.withColumn("src", F.col("dst")).unionByName(
+            inner.withColumn("weight", F.lit(1)), allowMissingColumns=True
+        )
+        tasks = into_tasks(rows, 2 * links.n_rows, [*scope, "block"])
+        times = tasks.mapInArrow(partial(fixpoints.time_falls, scope=scope), schema)
+        return save(times, total=F.expr("sum(CAST(wave AS decimal(38, 0)))"))
+
+    outside = inward.where(~is_inner).withColumn("wave", F.expr("IF(neighbour_slack < 0, 1L, NULL)"))
+    timed, at_rest = timed_by(outside), is_whole
+    while not at_rest:
+        known = join_end(outside, timed.lookup(*scope, "id", "wave"), "neighbour", scope, "left")
+        wave = F.coalesce("wave", "neighbour_wave")
+        again = timed_by(known.withColumn("wave", wave).drop("neighbour_wave"))
+        at_rest = (again.n_rows, again.measures) == (timed.n_rows, timed.measures)
+        timed = replacing(timed, again)
+    return timed
 
 
 def removal_order(edges: DataFrame, k: int) -> DataFrame:

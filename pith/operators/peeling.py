@@ -6,8 +6,8 @@ per task.
 
 Taken literally, peeling needs a pass for every link in the longest chain of removals. Such chains
 run through weak vertices, those with few edges to spare, so each pass first follows them inside
-tasks over the edges between weak vertices alone. That look-ahead only ever finds vertices that
-must fall; the passes go on until no vertex is short, and so decide the result.
+tasks, over all the edges between weak vertices, dealt out in connected blocks. That look-ahead only
+ever finds vertices that must fall; the passes go on until none is short, and so decide the result.
 """
 
 from collections import deque
@@ -19,16 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pith.operators import fixpoints
-from pith.operators.components import split_by_size
+from pith.operators.blocks import BlockDealer
 from pith.operators.edges import induced_edges, seen_from_both_ends
 from pith.plans.joins import join_both_ends
-from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
-from pith.plans.sizing import into_tasks, sized, task_rows
+from pith.plans.scratch import Saved, as_lookup, replacing, save, short_lived_scratch
+from pith.plans.sizing import sized, task_rows
 
-# A vertex is weak if it has fewer edges to spare than the wide margin or than it needs. The narrow
-# margin serves large graphs, whose weak edges must fall apart into components that fit a task.
-_WIDE_MARGIN = 6
-_NARROW_MARGIN = 2
+# A vertex is weak if it has fewer edges to spare than this margin or than it needs.
+_MARGIN = 6
 
 
 @dataclass(frozen=True)
@@ -58,14 +56,6 @@ def peel(
     return peeling.finish(peeling.all_standing(pinned))
 
 
-def cascade_in_tasks(edges: DataFrame, scope: Sequence[str], quotas: Sequence[str]) -> DataFrame:
-    """Apply ``fixpoints.follow_cascade`` to each partition of ``edges``."""
-    schema = edges.selectExpr(*scope, "src AS id", "0L AS delay", "0L AS slack").schema
-    shares = [f"{end}_{quota}" for end in ("src", "dst") for quota in quotas]
-    needed = edges.selectExpr(*scope, "src", "dst", *shares, *(f"{s}_slack" for s in shares))
-    return needed.mapInArrow(partial(fixpoints.follow_cascade, scope=scope, quotas=quotas), schema)
-
-
 class Peeling:
     """The passes behind ``peel``, for jobs that stop early or go on from an earlier state."""
 
@@ -79,10 +69,11 @@ class Peeling:
             for end, share in (("src", quota.at_src), ("dst", quota.at_dst))
         ]
         self._edges = edges.select(*scope, "src", "dst", *shares)
+        self._compacted: Saved | None = None
         slacks = [F.col(quota.name) - quota.minimum for quota in quotas]
         self._slacks = [slack.alias(f"{name}_slack") for name, slack in zip(self._names, slacks)]
         self._spare = reduce(F.least, slacks)
-        margin = F.greatest(F.lit(_WIDE_MARGIN), *(F.lit(quota.minimum) for quota in quotas))
+        margin = F.greatest(F.lit(_MARGIN), *(F.lit(quota.minimum) for quota in quotas))
         self._short = ~F.col("pinned") & (self._spare < 0)
         self._weak = ~F.col("pinned") & (self._spare < margin)
         ends = F.expr(" + ".join(self._names))
@@ -102,24 +93,30 @@ class Peeling:
         pins = pinned.select(*self._key).distinct().withColumn("pinned", F.lit(True))
         return degrees.join(pins, self._key, "left").fillna({"pinned": False})
 
-    def passes(self, standing: DataFrame) -> Iterator[Saved]:
+    def passes(self, standing: DataFrame, look_ahead: bool = True) -> Iterator[Saved]:
         """Yield the standing vertices as given and after each pass, the last time with none short.
 
-        The measure ``n_short`` counts the vertices that miss a quota. Asking for the next state
-        discards the previous one.
+        The measure ``n_short`` counts the vertices that miss a quota. Without ``look_ahead`` a pass
+        removes exactly those, so that no state on the way depends on the size of a task. Asking for
+        the next state discards the previous one.
         """
         state = save(standing, **self._measures)
-        stored_ends = state.measures["n_ends"]
+        stored_ends, dealer = state.measures["n_ends"], BlockDealer(self._scope)
         yield state
-        while state.measures["n_short"]:
+        while n_short := state.measures["n_short"]:
             if self._worth_compacting(stored_ends, state):
-                self._edges = save(induced_edges(self._edges, state.lookup(), self._scope)).frame
-                stored_ends = state.measures["n_ends"]
+                inner = save(induced_edges(self._edges, state.lookup(), self._scope))
+                self._compacted = replacing(self._compacted, inner)
+                self._edges, stored_ends = inner.frame, state.measures["n_ends"]
+            doomed, at_most = state.frame.where(self._short).select(*self._key), n_short
+            if look_ahead:
+                doomed = doomed.union(self._followers(state, dealer))
+                at_most = state.measures["n_weak"]
             with short_lived_scratch() as keep:
-                survivors = self.without(state.frame, self._doomed(state))
-                state, previous = keep(save(survivors, **self._measures)), state
-            previous.discard()
+                survivors = self.without(state.frame, as_lookup(doomed, at_most))
+                state = replacing(state, keep(save(survivors, **self._measures)))
             yield state
+        dealer.discard()
 
     def finish(self, standing: DataFrame) -> Saved:
         """The last state of ``passes``."""
@@ -160,25 +157,13 @@ class Peeling:
     def _arcs(self) -> DataFrame:
         return seen_from_both_ends(self._edges, self._names, *self._scope)
 
-    def _doomed(self, state: Saved) -> DataFrame:
-        """The vertices that are short now, and those that the look-ahead finds to follow them."""
-        short = state.frame.where(self._short).select(*self._key)
-        followers = cascade_in_tasks(self._weak_edges(state), self._scope, self._names)
-        return as_lookup(short.union(followers.select(*self._key)), state.measures["n_weak"])
-
-    def _weak_edges(self, state: Saved) -> DataFrame:
-        """Edges between weak vertices, in partitions of bounded size that keep chains together."""
-        columns = [*self._key, *self._slacks, self._spare.alias("spare")]
+    def _followers(self, state: Saved, dealer: BlockDealer) -> DataFrame:
+        """The vertices that the look-ahead finds to fall after those that are short now."""
+        columns = [*self._key, *self._slacks, self._short.alias("is_short")]
         weak = sized(state.frame.where(self._weak).select(*columns), state.measures["n_weak"])
         edges = join_both_ends(self._edges, weak, self._scope).where(
-            "src_spare >= 0 OR dst_spare >= 0"
+            "NOT (src_is_short AND dst_is_short)"
         )
-        at_most = state.measures["weak_ends"] // 2
-        if at_most <= task_rows(edges.sparkSession):
-            return into_tasks(edges, at_most, self._scope)
-        wide = save(edges)
-        if wide.fits_tasks(self._scope):
-            return into_tasks(wide.frame, wide.n_rows, self._scope)
-        narrow = save(wide.frame.where(f"greatest(src_spare, dst_spare) < {_NARROW_MARGIN}"))
-        small, _ = split_by_size(narrow, self._scope)
-        return small
+        dealt = dealer.deal(edges, state.measures["weak_ends"] // 2, F.col("src_is_short"))
+        follow = partial(fixpoints.follow_cascade, scope=self._scope, quotas=self._names)
+        return dealt.mapInArrow(follow, state.frame.select(*self._key).schema)

@@ -4,21 +4,18 @@ The best choice is NP-hard in both directions. These functions score every verte
 work, in shares that don't overlap, pick the best, and then measure the joint effect exactly.
 """
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pith.errors import require_positive
 from pith.operators.components import component_sizes, label_components
 from pith.operators.cores import core_members
-from pith.operators.edges import collapse_edges, seen_from_both_ends
+from pith.operators.edges import collapse_edges, induced_edges, seen_from_both_ends
 from pith.operators.layers import removal_order
 from pith.operators.peeling import Quota, peel
 from pith.operators.resilience import core_without
 from pith.plans.joins import join_both_ends, join_end
-from pith.plans.scratch import Saved, save
+from pith.plans.scratch import Saved, replacing, save, short_lived_scratch
 from pith.plans.sizing import sized
 
 # Using up a share s of a neighbour's reserve counts as this * s**2 of a lost member.
@@ -82,31 +79,32 @@ def _blame(edges: DataFrame, fallen: DataFrame, k: int) -> DataFrame:
     )
 
 
-def choose_collapsers(edges: DataFrame, k: int, budget: int, n_stages: int = 2) -> DataFrame:
+def choose_collapsers(edges: DataFrame, k: int, budget: int) -> DataFrame:
     """Pick up to ``budget`` members of the k-core whose joint loss shrinks it most.
 
-    The columns are (id, pick_rank, sure_loss, total_loss): how many members, itself included, this
-    pick is credited with and certain to remove, and exactly how many all the picks remove together.
-
-    The budget is spent in ``n_stages`` parts, each on the core that the earlier ones have left, so
-    later picks exploit the damage done. More stages choose better and cost in proportion.
+    The columns are (id, pick_rank, sure_loss, total_loss): exactly how many members, itself
+    included, this pick removes after the earlier ones, and how many all of them remove together.
+    The core is scored anew after each pick, so that later picks exploit the damage done.
     """
-    require_positive(k=k, budget=budget, n_stages=n_stages)
-    whole = core = core_members(edges, k)
-    stages, n_picked = [], 0
-    for stages_left in range(n_stages, 0, -1):
-        share = math.ceil((budget - n_picked) / stages_left)
-        picks = _best(_collapse_scores(edges, core, k), share, F.desc("score"))
-        stages.append(picks.frame.withColumn("pick_rank", F.col("pick_rank") + n_picked))
-        core, n_picked = core_without(edges, core, picks.lookup(), k), n_picked + picks.n_rows
-        if n_picked == budget or not core.n_rows:
-            break
-    total = f"{whole.n_rows - core.n_rows}L AS total_loss"
-    return reduce(DataFrame.union, stages).selectExpr("id", "pick_rank", "sure_loss", total)
-
-
-def _collapse_scores(edges: DataFrame, core: Saved, k: int) -> DataFrame:
-    """One (id, sure_loss, score) row per cluster of the core that is worth removing.
+    require_positive(k=k, budget=budget)
+    picks = []
+    with short_lived_scratch():
+        core = core_members(edges, k)
+        inner = save(induced_edges(edges.select("src", "dst"), core.lookup())).frame
+        links = save(collapse_edges(inner.where("src != dst"))).frame
+        while len(picks) < budget and (n_before := core.n_rows):
+            with short_lived_scratch() as keep:
+                best = _collapse_scores(links, core, k).orderBy(F.desc("score"), "id").first().id
+                pick = core.frame.where(F.col("id") == best)
+                core = replacing(core, keep(core_without(inner, core, sized(pick, 1), k)))
+            picks.append((best, len(picks) + 1, n_before - core.n_rows))
+    total = sum(loss for _, _, loss in picks)
+    schema = "id long, pick_rank long, sure_loss long, total_loss long"
+    return edges.sparkSession.createDataFrame([(*pick, total) for pick in picks], schema)
+
+
+def _collapse_scores(links: DataFrame, core: Saved, k: int) -> DataFrame:
+    """One (id, score) row per cluster of the core that is worth removing.
 
     Members that cannot spare the edges between them fall as one cluster, and take along every
     cluster that cannot spare its edges to them. Each cluster is credited to the farthest-reaching
@@ -114,7 +112,7 @@ def _collapse_scores(edges: DataFrame, core: Saved, k: int) -> DataFrame:
     the strain that its fall puts on the neighbours who stay.
     """
     reserves = core.lookup("id", (F.col("degree") - k + 1).alias("reserve"))
-    adjacent = join_both_ends(collapse_edges(edges.where("src != dst")), reserves)
+    adjacent = join_both_ends(links, reserves)
     # The blow of losing a neighbour is the share of one's reserve that goes with it.
     blows = [f"multiplicity / {end}_reserve AS {end}_blow" for end in ("src", "dst")]
     pairs = save(adjacent.selectExpr("src", "dst", *blows)).frame
@@ -123,21 +121,18 @@ def _collapse_scores(edges: DataFrame, core: Saved, k: int) -> DataFrame:
     dealt = seen_from_both_ends(between, ["component", "blow"]).selectExpr(
         "component AS id", "neighbour_component AS victim", "neighbour_blow AS blow"
     )
-    members = clusters.frame.selectExpr("component AS id", "1 AS size", "1 AS worth")
+    members = clusters.frame.selectExpr("component AS id", "1 AS worth")
     # Decimals sum to the same value in any order, so ties break the same way in every run.
     strain = f"CAST({_STRAIN_WEIGHT} * blow * blow AS decimal(7, 6))"
-    strains = dealt.where("blow < 1").selectExpr("id", "0", strain)
-    sums = [F.sum(column).alias(column) for column in ("size", "worth")]
-    values = save(members.union(strains).groupBy("id").agg(*sums))
+    strains = dealt.where("blow < 1").selectExpr("id", strain)
+    values = save(members.union(strains).groupBy("id").agg(F.sum("worth").alias("worth")))
 
     fatal = dealt.where("blow >= 1").drop("blow").union(values.frame.select("id", "id"))
     topples = save(join_end(fatal.distinct(), values.lookup(), "victim")).frame
     reach = save(topples.groupBy("id").agg(F.sum("victim_worth").alias("reach")))
     credited = (
         topples.join(reach.lookup(), "id")
-        .groupBy("victim", "victim_size", "victim_worth")
+        .groupBy("victim", "victim_worth")
         .agg(F.expr("min_by(id, struct(-reach, id)) AS id"))
     )
-    return credited.groupBy("id").agg(
-        F.sum("victim_size").alias("sure_loss"), F.sum("victim_worth").alias("score")
-    )
+    return credited.groupBy("id").agg(F.sum("victim_worth").alias("score"))

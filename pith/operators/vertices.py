@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pith.functions.endpoints import each_endpoint, required_id
+from pith.plans.sizing import sized
 
 DEFAULT_NAME = "default"
 
@@ -33,6 +34,13 @@ def with_names(frame: DataFrame, vertices: DataFrame, scope: Sequence[str] = ())
     return named.fillna({"name": DEFAULT_NAME})
 
 
+def named_members(members: DataFrame, at_most: int, vertices: DataFrame) -> DataFrame:
+    """``with_names`` for at most so many ids, of which only the own names are sorted and shuffled."""
+    named = restrict_vertices(vertices.select("id", "name"), sized(members, at_most))
+    unnamed = members.selectExpr("id", "string(NULL) AS name")
+    return _lowest_names(named.union(unnamed)).fillna({"name": DEFAULT_NAME})
+
+
 def with_isolated(frame: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add to a table with one row per endpoint a row of nulls for every other listed vertex."""
     return frame.join(vertices.select(required_id()).distinct(), "id", "full")

@@ -84,6 +84,13 @@ def save(frame: DataFrame, compression: str | None = None, **measures: Column) -
     return saved
 
 
+def replacing[T](old: Saved | None, new: T) -> T:
+    """Discard ``old``, if any, now that its successor ``new`` is stored, and return that."""
+    if old is not None:
+        old.discard()
+    return new
+
+
 def as_lookup(frame: DataFrame, at_most: int) -> DataFrame:
     """Prepare rows for a join when there may be far fewer than ``at_most``.
 

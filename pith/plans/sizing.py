@@ -13,6 +13,7 @@ BROADCAST_ROWS = "spark.pith.broadcastRows"
 TASK_ROWS = "spark.pith.taskRows"
 
 _DEFAULTS = {BROADCAST_ROWS: 2_000_000, TASK_ROWS: 2_000_000}
+_ROWS_WORTH_A_TASK = 20_000
 
 
 def _limit(spark: SparkSession, setting: str) -> int:
@@ -63,5 +64,5 @@ def into_tasks(frame: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
         return frame.repartition(1)
     # Hashing fills tasks unevenly, so aim at half the limit, or lower while cores would be idle.
     needed = math.ceil(2 * n_rows / limit)
-    useful = min(spark.sparkContext.defaultParallelism, n_rows // small_group_rows(spark) + 1)
+    useful = min(spark.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_TASK + 1)
     return frame.repartition(max(needed, useful), *keys)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pith.jobs.core_number_store import CoreNumberStore
 from pith.jobs.edge_store import EdgeStore
 from pith.operators import changes, weekly
-from pith.plans.scratch import scratch_folder
+from pith.plans.scratch import output_folder
 from pith.sources import archives
 from pith.sources.tables import load_edges, load_events, load_table
 from pith.streaming import monitors, structure
@@ -14,12 +14,12 @@ from pith.streaming.files import EdgeFileLoader, watch_folder
 _BATCHES = 3
 
 
-def _feed(spark: SparkSession, data_dir: str, n_batches: int = _BATCHES) -> DataFrame:
-    return archives.replay_as_stream(load_events(spark, data_dir), n_batches)
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.replay_as_stream(load_events(spark, data_dir), _BATCHES)
 
 
 def _stored_network(spark: SparkSession, data_dir: str) -> EdgeStore:
-    store = EdgeStore(spark, scratch_folder(spark, "edges"))
+    store = EdgeStore(spark, output_folder(spark, "edges"))
     store.load(load_edges(spark, data_dir))
     return store
 
@@ -34,7 +34,7 @@ def merge_edge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices whose stored core number changes when the log is merged."""
     store = _stored_network(spark, data_dir)
-    numbers = CoreNumberStore(spark, scratch_folder(spark, "core-numbers"), store)
+    numbers = CoreNumberStore(spark, output_folder(spark, "core-numbers"), store)
     numbers.update(version=0)
     return numbers.update(store.apply(load_events(spark, data_dir)))
 
@@ -64,46 +64,43 @@ def core_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge table that a stream builds from the export's edge files."""
     inbox = archives.restore_files(load_table(spark, data_dir, "edge_lines"))
-    job = EdgeFileLoader(spark, scratch_folder(spark, "loader"), archives.restored_file_name)
+    job = EdgeFileLoader(spark, output_folder(spark, "loader"), archives.restored_file_name)
     batch_size = archives.files_per_batch(spark, inbox, _BATCHES)
     return job.catch_up(watch_folder(spark, inbox, batch_size))
 
 
 def stream_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degree after the log has streamed into an empty graph."""
-    job = monitors.DegreeTracker(spark, scratch_folder(spark, "degrees"))
+    job = monitors.DegreeTracker(spark, output_folder(spark, "degrees"))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_parallel_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that the stream adds more than once."""
-    job = monitors.ParallelEdgeDetector(spark, scratch_folder(spark, "parallel-edges"))
+    job = monitors.ParallelEdgeDetector(spark, output_folder(spark, "parallel-edges"))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_min_degree_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed event with which each vertex first reaches degree 3."""
-    job = monitors.MinDegreeAlerts(spark, scratch_folder(spark, "alerts"), k=3)
+    job = monitors.MinDegreeAlerts(spark, output_folder(spark, "alerts"), k=3)
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's changes, touched vertices and late events by day."""
-    job = monitors.DailyActivity(spark, scratch_folder(spark, "activity"))
+    job = monitors.DailyActivity(spark, output_folder(spark, "activity"))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected components that the streamed additions build up."""
-    job = structure.ComponentTracker(spark, scratch_folder(spark, "components"))
+    job = structure.ComponentTracker(spark, output_folder(spark, "components"))
     return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_largest_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest connected 3-core after the log has streamed into the stored network.
-
-    Each batch costs a run over the whole graph, so the log is replayed in just two.
-    """
+    """The largest connected 3-core after the log has streamed into the stored network."""
     edges = load_edges(spark, data_dir)
-    job = structure.LargestCoreTracker(spark, scratch_folder(spark, "largest-core"), edges, k=3)
-    return job.catch_up(_feed(spark, data_dir, n_batches=2))
+    job = structure.LargestCoreTracker(spark, output_folder(spark, "largest-core"), edges, k=3)
+    return job.catch_up(_feed(spark, data_dir))

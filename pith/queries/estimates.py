@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pith.ml import churn, forecast, roles
 from pith.operators import estimates
-from pith.plans.scratch import scratch_folder
+from pith.plans.scratch import output_folder
+from pith.sources.reports import figures, write_report
 from pith.sources.tables import load_edges, load_events, load_graph, load_table
 
 
@@ -35,17 +36,32 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_from_cores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vertex's probability of going silent, learned from its place in the network."""
-    labels = load_table(spark, data_dir, "vertex_labels")
-    model_path = scratch_folder(spark, "churn-model")
-    return churn.train_churn_model(load_graph(spark, data_dir), labels, model_path).scores
+    """Every vertex's probability of going silent, learned from its place in the network.
+
+    The model and its holdout ROC area are stored in an output folder.
+    """
+    labels, folder = load_table(spark, data_dir, "vertex_labels"), output_folder(spark, "churn")
+    trained = churn.train_churn_model(load_graph(spark, data_dir), labels, f"{folder}/model")
+    write_report(figures(spark, holdout_roc_area=trained.holdout_roc_area), f"{folder}/report")
+    return trained.scores
 
 
 def core_membership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of the latest week's 3-core from the weeks before, beside what happened."""
-    return forecast.forecast_core_membership(load_events(spark, data_dir), k=3).scores
+    """A forecast of the latest week's 3-core from the weeks before, beside what happened.
+
+    Its ROC area is stored in an output folder.
+    """
+    tested = forecast.forecast_core_membership(load_events(spark, data_dir), k=3)
+    folder = output_folder(spark, "forecast")
+    write_report(figures(spark, roc_area=tested.roc_area), f"{folder}/report")
+    return tested.scores
 
 
 def structural_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vertex in one of five roles, by degree, core number and component size."""
-    return roles.structural_roles(load_graph(spark, data_dir), n_roles=5).assignments
+    """Every vertex in one of five roles, by degree, core number and component size.
+
+    Each role's size and mean point are stored in an output folder.
+    """
+    found = roles.structural_roles(load_graph(spark, data_dir), n_roles=5)
+    write_report(found.summary, f"{output_folder(spark, 'roles')}/report")
+    return found.assignments

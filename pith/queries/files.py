@@ -12,7 +12,7 @@ from pith.jobs import core_job, uploads
 from pith.jobs.requests import RequestRunner
 from pith.jobs.resumable import run_resumable_core_job
 from pith.operators import edges
-from pith.plans.scratch import scratch_folder
+from pith.plans.scratch import output_folder
 from pith.sources import csv_input
 from pith.sources.archives import restore_files
 from pith.sources.csv_output import CsvExport
@@ -26,7 +26,7 @@ def _files(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def _export(spark: SparkSession) -> CsvExport:
-    return CsvExport(scratch_folder(spark, "export"))
+    return CsvExport(output_folder(spark, "export"))
 
 
 def _unless_refused(
@@ -91,7 +91,7 @@ def run_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = [_files(spark, data_dir, table) for table in ("vertex_lines", "edge_lines")]
 
     def job() -> DataFrame:
-        export = core_job.run_core_job(spark, *paths, k=3, output_dir=scratch_folder(spark, "core"))
+        export = core_job.run_core_job(spark, *paths, k=3, output_dir=output_folder(spark, "core"))
         return export.read(spark).rows()
 
     schema = "kind string, id long, name string, src long, dst long"
@@ -101,7 +101,7 @@ def run_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's largest connected 4-core, by a run that stops after one pass and is resumed."""
     graph = load_graph(spark, data_dir)
-    progress_dir, output_dir = scratch_folder(spark, "progress"), scratch_folder(spark, "export")
+    progress_dir, output_dir = output_folder(spark, "progress"), output_folder(spark, "export")
     run_resumable_core_job(graph, 4, progress_dir, output_dir, max_passes=1)
     return run_resumable_core_job(graph, 4, progress_dir, output_dir).read(spark).rows()
 
@@ -118,13 +118,13 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all uploads leniently, and tell what became of each line."""
-    store = uploads.UploadStore(spark, scratch_folder(spark, "uploads"))
+    store = uploads.UploadStore(spark, output_folder(spark, "uploads"))
     store.import_lines(load_table(spark, data_dir, "upload_lines"))
     return store.outcomes()
 
 
 def run_core_job_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the core job for every request, and report each outcome."""
-    runner = RequestRunner(spark, scratch_folder(spark, "requests"))
+    runner = RequestRunner(spark, output_folder(spark, "requests"))
     requests = load_table(spark, data_dir, "run_requests")
     return runner.run(requests, load_table(spark, data_dir, "upload_lines"))

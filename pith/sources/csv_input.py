@@ -13,6 +13,7 @@ from pith.errors import MalformedInputError
 from pith.functions.parsing import plain_id, plain_name
 from pith.plans.scratch import save, short_lived_scratch
 from pith.sources.filesystem import Location
+from pith.sources.marks import BYTE_ORDER_MARK, has_byte_order_mark
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -25,11 +26,21 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 
 def without_headers(lines: DataFrame) -> DataFrame:
-    """Drop from unshuffled ``text_lines`` each file's first line and its copies in that file."""
+    """(file, line) for unshuffled ``text_lines``, less each file's first line and its copies there."""
     opening = lines.where("in_first_split").withColumn("position", F.monotonically_increasing_id())
+    firsts = opening.groupBy("file").agg(F.min_by("line", "position").alias("line"))
     # Stored first, so that Spark knows the true size when it decides whether to broadcast.
-    headers = save(opening.groupBy("file").agg(F.min_by("line", "position").alias("line")))
-    return lines.join(headers.frame, ["file", "line"], "left_anti")
+    probed = firsts.withColumn("marked", has_byte_order_mark("file"))
+    headers = save(probed, n_marked=F.count_if("marked"))
+    key = ["file", "line"]
+    others = lines.select(key).join(headers.frame, key, "left_anti")
+    if not headers.measures["n_marked"]:
+        return others
+    # The reader took the mark off the first line. Later lines are its copies only with the mark.
+    stripped = headers.frame.where("marked").select(key)
+    whole = stripped.withColumn("line", F.concat(F.lit(BYTE_ORDER_MARK), "line"))
+    lookalikes = lines.select(key).join(stripped, key, "left_semi")
+    return others.join(whole, key, "left_anti").union(lookalikes.exceptAll(stripped))
 
 
 def read_vertices(spark: SparkSession, path: str, header: bool = True) -> DataFrame:

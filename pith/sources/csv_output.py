@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pith.functions.parsing import plain_field, plain_id
 from pith.graph import Graph
 from pith.operators.edges import canonical_edges
+from pith.plans.scratch import short_lived_scratch
+from pith.sources.filesystem import Location
 
 # RFC 4180 quoting, with none of the defaults that would alter white space or NULs in a name.
 _DIALECT = {
@@ -18,6 +20,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def start_stamp() -> str:
@@ -61,9 +64,23 @@ class CsvExport:
         canonical_edges(edges.select("src", "dst")).write.csv(self.edges_path, mode="overwrite")
 
     def write(self, graph: Graph) -> None:
-        """Write both outputs, also for an empty graph."""
-        self.write_vertices(graph.vertices)
-        self.write_edges(graph.edges)
+        """Write both outputs, also for an empty graph.
+
+        An earlier pair stays whole until both new tables are staged. Its edges are then withdrawn
+        first and written last, so a stop never leaves a new output complete beside an old one.
+        """
+        with short_lived_scratch():
+            if Location(graph.edges.sparkSession, self.edges_path).exists():
+                graph = graph.saved()
+                withdrawal = graph.edges.select("src", "dst").limit(0).write.options(**_UNMARKED)
+                withdrawal.csv(self.edges_path, mode="overwrite")
+            self.write_vertices(graph.vertices)
+            self.write_edges(graph.edges)
+
+    def is_complete(self, spark: SparkSession) -> bool:
+        """Whether both outputs are finished, and so belong to the same graph."""
+        paths = self.vertices_path, self.edges_path
+        return all(Location(spark, f"{path}/_SUCCESS").exists() for path in paths)
 
     def read_vertices(self, spark: SparkSession) -> DataFrame:
         """The (id, name) rows that the vertex output holds."""

@@ -8,13 +8,24 @@ Each table expects one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pith.plans.scratch import Saved, save
 from pith.plans.sizing import sized
 from pith.sources.filesystem import Location
 
+# Up to this many keys are looked up one by one, and more by a scan.
+_POINT_LOOKUPS = 512
+
+
+def _is_any_of(column: str, values: Sequence) -> Column:
+    """Equalities as a balanced tree, because Parquet skips pages by those but not by a long IN."""
+    if len(values) <= 1:
+        return F.col(column).isin(*values)
+    middle = len(values) // 2
+    return _is_any_of(column, values[:middle]) | _is_any_of(column, values[middle:])
+
 
 def _finished(spark: SparkSession, path: str) -> list[int]:
     names = Location(spark, path).subfolders_holding("_SUCCESS")
@@ -63,6 +74,7 @@ class KeyedTable:
 
     A version holds only the rows that it changes, so an update writes in proportion to the change.
     After ``compact_every`` versions the current rows are also stored whole, and reads start there.
+    Rows are stored in key order, so a small batch reads only the Parquet pages that hold its keys.
     """
 
     def __init__(
@@ -83,10 +95,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Make ``rows``, one per key, the current ones, unless ``version`` is finished already."""
-        self._changes.append(rows, version)
+        self._changes.append(self._in_key_order(rows, is_whole=version == 0), version)
         _, since_snapshot = self._needed(before=version + 1)
         if len(since_snapshot) >= self._compact_every:
-            self._snapshots.append(self.read(before=version + 1), version)
+            current = self.read(before=version + 1)
+            self._snapshots.append(self._in_key_order(current, is_whole=True), version)
 
     def add(self, amounts: DataFrame, version: int) -> None:
         """Upsert by adding ``amounts``, any number of rows per key, to the stored values."""
@@ -103,14 +116,29 @@ class KeyedTable:
     def read(self, before: int | None = None, keys: Saved | None = None) -> DataFrame:
         """The current rows, or those current just ``before`` a version; optionally of some keys."""
         snapshot, changes = self._needed(before)
-        rows = self._changes.scan(changes)
-        if snapshot:
-            rows = rows.union(self._snapshots.scan(snapshot))
+        oldest = self._snapshots.scan(snapshot) if snapshot else self._changes.scan(changes[:1])
+        later = changes if snapshot else changes[1:]
         if keys is not None:
-            wanted = sized(keys.frame.select(*self._key).distinct(), keys.n_rows)
-            rows = rows.join(wanted, self._key, "left_semi")
-        if len(snapshot) + len(changes) <= 1:
-            return rows.drop("version")
+            return self._latest(self._of_keys(oldest.union(self._changes.scan(later)), keys))
+        if not later:
+            return oldest.drop("version")
+        # The bulk of the table is not shuffled while the later changes are small enough to broadcast.
+        changed = self._changes.scan(later)
+        unchanged = oldest.drop("version").join(changed.select(*self._key), self._key, "left_anti")
+        return unchanged.unionByName(self._latest(changed))
+
+    def _in_key_order(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        ranged = rows.repartitionByRange(*self._key) if is_whole else rows
+        return ranged.sortWithinPartitions(*self._key)
+
+    def _of_keys(self, rows: DataFrame, keys: Saved) -> DataFrame:
+        if keys.n_rows <= _POINT_LOOKUPS:
+            values = {row[0] for row in keys.frame.select(self._key[0]).collect()}
+            rows = rows.where(_is_any_of(self._key[0], list(values)))
+        wanted = sized(keys.frame.select(*self._key).distinct(), keys.n_rows)
+        return rows.join(wanted, self._key, "left_semi")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in (*self._key, "version")]
         return rows.groupBy(*self._key).agg(*(F.max_by(v, "version").alias(v) for v in values))
 

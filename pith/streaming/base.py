@@ -1,10 +1,13 @@
 """What the streaming jobs share: exactly-once batches and bounded per-key summaries.
 
-Events count however late they come, so no job sets a watermark.
+Events count however late they come, so no job sets a watermark. State therefore grows with the feed,
+and is kept in RocksDB, off the heap, unless the session names another state store.
 """
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +15,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pith.plans.scratch import Saved, save, short_lived_scratch
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the choice is needed only then."""
+    with _starting:
+        is_ours = spark.conf.get(STATE_STORE, None) is None
+        if is_ours:
+            spark.conf.set(STATE_STORE, _ROCKSDB)
+        try:
+            yield
+        finally:
+            if is_ours:
+                spark.conf.unset(STATE_STORE)
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables live under ``path``.
@@ -38,14 +60,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**(trigger or {"processingTime": "0 seconds"}))
             .foreachBatch(self._run_batch)
-            .start()
         )
+        with _state_off_heap(stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, stop, and return ``result()``."""

@@ -1,59 +1,70 @@
 """Components and cores kept current over a stream of edge events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pith.errors import require_positive
 from pith.functions.endpoints import each_endpoint
 from pith.functions.events import is_addition
 from pith.jobs.edge_store import EdgeStore
-from pith.operators.components import (
-    edges_of_components,
-    in_largest_component,
-    label_components,
-    with_component_size,
-)
+from pith.operators.components import label_components, largest_labels, with_component_size
+from pith.operators.core_updates import updated_core
 from pith.operators.cores import labelled_core
-from pith.plans.joins import join_end
-from pith.plans.scratch import save, short_lived_scratch
-from pith.plans.sizing import sized
-from pith.sources.filesystem import Location
+from pith.plans.joins import join_both_ends, join_end
+from pith.plans.scratch import Saved, save, short_lived_scratch
 from pith.sources.versioned import KeyedTable
 from pith.streaming.base import StreamJob
 
+_PAIR = ["src", "dst"]
+
 
 class ComponentTracker(StreamJob):
     """Connected components of all edges added so far. Removals are ignored.
 
-    Old edges are not kept. In a batch's graph one edge to its label stands for everything that a
-    known vertex is connected to, so labelling costs in proportion to the batch.
+    Old edges are not kept, and a vertex keeps the label it was first given. A second table leads
+    from every label that has been merged away to its current component. In a batch's graph those
+    two links stand for everything that a known vertex is connected to.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._members = KeyedTable(spark, f"{path}/members", "id long, component long", ["id"])
+        self._members = KeyedTable(spark, f"{path}/members", "id long, label long", ["id"])
+        self._merges = KeyedTable(spark, f"{path}/merges", "label long, component long", ["label"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_addition()).select("src", "dst")
 
     def update(self, batch: DataFrame, version: int) -> None:
         touched = save(batch.select(each_endpoint()).distinct())
-        known = self._members.read(before=version, keys=touched)
-        labels = label_components(save(batch.union(known)).frame).select("id", "component")
-        merged = sized(labels.frame.where("id != component").toDF("id", "heir"), labels.n_rows)
-        relabelled = join_end(self._members.read(before=version), merged, "component")
-        changes = labels.frame.union(relabelled.select("id", "component_heir"))
-        self._members.upsert(changes.distinct(), version)
+        known = save(self._members.read(before=version, keys=touched))
+        stored_links = save(known.frame.union(self._merges.read(before=version, keys=known))).frame
+        labels = label_components(batch.union(stored_links)).frame.select("id", "component")
+        in_use = stored_links.selectExpr("label AS id").distinct()
+        moved = labels.where("id != component").join(in_use, "id", "left_semi")
+        merged_before = stored_links.where("id != label")
+        absorbed = save(moved.join(merged_before, "id", "left_anti").toDF("id", "heir"))
+        merges = absorbed.frame.toDF("label", "component")
+        if absorbed.n_rows:
+            earlier = join_end(self._merges.read(before=version), absorbed.lookup(), "component")
+            merges = merges.union(earlier.select("label", "component_heir"))
+        self._merges.upsert(merges, version)
+        newcomers = labels.join(known.lookup("id"), "id", "left_anti")
+        self._members.upsert(newcomers.toDF("id", "label"), version)
 
     def result(self) -> DataFrame:
         """One (id, component, component_size) row per endpoint."""
-        return with_component_size(save(self._members.read()).frame)
+        merges = save(self._merges.read(before=self._members.next_version()))
+        members = self._members.read().join(merges.lookup(), "label", "left")
+        current = members.selectExpr("id", "coalesce(component, label) AS component")
+        return with_component_size(save(current).frame)
 
 
 class LargestCoreTracker(StreamJob):
     """The largest connected k-core of a stored graph whose edges are added and removed.
 
-    One removal can split a component and one addition can revive a distant part of the core, so
-    every batch that changes an edge is followed by a run over the current edges.
+    Every batch goes on from the stored core, and writes only the members and edges that change. A
+    version is published when its members are, which are written last; readers of either table see
+    the same version.
     """
 
     def __init__(self, spark: SparkSession, path: str, edges: DataFrame, k: int):
@@ -62,34 +73,58 @@ class LargestCoreTracker(StreamJob):
         self._k = k
         self._store = EdgeStore(spark, f"{path}/graph")
         self._store.load(edges)
-        self._vertices_path, self._edges_path = f"{path}/core/vertices", f"{path}/core/edges"
+        member = "id long, degree long, component long, kept boolean"
+        self._members = KeyedTable(spark, f"{path}/core/members", member, ["id"])
+        edge = "src long, dst long, kept boolean"
+        self._edges = KeyedTable(spark, f"{path}/core/edges", edge, _PAIR)
+        if not self._members.next_version():
+            self._publish_stored_core()
 
     def update(self, batch: DataFrame, version: int) -> None:
         self._store.apply(batch, version)
-        if not (self._is_published() and self._store.flipped_in(version).isEmpty()):
-            self._publish()
+        flips = save(self._store.flipped_in(version))
+        if not flips.n_rows:
+            return
+        edges = save(self._store.edges(version).select(*_PAIR)).frame
+        old = save(self._members.read(before=version).where("degree IS NOT NULL"))
+        new = _with_kept(updated_core(edges, flips.frame, old, self._k))
+        before = old.frame.selectExpr("id", "struct(degree, component, kept) AS before")
+        both = save(new.join(before, "id", "full"))
+        self._edges.upsert(_edge_changes(edges, flips, both), version)
+        changed = both.frame.where("NOT before <=> struct(degree, component, kept)")
+        self._members.upsert(changed.drop("before"), version)
 
     def result(self) -> DataFrame:
         """One (id, degree) row per vertex of the current core."""
-        return self._published(self._vertices_path, "id long, degree long")
+        return self._members.read().where("kept").select("id", "degree")
 
     def edges(self) -> DataFrame:
         """The (src, dst) rows of the current core."""
-        return self._published(self._edges_path, "src long, dst long")
-
-    def _published(self, path: str, schema: str) -> DataFrame:
-        """Before the first batch, the core is that of the stored graph."""
-        if not self._is_published():
-            self._publish()
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _is_published(self) -> bool:
-        return Location(self.spark, f"{self._vertices_path}/_SUCCESS").exists()
+        return self._edges.read(before=self._members.next_version()).where("kept").select(*_PAIR)
 
-    def _publish(self) -> None:
+    def _publish_stored_core(self) -> None:
         with short_lived_scratch():
-            core = labelled_core(save(self._store.edges().select("src", "dst")).frame, self._k)
-            members = save(in_largest_component(core.members).select("id", "degree"))
-            edges = edges_of_components(core.edges, members.lookup())
-            edges.write.parquet(self._edges_path, mode="overwrite")
-            members.frame.write.parquet(self._vertices_path, mode="overwrite")
+            core = labelled_core(self._store.edges(version=0).select(*_PAIR), self._k)
+            members = save(_with_kept(core.members))
+            edges = join_end(core.edges, members.lookup("id", "kept"), "src").where("src_kept")
+            self._edges.upsert(edges.withColumnRenamed("src_kept", "kept"), version=0)
+            self._members.upsert(members.frame, version=0)
+
+
+def _with_kept(members: Saved) -> DataFrame:
+    winner = largest_labels(members).withColumn("kept", F.lit(True))
+    marked = members.frame.join(winner, "component", "left")
+    return marked.selectExpr("id", "degree", "component", "kept IS NOT NULL AS kept")
+
+
+def _edge_changes(edges: DataFrame, flips: Saved, members: Saved) -> DataFrame:
+    """(src, dst, kept) for the pairs that enter or leave the largest component."""
+    steady = edges.join(flips.lookup(*_PAIR), _PAIR, "left_anti").selectExpr(*_PAIR, "true", "true")
+    pairs = flips.frame.selectExpr(*_PAIR, "present", "NOT present AS was_present").union(steady)
+    status = members.lookup("id", "kept", F.col("before.kept").alias("was_kept"))
+    judged = join_both_ends(pairs, status).selectExpr(
+        *_PAIR,
+        "(present AND src_kept AND dst_kept) IS TRUE AS kept",
+        "(was_present AND src_was_kept AND dst_was_kept) IS TRUE AS was_kept",
+    )
+    return judged.where("kept != was_kept").drop("was_kept")

@@ -27,6 +27,9 @@ UNTIDY_LINES = [
 
 K_TEXTS = [None, "", "0", "-2", " 3", "3.0", "1", "+2", "03", "3", "4", "2147483647", "2147483648"]
 
+# Files that start with a byte-order mark. Each holds the edges (1, 2) and (3, 4).
+MARKED_EDGE_FILES = ["\ufeffsrc,dst\n1,2\n\ufeffsrc,dst\n3,4", "\ufeff1,2\n1,2\n3,4"]
+
 
 def _numbered(key, lines):
     """Line numbers that are neither dense nor positive."""

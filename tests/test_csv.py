@@ -3,14 +3,15 @@
 import gzip
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from pith import CsvExport, MalformedInputError, read_edges, read_vertices
 from pith.sources.archives import restore_files
-from tests.helpers import HIGHEST_ID, LOWEST_ID, bag, edge_frame, frame, rows, settings
-from tests.odd_tables import ODD_NAMES
+from tests.helpers import HIGHEST_ID, LOWEST_ID, bag, edge_frame, frame, graph_of, rows, settings
+from tests.odd_tables import MARKED_EDGE_FILES, ODD_NAMES
 
 
 def test_vertex_fields_are_positional_and_verbatim(spark, tmp_path):
@@ -29,6 +30,21 @@ def test_each_file_has_its_own_header(spark, tmp_path):
     assert read_edges(spark, str(tmp_path / "a.csv"), header=False).count() == 4
 
 
+@pytest.mark.parametrize("text", MARKED_EDGE_FILES)
+def test_a_byte_order_mark_is_part_of_the_header(spark, tmp_path, text):
+    (tmp_path / "a b%.csv").write_text(text)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "c.csv").write_text("1,2\n1,2\n")
+    assert rows(read_edges(spark, str(tmp_path))) == bag(*2 * [(1, 2), (3, 4)])
+    assert rows(read_vertices(spark, str(tmp_path))) == bag(*2 * [(1, "2"), (3, "4")])
+
+
+def test_a_marked_line_is_no_copy_of_an_unmarked_header(spark, tmp_path):
+    (tmp_path / "edges.csv").write_text("src,dst\n\ufeffsrc,dst\n")
+    with pytest.raises(MalformedInputError):
+        read_edges(spark, str(tmp_path))
+
+
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
     edges = [(number, number + 1) for number in range(500)]
     (tmp_path / "edges.csv").write_text("".join(f"{src},{dst}\n" for src, dst in edges))
@@ -71,6 +87,17 @@ def test_an_export_replaces_earlier_output_and_leftovers(spark, tmp_path):
     assert sorted(written.splitlines()) == [f"{LOWEST_ID},{HIGHEST_ID}", "5,5", "5,5"]
 
 
+def test_a_stop_between_the_two_outputs_never_shows_a_mixed_pair(spark, tmp_path, monkeypatch):
+    export, new = CsvExport(str(tmp_path)), graph_of(spark, [(3, 3)], [(3, "new")])
+    export.write(graph_of(spark, [(1, 1)], [(1, "old")]))
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+        stop.setattr(CsvExport, "write_edges", Mock(side_effect=InterruptedError))
+        export.write(new)
+    assert not export.is_complete(spark) and export.read_edges(spark).isEmpty()
+    export.write(new)
+    assert export.is_complete(spark) and rows(export.read(spark).rows()) == rows(new.rows())
+
+
 def test_a_failed_write_reaches_the_caller(spark, tmp_path):
     (tmp_path / "taken").write_text("a file where the folder should be")
     with pytest.raises(Py4JJavaError):

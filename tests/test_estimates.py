@@ -1,5 +1,6 @@
 """Estimates and heuristic choices, against exact answers and their stated errors."""
 
+from collections import Counter
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -118,7 +119,7 @@ def test_the_best_anchors_are_the_loose_ends_of_the_longest_strips(spark):
     assert by_id(picks, "sure_followers") == {208: 8, 305: 5}
 
 
-def test_collapsers_remove_what_they_promise_and_beat_the_highest_degrees(spark, data_dir, edges):
+def test_collapsers_beat_the_highest_degrees_and_rival_a_greedy_search(spark, data_dir, edges):
     picks = core_queries.choose_collapsers(spark, data_dir).collect()
     plain = brute_force.core(edges, 3)
 
@@ -129,6 +130,33 @@ def test_collapsers_remove_what_they_promise_and_beat_the_highest_degrees(spark,
     assert {pick.total_loss for pick in picks} == {total}
     assert len(picks) <= sum(pick.sure_loss for pick in picks) <= total
     assert total >= loss(sorted(plain, key=plain.get)[-len(picks) :])
+    assert total >= 0.95 * greedy_loss(edges, 3, len(picks))
+
+
+def greedy_loss(edges, k, budget):
+    """What is lost by removing, again and again, the member whose loss is largest."""
+    neighbours = {vertex: [] for vertex in brute_force.core(edges, k)}
+    for src, dst in brute_force.inside(edges, neighbours):
+        neighbours[src].append(dst)
+        neighbours[dst].append(src)
+
+    def collapse(vertex):
+        gone, hits = [vertex], Counter({vertex: len(neighbours[vertex])})
+        for other in (other for fallen in gone for other in neighbours[fallen]):
+            hits[other] += 1
+            if len(neighbours[other]) - hits[other] == k - 1:
+                gone.append(other)
+        return set(gone)
+
+    n_before = len(neighbours)
+    for _ in range(budget):
+        gone = max(map(collapse, neighbours), key=len, default=set())
+        neighbours = {
+            vertex: [other for other in others if other not in gone]
+            for vertex, others in neighbours.items()
+            if vertex not in gone
+        }
+    return n_before - len(neighbours)
 
 
 def test_collapsers_match_an_exhaustive_search_on_separate_wheels(spark):

@@ -58,13 +58,40 @@ def cascade_records(edges, degree, k):
 
 @thorough
 @given(GRAPHS, st.integers(1, 6))
-def test_a_cascade_over_all_edges_times_every_later_removal(edges, k):
+def test_a_cascade_over_all_edges_finds_every_later_removal(edges, k):
     records = cascade_records(edges, brute_force.degrees(edges), k)
     fallen = run(fixpoints.follow_cascade, records, [], ["d"])
+    assert sorted(row["id"] for row in fallen) == sorted(later_removals(edges, k))
+
+
+def later_removals(edges, k):
     order = brute_force.removal_order(edges, k)
-    assert {row["id"]: (row["delay"] + 1, row["slack"] + k) for row in fallen} == {
-        vertex: fate for vertex, fate in order.items() if fate[0] not in (None, 1)
-    }
+    return {vertex: fate for vertex, fate in order.items() if fate[0] not in (None, 1)}
+
+
+@thorough
+@given(GRAPHS, st.integers(1, 6), st.integers(1, 4))
+def test_fall_times_come_to_rest_at_the_true_ones_however_vertices_are_partitioned(edges, k, n):
+    slack = {vertex: degree - k for vertex, degree in brute_force.degrees(edges).items()}
+    arcs = [arc for edge in edges for arc in (edge, edge[::-1]) if slack[arc[1]] >= 0]
+    schema = pa.schema(dict.fromkeys(["src", "dst", "weight", "slack", "wave"], pa.int64()))
+
+    def timed_in(part, known):
+        waves = {v: wave for v, (wave, _) in known.items() if v % n != part}
+        waves |= {vertex: 1 for vertex in slack if slack[vertex] < 0}
+        records = [
+            (src, dst, 1, slack[dst], waves.get(src))
+            for src, dst in arcs
+            if dst % n == part and (src in waves or src % n == part)
+        ]
+        batches = [pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(schema)))]
+        for batch in fixpoints.time_falls(batches if records else [], []):
+            yield from ((row["id"], (row["wave"], row["slack"] + k)) for row in batch.to_pylist())
+
+    known = {}
+    while (timed := dict(fate for part in range(n) for fate in timed_in(part, known))) != known:
+        known = timed
+    assert known == later_removals(edges, k)
 
 
 @thorough
@@ -75,14 +102,15 @@ def test_a_cascade_over_some_edges_never_removes_a_core_member(edges, k):
     assert fallen.isdisjoint(brute_force.core(edges, k))
 
 
-def one_pass(edges, bounds, n_parts):
+def one_pass(edges, bounds, n_parts, levels=None):
     records = [(v, v, bounds[v], degree) for v, degree in brute_force.degrees(edges).items()]
     for low, high in (sorted(edge, key=bounds.get) for edge in edges if edge[0] != edge[1]):
         records.append((high, low, bounds[low], 1))
     names, lowered = ("id", "neighbour", "bound", "weight"), {}
     for part in range(n_parts):
         share = [dict(zip(names, row)) for row in records if row[0] % n_parts == part]
-        lowered |= {row["id"]: row["core_number"] for row in run(fixpoints.lower_bounds, share)}
+        settled = run(fixpoints.lower_bounds, share, levels)
+        lowered |= {row["id"]: row["core_number"] for row in settled}
     return lowered
 
 
@@ -99,3 +127,17 @@ def test_bounds_reach_the_core_numbers_however_vertices_are_partitioned(edges, n
     while (lowered := one_pass(edges, bounds, n_parts)) != bounds:
         bounds = lowered
     assert bounds == brute_force.core_numbers(edges)
+
+
+@thorough
+@given(GRAPHS, st.integers(1, 4))
+def test_rounded_bounds_reach_the_rounded_core_numbers(edges, n_parts):
+    levels = [1, 3, 7, 16, 100]
+
+    def rounded(numbers):
+        return {v: max(level for level in levels if level <= n) for v, n in numbers.items()}
+
+    bounds = rounded(brute_force.degrees(edges))
+    while (lowered := one_pass(edges, bounds, n_parts, levels)) != bounds:
+        bounds = lowered
+    assert bounds == rounded(brute_force.core_numbers(edges))

@@ -1,16 +1,20 @@
 """The plans for graphs beyond the size limits, run on small graphs under tiny limits."""
 
+import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from pith.operators import estimates, layers, variants
-from pith.operators.components import label_components, split_by_size
+from pith.operators import blocks, estimates, layers, variants
+from pith.operators.blocks import cut_into_blocks
+from pith.operators.components import label_components
 from pith.operators.core_numbers import core_numbers
 from pith.operators.cores import core_members, members_of_many_cores
-from pith.operators.peeling import Quota, peel
+from pith.operators.peeling import Peeling, Quota, peel
 from pith.plans.scratch import save
+from pith.plans.sizing import BROADCAST_ROWS, TASK_ROWS
 from tests import brute_force
 from tests.helpers import (
     bag,
@@ -21,6 +25,7 @@ from tests.helpers import (
     id_frame,
     path,
     rows,
+    settings,
     strip,
     tangle,
 )
@@ -73,13 +78,25 @@ def test_two_sided_peeling(spark):
     assert rows(result.select("group_id", "id")) == bag(*kept)
 
 
-def test_no_task_gets_part_of_a_component_or_an_oversized_one(spark):
-    small = [path(range(start, start + 4)) for start in range(0, 50, 10)]
-    large = path(range(100, 114))
-    in_tasks, left_out = split_by_size(save(edge_frame(spark, sum(small, large))))
-    tasks = rows(in_tasks.selectExpr("src div 10", "spark_partition_id()"))
-    assert sorted(tasks.values()) == [3] * len(small)
-    assert rows(left_out) == bag(*large)
+def test_blocks_cover_every_vertex_fit_a_task_and_keep_small_components_whole(spark):
+    small = [path(range(start, start + 3)) for start in range(0, 50, 10)]
+    edges = sum(small, path(range(100, 130))) + [(100, leaf) for leaf in range(200, 220)]
+    placed = cut_into_blocks(edge_frame(spark, edges)).frame
+    assert by_id(placed, "degree") == brute_force.degrees(edges)
+    overfull = placed.groupBy("block").agg(F.expr("sum(degree) AS load"), F.collect_list("id"))
+    assert [ids for _, _, ids in overfull.where("load > 12").collect()] == [[100]]
+    block = by_id(placed, "block")
+    assert all(block[src] == block[dst] for component in small for src, dst in component)
+
+
+def test_a_long_shuffled_tail_takes_few_passes_and_one_cutting(spark, monkeypatch):
+    edges = clique(range(5)) + path([0, *random.Random(0).sample(range(10, 3010), 3000)])
+    monkeypatch.setattr(blocks, "cut_into_blocks", cutter := Mock(wraps=cut_into_blocks))
+    with settings(spark, {TASK_ROWS: 1000, BROADCAST_ROWS: 5000}):
+        peeling = Peeling(save(edge_frame(spark, edges)).frame, [Quota("degree", 2)])
+        _, *states = peeling.passes(peeling.all_standing())
+    assert len(states) <= 20 and cutter.call_count == 1
+    assert by_id(states[-1].frame, "degree") == dict.fromkeys(range(5), 4)
 
 
 def test_waves_through_a_component_too_large_for_a_task(spark):
@@ -101,9 +118,15 @@ def test_core_numbers_with_split_bands_and_folded_hubs(spark):
     assert by_id(numbers, "core_number") == brute_force.core_numbers(edges)
 
 
-def test_estimates_stop_before_the_tail_and_stay_within_the_factor(spark):
-    estimated = estimates.approx_core_numbers(edge_frame(spark, HUB_AND_STRIP), check_every=2)
+def test_estimates_stay_within_the_factor_and_do_not_depend_on_the_limits(spark):
+    edges = edge_frame(spark, HUB_AND_STRIP)
+    estimated = estimates.approx_core_numbers(edges)
     found, exact = by_id(estimated, "core_estimate"), brute_force.core_numbers(HUB_AND_STRIP)
     assert found != exact
     assert all(exact[v] / 1.5 <= found[v] <= exact[v] * 1.5 for v in exact)
     assert estimated.where("core_estimate > degree").isEmpty()
+    nearly_core = rows(estimates.approx_k_core(edges, 3, tolerance=0.1))
+    assert nearly_core.total() > len(brute_force.core(HUB_AND_STRIP, 3))
+    with settings(spark, {TASK_ROWS: 10**6, BROADCAST_ROWS: 10**6}):
+        assert rows(estimates.approx_core_numbers(edges)) == rows(estimated)
+        assert rows(estimates.approx_k_core(edges, 3, tolerance=0.1)) == nearly_core

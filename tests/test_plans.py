@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pith.operators import baskets
-from pith.operators.components import label_components
+from pith.operators.components import label_components, with_component_size
 from pith.operators.cores import core_members
 from pith.operators.groups import distinct_memberships, edges_within_groups
 from pith.plans.joins import join_both_ends
@@ -21,6 +21,13 @@ from pith.streaming.base import earliest_events
 from tests.helpers import bag, clique, edge_frame, event, event_frame, frame, rows, settings, tangle
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SCALED_DOWN = {
+    **NO_AUTOMATIC_BROADCAST,
+    BROADCAST_ROWS: 0,
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 @pytest.fixture
@@ -55,19 +62,22 @@ def test_a_hub_is_split_at_both_ends_of_a_shuffled_join(spark, plan_of):
     edges = spark.range(60_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 0, id) AS src", "IF(id % 3 = 1, 0, id) AS dst", "md5(string(id)) AS rel"
     )
-    scaled_down = {
-        **NO_AUTOMATIC_BROADCAST,
-        BROADCAST_ROWS: 0,
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, scaled_down):
+    with settings(spark, SCALED_DOWN):
         total = join_both_ends(edges, save(spark.range(60_000)).lookup()).agg(F.max("rel"))
         total.collect()
     assert plan_of(total).split("== Initial Plan ==")[0].count("Join(skew=true)") == 2
 
 
+def test_the_giant_component_is_split_when_its_size_is_joined(spark, plan_of):
+    members = spark.range(90_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS id", "IF(id % 3 = 0, id, 0) AS component"
+    )
+    with settings(spark, SCALED_DOWN):
+        total = with_component_size(members).agg(F.max("id"), F.max("component_size"))
+        assert total.collect()[0][1] == 60_001
+    assert "Join(skew=true)" in plan_of(total).split("== Initial Plan ==")[0]
+
+
 def test_a_hot_key_is_cut_down_before_its_earliest_events_are_shuffled(spark, plan_of):
     events = event_frame(spark, [event(number, "add", 1, 2) for number in range(20)])
     assert "row_number(), 2, Partial" in plan_of(earliest_events(events.repartition(4), ["src"], 2))

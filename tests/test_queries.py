@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import duckdb
 import pytest
 
+from pith.plans.sessions import session_with
+from pith.plans.sizing import BROADCAST_ROWS, TASK_ROWS
 from pith.queries import (
     changes,
     changes_sql,
@@ -19,7 +21,7 @@ from pith.queries import (
     network_sql,
 )
 from pith.sources.tables import SCHEMAS
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import MARKED_EDGE_FILES, odd_tables, write_tables
 
 STATEMENTS = {
     getattr(queries, name.lower()): sql
@@ -87,3 +89,32 @@ def test_refused_files_give_a_single_row(spark, query, tmp_path):
     found, expected = both_answers(spark, query, tmp_path)
     assert found == expected
     assert found[1].total() == 1
+
+
+@pytest.mark.parametrize("text", MARKED_EDGE_FILES)
+@pytest.mark.parametrize("query", [files.run_core_job, changes.stream_edge_files], ids=name_of)
+def test_files_with_a_byte_order_mark_lose_no_edge(spark, query, text, tmp_path):
+    lines = [("a.csv", *line) for line in enumerate([*text.split(), "1,3", "1,4", "2,3", "2,4"])]
+    write_tables(tmp_path, {"vertex_lines": lines, "edge_lines": lines})
+    found, expected = both_answers(spark, query, tmp_path)
+    assert found == expected
+    assert sum(row[-1] is not None for row in found[1].elements()) == 6
+
+
+ITERATIVE = [
+    network.connected_components,
+    cores.largest_k_core,
+    cores.peeling_rounds,
+    cores.core_periphery,
+    cores.group_cores,
+    cores.directed_core,
+    decomposition.onion_layers,
+]
+
+
+def test_iterative_queries_match_their_sql_when_the_graph_exceeds_the_limits(spark, data_root):
+    cramped = session_with(spark, {TASK_ROWS: "250", BROADCAST_ROWS: "250"})
+    with ThreadPoolExecutor(max_workers=len(ITERATIVE)) as pool:
+        answers = pool.map(lambda q: both_answers(cramped, q, data_root / "sf0.001"), ITERATIVE)
+        for query, (found, expected) in zip(ITERATIVE, answers):
+            assert found == expected, name_of(query)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pith.jobs.core_number_store import CoreNumberStore
 from pith.jobs.edge_store import EdgeStore
+from pith.plans.scratch import save
 from pith.sources.versioned import KeyedTable, superseded_paths
 from tests import brute_force
 from tests.helpers import bag, by_id, clique, edge_frame, event, event_frame, frame, path, rows
@@ -35,6 +36,27 @@ def test_only_the_first_finished_write_of_a_version_counts(spark, tmp_path):
     assert rows(table.read()) == bag((1, 11))
 
 
+def rows_scanned(spark, dataframe):
+    """The rows that the stages of a query read from files."""
+    context = spark.sparkContext
+    context.setJobGroup("counted-scan", "")
+    dataframe.collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("counted-scan"))
+    return sum(store.lastStageAttempt(stage).inputRecords() for job in jobs for stage in job.stageIds)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(spark.range(10**6).selectExpr("id * 7919 % 1000000 AS id", "0L AS value"), 0)
+    table.upsert(frame(spark, [(5, 1)], SCHEMA), 1)
+    found = table.read(keys=save(frame(spark, [(5,), (987_654,)], "id long")))
+    assert 0 < rows_scanned(spark, found) < 50_000
+    assert rows(found) == bag((5, 1), (987_654, 0))
+
+
 def test_late_and_repeated_events_never_override_newer_ones(spark, tmp_path):
     store = EdgeStore(spark, str(tmp_path))
     store.load(edge_frame(spark, [(2, 1), (1, 2), (3, 4), (5, 5)]))

@@ -1,5 +1,7 @@
 """Streaming jobs across restarts, with late events, repeated deliveries and a stop mid-batch."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +15,7 @@ from pith.streaming.monitors import (
     ParallelEdgeDetector,
 )
 from pith.streaming.structure import ComponentTracker, LargestCoreTracker
+from tests import brute_force
 from tests.helpers import MONDAY, arrow_table, bag, clique, cycle, edge_frame, event, rows
 
 
@@ -63,6 +66,7 @@ def test_parallel_edges(spark, tmp_path):
     late = event(4, "add", 1, 2, minute=1)
     assert feed.deliver(*first, late, stop=True) == bag((1, 2, 3, 4, 1))
     assert feed.deliver(late, event(5, "add", 7, 7)) == bag((1, 2, 3, 4, 1), (7, 7, 2, 3, 5))
+    assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_late_event_corrects_an_alert(spark, tmp_path):
@@ -88,6 +92,8 @@ def test_merging_relabels_vertices_that_the_batch_does_not_touch(spark, tmp_path
     assert (7, 5, 3) in feed.deliver(*first)
     merged = feed.deliver(event(5, "add", 6, 3), event(6, "remove", 6, 7), stop=True)
     assert merged == bag(*((vertex, 2, 5) for vertex in (2, 3, 5, 6, 7)), (9, 9, 1))
+    merged_again = feed.deliver(event(7, "add", 1, 2), event(8, "add", 9, 10))
+    assert merged_again == bag(*((v, 1, 6) for v in (1, 2, 3, 5, 6, 7)), (9, 9, 2), (10, 9, 2))
 
 
 def test_each_batch_replaces_the_published_core(spark, tmp_path):
@@ -99,6 +105,22 @@ def test_each_batch_replaces_the_published_core(spark, tmp_path):
     assert rows(feed.job().edges()) == bag((7, 7), *clique([7, 8, 9]))
 
 
+def test_the_core_equals_a_fresh_run_after_every_batch(spark, tmp_path):
+    draw = random.Random(3)
+    nearby = [(a, b) for a in range(60) for b in range(a, a + 5)]
+    present = set(draw.sample(nearby, 130))
+    feed = Feed(spark, tmp_path, LargestCoreTracker, edge_frame(spark, present), 3)
+    for minute, (n_added, n_removed) in enumerate([(25, 0), (20, 30)]):
+        added = set(draw.sample(sorted(set(nearby) - present), n_added))
+        removed = set(draw.sample(sorted(present), n_removed))
+        present = (present | added) - removed
+        changes = [("add", *pair) for pair in added] + [("remove", *pair) for pair in removed]
+        found = feed.deliver(*(event(n, *change, minute) for n, change in enumerate(changes)))
+        expected = brute_force.largest_core(list(present), 3)
+        assert expected and found == bag(*expected.items())
+        assert rows(feed.job().edges()) == bag(*brute_force.inside(present, expected))
+
+
 def test_edge_files_are_loaded_exactly_once(spark, tmp_path):
     def new_job():
         return EdgeFileLoader(spark, str(tmp_path / "job"))
