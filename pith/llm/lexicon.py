@@ -17,11 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pith.llm.batches import map_batches
 from pith.llm.words import Words, chunks, map_texts
 
 MAX_CANDIDATES = 5000
 
 _STEM_LENGTHS = range(3, 11)
+# Every word is held once per stem length, so chunks are smaller than elsewhere.
+_CHUNK_BYTES = 1 << 20
 _MIN_TOXIC_DOCUMENTS = 2
 # How much of a toxic document is still to be explained after one more sign has been found in it.
 _RESIDUE = 0.3
@@ -72,7 +75,7 @@ class SignCandidates:
     def __init__(self, sample: DataFrame):
         self._signs = _telling_signs(sample)
         holdings = partial(_held_signs, pa.array(self._signs, pa.string()))
-        held = map_texts(F.col("text"), holdings, "array<int>").alias("held")
+        held = map_texts(F.col("text"), holdings, "array<int>", _CHUNK_BYTES).alias("held")
         table = sample.select("toxic", "fold", held).toArrow()
         self._toxic, self._folds = table["toxic"].to_numpy(), table["fold"].to_numpy()
         self._holders = pc.list_parent_indices(table["held"].combine_chunks()).to_numpy()
@@ -109,7 +112,7 @@ def _telling_signs(sample: DataFrame) -> list[str]:
     """Signs found mostly in toxic documents. Among equals the denser, then the narrower, leads."""
     schema = "sign string, n_toxic long, n_clean long, density long"
     sums = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean", "density")]
-    counts = sample.select("text", "toxic").mapInArrow(_count_signs, schema)
+    counts = map_batches(sample.select("text", "toxic"), _count_signs, schema)
     best = (
         counts.groupBy("sign")
         .agg(*sums)
@@ -141,7 +144,7 @@ def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
 
 def _count_signs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in chunks(batch["text"]):
+        for rows in chunks(batch["text"], _CHUNK_BYTES):
             signs, holders, held, shares = _occurrences(batch["text"][rows])
             toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[holders]
             weights = toxic, ~toxic, toxic * np.round(1e6 * shares)

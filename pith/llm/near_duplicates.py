@@ -13,6 +13,7 @@ signatures and then full sets are compared, and only a spanning forest comes bac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pith.llm.batches import map_batches
 from pith.llm.corpus import ids_and_texts
 from pith.llm.minhash import EVIDENCE, SKETCH, MinHash
 from pith.llm.star_components import star_components
@@ -184,4 +185,4 @@ class _Candidates:
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         gathered = tiles.repartition("tile").sortWithinPartitions("tile")
-        return gathered.mapInArrow(self._minhash.link_tiles, "a long, b long")
+        return map_batches(gathered, self._minhash.link_tiles, "a long, b long")

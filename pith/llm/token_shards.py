@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pith.llm.batches import BATCH_BYTES, map_batches
 from pith.llm.corpus import ids_and_texts
 from pith.llm.feistel import FeistelPermutation
 from pith.llm.task_files import opened, published
@@ -30,7 +31,6 @@ from pith.sources.filesystem import Location
 _SEQUENCE = pa.schema(
     {"number": pa.int64(), "doc_ids": pa.list_(pa.int64()), "n_tokens": pa.int64(), "tokens": pa.binary()}
 )
-_READ_BYTES = 4 << 20
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -75,7 +75,7 @@ class TokenShards:
     def read(self, start: int = 0, stop: int | None = None) -> Iterator[tuple[int, np.ndarray]]:
         """Yield (slot, token ids) in training order, from slot ``start`` to before ``stop``."""
         stop = self.n_sequences if stop is None else min(stop, self.n_sequences)
-        at_once = max(_READ_BYTES // self.stride, 1)
+        at_once = max(BATCH_BYTES // self.stride, 1)
         while start < stop:
             shard, skipped = divmod(start, self.shard_sequences)
             end = min(stop, start - skipped + self.shard_sequences)
@@ -107,7 +107,7 @@ def pack_sequences(documents: DataFrame, tokenizer: Tokenizer, length: int = 204
     if length < 1:
         raise ValueError(f"length must be at least 1, not {length}")
     schema = "number long, doc_ids array<long>, n_tokens long, tokens binary"
-    cut = ids_and_texts(documents).mapInArrow(partial(_cut_sequences, tokenizer, length), schema)
+    cut = map_batches(ids_and_texts(documents), partial(_cut_sequences, tokenizer, length), schema)
     return Sequences(save(cut.withColumn("part", F.spark_partition_id()), "zstd"), length, tokenizer)
 
 
@@ -140,7 +140,7 @@ def write_shards(
         wave = placed.where(F.col("shard").between(first, first + per_wave - 1))
         ranged = wave.repartitionById(per_wave, (F.col("shard") - first).cast("int"))
         records = ranged.select("slot", "tokens").sortWithinPartitions("slot")
-        records.mapInArrow(partial(_write_records, shards), "shard long").count()
+        map_batches(records, partial(_write_records, shards), "shard long").count()
     with published(f"{shards.uri}/manifest.json") as manifest:
         manifest.write(json.dumps(asdict(shards), indent=2).encode())
     return shards
@@ -208,7 +208,7 @@ def _write_records(shards: TokenShards, batches: Iterable[pa.RecordBatch]) -> It
 def _read_records(
     shards: TokenShards, start: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    at_once = max(_READ_BYTES // shards.stride, 1)
+    at_once = max(BATCH_BYTES // shards.stride, 1)
     for shard in (number for batch in batches for number in batch["id"].to_pylist()):
         first = shard * shards.shard_sequences
         for records in batched(shards.read(max(first, start), first + shards.shard_sequences), at_once):

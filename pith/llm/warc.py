@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pith.llm.batches import BATCH_BYTES, map_batches
 from pith.llm.task_files import opened, published
 from pith.llm.warc_records import format_record, parse_record
 from pith.llm.zstd_frames import ArchiveError, Frame, read_frames, start_archive
@@ -39,7 +40,6 @@ _RECORDS = pa.schema(
         "error": pa.string(),
     }
 )
-_BATCH_BYTES = 4 << 20
 _SAMPLE_BYTES = 1 << 20
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
@@ -85,8 +85,8 @@ def write_warc(
     )
     folder = Location(pages.sparkSession, path).qualified()
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    archives = marked.mapInArrow(partial(_write_archive, folder, date), "archive string, bytes long")
-    archives.write.parquet(f"{path}/_manifest")
+    write = partial(_write_archive, folder, date)
+    map_batches(marked, write, "archive string, bytes long").write.parquet(f"{path}/_manifest")
 
 
 def _read_archives(
@@ -94,14 +94,14 @@ def _read_archives(
 ) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-        with io.BufferedReader(opened(uri), _BATCH_BYTES) as stream:
+        with io.BufferedReader(opened(uri), BATCH_BYTES) as stream:
             for frame in read_frames(stream, max_record_bytes):
                 row = {"archive": uri, "offset": frame.offset} | _columns(frame)
                 if strict and "error" in row:
                     raise ArchiveError(f"{uri} at byte {frame.offset}: {row['error']}")
                 rows.append(row)
                 n_bytes += len(frame.content or row["error"]) + len(uri)
-                if n_bytes >= _BATCH_BYTES:
+                if n_bytes >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                     rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)

@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pith.llm.arrays import offsets_of
+from pith.llm.batches import limit_batch_bytes
 
 CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 256
@@ -36,6 +37,7 @@ def map_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, n_bytes)])
 
+    limit_batch_bytes(SparkSession.active())
     # Otherwise a filter on the result is pushed below it and computes it a second time.
     return F.arrow_udf(apply, returns).asNondeterministic()(text)
 
