@@ -42,11 +42,12 @@ def cut_into_blocks(edges: DataFrame, scope: Sequence[str] = ()) -> Saved:
             merged = steps[-1].frame.groupBy(*scope, F.col("leader").alias("id"))
             sizes = save(merged.agg(F.sum("degree").alias("degree")))
             links = contract(open_links.frame, steps[-1], scope)
-        labels = sizes.frame.selectExpr(*key, "id AS component").limit(0)
+        labels = sizes.frame.selectExpr(*key, "0L AS component").limit(0)
         for step in reversed(steps):
             labels = inherit_labels(step.select(*key, "leader"), labels, scope).lookup()
-        placed = inherit_labels(vertices.select("*", F.col("id").alias("leader")), labels, scope)
-        return keep(placed).select(*key, "degree", F.col("component").alias("block"))
+        placed = vertices.frame.join(labels, key, "left")
+        block = F.coalesce("component", F.xxhash64("id")).alias("block")
+        return keep(save(placed.select(*key, "degree", block)))
 
 
 def _mergers(picks: Saved, scope: Sequence[str], limit: int) -> Saved:
