@@ -29,7 +29,7 @@ from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, replacing, save, short_lived_scratch
 from pith.plans.sizing import sized, task_rows
 
-_FEW_MOVED = 0.05
+_FEW_MOVED = 0.1
 
 
 def core_numbers(edges: DataFrame, bounds: DataFrame | None = None) -> Saved:
