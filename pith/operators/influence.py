@@ -61,10 +61,11 @@ def _steps(links: DataFrame, state: Saved, base: float) -> DataFrame:
     scores = state.frame
     for step in range(_STEPS_PER_PASS):
         senders = sized(scores.select("id", "score", "change"), state.n_rows)
-        moving, lost = ("src_change", F.lit(0.0)) if step else ("src_score", -F.col("score"))
+        moving = "src_change" if step else "src_score"
+        own_change = F.lit(0.0) if step else base - F.col("score")
         inflow = join_end(links, senders, "src").selectExpr(
             "dst", "0", "0", "share * src_score", f"share * {moving}"
         )
-        own = state.frame.withColumns({"score": F.lit(base), "change": lost})
+        own = state.frame.withColumns({"score": F.lit(base), "change": own_change})
         scores = own.union(inflow).groupBy("id").agg(*sums)
     return scores
