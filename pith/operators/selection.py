@@ -1,7 +1,7 @@
 """Choosing the few vertices whose retention or loss matters most to a core.
 
 The best choice is NP-hard in both directions. These functions score every vertex in near-linear
-work, in shares that don't overlap, pick the best, and then measure the joint effect exactly.
+work, pick the best, and then measure the joint effect exactly.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +12,14 @@ from pith.operators.components import component_sizes, label_components
 from pith.operators.cores import core_members
 from pith.operators.edges import collapse_edges, induced_edges, seen_from_both_ends
 from pith.operators.layers import removal_order
-from pith.operators.peeling import Quota, peel
-from pith.operators.resilience import core_without
+from pith.operators.peeling import Peeling, Quota, peel
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, replacing, save, short_lived_scratch
 from pith.plans.sizing import sized
 
 # Using up a share s of a neighbour's reserve counts as this * s**2 of a lost member.
 _STRAIN_WEIGHT = 0.5
+_OUT_OF_REACH = 1 << 62
 
 
 def _best(candidates: DataFrame, budget: int, *order: Column) -> Saved:
@@ -79,14 +79,14 @@ def _blame(edges: DataFrame, fallen: DataFrame, k: int) -> DataFrame:
     )
 
 
-def choose_collapsers(edges: DataFrame, k: int, budget: int) -> DataFrame:
+def choose_collapsers(edges: DataFrame, k: int, budget: int, n_trials: int = 8) -> DataFrame:
     """Pick up to ``budget`` members of the k-core whose joint loss shrinks it most.
 
     The columns are (id, pick_rank, sure_loss, total_loss): exactly how many members, itself
     included, this pick removes after the earlier ones, and how many all of them remove together.
-    The core is scored anew after each pick, so that later picks exploit the damage done.
+    Before each pick the whole core is scored anew, and the ``n_trials`` best are tried out.
     """
-    require_positive(k=k, budget=budget)
+    require_positive(k=k, budget=budget, n_trials=n_trials)
     picks = []
     with short_lived_scratch():
         core = core_members(edges, k)
@@ -94,22 +94,36 @@ def choose_collapsers(edges: DataFrame, k: int, budget: int) -> DataFrame:
         links = save(collapse_edges(inner.where("src != dst"))).frame
         while len(picks) < budget and (n_before := core.n_rows):
             with short_lived_scratch() as keep:
-                best = _collapse_scores(links, core, k).orderBy(F.desc("score"), "id").first().id
-                pick = core.frame.where(F.col("id") == best)
-                core = replacing(core, keep(core_without(inner, core, sized(pick, 1), k)))
+                leading = _collapse_scores(links, core, k).orderBy(F.desc("score"), "id")
+                best, rest = _costliest([row.id for row in leading.take(n_trials)], inner, core, k)
+                core = replacing(core, keep(rest))
             picks.append((best, len(picks) + 1, n_before - core.n_rows))
     total = sum(loss for _, _, loss in picks)
     schema = "id long, pick_rank long, sure_loss long, total_loss long"
     return edges.sparkSession.createDataFrame([(*pick, total) for pick in picks], schema)
 
 
+def _costliest(ids: list[int], edges: DataFrame, core: Saved, k: int) -> tuple[int, Saved]:
+    """The first of ``ids`` whose loss leaves the smallest core, and that core.
+
+    One peeling runs a trial per id side by side, in which that id has a quota that nobody can meet.
+    """
+    trial = F.explode(F.lit(ids).cast("array<long>")).alias("trial")
+    quota = Quota("degree", F.when(F.col("id") == F.col("trial"), _OUT_OF_REACH).otherwise(k))
+    peeling = Peeling(edges.select("*", trial), [quota], scope=["trial"])
+    standing = core.frame.select(trial, "id", "degree", F.lit(False).alias("pinned"))
+    left = peeling.finish(standing).frame
+    sizes = dict(left.groupBy("trial").count().collect())
+    best = min(ids, key=lambda candidate: sizes.get(candidate, 0))
+    return best, save(left.where(F.col("trial") == best).select("id", "degree"))
+
+
 def _collapse_scores(links: DataFrame, core: Saved, k: int) -> DataFrame:
-    """One (id, score) row per cluster of the core that is worth removing.
+    """One (id, score) row per cluster of the core: the worth of all that falls with it.
 
     Members that cannot spare the edges between them fall as one cluster, and take along every
-    cluster that cannot spare its edges to them. Each cluster is credited to the farthest-reaching
-    cluster that topples it, so picks don't compete for the same victims. Its worth is its size plus
-    the strain that its fall puts on the neighbours who stay.
+    cluster that cannot spare its edges to them. A cluster's worth is its size plus the strain that
+    its fall puts on the neighbours who stay.
     """
     reserves = core.lookup("id", (F.col("degree") - k + 1).alias("reserve"))
     adjacent = join_both_ends(links, reserves)
@@ -128,11 +142,5 @@ def _collapse_scores(links: DataFrame, core: Saved, k: int) -> DataFrame:
     values = save(members.union(strains).groupBy("id").agg(F.sum("worth").alias("worth")))
 
     fatal = dealt.where("blow >= 1").drop("blow").union(values.frame.select("id", "id"))
-    topples = save(join_end(fatal.distinct(), values.lookup(), "victim")).frame
-    reach = save(topples.groupBy("id").agg(F.sum("victim_worth").alias("reach")))
-    credited = (
-        topples.join(reach.lookup(), "id")
-        .groupBy("victim", "victim_worth")
-        .agg(F.expr("min_by(id, struct(-reach, id)) AS id"))
-    )
-    return credited.groupBy("id").agg(F.sum("victim_worth").alias("score"))
+    topples = join_end(fatal.distinct(), values.lookup(), "victim")
+    return topples.groupBy("id").agg(F.sum("victim_worth").alias("score"))
