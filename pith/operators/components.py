@@ -17,6 +17,7 @@ from pith.graph import Graph
 from pith.operators import fixpoints
 from pith.operators.edges import arcs, canonical_edges
 from pith.operators.vertices import distinct_ids, named_members, restrict_vertices, with_names
+from pith.plans.hot_keys import TotalsJoin
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, as_lookup, replacing, save, short_lived_scratch
 from pith.plans.sizing import into_tasks, may_broadcast, sized, task_rows
@@ -104,8 +105,9 @@ def inherit_labels(leaders: Saved, labels: DataFrame, scope: Sequence[str]) -> S
 
 def _name_by_lowest_id(labels: Saved, scope: Sequence[str]) -> DataFrame:
     key = [*scope, "component"]
-    names = save(labels.frame.groupBy(*key).agg(F.min("id").alias("lowest")))
-    joined = labels.frame.join(names.lookup(), key)
+    totals = F.min("id").alias("lowest"), F.count("*").alias("n_vertices")
+    names = save(labels.frame.groupBy(*key).agg(*totals))
+    joined = TotalsJoin(key, load="n_vertices", spread=["id"]).stored(labels.frame, names)
     return sized(joined.selectExpr(*scope, "id", "lowest AS component"), labels.n_rows)
 
 
@@ -131,8 +133,8 @@ def with_component_size(membership: DataFrame) -> DataFrame:
     A join rather than a window, which would put a giant component into one task.
     """
     sizes = save(component_sizes(membership).withColumnRenamed("n_vertices", "component_size"))
-    joined = membership.join(sizes.lookup(), "component")
-    return joined.select(*membership.columns, "component_size")
+    by_component = TotalsJoin(["component"], load="component_size", spread=["id"])
+    return by_component.stored(membership, sizes).select(*membership.columns, "component_size")
 
 
 def largest_labels(membership: Saved, scope: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from pith.operators import baskets
 from pith.operators.components import label_components, with_component_size
 from pith.operators.cores import core_members
 from pith.operators.groups import distinct_memberships, edges_within_groups
+from pith.plans.hot_keys import TotalsJoin
 from pith.plans.joins import join_both_ends
 from pith.plans.ranking import with_position
 from pith.plans.scratch import CHECKPOINT_DIR, save, scratch_folder, short_lived_scratch
@@ -68,14 +69,29 @@ def test_a_hub_is_split_at_both_ends_of_a_shuffled_join(spark, plan_of):
     assert plan_of(total).split("== Initial Plan ==")[0].count("Join(skew=true)") == 2
 
 
-def test_the_giant_component_is_split_when_its_size_is_joined(spark, plan_of):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_the_giant_component_is_split_when_its_size_is_joined(spark, adaptive):
     members = spark.range(90_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS id", "IF(id % 3 = 0, id, 0) AS component"
     )
-    with settings(spark, SCALED_DOWN):
-        total = with_component_size(members).agg(F.max("id"), F.max("component_size"))
-        assert total.collect()[0][1] == 60_001
-    assert "Join(skew=true)" in plan_of(total).split("== Initial Plan ==")[0]
+    # Partitions this small would be merged into one task however evenly they are filled.
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, SCALED_DOWN | unmerged | {"spark.sql.adaptive.enabled": adaptive}):
+        placed = with_component_size(members).withColumn("task", F.spark_partition_id())
+        tasks = placed.groupBy("task").agg(F.count("*"), F.max("component_size")).collect()
+    _, n_rows, largest = zip(*tasks)
+    assert (sum(n_rows), max(largest)) == (90_000, 60_001)
+    assert max(n_rows) < 15_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, tiny_limits, how):
+    tuples = [(0, n % 40) for n in range(100)] + [(n, None) for n in range(20)] + [(None, 1)]
+    table = frame(spark, tuples, "key long, value long")
+    totals = table.where("key < 15").groupBy("key").count()
+    join = TotalsJoin(["key"], load="count", spread=["value"], how=how)
+    for listed in (totals, totals.limit(0)):
+        assert rows(join.computed(table, listed, at_most=15)) == rows(table.join(listed, "key", how))
 
 
 def test_a_hot_key_is_cut_down_before_its_earliest_events_are_shuffled(spark, plan_of):
