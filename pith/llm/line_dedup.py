@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pith.llm.corpus import ids_and_texts, whole_text
 from pith.llm.line_index import LINE_KEY, LineIndex
+from pith.plans.hot_keys import TotalsJoin
 from pith.plans.scratch import Saved, save, scratch_folder, short_lived_scratch
 from pith.plans.sizing import sized
 
@@ -91,7 +92,8 @@ def _dropped_lines(documents: DataFrame, rule: LineRule, index: LineIndex, n_bat
         for top in range(highest, lowest - 1, -width):
             index.add(lines.frame.where(F.col("doc_id").between(max(top - width + 1, lowest), top)))
         repeated = save(index.entries().where(F.col("n_documents") >= rule.min_documents))
-        lost = lines.frame.join(repeated.lookup(), LINE_KEY).where("doc_id != owner")
+        by_line = TotalsJoin(LINE_KEY, load="n_documents", spread=["doc_id", "line_no"])
+        lost = by_line.stored(lines.frame, repeated).where("doc_id != owner")
         return keep(save(lost.select("doc_id", "text_hash", "line_no")))
 
 

@@ -18,7 +18,8 @@ from pith.llm.corpus import ids_and_texts
 from pith.llm.minhash import EVIDENCE, SKETCH, MinHash
 from pith.llm.star_components import star_components
 from pith.llm.words import map_texts
-from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
+from pith.plans.hot_keys import TotalsJoin
+from pith.plans.scratch import Saved, save, short_lived_scratch
 
 BLOCK_DOCUMENTS = 1000
 
@@ -43,8 +44,9 @@ def near_duplicate_classes(
     sketched = texts.select("doc_id", map_texts(F.col("text"), minhash.sketch, SKETCH).alias("it"))
     sketches = save(sketched.select("doc_id", "it.*")).frame
     takes_part = "n_shingles > 0 AND doc_id IS NOT NULL"
-    copies = save(_shared_keys(sketches.where(takes_part), _SET).select(*_SET, "lowest"))
-    folded = sketches.join(copies.lookup(), _SET, "left").withColumn(
+    copies = save(_shared_keys(sketches, _SET).drop("highest"))
+    by_set = TotalsJoin(_SET, load="n_rows", spread=["doc_id"], how="left")
+    folded = by_set.stored(sketches, copies).withColumn(
         "node", F.expr(f"IF({takes_part}, coalesce(lowest, doc_id), doc_id)")
     )
     with short_lived_scratch() as keep:
@@ -91,7 +93,8 @@ class _Candidates:
             "posexplode(buckets) AS (band, bucket)",
         )
         buckets = save(_shared_keys(entries, ["bucket"]))
-        self._members = save(entries.join(buckets.lookup(), "bucket"))
+        by_bucket = TotalsJoin(["bucket"], load="n_rows", spread=["doc_id"])
+        self._members = save(by_bucket.stored(entries, buckets))
         reach = ["min(lowest) AS lowest", "max(highest) AS highest", "max(n_rows) AS n_rows"]
         by_document = self._members.frame.groupBy("doc_id")
         self._homes = save(by_document.agg(F.max("load").alias("load"), *map(F.expr, reach)))
@@ -120,12 +123,12 @@ class _Candidates:
         seated = self._homes.frame
         n_blocks = F.ceil(F.sum("load") / _FIRST_SWEEP_SHARE).alias("n_blocks")
         for side, end in enumerate(("lowest", "highest")):
-            loads = self._homes.frame.groupBy(end).agg(n_blocks)
-            crowded = as_lookup(loads.where("n_blocks > 1"), self._homes.n_rows)
+            crowded = self._homes.frame.groupBy(end).agg(n_blocks).where("n_blocks > 1")
+            by_family = TotalsJoin([end], load="n_blocks", spread=["doc_id"], how="left")
+            seated = by_family.computed(seated, crowded, self._homes.n_rows)
             block = f"pmod(xxhash64({side}, doc_id), coalesce(n_blocks, 1))"
             seat = F.expr(f"xxhash64({side}, {end}, {block})")
-            seated = seated.join(crowded, end, "left").withColumn(f"by_{end}", seat)
-            seated = seated.drop("n_blocks")
+            seated = seated.withColumn(f"by_{end}", seat).drop("n_blocks")
         return seated.selectExpr(
             "doc_id", "IF(n_rows > 2, array(by_lowest, by_highest), array(by_lowest)) AS seats"
         )
@@ -158,11 +161,16 @@ class _Candidates:
             "max_by(label, load) AS major",
             "ceil(max(load)) AS n_major",
             "greatest(ceil(sum(load) - max(load)), 1) AS n_minor",
+            "sum(load) AS bucket_load",
         ]
         parts = labelled.groupBy("bucket", "label").agg(*map(F.expr, per_part))
-        buckets = parts.groupBy("bucket").agg(*map(F.expr, per_bucket)).where("unsettled")
+        buckets = parts.groupBy("bucket").agg(*map(F.expr, per_bucket))
+        # A large bucket is listed even when settled, so that the join knows to split it.
+        listed = buckets.where("unsettled OR bucket_load > 1")
+        by_bucket = TotalsJoin(["bucket"], load="bucket_load", spread=["doc_id"])
+        joined = by_bucket.computed(labelled, listed, self._members.n_rows // 2)
         draw = "xxhash64(doc_id)"
-        return labelled.join(as_lookup(buckets, self._members.n_rows // 2), "bucket").selectExpr(
+        return joined.where("unsettled").selectExpr(
             "doc_id",
             "label",
             "bucket",

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). No step gathers a
-node's neighbours: their minimum is combined before the shuffle and then joined back.
+node's neighbours: their minimum is combined before the shuffle and joined back with hot nodes salted.
 """
 
 from itertools import cycle
@@ -9,7 +9,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pith.plans.scratch import Saved, as_lookup, save
+from pith.plans.hot_keys import TotalsJoin
+from pith.plans.scratch import Saved, save
 
 
 def star_components(links: DataFrame) -> Saved:
@@ -22,31 +23,31 @@ def star_components(links: DataFrame) -> Saved:
     for step in cycle((_large_star, _small_star)):
         if quiet_steps == 2 or not edges.n_rows:
             break
-        # Grouping by a struct keeps the join before it free to split a hot node.
-        merged = step(edges).groupBy(F.struct("node", "root").alias("edge"))
-        moves = merged.agg(F.bool_or("moved").alias("moved")).select("edge.*", "moved")
+        moves = step(edges).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
         edges, previous = save(moves, n_moved=F.count_if("moved")), edges
         previous.discard()
         quiet_steps = 0 if edges.measures["n_moved"] else quiet_steps + 1
     return edges.select("node", "root")
 
 
-def _lowest_neighbours(edges: Saved, key: str) -> DataFrame:
-    lowest = edges.frame.groupBy("node").agg(F.min("root").alias("lowest"))
-    return as_lookup(lowest.withColumnRenamed("node", key), edges.n_rows)
-
-
 def _large_star(edges: Saved) -> DataFrame:
     """Every node hands its larger neighbours to its lowest one."""
-    joined = edges.frame.join(_lowest_neighbours(edges, "root"), "root", "left")
-    return joined.selectExpr(
+    ends = edges.frame.selectExpr("stack(2, node, root, root, NULL) AS (root, smaller)")
+    totals = ends.groupBy("root").agg(
+        F.expr("min(smaller) AS lowest"), F.expr("count_if(smaller IS NULL) AS n_larger")
+    )
+    by_root = TotalsJoin(["root"], load="n_larger", spread=["node"])
+    return by_root.computed(edges.frame, totals.where("n_larger > 0"), edges.n_rows).selectExpr(
         "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: Saved) -> DataFrame:
     """Every node hands its smaller neighbours to its lowest one, and stays linked to that."""
-    joined = edges.frame.join(_lowest_neighbours(edges, "node"), "node")
-    return joined.selectExpr(
+    totals = edges.frame.groupBy("node").agg(
+        F.expr("min(root) AS lowest"), F.expr("count(*) AS n_smaller")
+    )
+    by_node = TotalsJoin(["node"], load="n_smaller", spread=["root"])
+    return by_node.computed(edges.frame, totals, edges.n_rows).selectExpr(
         "IF(root = lowest, node, root) AS node", "lowest AS root", "root != lowest AS moved"
     )

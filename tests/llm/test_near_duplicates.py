@@ -81,6 +81,11 @@ def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
 
+def test_stars_split_a_node_with_many_larger_and_many_smaller_neighbours(spark, tiny_limits):
+    found = star_components(spark.range(200).selectExpr("id AS a", "100L AS b"))
+    assert rows(found.frame) == bag(*((node, 0) for node in range(1, 200)))
+
+
 def test_stars_reach_the_end_of_a_shuffled_chain(spark):
     links = path(random.Random(0).sample(range(-20, 20), 40)) + [(99, n) for n in range(50, 70)]
     table = frame(spark, [*links, *links[:5], (7, 7), (None, 3)], "a long, b long")
