@@ -5,29 +5,32 @@ indexed by its windows at every offset, so documents need windows only at a stri
 lies wholly inside any copy of the item. Windows within a Hamming radius are candidates, and the
 weighted shingles of the whole item decide.
 
-Documents are scanned and never shuffled. The benchmark goes to the tasks in slices of a bounded
-size, so a larger one costs more lookups but no more memory per index.
+The benchmark goes to the tasks in slices of a bounded size, and the documents are scanned once per
+slice. Only the matches are stored in between, so a larger benchmark costs more lookups, but neither
+more memory per task nor a copy of the corpus.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pith.llm.arrays import offsets_of, ranges
 from pith.llm.corpus import whole_text
 from pith.llm.simhash import MAX_WINDOW_WEIGHT, HammingIndex, window_fingerprints
 from pith.llm.words import Words, map_texts, shingle_hashes
-from pith.plans.scratch import save
+from pith.plans.scratch import Saved, save
+from pith.plans.sizing import sized
 
-SLICE_CHARACTERS = 2_000_000
+# At the default radius, an index takes about 400 bytes of memory per character.
+SLICE_CHARACTERS = 500_000
 
 # A word weighs its length up to this limit, because short words are common and prove little.
 _MAX_WORD_WEIGHT = 8
@@ -79,18 +82,31 @@ def drop_leaks(
 def _with_matches(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule, slice_characters: int
 ) -> DataFrame:
-    """(row, matches). The rows are stored between slices, so that a task holds only one slice."""
-    matched = documents.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    stored = None
+    """(row, matches). The last slice is searched on the fly, and those before it are joined in."""
+    rows = documents.select(F.struct("*").alias("row"))
+    nothing = F.array().cast(_MATCHES)
+    found, earlier = nothing, []
     for number, items in enumerate(_slices(benchmark, slice_characters)):
         if number:
-            stored, previous = save(matched), stored
-            matched = stored.frame
-            if previous:
-                previous.discard()
+            earlier.append(save(rows.select(_row_digest(), F.inline(found))))
         found = map_texts(whole_text("row.text"), _ItemIndex(items, rule).matches, _MATCHES)
-        matched = matched.withColumn("matches", F.array_union("matches", found))
-    return matched
+    if any(table.n_rows for table in earlier):
+        rows = rows.select("row", _row_digest()).join(_by_row(earlier), "digest", "left")
+        found = F.concat(F.coalesce("earlier", nothing), found)
+    return rows.select("row", F.array_distinct(found).alias("matches"))
+
+
+def _row_digest() -> Column:
+    """128 bits for a row's id and text. With the id in it, a much-copied text is no hot key."""
+    halves = [F.xxhash64(F.lit(half), "row.doc_id", "row.text").alias(half) for half in "ab"]
+    return F.struct(*halves).alias("digest")
+
+
+def _by_row(tables: list[Saved]) -> DataFrame:
+    """Stored matches as (digest, earlier) rows, with at most one entry per item, ready for a join."""
+    matches = reduce(DataFrame.union, (table.frame for table in tables))
+    listed = F.expr("collect_set(struct(item_id, similarity)) AS earlier")
+    return sized(matches.groupBy("digest").agg(listed), sum(table.n_rows for table in tables))
 
 
 def _slices(benchmark: DataFrame, n_characters: int) -> Iterator[list[tuple[int, str]]]:

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from pith.llm import decontamination
 from pith.llm.decontamination import drop_leaks, find_leaks, window_for
 from pith.llm.simhash import HammingIndex, window_fingerprints
+from pith.plans.scratch import save
 from tests.helpers import bag, frame, rows
 from tests.llm.helpers import documents, edited, has_its_clashes, plan_of, prose, with_clashes
 
@@ -79,6 +81,23 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert has_its_clashes(kept)
 
 
+def test_only_matches_are_stored_between_slices(spark, tiny_limits, monkeypatch):
+    stored = []
+
+    def recording_save(table):
+        stored.append(save(table))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "save", recording_save)
+    items = [(n, prose(f"item {n}", 20)) for n in range(3)]
+    clean = [(n, prose(n)) for n in range(50)] + [(None, prose(0)), (None, None)]
+    leaks = [(doc_id, text) for _, text in items for doc_id in (1, 1, None)]
+    table = with_clashes(documents(spark, clean + leaks))
+    kept = drop_leaks(table, benchmark(spark, items), slice_characters=1)
+    assert rows(kept.select("doc_id", "text")) == bag(*clean)
+    assert [(each.n_rows, "row" in each.frame.columns) for each in stored] == 2 * [(3, False)]
+
+
 def test_empty_tables(spark):
     for items in ([], [(1, "")]):
         assert drop_leaks(documents(spark, [(1, "a")]), benchmark(spark, items)).count() == 1
