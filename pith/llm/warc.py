@@ -1,7 +1,7 @@
 """Zstandard web archives (``.warc.zst``) as a source and a sink.
 
-Archives are spread over tasks by their size, and each is streamed a record at a time, so a task's
-memory depends on the largest record and not on the file.
+Archives are cut between records into pieces of a bounded size, so that many tasks decode even a
+single huge file. Each piece is streamed, so a task's memory depends only on the largest record.
 """
 
 import io
@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,13 +21,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pith.llm.batches import BATCH_BYTES, map_batches
 from pith.llm.task_files import opened, published
 from pith.llm.warc_records import format_record, parse_record
-from pith.llm.zstd_frames import ArchiveError, Frame, read_frames, start_archive
+from pith.llm.zstd_frames import ArchiveError, Frame, cut_points, read_frames, start_archive
+from pith.plans.hot_keys import TotalsJoin
 from pith.plans.scratch import save
 from pith.sources.filesystem import Location
 
 MAX_RECORD_BYTES = 256 << 20
 MIN_REVISIT_BYTES = 100
+PIECE_BYTES = 32 << 20
 
+_PIECES = "archive string, start long, end long"
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -46,18 +49,30 @@ _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 
 
 def read_warc(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """One row per record of the ``.warc.zst`` files at ``path``.
 
     The columns are archive, offset (of the record's frame), record_type, target_uri, fields (by
     lower-case name), http_header, payload and error. Checksums, fields, lengths and digests are
     validated. A bad or oversized record fails the job, or without ``strict`` becomes a row that has
-    only its place and ``error``. A folder without archives gives no rows.
+    only its place and ``error``. A folder without archives gives no rows. ``piece_bytes`` sets how
+    much of an archive a task decodes, and does not affect the result.
     """
+    if piece_bytes < 1:
+        raise ValueError(f"piece_bytes must be at least 1, not {piece_bytes}")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
-    read = partial(_read_archives, strict, max_record_bytes)
-    return files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    listed = files.select("_metadata.file_path", "length")
+    cut = listed.mapInArrow(partial(_cut_archives, piece_bytes), _PIECES)
+    pieces = save(cut, n_bytes=F.expr("coalesce(sum(end - start), 0)"))
+    n_tasks = max(pieces.measures["n_bytes"] // piece_bytes, spark.sparkContext.defaultParallelism)
+    dealt = pieces.frame.repartitionByRange(n_tasks, "archive", "start")
+    read = partial(_read_pieces, strict, max_record_bytes)
+    return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def write_warc(
@@ -77,10 +92,11 @@ def write_warc(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    ids = F.min("page_id").alias("original"), F.max("page_id").alias("last")
-    groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(*ids)
-    originals = save(groups.where("original < last").drop("last"))
-    marked = rows.join(originals.lookup(), "digest", "left").withColumn(
+    original = F.min(F.when(F.length("payload") >= min_revisit_bytes, F.col("page_id")))
+    groups = rows.groupBy("digest").agg(original.alias("original"), F.count("*").alias("n_pages"))
+    by_payload = TotalsJoin(["digest"], load="n_pages", spread=["page_id"], how="left")
+    joined = by_payload.stored(rows, save(groups.where("n_pages > 1")))
+    marked = joined.drop("n_pages").withColumn(
         "original", F.expr("IF(original < page_id, original, NULL)")
     )
     folder = Location(pages.sparkSession, path).qualified()
@@ -89,13 +105,23 @@ def write_warc(
     map_batches(marked, write, "archive string, bytes long").write.parquet(f"{path}/_manifest")
 
 
-def _read_archives(
+def _cut_archives(piece_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri, length in (file.values() for batch in batches for file in batch.to_pylist()):
+        cuts = []
+        if length > piece_bytes:
+            with io.BufferedReader(opened(uri), BATCH_BYTES) as stream:
+                cuts = list(cut_points(stream, piece_bytes))
+        bounds = pairwise([0, *cuts, length])
+        yield pa.RecordBatch.from_pylist([{"archive": uri, "start": a, "end": b} for a, b in bounds])
+
+
+def _read_pieces(
     strict: bool, max_record_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
-    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+    for uri, start, end in (piece.values() for batch in batches for piece in batch.to_pylist()):
         with io.BufferedReader(opened(uri), BATCH_BYTES) as stream:
-            for frame in read_frames(stream, max_record_bytes):
+            for frame in read_frames(stream, max_record_bytes, start, end):
                 row = {"archive": uri, "offset": frame.offset} | _columns(frame)
                 if strict and "error" in row:
                     raise ArchiveError(f"{uri} at byte {frame.offset}: {row['error']}")

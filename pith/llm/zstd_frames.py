@@ -1,11 +1,13 @@
 """The container of ``.warc.zst`` files: a dictionary in a skippable frame, then a frame per record.
 
 Frame layouts are those of RFC 8878. Frames are delimited by their block headers, without decoding
-them, so a record with damaged content costs only itself.
+them, so a record with damaged content costs only itself, and a file can be cut between records.
 """
 
+import math
 import struct
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -43,39 +45,67 @@ def start_archive(stream: BinaryIO, samples: Sequence[bytes]) -> zstandard.ZstdC
     return zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
 
 
-def read_frames(stream: BinaryIO, max_bytes: int) -> Iterator[Frame]:
+def read_frames(
+    stream: BinaryIO, max_bytes: int, start: int = 0, end: float = math.inf
+) -> Iterator[Frame]:
     """Decode an archive frame by frame, holding at most ``max_bytes`` of content at a time.
 
-    Where the framing itself is broken, a last error stands for the rest of the file.
+    ``start`` and ``end`` may be two of its ``cut_points``. Where the framing itself is broken, a
+    last error stands for the rest of the file.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+    offset = 0
     try:
-        while head := stream.read(4):
-            magic = int.from_bytes(head, "little")
-            if magic == FRAME_MAGIC:
-                frame = _rest_of_frame(stream, head, max_bytes)
+        decompressor = _decompressor(stream)
+        offset = stream.seek(max(start, stream.tell()))
+        while offset < end and (magic := stream.read(4)):
+            if not _skipped(stream, magic):
+                frame = _rest_of_frame(stream, magic, max_bytes)
                 try:
                     yield Frame(offset, _decoded(decompressor, frame, max_bytes))
                 except (ArchiveError, zstandard.ZstdError) as error:
                     yield Frame(offset, None, str(error))
-            elif magic == DICTIONARY_MAGIC and offset == 0:
-                decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(stream))
-            elif magic in SKIPPABLE_MAGICS:
-                _skip(stream, _number(stream, 4))
-            else:
-                raise ArchiveError("no Zstandard frame starts here")
             offset = stream.tell()
     except (ArchiveError, zstandard.ZstdError) as error:
         yield Frame(offset, None, str(error))
 
 
-def _dictionary(stream: BinaryIO) -> zstandard.ZstdCompressionDict:
+def cut_points(stream: BinaryIO, n_bytes: int) -> Iterator[int]:
+    """The offsets of frames at least ``n_bytes`` apart, found without decoding a record.
+
+    They end where the framing is broken, so that only the reader of the last piece reports it.
+    """
+    previous = 0
+    with suppress(ArchiveError, zstandard.ZstdError):
+        _decompressor(stream)
+        while magic := stream.read(4):
+            if (offset := stream.tell() - len(magic)) >= previous + n_bytes:
+                yield offset
+                previous = offset
+            if not _skipped(stream, magic):
+                _rest_of_frame(stream, magic, max_bytes=0)
+
+
+def _decompressor(stream: BinaryIO) -> zstandard.ZstdDecompressor:
+    """Read the leading dictionary, if there is one, and leave the stream at the frame after it."""
+    if int.from_bytes(stream.read(4), "little") != DICTIONARY_MAGIC:
+        stream.seek(0)
+        return zstandard.ZstdDecompressor()
     if (size := _number(stream, 4)) > _MAX_DICTIONARY_BYTES:
         raise ArchiveError(f"the dictionary exceeds {_MAX_DICTIONARY_BYTES} bytes")
     data = _exactly(stream, size)
     if int.from_bytes(data[:4], "little") == FRAME_MAGIC:
         data = _decoded(zstandard.ZstdDecompressor(), data, _MAX_DICTIONARY_BYTES)
-    return zstandard.ZstdCompressionDict(data)
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data))
+
+
+def _skipped(stream: BinaryIO, magic: bytes) -> bool:
+    """Whether ``magic`` opens a skippable frame, which is then passed, rather than a record's."""
+    number = int.from_bytes(magic, "little")
+    if number in SKIPPABLE_MAGICS:
+        _skip(stream, _number(stream, 4))
+    elif number != FRAME_MAGIC:
+        raise ArchiveError("no Zstandard frame starts here")
+    return number != FRAME_MAGIC
 
 
 def _rest_of_frame(stream: BinaryIO, magic: bytes, max_bytes: int) -> bytes | None:

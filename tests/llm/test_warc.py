@@ -4,15 +4,24 @@ import base64
 import hashlib
 import io
 import struct
+from itertools import pairwise
 
 import pytest
 import zstandard
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from pith.llm.warc import read_warc, write_warc
 from pith.llm.warc_records import format_record, parse_record
-from pith.llm.zstd_frames import DICTIONARY_MAGIC, ArchiveError, read_frames
-from tests.helpers import bag, frame, rows
+from pith.llm.zstd_frames import (
+    DICTIONARY_MAGIC,
+    ArchiveError,
+    cut_points,
+    read_frames,
+    start_archive,
+)
+from tests.helpers import bag, frame, rows, settings
 from tests.llm.helpers import prose, with_clashes
 
 PAGE = "page_id long, url string, html string"
@@ -25,8 +34,15 @@ FIELDS = {
 RECORDS = [format_record(FIELDS, prose(n).encode()) for n in range(200)]
 
 
-def frames(data, max_bytes=1 << 20):
-    return list(read_frames(io.BytesIO(data), max_bytes))
+def frames(data, *bounds):
+    return list(read_frames(io.BytesIO(data), 1 << 20, *bounds))
+
+
+@pytest.fixture(scope="module")
+def whole_archive():
+    stream = io.BytesIO()
+    stream.writelines(map(start_archive(stream, RECORDS).compress, RECORDS))
+    return stream.getvalue()
 
 
 @pytest.mark.parametrize("pack", [bytes, zstandard.compress])
@@ -96,6 +112,33 @@ def test_pages_come_back_exactly(spark, tmp_path):
     assert fields["4"]["warc-target-uri"] == "%C3%A9"
 
 
+@given(piece_bytes=st.integers(1, 20_000), place=st.floats(0, 1), n_lost=st.sampled_from([0, 3, 10**6]))
+def test_pieces_add_up_to_the_archive_wherever_it_is_damaged(whole_archive, piece_bytes, place, n_lost):
+    gap = int(place * len(whole_archive))
+    data = whole_archive[:gap] + whole_archive[gap + n_lost :]
+    pieces = pairwise([0, *cut_points(io.BytesIO(data), piece_bytes), len(data)])
+    assert [found for bounds in pieces for found in frames(data, *bounds)] == frames(data)
+
+
+def test_many_tasks_share_one_archive(spark, tmp_path, whole_archive):
+    (tmp_path / "large.warc.zst").write_bytes(whole_archive)
+    records = read_warc(spark, str(tmp_path), piece_bytes=1000)
+    payloads, tasks = zip(*records.selectExpr("string(payload)", "spark_partition_id()").collect())
+    assert sorted(payloads) == sorted(prose(n) for n in range(200))
+    assert max(map(tasks.count, tasks)) <= 40
+
+
+def test_a_much_copied_page_is_spread_over_archives(spark, tmp_path, tiny_limits):
+    html = {n: [prose("copied"), None, prose(n // 6)][n % 3] for n in range(300)}
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_warc(frame(spark, [(n, None, html[n]) for n in html], PAGE), str(tmp_path / "crawl"))
+    records = read_warc(spark, str(tmp_path / "crawl")).select("archive", "fields").collect()
+    first = {text: str(n) for n, text in reversed(html.items()) if text}
+    expected = {str(n): first.get(text) for n, text in html.items()} | dict.fromkeys(first.values())
+    assert {fields["page-id"]: fields.get("refers-to-page-id") for _, fields in records} == expected
+    assert len({archive for archive, fields in records if fields.get("refers-to-page-id") == "0"}) > 3
+
+
 def test_a_bad_record_fails_the_job_or_is_reported(spark, tmp_path):
     (tmp_path / "a.warc.zst").write_bytes(zstandard.compress(b"junk") + zstandard.compress(RECORDS[0]))
     with pytest.raises(PythonException, match="a.warc.zst at byte 0"):
