@@ -29,7 +29,7 @@ from pith.llm.words import Words, map_texts, shingle_hashes
 from pith.plans.scratch import Saved, save
 from pith.plans.sizing import sized
 
-# At the default radius, an index takes about 400 bytes of memory per character.
+# At the default radius, an index of prose takes up to about 400 bytes per character.
 SLICE_CHARACTERS = 500_000
 
 # A word weighs its length up to this limit, because short words are common and prove little.
