@@ -18,6 +18,7 @@ from pith.operators import fixpoints
 from pith.operators.edges import arcs, canonical_edges
 from pith.operators.vertices import distinct_ids, named_members, restrict_vertices, with_names
 from pith.plans.hot_keys import TotalsJoin
+from pith.plans.hubs import NO_HUBS, Hubs
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, as_lookup, replacing, save, short_lived_scratch
 from pith.plans.sizing import into_tasks, may_broadcast, sized, task_rows
@@ -36,27 +37,31 @@ def label_components(
     """
     with short_lived_scratch() as keep:
         leaders = save(_lowest_leaders(edges, scope, vertices, weight), n_ends=F.sum("degree"))
-        links, n_edges = contract(edges, leaders, scope), (leaders.measures["n_ends"] or 0) // 2
+        hubs, n_edges = Hubs.of(leaders, scope), (leaders.measures["n_ends"] or 0) // 2
+        links = contract(edges, leaders, scope, hubs)
         if n_edges <= task_rows(edges.sparkSession):
             labels = _merge_in_tasks(links, n_edges, leaders.n_rows, scope)
         else:
             labels = _label_links(save(links), leaders.n_rows, scope)
-        return keep(inherit_labels(leaders, labels, scope))
+        return keep(inherit_labels(leaders, labels, scope, hubs))
 
 
 def _label_links(links: Saved, n_vertices: int, scope: Sequence[str]) -> DataFrame:
     """The (scope, id, component) rows of a contracted graph of any size, ready for a join."""
     steps = []
     while not links.fits_tasks(scope):
-        steps.append(save(hashed_leaders(links.frame, scope, seed=len(steps))))
-        links = replacing(links, save(contract(links.frame, steps[-1], scope)))
-        n_vertices = steps[-1].n_rows
+        picks = save(hashed_leaders(links.frame, scope, seed=len(steps)))
+        leaders, hubs = picks.select(*scope, "id", "leader"), Hubs.of(picks, scope, "n_links")
+        links = replacing(links, save(contract(links.frame, leaders, scope, hubs)))
+        steps.append((leaders, hubs))
+        n_vertices = leaders.n_rows
     labels = _merge_in_tasks(links.frame, links.n_rows, n_vertices, scope)
     if not steps:
         return labels
-    for leaders in reversed(steps[1:]):
-        labels = inherit_labels(leaders, labels, scope).lookup()
-    return _name_by_lowest_id(inherit_labels(steps[0], labels, scope), scope)
+    for leaders, hubs in reversed(steps):
+        inherited = inherit_labels(leaders, labels, scope, hubs)
+        labels = inherited.lookup()
+    return _name_by_lowest_id(inherited, scope)
 
 
 def _lowest_leaders(
@@ -72,15 +77,18 @@ def _lowest_leaders(
 
 
 def hashed_leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """(scope, id, leader): the one with the lowest hash among each endpoint and its neighbours."""
+    """(scope, id, leader, n_links): of an endpoint and its neighbours, the lowest hash leads."""
     best = f"min_by(neighbour, xxhash64({seed}, neighbour))"
     leader = f"IF(xxhash64({seed}, id) < xxhash64({seed}, {best}), id, {best}) AS leader"
-    return arcs(links, *scope).groupBy(*scope, "id").agg(F.expr(leader))
+    by_endpoint = arcs(links, *scope).groupBy(*scope, "id")
+    return by_endpoint.agg(F.expr(leader), F.count("*").alias("n_links"))
 
 
-def contract(edges: DataFrame, leaders: Saved, scope: Sequence[str]) -> DataFrame:
+def contract(
+    edges: DataFrame, leaders: Saved, scope: Sequence[str], hubs: Hubs = NO_HUBS
+) -> DataFrame:
     """The distinct edges between different leaders."""
-    led = join_both_ends(edges, leaders.lookup(*scope, "id", "leader"), scope)
+    led = join_both_ends(edges, leaders.lookup(*scope, "id", "leader"), scope, hubs=hubs)
     pairs = led.where("src_leader != dst_leader").selectExpr(
         *scope, "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
     )
@@ -96,10 +104,12 @@ def _merge_in_tasks(
     return sized(labels, min(2 * n_links, n_vertices))
 
 
-def inherit_labels(leaders: Saved, labels: DataFrame, scope: Sequence[str]) -> Saved:
+def inherit_labels(
+    leaders: Saved, labels: DataFrame, scope: Sequence[str], hubs: Hubs = NO_HUBS
+) -> Saved:
     """Give each vertex its leader's label. A leader without links stands for a whole component."""
     kept = [column for column in leaders.frame.columns if column != "leader"]
-    joined = join_end(leaders.frame, labels, "leader", scope, "left")
+    joined = join_end(leaders.frame, labels, "leader", scope, "left", hubs)
     return save(joined.selectExpr(*kept, "coalesce(leader_component, leader) AS component"))
 
 
@@ -151,18 +161,19 @@ def in_largest_component(membership: Saved, scope: Sequence[str] = ()) -> DataFr
 
 
 def keep_largest(graph: Graph, membership: Saved) -> Graph:
-    """The largest component of a graph whose (id, component) table is at hand."""
+    """The largest component of a graph whose (id, degree, component) table is at hand."""
     members, n_members = in_largest_component(membership).select("id"), membership.n_rows
     if not may_broadcast(members.sparkSession, n_members):
         counted = save(members)
         members, n_members = counted.frame, counted.n_rows
-    edges = edges_of_components(canonical_edges(graph.edges), sized(members, n_members))
+    hubs = Hubs.of(membership)
+    edges = edges_of_components(canonical_edges(graph.edges), sized(members, n_members), hubs)
     return Graph(named_members(members, n_members, graph.vertices), edges)
 
 
-def edges_of_components(edges: DataFrame, members: DataFrame) -> DataFrame:
+def edges_of_components(edges: DataFrame, members: DataFrame, hubs: Hubs) -> DataFrame:
     """The edges among ``members``, which are whole components, so that one endpoint decides."""
-    return join_end(edges, members.select("id"), "src", how="left_semi")
+    return join_end(edges, members.select("id"), "src", how="left_semi", hubs=hubs)
 
 
 def largest_component(graph: Graph) -> Graph:
@@ -176,6 +187,7 @@ def components_containing(graph: Graph, ids: DataFrame) -> Graph:
     found = restrict_vertices(membership.frame, distinct_ids(ids))
     chosen = save(found.select("component").distinct())
     members = membership.frame.drop("degree").join(chosen.lookup(), "component", "left_semi")
-    edges = join_end(canonical_edges(graph.edges), as_lookup(members, membership.n_rows), "src")
+    lookup, hubs = as_lookup(members, membership.n_rows), Hubs.of(membership)
+    edges = join_end(canonical_edges(graph.edges), lookup, "src", hubs=hubs)
     vertices = with_names(members, graph.vertices).select("id", "name", "component")
     return Graph(vertices, edges.withColumnRenamed("src_component", "component"))

@@ -16,6 +16,7 @@ left to peeling.
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pith.operators.bands import Blocks
 from pith.operators.degrees import degrees
 from pith.operators.edges import arcs, seen_from_both_ends
 from pith.operators.peeling import Peeling, Quota
+from pith.plans.hubs import Hubs
 from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, replacing, save, short_lived_scratch
 from pith.plans.sizing import sized, task_rows
@@ -32,6 +34,13 @@ from pith.plans.sizing import sized, task_rows
 _FEW_MOVED = 0.1
 
 
+class _Edges(NamedTuple):
+    """The edges that every pass joins again, and the hubs to split in those joins."""
+
+    frame: DataFrame
+    hubs: Hubs
+
+
 def core_numbers(edges: DataFrame, bounds: DataFrame | None = None) -> Saved:
     """One (id, degree, core_number) row per endpoint.
 
@@ -68,10 +77,10 @@ def tightening_bounds(
     # Before the first pass every bound counts as having just moved.
     state = _save_state(bounds.withColumn("previous", F.col("core_number") + 1))
     yield state
-    blocks = Blocks(state.frame, before=None)
+    joined, blocks = _Edges(edges, Hubs.of(state)), Blocks(state.frame, before=None)
     while blocks and not (top_only and blocks.top_at_rest):
         with short_lived_scratch() as keep:
-            state = replacing(state, keep(_run_pass(edges, state, blocks, levels)))
+            state = replacing(state, keep(_run_pass(joined, state, blocks, levels)))
         yield state
         blocks = Blocks(state.frame, before=blocks)
 
@@ -90,28 +99,26 @@ def _save_state(state: DataFrame) -> Saved:
     )
 
 
-def _run_pass(
-    edges: DataFrame, state: Saved, blocks: Blocks, levels: Sequence[int] | None
-) -> Saved:
+def _run_pass(edges: _Edges, state: Saved, blocks: Blocks, levels: Sequence[int] | None) -> Saved:
     placed = state.select("*", blocks.task_of("id", "core_number").alias("task"))
     if not blocks.n_in_split_bands or state.measures["n_moved"] == state.n_rows:
         return _settle_in_tasks(edges, placed, blocks, blocks.n_vertices, blocks.n_tasks, levels)
 
     narrowed = _near_changes_only(edges, placed, blocks)
     # With fewer partitions than task numbers, the nearly empty shares of split bands double up.
-    n_tasks = len(blocks) + narrowed.measures["load"] // task_rows(edges.sparkSession)
+    n_tasks = len(blocks) + narrowed.measures["load"] // task_rows(edges.frame.sparkSession)
     lowered = _settle_in_tasks(edges, narrowed, blocks, narrowed.measures["n_due"], n_tasks, levels)
     if 0 < lowered.measures["n_moved"] <= _FEW_MOVED * state.n_rows:
         return _peel_split_bands(edges, lowered, blocks, levels)
     return lowered
 
 
-def _near_changes_only(edges: DataFrame, placed: Saved, blocks: Blocks) -> Saved:
+def _near_changes_only(edges: _Edges, placed: Saved, blocks: Blocks) -> Saved:
     """In split bands, leave a ``task`` only to those that moved or that a neighbour has passed."""
     moved = F.expr("core_number < previous")
+    movers = sized(placed.frame.where(moved), placed.measures["n_moved"])
     nearby = (
-        arcs(edges)
-        .join(sized(placed.frame.where(moved), placed.measures["n_moved"]), "id")
+        edges.hubs.join(arcs(edges.frame), movers, "id")
         .groupBy(F.col("neighbour").alias("id"))
         .agg(F.min("core_number").alias("moved_to"), F.max("previous").alias("moved_from"))
     )
@@ -124,7 +131,7 @@ def _near_changes_only(edges: DataFrame, placed: Saved, blocks: Blocks) -> Saved
     )
 
 
-def _arcs_of(chosen: Column, at_most: int, edges: DataFrame, state: Saved) -> DataFrame:
+def _arcs_of(chosen: Column, at_most: int, edges: _Edges, state: Saved) -> DataFrame:
     """The arcs from the ``chosen`` vertices, with their state and the neighbour's ``bound``.
 
     For few vertices the first join does the filtering. For many, it is cheaper to join each edge
@@ -132,15 +139,17 @@ def _arcs_of(chosen: Column, at_most: int, edges: DataFrame, state: Saved) -> Da
     """
     if 3 * at_most < state.n_rows:
         bounds = state.lookup("id", "core_number").toDF("neighbour", "bound")
-        leaving = arcs(edges).join(sized(state.frame.where(chosen), at_most), "id")
-        return leaving.join(bounds, "neighbour")
+        sources = sized(state.frame.where(chosen), at_most)
+        leaving = edges.hubs.join(arcs(edges.frame), sources, "id")
+        return edges.hubs.join(leaving, bounds, "neighbour")
     ends = state.lookup("*", chosen.alias("chosen")).drop("degree", "previous")
-    both_ways = seen_from_both_ends(join_both_ends(edges, ends), ends.columns[1:])
+    with_ends = join_both_ends(edges.frame, ends, hubs=edges.hubs)
+    both_ways = seen_from_both_ends(with_ends, ends.columns[1:])
     return both_ways.where("chosen").withColumnRenamed("neighbour_core_number", "bound")
 
 
 def _settle_in_tasks(
-    edges: DataFrame,
+    edges: _Edges,
     placed: Saved,
     blocks: Blocks,
     n_due: int,
@@ -188,7 +197,7 @@ def _folded(hub_arcs: DataFrame, blocks: Blocks) -> DataFrame:
 
 
 def _peel_split_bands(
-    edges: DataFrame, state: Saved, blocks: Blocks, levels: Sequence[int] | None
+    edges: _Edges, state: Saved, blocks: Blocks, levels: Sequence[int] | None
 ) -> Saved:
     """Lower by a step every bound in a split band that cannot hold even if all higher ones do.
 

@@ -18,8 +18,9 @@ from pith.operators.components import (
     with_component_size,
 )
 from pith.operators.edges import canonical_edges, induced_edges
-from pith.operators.peeling import Quota, peel
+from pith.operators.peeling import Peeling, Quota, peel
 from pith.operators.vertices import named_members
+from pith.plans.hubs import Hubs
 from pith.plans.ranking import with_position
 from pith.plans.scratch import Saved, as_lookup, save
 from pith.plans.sizing import into_tasks, small_group_rows
@@ -39,6 +40,16 @@ def core_members(edges: DataFrame, k: int, scope: Sequence[str] = ()) -> Saved:
     return peel(edges, Quota("degree", k), scope=scope).select(*scope, "id", "degree")
 
 
+def _core_and_its_edges(
+    edges: DataFrame, k: int | Column, scope: Sequence[str] = (), weight: int | Column = 1
+) -> tuple[Saved, DataFrame]:
+    if not isinstance(k, Column):
+        require_positive(k=k)
+    peeling = Peeling(edges, [Quota("degree", k, weight, weight)], scope)
+    core = peeling.finish(peeling.all_standing()).select(*scope, "id", "degree")
+    return core, induced_edges(edges, core.lookup(), scope, peeling.hubs)
+
+
 def labelled_core(
     edges: DataFrame, k: int | Column, scope: Sequence[str] = (), weight: int | Column = 1
 ) -> LabelledCore:
@@ -46,10 +57,8 @@ def labelled_core(
 
     ``k`` may be a scope column, and ``weight`` a column that counts the edges behind a row.
     """
-    if not isinstance(k, Column):
-        require_positive(k=k)
-    core = peel(edges, Quota("degree", k, weight, weight), scope=scope)
-    inner = save(induced_edges(edges, core.lookup(), scope)).frame
+    core, among_members = _core_and_its_edges(edges, k, scope, weight)
+    inner = save(among_members).frame
     core.discard()
     return LabelledCore(label_components(inner, scope, weight=weight), inner)
 
@@ -79,10 +88,8 @@ def members_of_many_cores(
 
 def k_core(graph: Graph, k: int) -> Graph:
     """The whole k-core, which may be disconnected or empty."""
-    edges = canonical_edges(graph.edges)
-    core = core_members(edges, k)
-    vertices = named_members(core.frame, core.n_rows, graph.vertices)
-    return Graph(vertices, induced_edges(edges, core.lookup()))
+    core, edges = _core_and_its_edges(canonical_edges(graph.edges), k)
+    return Graph(named_members(core.frame, core.n_rows, graph.vertices), edges)
 
 
 def largest_k_core(graph: Graph, k: int) -> Graph:
@@ -98,7 +105,7 @@ def largest_core_edges(edges: DataFrame, k: int) -> tuple[Saved, DataFrame]:
     """The (id, degree) rows of ``largest_k_core``, and its edges in the direction recorded."""
     core = labelled_core(edges.select("src", "dst"), k)
     members = save(in_largest_component(core.members).select("id", "degree"))
-    return members, edges_of_components(core.edges, members.lookup())
+    return members, edges_of_components(core.edges, members.lookup(), Hubs.of(core.members))
 
 
 def core_components(edges: DataFrame, k: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pith.errors import MultigraphError
 from pith.functions.endpoints import higher_endpoint, lower_endpoint
+from pith.plans.hubs import NO_HUBS, Hubs
 from pith.plans.joins import join_both_ends
 
 
@@ -36,9 +37,11 @@ def undirected_edges(edges: DataFrame) -> DataFrame:
     return canonical_edges(edges)
 
 
-def induced_edges(edges: DataFrame, ids: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def induced_edges(
+    edges: DataFrame, ids: DataFrame, scope: Sequence[str] = (), hubs: Hubs = NO_HUBS
+) -> DataFrame:
     """The edge rows that have both endpoints among ``ids``."""
-    return join_both_ends(edges, ids.select(*scope, "id"), scope, "left_semi")
+    return join_both_ends(edges, ids.select(*scope, "id"), scope, "left_semi", hubs)
 
 
 def arcs(edges: DataFrame, *carried: str) -> DataFrame:

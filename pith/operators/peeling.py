@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pith.operators import fixpoints
 from pith.operators.blocks import BlockDealer
 from pith.operators.edges import induced_edges, seen_from_both_ends
+from pith.plans.hubs import NO_HUBS, Hubs
 from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, as_lookup, replacing, save, short_lived_scratch
 from pith.plans.sizing import sized, task_rows
@@ -57,7 +58,10 @@ def peel(
 
 
 class Peeling:
-    """The passes behind ``peel``, for jobs that stop early or go on from an earlier state."""
+    """The passes behind ``peel``, for jobs that stop early or go on from an earlier state.
+
+    ``hubs`` are those of the first state, and serve for later joins with the same edges too.
+    """
 
     def __init__(self, edges: DataFrame, quotas: Sequence[Quota], scope: Sequence[str] = ()):
         self._scope = list(scope)
@@ -70,18 +74,19 @@ class Peeling:
         ]
         self._edges = edges.select(*scope, "src", "dst", *shares)
         self._compacted: Saved | None = None
+        self.hubs = NO_HUBS
         slacks = [F.col(quota.name) - quota.minimum for quota in quotas]
         self._slacks = [slack.alias(f"{name}_slack") for name, slack in zip(self._names, slacks)]
         self._spare = reduce(F.least, slacks)
         margin = F.greatest(F.lit(_MARGIN), *(F.lit(quota.minimum) for quota in quotas))
         self._short = ~F.col("pinned") & (self._spare < 0)
         self._weak = ~F.col("pinned") & (self._spare < margin)
-        ends = F.expr(" + ".join(self._names))
+        self._ends = F.expr(" + ".join(self._names))
         self._measures = {
             "n_short": F.count_if(self._short),
             "n_weak": F.count_if(self._weak),
-            "weak_ends": F.sum(F.when(self._weak, ends)),
-            "n_ends": F.sum(ends),
+            "weak_ends": F.sum(F.when(self._weak, self._ends)),
+            "n_ends": F.sum(self._ends),
         }
 
     def all_standing(self, pinned: DataFrame | None = None) -> DataFrame:
@@ -102,10 +107,11 @@ class Peeling:
         """
         state = save(standing, **self._measures)
         stored_ends, dealer = state.measures["n_ends"], BlockDealer(self._scope)
+        self.hubs = Hubs.of(state, self._scope, self._ends)
         yield state
         while n_short := state.measures["n_short"]:
             if self._worth_compacting(stored_ends, state):
-                inner = save(induced_edges(self._edges, state.lookup(), self._scope))
+                inner = save(induced_edges(self._edges, state.lookup(), self._scope, self.hubs))
                 self._compacted = replacing(self._compacted, inner)
                 self._edges, stored_ends = inner.frame, state.measures["n_ends"]
             doomed, at_most = state.frame.where(self._short).select(*self._key), n_short
@@ -131,11 +137,8 @@ class Peeling:
         names = ", ".join(self._names)
         mark = ", ".join(["id", "false", *("0L" for _ in self._names)])
         loss = ", ".join(["neighbour", "boolean(NULL)", *(f"-neighbour_{n}" for n in self._names)])
-        changes = (
-            self._arcs()
-            .join(doomed, self._key, "left_semi")
-            .selectExpr(*self._scope, f"stack(2, {mark}, {loss}) AS (id, stands, {names})")
-        )
+        cut = self.hubs.join(self._arcs(), doomed, "id", self._scope, "left_semi")
+        changes = cut.selectExpr(*self._scope, f"stack(2, {mark}, {loss}) AS (id, stands, {names})")
         kept = standing.where(~self._short).withColumn("stands", F.lit(True))
         return (
             kept.unionByName(changes, allowMissingColumns=True)
@@ -161,7 +164,7 @@ class Peeling:
         """The vertices that the look-ahead finds to fall after those that are short now."""
         columns = [*self._key, *self._slacks, self._short.alias("is_short")]
         weak = sized(state.frame.where(self._weak).select(*columns), state.measures["n_weak"])
-        edges = join_both_ends(self._edges, weak, self._scope).where(
+        edges = join_both_ends(self._edges, weak, self._scope, hubs=self.hubs).where(
             "NOT (src_is_short AND dst_is_short)"
         )
         dealt = dealer.deal(edges, state.measures["weak_ends"] // 2, F.col("src_is_short"))

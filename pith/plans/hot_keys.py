@@ -15,7 +15,7 @@ from pith.plans.scratch import Saved, save
 from pith.plans.sizing import may_broadcast, sized
 
 # Salted keys are hashed to partitions and may collide, so each gets only a part of one's share.
-_SALTS_PER_SHARE = 4
+SALTS_PER_SHARE = 4
 
 
 @dataclass(frozen=True)
@@ -54,5 +54,5 @@ class TotalsJoin:
         n_partitions = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         load = F.col(self.load)
         share = (totals.agg(F.sum(load)).first()[0] or 1) / n_partitions
-        n_salts = F.ceil(_SALTS_PER_SHARE * load / share).alias("n_salts")
+        n_salts = F.ceil(SALTS_PER_SHARE * load / share).alias("n_salts")
         return totals.where(load > share).select(*self.key, n_salts).hint("broadcast")

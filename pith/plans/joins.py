@@ -1,28 +1,41 @@
 """Joins between edge tables and per-vertex tables.
 
-A hub makes its key hot in every such join. Each one is therefore keyed differently from the
-operator that follows it, and looks up a stored table rather than a fresh aggregate: that is the
-shape in which adaptive execution splits a skewed partition over many tasks.
+A hub makes its key hot in every such join. Callers that know the degrees pass their ``Hubs``, which
+are then salted. For the others, each join is keyed differently from the operator that follows it,
+and looks up a stored table rather than a fresh aggregate: that is the shape in which adaptive
+execution splits a skewed partition over many tasks.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from pith.plans.hubs import NO_HUBS, Hubs
+
 
 def join_end(
-    edges: DataFrame, vertices: DataFrame, end: str, scope: Sequence[str] = (), how: str = "inner"
+    edges: DataFrame,
+    vertices: DataFrame,
+    end: str,
+    scope: Sequence[str] = (),
+    how: str = "inner",
+    hubs: Hubs = NO_HUBS,
 ) -> DataFrame:
     """Join ``vertices`` by ``id`` to column ``end``; other columns arrive as ``<end>_<name>``."""
     values = [f"`{c}` AS `{end}_{c}`" for c in vertices.columns if c not in (*scope, "id")]
-    return edges.join(vertices.selectExpr(*scope, f"id AS {end}", *values), [*scope, end], how)
+    return hubs.join(edges, vertices.selectExpr(*scope, f"id AS {end}", *values), end, scope, how)
 
 
 def join_both_ends(
-    edges: DataFrame, vertices: DataFrame, scope: Sequence[str] = (), how: str = "inner"
+    edges: DataFrame,
+    vertices: DataFrame,
+    scope: Sequence[str] = (),
+    how: str = "inner",
+    hubs: Hubs = NO_HUBS,
 ) -> DataFrame:
     """Join ``vertices`` to ``dst`` and to ``src``, as ``join_end`` does."""
-    return join_end(join_end(edges, vertices, "dst", scope, how), vertices, "src", scope, how)
+    with_dst = join_end(edges, vertices, "dst", scope, how, hubs)
+    return join_end(with_dst, vertices, "src", scope, how, hubs)
 
 
 def distinct_after_join(frame: DataFrame) -> DataFrame:
