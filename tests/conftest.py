@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -43,3 +44,21 @@ def tiny_limits(spark):
     limits = {TASK_ROWS: 12, BROADCAST_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def small_limits(spark):
+    """Make a graph of a few thousand edges too large for a task and for a broadcast."""
+    with settings(spark, {TASK_ROWS: 2500, BROADCAST_ROWS: 500}):
+        yield
+
+
+@pytest.fixture
+def forbid(monkeypatch):
+    """Fail the test if it reaches any of the named costly steps in ``pith.operators``."""
+
+    def install(*names):
+        for name in names:
+            monkeypatch.setattr(f"pith.operators.{name}", Mock(side_effect=AssertionError(name)))
+
+    return install

@@ -113,3 +113,12 @@ def tangle(seed, n_vertices=30, n_edges=55):
     edges += [edge[::-1] for edge in draw.sample(edges, 4)] + draw.sample(edges, 2)
     edges += strip([ids[0], ids[2], *range(200, 205)])
     return edges + clique(range(300, 305)) + cycle(range(400, 404)) + [(500, 500), (600, 601)]
+
+
+def web(seed, n_vertices=1500, n_edges=5000):
+    """A ``tangle`` beside a well-connected random multigraph with two much-linked hubs."""
+    draw = random.Random(seed)
+    ids = draw.sample(range(1000, 10**12), n_vertices)
+    ends = draw.choices(ids, [(rank + 9) ** -0.8 for rank in range(n_vertices)], k=2 * n_edges)
+    edges = list(zip(ends[::2], ends[1::2])) + [(ids[0], ids[1])] * 7 + [(ids[0], ids[0])]
+    return tangle(seed) + edges + [(ids[0], v) for v in ids[::3]] + [(v, ids[1]) for v in ids[::4]]
