@@ -4,6 +4,9 @@ Each vertex starts from an upper bound, its degree, and lowers it to the highest
 its edges lead to bounds of at least h. The bounds come to rest at the core numbers, for all k at
 once (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013).
 
+On a graph too large for a task that happens in ``shards``, which shuffle the edges only once. The
+passes below settle smaller graphs, and chains of drops that are too long to follow edge by edge.
+
 A bound that drops a little only disturbs neighbours with about the same bound. Each pass therefore
 shuffles the vertices into blocks of similar bounds (see ``bands``), and every task settles its
 block before the next shuffle. Only vertices that drop out of their block make more work.
@@ -14,7 +17,7 @@ left to peeling.
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +29,8 @@ from pith.operators.bands import Blocks
 from pith.operators.degrees import degrees
 from pith.operators.edges import arcs, seen_from_both_ends
 from pith.operators.peeling import Peeling, Quota
+from pith.operators.rules import LowerBounds
+from pith.operators.shards import Shards, needs_shards
 from pith.plans.hubs import Hubs
 from pith.plans.joins import join_both_ends
 from pith.plans.scratch import Saved, replacing, save, short_lived_scratch
@@ -50,6 +55,16 @@ def core_numbers(edges: DataFrame, bounds: DataFrame | None = None) -> Saved:
     return last.select("id", "degree", "core_number")
 
 
+def core_numbers_and(edges: DataFrame, sequel: Callable[[Shards], Sequence[str]]) -> Saved:
+    """``core_numbers`` for callers that can use its shards for more.
+
+    If the numbers are settled in shards, ``sequel`` runs there next, and names the state columns to
+    add to the result. Otherwise there are no further columns.
+    """
+    last = deque(tightening_bounds(edges, sequel=sequel), maxlen=1).pop()
+    return last.select(*last.frame.drop("previous").columns)
+
+
 def innermost_members(edges: DataFrame) -> tuple[int, Saved]:
     """The highest core number, 0 without edges, and the ``id`` of each vertex that has it.
 
@@ -65,6 +80,7 @@ def tightening_bounds(
     bounds: DataFrame | None = None,
     top_only: bool = False,
     levels: Sequence[int] | None = None,
+    sequel: Callable[[Shards], Sequence[str]] | None = None,
 ) -> Iterator[Saved]:
     """Yield the upper bounds, in column ``core_number``, at the start and after each pass.
 
@@ -77,6 +93,17 @@ def tightening_bounds(
     # Before the first pass every bound counts as having just moved.
     state = _save_state(bounds.withColumn("previous", F.col("core_number") + 1))
     yield state
+    if needs_shards(edges.sparkSession, state.measures["n_ends"]):
+        with short_lived_scratch() as keep:
+            shards = Shards(state.frame.drop("previous"), edges)
+            at_rest = shards.run(LowerBounds(levels))
+            further = sequel(shards) if at_rest and sequel else ()
+            previous = F.col("core_number") + int(not at_rest)
+            lowered = shards.vertices("core_number", *further).withColumn("previous", previous)
+            state = replacing(state, keep(_save_state(lowered, *further)))
+        yield state
+        if at_rest:
+            return
     joined, blocks = _Edges(edges, Hubs.of(state)), Blocks(state.frame, before=None)
     while blocks and not (top_only and blocks.top_at_rest):
         with short_lived_scratch() as keep:
@@ -91,9 +118,10 @@ def _round_down(bound: Column, levels: Sequence[int] | None) -> Column:
     return F.array_max(F.filter(F.lit(list(levels)), lambda level: level <= bound)).cast("long")
 
 
-def _save_state(state: DataFrame) -> Saved:
+def _save_state(state: DataFrame, *further: str) -> Saved:
     return save(
-        state.select("id", "degree", "core_number", "previous"),
+        state.select("id", "degree", "core_number", "previous", *further),
+        n_ends=F.sum("degree"),
         n_moved=F.expr("count_if(core_number < previous)"),
         highest=F.max("core_number"),
     )
