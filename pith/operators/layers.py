@@ -1,8 +1,9 @@
 """When each vertex falls: peeling rounds, onion layers and distances from the core.
 
 All three time a cascade in which whole waves of vertices fall at once. Knowing beforehand who falls
-at all confines the cascade to the edges between those vertices. That remainder is cut into blocks,
-and each pass times every block from what is known of its neighbours, until no time moves.
+at all confines the cascade to the edges between those vertices. A remainder too large for a task is
+timed wave by wave in ``shards``. If it has too many waves for that, it is cut into blocks, and each
+pass times every block from what is known of its neighbours, until no time moves.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,12 @@ from pith.graph import Graph
 from pith.operators import fixpoints
 from pith.operators.blocks import cut_into_blocks
 from pith.operators.components import largest_labels
-from pith.operators.core_numbers import core_numbers
+from pith.operators.core_numbers import core_numbers_and
 from pith.operators.cores import core_members, labelled_core
 from pith.operators.degrees import degrees
 from pith.operators.edges import arcs, canonical_edges, seen_from_both_ends
+from pith.operators.rules import Cascade, PeelShells
+from pith.operators.shards import Shards
 from pith.operators.vertices import with_isolated
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, as_lookup, replacing, save, short_lived_scratch
@@ -51,6 +54,8 @@ def _later_waves(links: Saved, scope: Sequence[str]) -> Saved:
     """
     if is_whole := links.fits_tasks(scope):
         placed = links.frame.selectExpr("*", "0L AS src_block", "0L AS dst_block")
+    elif timed := _later_waves_in_shards(links.frame, scope):
+        return timed
     else:
         blocks = cut_into_blocks(links.frame, scope).lookup(*scope, "id", "block")
         placed = save(join_both_ends(links.frame, blocks, scope)).frame
@@ -81,6 +86,18 @@ def _later_waves(links: Saved, scope: Sequence[str]) -> Saved:
     return timed
 
 
+def _later_waves_in_shards(links: DataFrame, scope: Sequence[str]) -> Saved | None:
+    """``_later_waves``, or nothing if they are too many to take one by one."""
+    with short_lived_scratch() as keep:
+        ends = seen_from_both_ends(links, ["slack"], *scope)
+        vertices = ends.selectExpr(*scope, "id", "bigint(slack) AS weight_slack", "false AS pinned")
+        shards = Shards(vertices.distinct(), links, scope)
+        if not shards.run(Cascade(["weight"])):
+            return None
+        later = shards.vertices("wave", "weight_slack").where("wave > 1")
+        return keep(save(later.selectExpr(*scope, "id", "wave", "weight_slack AS slack")))
+
+
 def removal_order(edges: DataFrame, k: int) -> DataFrame:
     """``peeling_rounds`` for the endpoints of an edge table."""
     core = core_members(edges, k).lookup("id", F.col("degree").alias("core_degree"))
@@ -115,9 +132,22 @@ def onion_layers(edges: DataFrame) -> DataFrame:
     ``shell_layer`` is the peeling round that removes a vertex from the core of its own core number,
     and ``layer`` numbers the (core_number, shell_layer) pairs. All shells are peeled side by side.
     """
-    numbers = core_numbers(edges).lookup("id", F.col("core_number").alias("core"))
+    numbers = core_numbers_and(edges, lambda shards: ["wave"] if shards.run(PeelShells()) else [])
+    timed = numbers if "wave" in numbers.frame.columns else _time_shells(edges, numbers)
+    # One row per shell, and E edges allow fewer than 2 * sqrt(E) shells.
+    depths = timed.frame.groupBy("core_number").agg(F.max("wave").alias("depth"))
+    outer_layers = F.sum("depth").over(Window.orderBy("core_number")) - F.col("depth")
+    offsets = as_lookup(depths.select("core_number", outer_layers.alias("offset")), timed.n_rows)
+    return timed.frame.join(offsets, "core_number").selectExpr(
+        "id", "core_number", "wave AS shell_layer", "offset + wave AS layer"
+    )
+
+
+def _time_shells(edges: DataFrame, numbers: Saved) -> Saved:
+    """The (core_number, id, wave) in which each vertex leaves its own highest core."""
+    cores = numbers.lookup("id", F.col("core_number").alias("core"))
     # An edge counts in the shell of its lower end, and has no other end there if it leads upwards.
-    upward = join_both_ends(edges, numbers).selectExpr(
+    upward = join_both_ends(edges, cores).selectExpr(
         "least(src_core, dst_core) AS core_number",
         "IF(src_core <= dst_core, src, dst) AS src",
         "IF(src_core = dst_core, dst, NULL) AS dst",
@@ -129,14 +159,7 @@ def onion_layers(edges: DataFrame) -> DataFrame:
         .where("id IS NOT NULL")
         .selectExpr("core_number", "id", "degree - core_number - 1 AS slack")
     )
-    timed = save(fall_times(slacks.frame, slacks.n_rows, placed.where("dst IS NOT NULL"), shell))
-    # One row per shell, and E edges allow fewer than 2 * sqrt(E) shells.
-    depths = timed.frame.groupBy("core_number").agg(F.max("wave").alias("depth"))
-    outer_layers = F.sum("depth").over(Window.orderBy("core_number")) - F.col("depth")
-    offsets = as_lookup(depths.select("core_number", outer_layers.alias("offset")), timed.n_rows)
-    return timed.frame.join(offsets, "core_number").selectExpr(
-        "id", "core_number", "wave AS shell_layer", "offset + wave AS layer"
-    )
+    return save(fall_times(slacks.frame, slacks.n_rows, placed.where("dst IS NOT NULL"), shell))
 
 
 def core_periphery(graph: Graph, k: int) -> DataFrame:
