@@ -14,14 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pith.operators.components import label_components
-from pith.operators.core_numbers import core_numbers
+from pith.operators.core_numbers import core_numbers_and
 from pith.operators.edges import seen_from_both_ends
+from pith.operators.rules import SpreadDownhill
+from pith.operators.shards import Shards
 from pith.operators.vertices import distinct_ids
+from pith.plans.hubs import Hubs
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, save
 
 # Each doubling lets vertices climb twice as far. Any number of them gives the same result.
 _DOUBLINGS = 2
+# So does any number of steps, where vertices climb in shards.
+_CLIMBING_STEPS = 12
 
 _K_VALUES_PER_ROW = 100_000
 
@@ -40,15 +45,18 @@ class NestedCores:
     @classmethod
     def of(cls, edges: DataFrame) -> "NestedCores":
         """Decompose the graph with these edges."""
-        numbers = core_numbers(edges)
+        numbers = core_numbers_and(edges, _climb_in_shards)
         # E edges allow fewer than 2 * sqrt(E) different core numbers.
         occurring = numbers.frame.agg(F.sort_array(F.collect_set("core_number"))).first()[0]
         levels = F.expr(f"array({', '.join(f'{level}L' for level in [0, *occurring])})")
         up_to_top = F.slice(levels, 2, F.array_position(levels, F.col("top")).cast("int") - 1)
         each_level = F.explode(up_to_top).alias("level")
 
-        basins = _climb(edges, numbers)
-        links = save(_basin_links(edges, basins)).frame
+        if "leader" in numbers.frame.columns:
+            basins = numbers.select("id", F.expr("core_number AS top"), F.expr("leader AS basin"))
+        else:
+            basins = _climb(edges, numbers)
+        links = save(_basin_links(edges, basins, Hubs.of(numbers))).frame
         bridges = links.groupBy("src", "dst").agg(F.max("top").alias("top"))
         labels = label_components(bridges.select(each_level, "src", "dst"), ["level"]).select(
             "level", F.col("id").alias("basin"), F.col("component").alias("label")
@@ -117,6 +125,12 @@ def _totals() -> list[Column]:
     return [F.min("component").alias("component"), *(F.sum(c).alias(c) for c in _COUNTS)]
 
 
+def _climb_in_shards(shards: Shards) -> list[str]:
+    """Each vertex's ``leader`` becomes the lowest id that it finds uphill, which most will share."""
+    shards.run(SpreadDownhill(), _CLIMBING_STEPS)
+    return ["leader"]
+
+
 def _climb(edges: DataFrame, numbers: Saved) -> Saved:
     """(id, top, basin) rows, ``top`` being the core number.
 
@@ -132,9 +146,9 @@ def _climb(edges: DataFrame, numbers: Saved) -> Saved:
     return basins
 
 
-def _basin_links(edges: DataFrame, basins: Saved) -> DataFrame:
+def _basin_links(edges: DataFrame, basins: Saved, hubs: Hubs) -> DataFrame:
     """Edge counts within and between basins, by the highest level that holds the edge."""
-    between = join_both_ends(edges, basins.lookup()).selectExpr(
+    between = join_both_ends(edges, basins.lookup(), hubs=hubs).selectExpr(
         "least(src_basin, dst_basin) AS src",
         "greatest(src_basin, dst_basin) AS dst",
         "least(src_top, dst_top) AS top",
