@@ -65,6 +65,19 @@ def core_numbers_and(edges: DataFrame, sequel: Callable[[Shards], Sequence[str]]
     return last.select(*last.frame.drop("previous").columns)
 
 
+def core_numbers_and_tally(
+    edges: DataFrame, sequel: Callable[[Shards], Sequence[str]] | None = None
+) -> tuple[Saved, Saved | None]:
+    """``core_numbers_and`` for callers that would join the result to both ends of every edge.
+
+    Numbers that are settled in shards come with the ``Shards.tally`` by ``core_number`` and the
+    further columns, which saves those joins.
+    """
+    tallies: list[Saved] = []
+    last = deque(tightening_bounds(edges, sequel=sequel, on_tally=tallies.append), maxlen=1).pop()
+    return last.select(*last.frame.drop("previous").columns), next(iter(tallies), None)
+
+
 def innermost_members(edges: DataFrame) -> tuple[int, Saved]:
     """The highest core number, 0 without edges, and the ``id`` of each vertex that has it.
 
@@ -81,6 +94,7 @@ def tightening_bounds(
     top_only: bool = False,
     levels: Sequence[int] | None = None,
     sequel: Callable[[Shards], Sequence[str]] | None = None,
+    on_tally: Callable[[Saved], None] | None = None,
 ) -> Iterator[Saved]:
     """Yield the upper bounds, in column ``core_number``, at the start and after each pass.
 
@@ -98,6 +112,8 @@ def tightening_bounds(
             shards = Shards(state.frame.drop("previous"), edges)
             at_rest = shards.run(LowerBounds(levels))
             further = sequel(shards) if at_rest and sequel else ()
+            if at_rest and on_tally:
+                on_tally(keep(save(shards.tally("core_number", *further))))
             previous = F.col("core_number") + int(not at_rest)
             lowered = shards.vertices("core_number", *further).withColumn("previous", previous)
             state = replacing(state, keep(_save_state(lowered, *further)))

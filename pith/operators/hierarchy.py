@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pith.operators.components import label_components
-from pith.operators.core_numbers import core_numbers_and
+from pith.operators.core_numbers import core_numbers_and_tally
 from pith.operators.edges import seen_from_both_ends
 from pith.operators.rules import SpreadDownhill
 from pith.operators.shards import Shards
@@ -45,18 +45,21 @@ class NestedCores:
     @classmethod
     def of(cls, edges: DataFrame) -> "NestedCores":
         """Decompose the graph with these edges."""
-        numbers = core_numbers_and(edges, _climb_in_shards)
+        numbers, tally = core_numbers_and_tally(edges, _climb_in_shards)
         # E edges allow fewer than 2 * sqrt(E) different core numbers.
         occurring = numbers.frame.agg(F.sort_array(F.collect_set("core_number"))).first()[0]
         levels = F.expr(f"array({', '.join(f'{level}L' for level in [0, *occurring])})")
         up_to_top = F.slice(levels, 2, F.array_position(levels, F.col("top")).cast("int") - 1)
         each_level = F.explode(up_to_top).alias("level")
 
-        if "leader" in numbers.frame.columns:
+        if tally is not None:
             basins = numbers.select("id", F.expr("core_number AS top"), F.expr("leader AS basin"))
+            ends = tally.frame.toDF("src_top", "src_basin", "dst_top", "dst_basin", "n_ends")
         else:
             basins = _climb(edges, numbers)
-        links = save(_basin_links(edges, basins, Hubs.of(numbers))).frame
+            joined = join_both_ends(edges, basins.lookup(), hubs=Hubs.of(numbers))
+            ends = joined.withColumn("n_ends", F.lit(2))
+        links = save(_basin_links(ends)).frame
         bridges = links.groupBy("src", "dst").agg(F.max("top").alias("top"))
         labels = label_components(bridges.select(each_level, "src", "dst"), ["level"]).select(
             "level", F.col("id").alias("basin"), F.col("component").alias("label")
@@ -146,14 +149,15 @@ def _climb(edges: DataFrame, numbers: Saved) -> Saved:
     return basins
 
 
-def _basin_links(edges: DataFrame, basins: Saved, hubs: Hubs) -> DataFrame:
+def _basin_links(ends: DataFrame) -> DataFrame:
     """Edge counts within and between basins, by the highest level that holds the edge."""
-    between = join_both_ends(edges, basins.lookup(), hubs=hubs).selectExpr(
+    between = ends.selectExpr(
         "least(src_basin, dst_basin) AS src",
         "greatest(src_basin, dst_basin) AS dst",
         "least(src_top, dst_top) AS top",
+        "n_ends",
     )
-    return between.groupBy("src", "dst", "top").agg(F.count("*").alias("n_edges"))
+    return between.groupBy("src", "dst", "top").agg(F.expr("sum(n_ends) div 2 AS n_edges"))
 
 
 def _basin_contents(basins: DataFrame, links: DataFrame) -> DataFrame:

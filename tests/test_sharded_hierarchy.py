@@ -22,3 +22,14 @@ def test_vertices_climb_without_a_join_and_find_their_communities(spark, small_l
     nested = NestedCores.of(edge_frame(spark, edges))
     assert rows(nested.hierarchy()) == bag(*tree)
     assert rows(nested.communities(id_frame(spark, numbers))) == bag(*communities)
+
+
+def test_the_edges_of_every_core_are_counted_without_a_join(spark, small_limits, forbid):
+    forbid("hierarchy.join_both_ends")
+    edges = web(seed=7)
+    numbers = brute_force.core_numbers(edges)
+    tops = [min(numbers[src], numbers[dst]) for src, dst in edges]
+    expected = bag(*((k, sum(top >= k for top in tops)) for k in range(1, max(tops) + 1)))
+    nested = NestedCores.of(edge_frame(spark, edges))
+    assert rows(nested.hierarchy().groupBy("k").sum("n_edges")) == expected
+    assert rows(nested.profile().select("k", "n_edges")) == expected
