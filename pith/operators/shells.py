@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pith.graph import Graph
 from pith.operators.components import label_components
-from pith.operators.core_numbers import core_numbers, innermost_members
+from pith.operators.core_numbers import core_numbers, core_numbers_and_tally, innermost_members
 from pith.operators.edges import canonical_edges, induced_edges
 from pith.operators.vertices import restrict_vertices, with_isolated, with_names
 from pith.plans.joins import join_both_ends
@@ -20,11 +20,14 @@ def all_core_numbers(graph: Graph) -> DataFrame:
 
 def shell_mixing(edges: DataFrame) -> DataFrame:
     """The edges within and between shells, as (low_core, high_core, n_edges)."""
-    numbers = core_numbers(edges).lookup("id", F.col("core_number").alias("core"))
-    shells = join_both_ends(edges, numbers).selectExpr(
-        "least(src_core, dst_core) AS low_core", "greatest(src_core, dst_core) AS high_core"
-    )
-    return shells.groupBy("low_core", "high_core").agg(F.count("*").alias("n_edges"))
+    numbers, tally = core_numbers_and_tally(edges)
+    if tally is None:
+        ends, n_edges = join_both_ends(edges, numbers.lookup("id", "core_number")), F.count("*")
+    else:
+        ends, n_edges = tally.frame, F.expr("sum(n_ends) div 2")
+    pair = "src_core_number", "dst_core_number"
+    shells = ends.groupBy(F.least(*pair).alias("low_core"), F.greatest(*pair).alias("high_core"))
+    return shells.agg(n_edges.alias("n_edges"))
 
 
 def innermost_core(graph: Graph) -> DataFrame:
