@@ -3,14 +3,19 @@
 The scores are proportional to the solution of ``score = base + damping * inflow`` for any positive
 base. If one more step moves no score by more than a share e of the base, none is further than that
 share of itself from the solution. That is the stopping test, so small scores are as exact as hubs'.
+
+In a graph too large for a task, the scores flow in the ``shards`` that found the core, so that the
+edges are shuffled once for the whole job rather than in every step.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pith.operators.cores import largest_core_edges
+from pith.operators.flows import CountDirected, PassInfluence
+from pith.operators.sharded_cores import belongs_in_shards, largest_core_in_shards
 from pith.plans.joins import join_end
-from pith.plans.scratch import Saved, replacing, save
+from pith.plans.scratch import Saved, replacing, save, short_lived_scratch
 from pith.plans.sizing import sized
 
 _STEPS_PER_PASS = 8
@@ -26,6 +31,28 @@ def core_influence(
     """
     if not (0 <= damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping must be at least 0 and below 1, and tolerance between 0 and 1")
+    solve = _scores_in_shards if belongs_in_shards(edges) else _scores_by_joins
+    # Dividing by the total can double the error, and the share is of the exact score.
+    state = solve(edges, k, damping, error=tolerance / (2 + tolerance))
+    score = F.col("score") / F.lit(state.measures["total"]).cast("double")
+    return state.frame.select("id", "in_degree", "out_degree", score.alias("score"))
+
+
+def _scores_in_shards(edges: DataFrame, k: int, damping: float, error: float) -> Saved:
+    with short_lived_scratch() as keep:
+        directed = edges.selectExpr("src", "dst", "0L AS src_received", "1L AS dst_received")
+        members, shards = largest_core_in_shards(directed, k, "received")
+        shards.assign(members.frame.selectExpr("id", "1 AS member"))
+        shards.run(CountDirected(), most_steps=1)
+        at_rest = False
+        while not at_rest:
+            at_rest = shards.run(PassInfluence(damping, error))
+        vertices = shards.vertices("member", "in_degree", "out_degree", doubles=["score"])
+        scores = vertices.where("member = 1").select("id", "in_degree", "out_degree", "score")
+        return keep(save(scores, total=F.sum("score")))
+
+
+def _scores_by_joins(edges: DataFrame, k: int, damping: float, error: float) -> Saved:
     _, inner = largest_core_edges(edges, k)
     pairs = save(inner.groupBy("src", "dst").count()).frame
     ends = pairs.selectExpr("stack(2, dst, count, 0L, src, 0L, count) AS (id, received, sent)")
@@ -37,13 +64,11 @@ def core_influence(
 
     state = _save_scores(vertices.frame.withColumns({"score": F.lit(1.0), "change": F.lit(1.0)}))
     base = 0.0
-    # Dividing by the total can double the error, and the share is of the exact score.
-    while state.n_rows and state.measures["change"] > base * tolerance / (2 + tolerance):
+    while state.n_rows and state.measures["change"] > base * error:
         # With this base, the total stays as it is and only its distribution has to converge.
         base = (state.measures["total"] - damping * state.measures["passed_on"]) / state.n_rows
         state = replacing(state, _save_scores(_steps(links, state, base)))
-    score = F.col("score") / F.lit(state.measures["total"]).cast("double")
-    return state.frame.select("id", "in_degree", "out_degree", score.alias("score"))
+    return state
 
 
 def _save_scores(scores: DataFrame) -> Saved:
