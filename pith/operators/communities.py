@@ -2,16 +2,29 @@
 
 In a sweep, vertices move to the neighbouring community that raises modularity most. Only a share of
 them, drawn by a hash, moves at a time, so that neighbours rarely undo each other's moves. After a
-few sweeps the communities become the vertices of a smaller graph. All of it is joins and aggregates,
-and the result depends on the graph alone.
+few sweeps the communities become the vertices of a smaller graph. The result depends on the graph
+alone.
+
+Sweeps are joins and aggregates. A graph too large for a task makes the same moves in ``shards``,
+where its links are shuffled once per level rather than several times in every sweep.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pith.operators.components import inherit_labels, label_components
+from pith.operators import sweeps
+from pith.operators.components import (
+    complete_labels,
+    inherit_labels,
+    label_components,
+    spread_labels,
+)
 from pith.operators.cores import largest_core_edges
 from pith.operators.edges import arcs, canonical_edges, collapse_edges
+from pith.operators.rules import SpreadWithin
+from pith.operators.sharded_cores import belongs_in_shards, largest_core_in_shards
+from pith.operators.shards import Shards
+from pith.plans.hubs import Hubs
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, as_lookup, replacing, save, short_lived_scratch
 
@@ -28,33 +41,113 @@ def core_communities(edges: DataFrame, k: int, min_gain: float = 0.002) -> DataF
     if not min_gain > 0:
         raise ValueError(f"min_gain must be positive, got {min_gain!r}")
     with short_lived_scratch() as keep:
-        members, inner = largest_core_edges(edges, k)
-        pairs = save(collapse_edges(inner).toDF("src", "dst", "weight"), total=F.sum("weight"))
-        n_ends = 2 * (pairs.measures["total"] or 1)
-        nodes, links = members.select("id", "degree"), pairs
+        members, core, n_ends = _largest_core(edges.select("src", "dst"), k)
+        nodes, links = members.select("id", "degree"), None
         levels, best, gain = [], -1.0, min_gain
         while gain >= min_gain:
-            moved = _move_nodes(nodes, links.frame, n_ends, seed=len(levels))
-            nodes, links, modularity = _merged(moved, links.frame, n_ends)
+            graph = core if links is None else _graph_of(nodes, links.frame)
+            moved = graph.move_nodes(nodes, n_ends, seed=len(levels))
+            nodes, links, modularity = _merged(moved, graph, n_ends)
             if (gain := modularity - best) > 0:
-                levels, best = [*levels, moved.select("id", "leader")], modularity
-        labels = levels.pop().select("id", F.col("leader").alias("component"))
+                levels, best = [*levels, moved], modularity
+        labels = levels.pop().select("id", "degree", F.col("leader").alias("component"))
         while levels:
-            labels = inherit_labels(levels.pop(), labels.lookup(), ())
+            labels = inherit_labels(levels.pop(), labels.lookup("id", "component"), ())
         # Cutting a community into its connected parts can only raise modularity.
-        within = join_both_ends(pairs.frame, labels.lookup()).where("src_component = dst_component")
-        parts = keep(label_components(within.select("src", "dst"), vertices=members.frame))
-        final = members.frame.select("id", "degree").join(parts.lookup("id", "component"), "id")
-        _, _, modularity = _merged(save(final.toDF("id", "degree", "leader")), pairs.frame, n_ends)
-    named = parts.frame.select("id", F.col("component").alias("community"))
+        parts = keep(core.connected_parts(labels))
+        _, _, modularity = _merged(parts, core, n_ends)
+    named = parts.frame.select("id", F.col("leader").alias("community"))
     return named.withColumn("modularity", F.lit(modularity))
 
 
+class _JoinedGraph:
+    """Weighted links that are joined to their nodes' communities."""
+
+    def __init__(self, links: DataFrame):
+        self._links = links
+
+    def move_nodes(self, nodes: Saved, n_ends: int, seed: int) -> Saved:
+        """One level's sweeps: (id, degree, leader), where ``leader`` names a community."""
+        return _move_nodes(nodes, self._links, n_ends, seed)
+
+    def ends_by_leader(self, members: Saved) -> DataFrame:
+        """The links as (src_leader, dst_leader, n_ends), with twice their weight."""
+        led = join_both_ends(self._links, members.lookup("id", "leader"))
+        return led.withColumn("n_ends", 2 * F.col("weight"))
+
+    def connected_parts(self, labels: Saved) -> Saved:
+        """(id, degree, leader): the lowest id that a node reaches within its ``component``."""
+        parts = label_components(_within(self._links, labels), vertices=labels.frame)
+        final = labels.frame.select("id", "degree").join(parts.lookup("id", "component"), "id")
+        return save(final.toDF("id", "degree", "leader"))
+
+
+class _ShardedGraph:
+    """The same for links in shards. Those with an end outside the given nodes are ignored."""
+
+    def __init__(self, links: DataFrame, shards: Shards):
+        self._links, self._shards = links, shards
+        self._held: Saved | None = None
+
+    def move_nodes(self, nodes: Saved, n_ends: int, seed: int) -> Saved:
+        turns = sum(_moves(seed, sweep).cast("int") * 2**sweep for sweep in range(len(_MOVERS)))
+        self._assign(nodes.frame.withColumns({"leader": F.col("id"), "turns": turns}))
+        self._shards.take(sweeps.steps(len(_MOVERS), n_ends))
+        moved = self._shards.vertices("member", "degree", "leader").where("member = 1")
+        self._held = save(moved.select("id", "degree", "leader"))
+        return self._held
+
+    def ends_by_leader(self, members: Saved) -> DataFrame:
+        if members != self._held:
+            self._assign(members.frame)
+        return self._shards.tally("member", "leader").where("src_member = 1 AND dst_member = 1")
+
+    def connected_parts(self, labels: Saved) -> Saved:
+        self._assign(labels.frame.withColumnRenamed("component", "community"))
+        spread = spread_labels(self._shards, "member", "degree", rule=SpreadWithin())
+        leaders = spread.where("member = 1").select("id", "degree", spread.columns[-1])
+        self._held = save(leaders, n_ends=F.sum("degree"))
+        parts = complete_labels(_within(self._links, labels), self._held, ())
+        return parts.select("id", "degree", F.col("component").alias("leader"))
+
+    def _assign(self, members: DataFrame) -> None:
+        self._shards.assign(members.withColumn("member", F.lit(1)))
+        self._held = None
+
+
+type _Graph = _JoinedGraph | _ShardedGraph
+
+
+def _largest_core(edges: DataFrame, k: int) -> tuple[Saved, _Graph, int]:
+    """The core's (id, degree) rows, its graph, and the sum of its degrees, which is never 0."""
+    if belongs_in_shards(edges):
+        members, shards = largest_core_in_shards(edges, k)
+        return members, _ShardedGraph(edges, shards), members.measures["n_ends"] or 2
+    members, inner = largest_core_edges(edges, k)
+    pairs = save(collapse_edges(inner).toDF("src", "dst", "weight"), total=F.sum("weight"))
+    return members, _JoinedGraph(pairs.frame), 2 * (pairs.measures["total"] or 1)
+
+
+def _graph_of(nodes: Saved, links: DataFrame) -> _Graph:
+    if not belongs_in_shards(links):
+        return _JoinedGraph(links)
+    weighed = links.selectExpr("src", "dst", "weight AS src_weight", "weight AS dst_weight")
+    return _ShardedGraph(links, Shards(nodes.frame.select("id"), weighed, weights=["weight"]))
+
+
+def _within(links: DataFrame, labels: Saved) -> DataFrame:
+    labelled = join_both_ends(links, labels.lookup("id", "component"), hubs=Hubs.of(labels))
+    return labelled.where("src_component = dst_component").select("src", "dst")
+
+
+def _moves(seed: int, sweep: int) -> Column:
+    return F.expr(f"pmod(xxhash64({seed}, {sweep}, id), 100) < {_MOVERS[sweep]}")
+
+
 def _move_nodes(nodes: Saved, links: DataFrame, n_ends: int, seed: int) -> Saved:
-    """One level's sweeps: (id, degree, leader), where ``leader`` names a community."""
     state, stored = nodes.select("id", "degree", F.col("id").alias("leader")), None
-    for sweep, percent in enumerate(_MOVERS):
-        moves = F.expr(f"pmod(xxhash64({seed}, {sweep}, id), 100) < {percent}")
+    for sweep in range(len(_MOVERS)):
+        moves = _moves(seed, sweep)
         outward = arcs(links.where("src != dst"), "weight").where(moves)
         ties = join_end(outward, state.lookup("id", "leader"), "neighbour")
         options = (
@@ -73,15 +166,15 @@ def _move_nodes(nodes: Saved, links: DataFrame, n_ends: int, seed: int) -> Saved
     return state
 
 
-def _merged(members: Saved, links: DataFrame, n_ends: int) -> tuple[Saved, Saved, float]:
+def _merged(members: Saved, graph: _Graph, n_ends: int) -> tuple[Saved, Saved, float]:
     """The nodes and links of the graph of communities, and the modularity of that split."""
     by_leader = members.frame.groupBy(F.col("leader").alias("id"))
     expected = F.expr("coalesce(sum(CAST(degree AS decimal(18, 0)) * degree), 0)")
     nodes = save(by_leader.agg(F.sum("degree").alias("degree")), expected=expected)
-    led = join_both_ends(links, members.lookup("id", "leader"))
-    between = canonical_edges(led.selectExpr("src_leader AS src", "dst_leader AS dst", "weight"))
+    led = graph.ends_by_leader(members)
+    between = canonical_edges(led.selectExpr("src_leader AS src", "dst_leader AS dst", "n_ends"))
     merged = save(
-        between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
+        between.groupBy("src", "dst").agg(F.expr("sum(n_ends) div 2 AS weight")),
         inside=F.expr("coalesce(sum(IF(src = dst, weight, 0)), 0)"),
     )
     modularity = 2 * merged.measures["inside"] / n_ends - int(nodes.measures["expected"]) / n_ends**2
