@@ -1,7 +1,10 @@
 """Bringing a k-core and its components up to date after some edges have come or gone.
 
-Nothing is peeled or labelled from scratch. The edges are scanned, but what is shuffled is the part
-of the graph that the changes can affect.
+In a graph that fits a task, nothing is peeled or labelled from scratch. The edges are scanned, but
+what is shuffled is the part of the graph that the changes can affect.
+
+In a larger graph, finding that part and relabelling the core would each join all edges at both ends.
+Peeling and labelling it afresh in ``shards`` shuffles them only once.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +12,10 @@ from pyspark.sql import functions as F
 
 from pith.functions.endpoints import each_endpoint
 from pith.operators.components import label_components
+from pith.operators.cores import labelled_core
 from pith.operators.edges import induced_edges
 from pith.operators.peeling import Peeling, Quota
+from pith.operators.sharded_cores import belongs_in_shards
 from pith.plans.joins import join_both_ends, join_end
 from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
 
@@ -23,6 +28,8 @@ def updated_core(edges: DataFrame, flips: DataFrame, old: Saved, k: int) -> Save
     ``old`` has those rows for the graph before the (src, dst, present) changes ``flips``.
     """
     with short_lived_scratch() as keep:
+        if belongs_in_shards(edges):
+            return keep(labelled_core(edges, k).members)
         placed = save(
             join_both_ends(flips, old.lookup("id", "component"), how="left"),
             n_reaching_out=F.expr(f"count_if(present AND NOT {_IS_INNER})"),

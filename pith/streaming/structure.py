@@ -11,7 +11,7 @@ from pith.operators.components import label_components, largest_labels, with_com
 from pith.operators.core_updates import updated_core
 from pith.operators.cores import labelled_core
 from pith.plans.joins import join_both_ends, join_end
-from pith.plans.scratch import Saved, save, short_lived_scratch
+from pith.plans.scratch import Saved, as_lookup, save, short_lived_scratch
 from pith.sources.versioned import KeyedTable
 from pith.streaming.base import StreamJob
 
@@ -62,7 +62,7 @@ class ComponentTracker(StreamJob):
 class LargestCoreTracker(StreamJob):
     """The largest connected k-core of a stored graph whose edges are added and removed.
 
-    Every batch goes on from the stored core, and writes only the members and edges that change. A
+    Every batch updates the stored core, and writes only the members and edges that change. A
     version is published when its members are, which are written last; readers of either table see
     the same version.
     """
@@ -119,7 +119,12 @@ def _with_kept(members: Saved) -> DataFrame:
 
 def _edge_changes(edges: DataFrame, flips: Saved, members: Saved) -> DataFrame:
     """(src, dst, kept) for the pairs that enter or leave the largest component."""
-    steady = edges.join(flips.lookup(*_PAIR), _PAIR, "left_anti").selectExpr(*_PAIR, "true", "true")
+    switches = members.frame.where("(kept IS TRUE) != (before.kept IS TRUE)")
+    switched = as_lookup(switches.selectExpr("id", "true AS switched"), members.n_rows)
+    marked = join_both_ends(edges, switched, how="left").where("src_switched OR dst_switched")
+    # Stored, or Spark would take the flips out of all edges first, and shuffle them for it.
+    near = save(marked.select(*_PAIR)).frame
+    steady = near.join(flips.lookup(*_PAIR), _PAIR, "left_anti").selectExpr(*_PAIR, "true", "true")
     pairs = flips.frame.selectExpr(*_PAIR, "present", "NOT present AS was_present").union(steady)
     status = members.lookup("id", "kept", F.col("before.kept").alias("was_kept"))
     judged = join_both_ends(pairs, status).selectExpr(
