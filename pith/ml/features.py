@@ -1,10 +1,21 @@
 """Structural features of vertices."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pith.functions.endpoints import each_endpoint
 from pith.graph import Graph
-from pith.operators.components import label_graph, with_component_size
-from pith.operators.core_numbers import core_numbers
+from pith.operators.components import (
+    can_spread_labels,
+    complete_labels,
+    label_graph,
+    settle_labels,
+    with_component_size,
+)
+from pith.operators.core_numbers import core_numbers_and
+from pith.operators.edges import canonical_edges
+from pith.operators.shards import Shards
+from pith.operators.vertices import with_isolated
 from pith.plans.scratch import save, short_lived_scratch
 
 STRUCTURE = ["degree", "core_number", "component_size"]
@@ -13,6 +24,26 @@ STRUCTURE = ["degree", "core_number", "component_size"]
 def structure_features(graph: Graph) -> DataFrame:
     """One stored (id, degree, core_number, component_size) row per vertex."""
     with short_lived_scratch() as keep:
-        numbers = core_numbers(graph.edges).lookup("id", "core_number")
-        features = with_component_size(label_graph(graph).frame).join(numbers, "id", "left")
-        return keep(save(features.select("id", *STRUCTURE).fillna(0, ["core_number"]))).frame
+        features = with_component_size(_numbers_and_components(graph))
+        filled = features.select("id", *STRUCTURE).fillna(0, ["degree", "core_number"])
+        return keep(save(filled)).frame
+
+
+def _numbers_and_components(graph: Graph) -> DataFrame:
+    """(id, degree, core_number, component); a large graph finds both in the same shards."""
+    edges, at_rest = canonical_edges(graph.edges), False
+
+    def label_in_shards(shards: Shards) -> list[str]:
+        nonlocal at_rest
+        if not can_spread_labels(edges.select(each_endpoint())):
+            return []
+        at_rest = settle_labels(shards)
+        return ["leader"]
+
+    numbers = core_numbers_and(edges, label_in_shards)
+    if "leader" not in numbers.frame.columns:
+        return label_graph(graph).frame.join(numbers.lookup("id", "core_number"), "id", "left")
+    if at_rest:
+        numbers = numbers.select("id", "degree", "core_number", F.expr("leader AS component"))
+    vertices = with_isolated(complete_labels(edges, numbers, ()).frame, graph.vertices)
+    return save(vertices.withColumn("component", F.coalesce("component", "id"))).frame
