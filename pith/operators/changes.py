@@ -12,7 +12,8 @@ from pith.functions.events import is_usable
 from pith.operators.components import in_largest_component
 from pith.operators.cores import labelled_core
 from pith.operators.edges import canonical_edges
-from pith.plans.scratch import Saved, save
+from pith.operators.sharded_cores import ShardedCores, belongs_in_shards
+from pith.plans.scratch import Saved, save, short_lived_scratch
 
 _VERSION = ["is_new"]
 
@@ -28,17 +29,20 @@ def _cores_before_and_after(edges: DataFrame, events: DataFrame, k: int) -> Save
     """The (is_new, id, degree, component) rows of both k-cores, found in the same passes."""
     require_positive(k=k)
     stored = canonical_edges(edges).selectExpr("src", "dst", "true AS stored").distinct()
-    versions = (
-        stored.join(latest_changes(events), ["src", "dst"], "full")
-        .selectExpr(
-            "stack(2, false, stored, true, coalesce(present, stored)) AS (is_new, holds)",
-            "src",
-            "dst",
-        )
-        .where("holds")
-        .drop("holds")
+    both = stored.join(latest_changes(events), ["src", "dst"], "full").selectExpr(
+        "src", "dst", "stored IS TRUE AS in_old", "coalesce(present, stored) AS in_new"
     )
-    return labelled_core(save(versions).frame, k, _VERSION).members
+    with short_lived_scratch() as keep:
+        pairs = save(both.where("in_old OR in_new")).frame
+        if belongs_in_shards(pairs):
+            # Most pairs are in both graphs, which therefore share one set of shards.
+            cores = ShardedCores(pairs, k, {"old": F.col("in_old"), "new": F.col("in_new")})
+            old = cores.members("old").frame.selectExpr("false AS is_new", "*")
+            new = cores.members("new").frame.selectExpr("true AS is_new", "*")
+            return keep(save(old.unionByName(new)))
+        each = "stack(2, false, in_old, true, in_new) AS (is_new, holds)"
+        versions = pairs.selectExpr(each, "src", "dst").where("holds").drop("holds")
+        return keep(labelled_core(versions, k, _VERSION).members)
 
 
 def _side_by_side(members: DataFrame, column: str) -> DataFrame:
