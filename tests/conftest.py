@@ -4,9 +4,12 @@ import os
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from pith.operators.shards import Shards
+from pith.operators.signals import SIGNALS
 from pith.plans.sizing import BROADCAST_ROWS, TASK_ROWS
 from tests.helpers import settings
 
@@ -62,3 +65,18 @@ def forbid(monkeypatch):
             monkeypatch.setattr(f"pith.operators.{name}", Mock(side_effect=AssertionError(name)))
 
     return install
+
+
+@pytest.fixture
+def last_signals(monkeypatch):
+    """For each rule that runs in shards, how many signals its last step sent between them."""
+    counts, run = [], Shards.run
+
+    def counted(shards, *arguments, **options):
+        at_rest = run(shards, *arguments, **options)
+        letters = shards._mail.frame.where(f"kind = {SIGNALS}").collect()
+        counts.append(sum(len(pa.ipc.open_stream(letter.body).read_all()) for letter in letters))
+        return at_rest
+
+    monkeypatch.setattr(Shards, "run", counted)
+    return counts

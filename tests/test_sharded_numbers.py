@@ -44,3 +44,8 @@ def test_a_bucketed_table_is_grouped_in_place_and_leaves_no_catalog_entry(spark,
     save_in_buckets(spark.range(20), 4, "id").frame.groupBy("id").count().explain()
     assert "Exchange" not in capsys.readouterr().out
     assert spark.catalog.listTables() == tables
+
+
+def test_settled_estimates_are_not_sent_again(spark, last_signals):
+    approx_core_numbers(edge_frame(spark, web(seed=4)))
+    assert last_signals == [0]
