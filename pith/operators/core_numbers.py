@@ -29,7 +29,7 @@ from pith.operators.bands import Blocks
 from pith.operators.degrees import degrees
 from pith.operators.edges import arcs, seen_from_both_ends
 from pith.operators.peeling import Peeling, Quota
-from pith.operators.rules import LowerBounds
+from pith.operators.rules import LowerBounds, LowerTopBounds
 from pith.operators.shards import Shards, needs_shards
 from pith.plans.hubs import Hubs
 from pith.plans.joins import join_both_ends
@@ -110,7 +110,7 @@ def tightening_bounds(
     if needs_shards(edges.sparkSession, state.measures["n_ends"]):
         with short_lived_scratch() as keep:
             shards = Shards(state.frame.drop("previous"), edges)
-            at_rest = shards.run(LowerBounds(levels))
+            at_rest = shards.run(LowerTopBounds(levels) if top_only else LowerBounds(levels))
             further = sequel(shards) if at_rest and sequel else ()
             if at_rest and on_tally:
                 on_tally(keep(save(shards.tally("core_number", *further))))

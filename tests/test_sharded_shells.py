@@ -2,9 +2,9 @@
 
 from collections import Counter
 
-from pith.operators.shells import shell_mixing
+from pith.operators.shells import innermost_core, shell_mixing
 from tests import brute_force
-from tests.helpers import bag, edge_frame, rows, web
+from tests.helpers import bag, edge_frame, graph_of, path, rows, web
 
 
 def test_edges_between_shells_are_counted_without_a_join(spark, small_limits, forbid):
@@ -14,3 +14,13 @@ def test_edges_between_shells_are_counted_without_a_join(spark, small_limits, fo
     counts = Counter(tuple(sorted([numbers[src], numbers[dst]])) for src, dst in edges)
     expected = bag(*((*shells, n_edges) for shells, n_edges in counts.items()))
     assert rows(shell_mixing(edge_frame(spark, edges))) == expected
+
+
+def test_the_innermost_core_does_not_wait_for_a_long_tail(spark, small_limits, forbid):
+    forbid("bands.Blocks.__init__")
+    edges = web(seed=7) + path(range(700, 900))
+    k = max(brute_force.core_numbers(edges).values())
+    core = brute_force.core(edges, k)
+    labels = brute_force.components(brute_force.inside(edges, core))
+    expected = bag(*((v, "default", k, labels[v], degree) for v, degree in core.items()))
+    assert rows(innermost_core(graph_of(spark, edges))) == expected
