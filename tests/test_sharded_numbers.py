@@ -7,9 +7,10 @@ import pytest
 from pith.jobs.core_number_store import CoreNumberStore
 from pith.jobs.edge_store import EdgeStore
 from pith.operators.estimates import approx_core_numbers, core_levels
+from pith.operators.shells import all_core_numbers
 from pith.plans.scratch import save_in_buckets
 from tests import brute_force
-from tests.helpers import bag, by_id, edge_frame, event, event_frame, rows, web
+from tests.helpers import bag, by_id, edge_frame, event, event_frame, graph_of, path, rows, web
 
 
 @pytest.fixture(autouse=True)
@@ -49,3 +50,10 @@ def test_a_bucketed_table_is_grouped_in_place_and_leaves_no_catalog_entry(spark,
 def test_settled_estimates_are_not_sent_again(spark, last_signals):
     approx_core_numbers(edge_frame(spark, web(seed=4)))
     assert last_signals == [0]
+
+
+def test_late_drops_of_many_levels_are_exact_and_end_in_silence(spark, last_signals):
+    edges = web(seed=5) + 9 * path(range(700, 724))
+    found = all_core_numbers(graph_of(spark, edges))
+    assert by_id(found, "core_number") == brute_force.core_numbers(edges)
+    assert last_signals == [0]
