@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pith.operators.components import label_components
 from pith.operators.core_numbers import core_numbers_and_tally
 from pith.operators.edges import seen_from_both_ends
-from pith.operators.rules import SpreadDownhill
+from pith.operators.rules import HEAD_START, SpreadDownhill
 from pith.operators.shards import Shards
 from pith.operators.vertices import distinct_ids
 from pith.plans.hubs import Hubs
@@ -130,7 +130,7 @@ def _totals() -> list[Column]:
 
 def _climb_in_shards(shards: Shards) -> list[str]:
     """Each vertex's ``leader`` becomes the lowest id that it finds uphill, which most will share."""
-    shards.run(SpreadDownhill(), _CLIMBING_STEPS)
+    shards.run(SpreadDownhill(), HEAD_START + _CLIMBING_STEPS)
     return ["leader"]
 
 

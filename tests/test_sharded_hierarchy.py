@@ -33,3 +33,12 @@ def test_the_edges_of_every_core_are_counted_without_a_join(spark, small_limits,
     nested = NestedCores.of(edge_frame(spark, edges))
     assert rows(nested.hierarchy().groupBy("k").sum("n_edges")) == expected
     assert rows(nested.profile().select("k", "n_edges")) == expected
+
+
+def test_a_profile_sends_no_settled_numbers_or_basins(spark, small_limits, last_signals):
+    edges = web(seed=6)
+    numbers = brute_force.core_numbers(edges).values()
+    expected = bag(*((k, sum(n >= k for n in numbers)) for k in range(1, max(numbers) + 1)))
+    profile = NestedCores.of(edge_frame(spark, edges)).profile()
+    assert rows(profile.select("k", "n_vertices")) == expected
+    assert last_signals == [0, 0]
