@@ -36,3 +36,8 @@ def test_relation_cores(spark):
         for rel in ("a", "")
         for member in brute_force.largest_core(graphs[rel], 3).items()
     )
+
+
+def test_the_members_of_a_directed_core_send_nothing(spark, last_signals):
+    assert not variants.directed_core(edge_frame(spark, web(seed=8)), 2, 2).isEmpty()
+    assert last_signals == [0]
