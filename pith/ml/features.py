@@ -7,19 +7,22 @@ from pith.functions.endpoints import each_endpoint
 from pith.graph import Graph
 from pith.operators.components import (
     can_spread_labels,
-    complete_labels,
     label_graph,
-    settle_labels,
+    labels_from_tally,
     with_component_size,
 )
-from pith.operators.core_numbers import core_numbers_and
+from pith.operators.core_numbers import core_numbers_and_tally
 from pith.operators.edges import canonical_edges
+from pith.operators.rules import HEAD_START, SpreadLabels
 from pith.operators.shards import Shards
 from pith.operators.vertices import with_isolated
 from pith.plans.scratch import save, short_lived_scratch
 
 STRUCTURE = ["degree", "core_number", "component_size"]
 
+# Enough to leave few edges between different labels. Any number gives the same result.
+_SPREADING_STEPS = HEAD_START + 12
+
 
 def structure_features(graph: Graph) -> DataFrame:
     """One stored (id, degree, core_number, component_size) row per vertex."""
@@ -31,19 +34,16 @@ def structure_features(graph: Graph) -> DataFrame:
 
 def _numbers_and_components(graph: Graph) -> DataFrame:
     """(id, degree, core_number, component); a large graph finds both in the same shards."""
-    edges, at_rest = canonical_edges(graph.edges), False
+    edges = canonical_edges(graph.edges)
 
     def label_in_shards(shards: Shards) -> list[str]:
-        nonlocal at_rest
         if not can_spread_labels(edges.select(each_endpoint())):
             return []
-        at_rest = settle_labels(shards)
+        shards.run(SpreadLabels(), _SPREADING_STEPS)
         return ["leader"]
 
-    numbers = core_numbers_and(edges, label_in_shards)
+    numbers, tally = core_numbers_and_tally(edges, label_in_shards)
     if "leader" not in numbers.frame.columns:
         return label_graph(graph).frame.join(numbers.lookup("id", "core_number"), "id", "left")
-    if at_rest:
-        numbers = numbers.select("id", "degree", "core_number", F.expr("leader AS component"))
-    vertices = with_isolated(complete_labels(edges, numbers, ()).frame, graph.vertices)
+    vertices = with_isolated(labels_from_tally(tally.frame, numbers).frame, graph.vertices)
     return save(vertices.withColumn("component", F.coalesce("component", "id"))).frame

@@ -6,7 +6,7 @@ import pytest
 
 from pith.ml.features import structure_features
 from tests import brute_force
-from tests.helpers import bag, cycle, graph_of, rows, web
+from tests.helpers import bag, by_id, cycle, graph_of, rows, web
 
 
 @pytest.mark.parametrize("ring_size", [3, 120])
@@ -21,3 +21,12 @@ def test_components_are_labelled_in_the_shards_of_the_core_numbers(
     expected = bag((999, 0, 0, 1), *((v, degrees[v], numbers[v], sizes[labels[v]]) for v in labels))
     listed = [(999, "alone"), (999, "again"), (300, "linked")]
     assert rows(structure_features(graph_of(spark, edges, listed))) == expected
+
+
+def test_a_long_ring_is_labelled_without_joining_the_edges(spark, small_limits, forbid):
+    forbid("components.contract")
+    edges = web(seed=13, n_vertices=800, n_edges=2200) + cycle(range(700, 900))
+    labels = brute_force.components(edges)
+    sizes = Counter(labels.values())
+    found = by_id(structure_features(graph_of(spark, edges)), "component_size")
+    assert found == {vertex: sizes[label] for vertex, label in labels.items()}
