@@ -41,3 +41,12 @@ def test_relation_cores(spark):
 def test_the_members_of_a_directed_core_send_nothing(spark, last_signals):
     assert not variants.directed_core(edge_frame(spark, web(seed=8)), 2, 2).isEmpty()
     assert last_signals == [0]
+
+
+def test_relation_cores_send_no_settled_labels(spark, last_signals):
+    graphs = {"a": web(seed=10, n_edges=3000), "b": web(seed=10, n_edges=2000)}
+    typed = [(*edge, rel) for rel, part in graphs.items() for edge in part]
+    found = variants.relation_cores(frame(spark, typed, "src long, dst long, rel string"), 3)
+    cores = {rel: brute_force.largest_core(part, 3) for rel, part in graphs.items()}
+    assert rows(found) == Counter((rel, *member) for rel in cores for member in cores[rel].items())
+    assert last_signals == [0, 0]
