@@ -53,3 +53,10 @@ def test_membership_shares_one_set_of_shards(change, forbid):
     movements |= dict.fromkeys(before.keys() & after.keys(), "stayed")
     expected = [(v, movement, before.get(v), after.get(v)) for v, movement in movements.items()]
     assert rows(core_membership_diff(*tables, 3)) == bag(*expected)
+
+
+def test_neither_version_sends_settled_labels(change, last_signals):
+    old, new, tables = change()
+    either = brute_force.largest_core(old, 3) | brute_force.largest_core(new, 3)
+    assert rows(core_membership_diff(*tables, 3).select("id")) == bag(*((v,) for v in either))
+    assert last_signals == [0, 0, 0, 0]
