@@ -50,3 +50,18 @@ def test_relation_cores_send_no_settled_labels(spark, last_signals):
     cores = {rel: brute_force.largest_core(part, 3) for rel, part in graphs.items()}
     assert rows(found) == Counter((rel, *member) for rel in cores for member in cores[rel].items())
     assert last_signals == [0, 0]
+
+
+def test_the_members_of_a_multilayer_core_send_nothing(spark, last_signals):
+    edges = web(seed=11)
+    layers, core = {"a": edges[::2], "b": edges[1::2]}, set(brute_force.degrees(edges))
+    while True:
+        a, b = (brute_force.degrees(brute_force.inside(part, core)) for part in layers.values())
+        if (kept := {v for v in core if min(a[v], b[v]) >= 2}) == core:
+            break
+        core = kept
+    typed = [(*edge, rel) for rel, part in layers.items() for edge in part]
+    table = frame(spark, typed, "src long, dst long, rel string")
+    found = variants.multilayer_core(table, ["a", "b"], 2)
+    assert rows(found) == bag(*((v, a[v], b[v]) for v in core))
+    assert last_signals == [0]
