@@ -101,21 +101,30 @@ def tightening_bounds(
     In the end all of them are exact, or with ``top_only`` the highest. Given ascending ``levels``
     from 1 to beyond every degree, bounds take only those values, and end as the core numbers rounded
     down to them. Asking for the next state discards the previous one.
+
+    Without ``bounds``, a large graph counts its degrees in shards, and the first state is theirs.
     """
-    if bounds is None:
-        bounds = degrees(edges).withColumn("core_number", _round_down(F.col("degree"), levels))
-    # Before the first pass every bound counts as having just moved.
-    state = _save_state(bounds.withColumn("previous", F.col("core_number") + 1))
-    yield state
-    if needs_shards(edges.sparkSession, state.measures["n_ends"]):
+    spark, state, by_degree = edges.sparkSession, None, _round_down(F.col("degree"), levels)
+    if bounds is None and not needs_shards(spark, 2 * edges.count()):
+        bounds = degrees(edges).withColumn("core_number", by_degree)
+    if bounds is not None:
+        # Before the first pass every bound counts as having just moved.
+        state = _save_state(bounds.withColumn("previous", F.col("core_number") + 1))
+        yield state
+    if state is None or needs_shards(spark, state.measures["n_ends"]):
         with short_lived_scratch() as keep:
-            shards = Shards(state.frame.drop("previous"), edges)
-            at_rest = shards.run(LowerTopBounds(levels) if top_only else LowerBounds(levels))
+            shards = Shards(state.frame.drop("previous") if state else None, edges)
+            rule = LowerTopBounds if top_only else LowerBounds
+            at_rest = shards.run(rule(levels, "core_number" if state else "weight_total"))
             further = sequel(shards) if at_rest and sequel else ()
             if at_rest and on_tally:
                 on_tally(keep(save(shards.tally("core_number", *further))))
-            previous = F.col("core_number") + int(not at_rest)
-            lowered = shards.vertices("core_number", *further).withColumn("previous", previous)
+            lowered = (
+                shards.vertices("core_number", *further)
+                .withColumnRenamed("weight_total", "degree")
+                .withColumn("core_number", F.coalesce("core_number", by_degree))
+                .withColumn("previous", F.col("core_number") + int(not at_rest))
+            )
             state = replacing(state, keep(_save_state(lowered, *further)))
         yield state
         if at_rest:

@@ -57,3 +57,11 @@ def test_late_drops_of_many_levels_are_exact_and_end_in_silence(spark, last_sign
     found = all_core_numbers(graph_of(spark, edges))
     assert by_id(found, "core_number") == brute_force.core_numbers(edges)
     assert last_signals == [0]
+
+
+def test_degrees_are_counted_in_the_shards(spark, forbid):
+    forbid("core_numbers.degrees")
+    edges = web(seed=6)
+    degree, number = brute_force.degrees(edges), brute_force.core_numbers(edges)
+    found = all_core_numbers(graph_of(spark, edges))
+    assert rows(found) == bag(*((v, degree[v], number[v]) for v in number))
