@@ -65,3 +65,12 @@ def test_the_members_of_a_multilayer_core_send_nothing(spark, last_signals):
     found = variants.multilayer_core(table, ["a", "b"], 2)
     assert rows(found) == bag(*((v, a[v], b[v]) for v in core))
     assert last_signals == [0]
+
+
+def test_relation_cores_count_degrees_in_the_shards(spark, forbid):
+    forbid("peeling.Peeling.all_standing")
+    graphs = {"a": web(seed=12, n_edges=2500), "b": web(seed=12, n_edges=1500)}
+    typed = [(*edge, rel) for rel, part in graphs.items() for edge in part]
+    found = variants.relation_cores(frame(spark, typed, "src long, dst long, rel string"), 3)
+    cores = {rel: brute_force.largest_core(part, 3) for rel, part in graphs.items()}
+    assert rows(found) == Counter((rel, *member) for rel in cores for member in cores[rel].items())
