@@ -25,15 +25,22 @@ def latest_changes(events: DataFrame) -> DataFrame:
     return pairs.select("src", "dst", "last.*")
 
 
-def _cores_before_and_after(edges: DataFrame, events: DataFrame, k: int) -> Saved:
-    """The (is_new, id, degree, component) rows of both k-cores, found in the same passes."""
-    require_positive(k=k)
-    stored = canonical_edges(edges).selectExpr("src", "dst", "true AS stored").distinct()
+def pairs_before_and_after(edges: DataFrame, events: DataFrame) -> DataFrame:
+    """One (src, dst, in_old, in_new) row per pair of either graph."""
+    # The mark comes after the grouping, so that the join can use the pairs where they are.
+    pairs = canonical_edges(edges).select("src", "dst").distinct()
+    stored = pairs.withColumn("stored", F.lit(True))
     both = stored.join(latest_changes(events), ["src", "dst"], "full").selectExpr(
         "src", "dst", "stored IS TRUE AS in_old", "coalesce(present, stored) AS in_new"
     )
+    return both.where("in_old OR in_new")
+
+
+def _cores_before_and_after(edges: DataFrame, events: DataFrame, k: int) -> Saved:
+    """The (is_new, id, degree, component) rows of both k-cores, found in the same passes."""
+    require_positive(k=k)
     with short_lived_scratch() as keep:
-        pairs = save(both.where("in_old OR in_new")).frame
+        pairs = save(pairs_before_and_after(edges, events)).frame
         if belongs_in_shards(pairs):
             # Most pairs are in both graphs, which therefore share one set of shards.
             cores = ShardedCores(pairs, k, {"old": F.col("in_old"), "new": F.col("in_new")})

@@ -14,8 +14,7 @@ from pith.operators.components import (
     spread_labels,
 )
 from pith.operators.cores import labelled_core
-from pith.operators.edges import seen_from_both_ends
-from pith.operators.rules import Cascade, SpreadLabels
+from pith.operators.rules import CascadeFromTotals, SpreadLabels
 from pith.operators.shards import Shards, needs_shards
 from pith.plans.scratch import Saved, save
 
@@ -38,15 +37,12 @@ class ShardedCores:
         self._edges, self._k, self._versions = edges, k, versions
         for name, holds in versions.items():
             edges = edges.withColumns({f"{e}_{name}": holds.cast("long") for e in ("src", "dst")})
-        slacks = [(F.sum(name) - k).alias(f"{name}_slack") for name in versions]
-        ends = seen_from_both_ends(edges, list(versions))
-        vertices = save(ends.groupBy("id").agg(*slacks, F.lit(False).alias("pinned")))
-        self.shards = Shards(vertices.frame, edges, weights=[*versions, *weights])
+        self.shards = Shards(None, edges, weights=[*versions, *weights])
 
     def members(self, version: str) -> Saved:
         """The (id, degree, component) rows of one version's core."""
         edges = self._edges.where(self._versions[version]).select("src", "dst")
-        if not self.shards.run(Cascade([version])):
+        if not self.shards.run(CascadeFromTotals({version: self._k})):
             return labelled_core(edges, self._k).members
         slack = f"{version}_slack"
         labelled = spread_labels(self.shards, slack, "wave", rule=SpreadLabels(along=version))

@@ -4,7 +4,11 @@ from collections import Counter
 
 import pytest
 
-from pith.operators.changes import core_component_lineage, core_membership_diff
+from pith.operators.changes import (
+    core_component_lineage,
+    core_membership_diff,
+    pairs_before_and_after,
+)
 from tests import brute_force
 from tests.helpers import bag, clique, edge_frame, event, event_frame, rows, strip, web
 
@@ -60,3 +64,11 @@ def test_neither_version_sends_settled_labels(change, last_signals):
     either = brute_force.largest_core(old, 3) | brute_force.largest_core(new, 3)
     assert rows(core_membership_diff(*tables, 3).select("id")) == bag(*((v,) for v in either))
     assert last_signals == [0, 0, 0, 0]
+
+
+def test_edges_and_events_are_each_shuffled_once_to_meet(change, capsys):
+    old, new, tables = change()
+    pairs, old, new = pairs_before_and_after(*tables), set(old), set(new)
+    pairs.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert rows(pairs) == bag(*((*pair, pair in old, pair in new) for pair in old | new))
