@@ -74,3 +74,13 @@ def test_relation_cores_count_degrees_in_the_shards(spark, forbid):
     found = variants.relation_cores(frame(spark, typed, "src long, dst long, rel string"), 3)
     cores = {rel: brute_force.largest_core(part, 3) for rel, part in graphs.items()}
     assert rows(found) == Counter((rel, *member) for rel in cores for member in cores[rel].items())
+
+
+def test_every_layer_counts_its_degrees_in_the_shards(spark, forbid):
+    forbid("peeling.Peeling.all_standing")
+    edges = web(seed=13, n_edges=2000)
+    typed = [(*edge, rel) for rel in ("a", "b", "b", "c") for edge in edges]
+    table = frame(spark, typed, "src long, dst long, rel string")
+    degree = brute_force.degrees(brute_force.inside(edges, brute_force.core(edges, 2)))
+    found = variants.multilayer_core(table, ["a", "b"], 2)
+    assert rows(found) == bag(*((v, n, 2 * n) for v, n in degree.items()))
